@@ -28,7 +28,8 @@ def _extended(t, states):
 def _appended(facts, records, states):
     ids = {state: number for number, state in states.items()}
     numbered = enumerate(records, max((fact.id for fact in facts), default=0) + 1)
-    return facts + [Fact(n, r.city, ids[r.state], r.lon, r.lat, None, r.pop, None) for n, r in numbered]
+    new = [Fact(n, r.city, ids[r.state], r.lon, r.lat, None, r.pop, None) for n, r in numbered]
+    return facts + new
 
 
 def _next_batch(t, size):
@@ -52,7 +53,10 @@ def _updated(facts, updates, states=None):
         else:
             values = {city_and_state(label): value for label, value in pairs if "," in label}
             keys = [(fact.city, states.get(fact.state_id)) for fact in facts]
-        facts = [f._replace(**{column: values[k]}) if k in values else f for f, k in zip(facts, keys)]
+        facts = [
+            fact._replace(**{column: values[key]}) if key in values else fact
+            for fact, key in zip(facts, keys)
+        ]
     return facts
 
 
@@ -93,6 +97,10 @@ def city_temperatures(t):
         yield *record[:2], *((here[-1].temperature, here[-1].fetched_at) if here else (None, None))
 
 
+def weather_snapshot(t):
+    return _updates(t)["weather"]
+
+
 def weather_refresh(t):
     return _updated(t.facts, {"weather": _updates(t)["weather"]})
 
@@ -176,6 +184,15 @@ def load_reconciliation(t):
         yield *key, stored[key], places.get(key), verdict
 
 
+def coordinate_repairs(t):
+    points = {(record.city, record.state): (record.lat, record.lon) for record in city_records(t)}
+    for fact in t.facts:
+        key, stored = (fact.city, t.states.get(fact.state_id)), (fact.lat, fact.lon)
+        if (listed := points.get(key, stored)) != stored:
+            problem = "swapped" if stored == listed[::-1] else "moved"
+            yield fact.id, *key, *stored, *listed, "missing" if None in stored else problem
+
+
 def unmatched_labels(t):
     stored, listed = ({row.city for row in rows} for rows in (t.facts, city_records(t)))
     for feed_id, label, _, capacity, _ in feeds.source_fallback(t):

@@ -215,6 +215,26 @@ def capacity_history(t):
             yield network_id, *spell
 
 
+def feed_freshness(t):
+    saved = {row.feed_id: row.saved_at for row in t.snapshots if row[0] in readable_snapshots(t)}
+    good = saved | {poll.feed_id: poll.fetched_at for poll in _ok_polls(t)}
+    for feed_id, polls in grouped(poll_status(t), lambda poll: poll.feed_id).items():
+        outcomes, last, since = [p.outcome for p in polls], polls[-1].fetched_at, good.get(feed_id)
+        counts = map(outcomes.count, ("ok", "throttled", "error"))
+        stale_hours = since and (last - since).total_seconds() / 3600
+        yield feed_id, *counts, outcomes[-1], last, since, stale_hours
+
+
+def network_turnover(t):
+    listed = {}
+    for poll in (poll for poll in t.polls if _networks(poll) is not None):
+        now = set(known(field(entry, "id", str) for entry in _networks(poll)))
+        for network_id in now ^ listed.get(poll.feed_id, now):
+            change = "appeared" if network_id in now else "vanished"
+            yield poll.poll_id, network_id, poll.feed_id, poll.fetched_at, change
+        listed[poll.feed_id] = now
+
+
 def source_health(t):
     unusable = {
         "directory": {poll.poll_id for poll in t.polls if _networks(poll) is None},

@@ -134,6 +134,13 @@ def station_outages(t):
         yield from ((*station, *spell) for spell in spells if spell[2])
 
 
+def station_moves(t):
+    for readings in by_station(filter(usable, corrected(t))).values():
+        for before, after in pairwise(readings):
+            if (moved := distance(before, after)) >= 0.05:
+                yield *after[1:4], before.lat, before.lon, after.lat, after.lon, moved
+
+
 def stream_reading_ingest(t):
     return [(*r[1:4], r.reading_id, *r[-2:], _capacity(r)) for r in corrected(t)]
 

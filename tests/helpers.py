@@ -1,7 +1,8 @@
 """Writing test tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -43,6 +44,14 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def executed_plan(frame):
+    """Run the frame and give the physical plan that it ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def stored_folders(output_dir, name):
     """The finished folders that make up a stored output."""
     finished = sorted(marker.parent for marker in Path(output_dir, name).glob("*/_SUCCESS"))

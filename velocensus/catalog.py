@@ -1,9 +1,10 @@
-"""Every job by name."""
+"""Every job by name, and the SQL that restates some of them."""
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Iterator
-from importlib import import_module
+from importlib import import_module, resources
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -24,3 +25,22 @@ def _jobs_in(package: ModuleType) -> Iterator[tuple[str, Job]]:
 
 
 JOBS: dict[str, Job] = {**dict(_jobs_in(jobs)), **dict(_jobs_in(streaming))}
+
+
+def equivalent_sql() -> dict[str, str]:
+    """DuckDB statements over the input tables that give the same rows as the jobs of their name.
+
+    A statement may select from another by its name, which is then put in front of it.
+    """
+    statements = {
+        file.name.removesuffix(".sql"): file.read_text()
+        for package in (jobs, streaming)
+        for file in resources.files(package).joinpath("sql").iterdir()
+    }
+
+    def standalone(name: str) -> str:
+        used = statements.keys() & re.findall(r"(?:FROM|JOIN) (\w+)", statements[name])
+        ahead = ", ".join(f"{other} AS ({standalone(other)})" for other in sorted(used))
+        return f"WITH {ahead} SELECT * FROM ({statements[name]})" if used else statements[name]
+
+    return {name: standalone(name) for name in sorted(statements)}

@@ -19,7 +19,7 @@ def great_circle_km(one: str, other: str) -> Column:
         f"pow(sin(radians({other}.lat - {one}.lat) / 2), 2) + cos(radians({one}.lat))"
         f" * cos(radians({other}.lat)) * pow(sin(radians({other}.lon - {one}.lon) / 2), 2)"
     )
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D)))")
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt({haversine}))")
 
 
 def cartesian_km() -> dict[str, Column]:

@@ -26,6 +26,17 @@ def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.reconcile_load(records, inputs.facts(), inputs.states())
 
 
+def coordinate_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the stored cities whose point is missing, swapped or moved, with the listed point.
+
+    Weather is asked for at the listed point and matched exactly, so the daily table and the
+    weather stream never reach these cities.
+    """
+    inputs = Inputs(spark, input_dir)
+    cities = scrape.listed_cities(steps.checked_rows(inputs.pages()))
+    return audits.coordinate_repairs(inputs.facts(), inputs.states(), cities)
+
+
 def unmatched_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the capacity that a refresh loses because its label names no stored city."""
     inputs = Inputs(spark, input_dir)

@@ -85,3 +85,17 @@ def capacity_history(
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     versions = polls.capacity_versions(parse_details(inputs.details()))
     return warehouse.publish("capacity_history", versions)
+
+
+def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how often each feed fails, and how stale that has left its capacities."""
+    saved = parse_snapshots(Inputs(spark, input_dir).snapshots())
+    return polls.feed_freshness(poll_status(spark, input_dir), saved)
+
+
+def network_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the networks that join or leave a directory between two of its polls.
+
+    A refresh never clears a capacity, so the city of a vanished network keeps its last one.
+    """
+    return polls.network_turnover(all_polls(Inputs(spark, input_dir).directories()))

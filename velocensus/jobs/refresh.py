@@ -6,7 +6,7 @@ from velocensus.jobs import steps
 from velocensus.plans import enrichment, polls, scrape
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs
-from velocensus.sources.snapshots import label_capacities, parse_snapshots
+from velocensus.sources.snapshots import label_capacities, parse_snapshots, read_weather_snapshot
 from velocensus.sources.weather import parse_weather, temperatures
 from velocensus.storage.scratch import materialize
 
@@ -18,6 +18,15 @@ def city_temperatures(spark: SparkSession, input_dir: str) -> DataFrame:
     return enrichment.city_temperatures(records, temperatures(parse_weather(inputs.weather())))
 
 
+def weather_snapshot(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the scraped cities' temperatures as the JSON weather snapshot, and read it back."""
+    _, warehouse = steps.open_folders(spark, input_dir, output_dir)
+    folder = steps.save_weather_snapshot(warehouse, city_temperatures(spark, input_dir))
+    return read_weather_snapshot(spark, folder)
+
+
 def weather_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -31,6 +31,11 @@ def station_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     return stations.outages(Inputs(spark, input_dir).readings())
 
 
+def station_moves(spark: SparkSession, input_dir: str, least_km: float = 0.05) -> DataFrame:
+    """Find when stations were relocated, which can shift capacity between areas and cities."""
+    return stations.moves(Inputs(spark, input_dir).readings(), least_km)
+
+
 def approx_station_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many stations and networks report each day, and how many stations ever did."""
     return stations.reporting_counts(Inputs(spark, input_dir).readings())

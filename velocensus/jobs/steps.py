@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocensus import schemas
 from velocensus.errors import DataQualityError
 from velocensus.plans import enrichment, loading, polls, reports, scrape
 from velocensus.session import together
@@ -35,8 +34,8 @@ def open_folders(
 ) -> tuple[Inputs, Warehouse]:
     """A job's two folders. A table that the output lacks starts as a copy of the input's."""
     inputs = Inputs(spark, input_dir)
-    seeds = {name: partial(inputs.table_or_empty, name) for name in schemas.TABLES}
-    return inputs, Warehouse(spark, output_dir, seeds)
+    seeds = {name: partial(inputs.table_or_empty, name) for name in ("state_dim", "city_facts")}
+    return inputs, Warehouse(spark, output_dir, seeds | {"capacity_snapshots": inputs.snapshots})
 
 
 def extent(table: StoredTable) -> Extent:
@@ -103,6 +102,12 @@ def read_temperatures(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return temperatures(parsed)
 
 
+def save_weather_snapshot(warehouse: Warehouse, cities: DataFrame) -> str:
+    """Overwrite the weather snapshot by the cities that have a temperature; return its folder."""
+    lines = snapshots.weather_snapshot_lines(cities.where("temperature IS NOT NULL"))
+    return warehouse.publish_text("weather_snapshot", lines)
+
+
 def stage_weather(
     warehouse: Warehouse, records: DataFrame, measured: DataFrame, strict: bool = False
 ) -> enrichment.Updates:
@@ -113,11 +118,10 @@ def stage_weather(
     )
     if strict and seen["missing"]:
         raise DataQualityError(f"{seen['missing']} cities have no temperature.")
-    lines = snapshots.weather_snapshot_lines(cities.where("temperature IS NOT NULL"))
     missing = cities.where("temperature IS NULL").select("city_key", "pos")
     together(
         warehouse.spark,
-        lambda: warehouse.publish_text("weather_snapshot", lines),
+        lambda: save_weather_snapshot(warehouse, cities),
         lambda: warehouse.set_aside("cities_without_temperature", missing),
     )
     return enrichment.weather_updates(cities)

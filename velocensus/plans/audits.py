@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velocensus.functions.clock import hour_start
 from velocensus.functions.geo import usable_point
 from velocensus.functions.text import bare_name
-from velocensus.operators.keyed import lookup
+from velocensus.operators.keyed import latest, lookup
 from velocensus.plans.reports import with_state
 from velocensus.schemas import CITY_IN_STATE
 from velocensus.sources.services import TOO_MANY_REQUESTS
@@ -53,6 +53,21 @@ def reconcile_load(records: DataFrame, facts: DataFrame, states: DataFrame) -> D
     )
 
 
+def coordinate_repairs(facts: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
+    """The stored cities whose point is not the listed one, with what went wrong."""
+    key = ["city", "state"]
+    listed = latest(cities.selectExpr(*key, "place", "struct(lat, lon) AS listed"), key, ["place"])
+    differing = lookup(with_state(facts, states), listed, key, "inner").where(
+        "NOT (lat <=> listed.lat AND lon <=> listed.lon)"
+    )
+    problem = """CASE WHEN lat IS NULL OR lon IS NULL THEN 'missing'
+                      WHEN lat = listed.lon AND lon = listed.lat THEN 'swapped'
+                      ELSE 'moved' END AS problem"""
+    return differing.selectExpr(
+        "id", *key, "lat", "lon", "listed.lat AS listed_lat", "listed.lon AS listed_lon", problem
+    )
+
+
 def unmatched_labels(feed_labels: DataFrame, facts: DataFrame, cities: DataFrame) -> DataFrame:
     """The labels that name no stored city, and whether the pages at least list one."""
     named = feed_labels.withColumn("city", bare_name("label"))

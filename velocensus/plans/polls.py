@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velocensus.functions.clock import HOUR, seconds_between
 from velocensus.operators.keyed import latest, lookup
 from velocensus.operators.sequences import runs, with_neighbours
 from velocensus.plans.aliases import with_label
@@ -177,5 +178,39 @@ def capacity_versions(details: DataFrame) -> DataFrame:
     )
 
 
+def feed_freshness(judged: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per feed: its polls by outcome, and how old its newest good data was at its last poll."""
+    feeds = judged.groupBy("feed_id").agg(
+        F.expr("count_if(outcome = 'ok') AS ok_polls"),
+        F.expr("count_if(outcome = 'throttled') AS throttled_polls"),
+        F.expr("count_if(outcome = 'error') AS error_polls"),
+        F.max_by("outcome", F.struct(*POLL_ORDER)).alias("last_outcome"),
+        F.expr("max(fetched_at) AS last_polled_at"),
+        F.expr("max(fetched_at) FILTER (WHERE outcome = 'ok') AS good_as_of"),
+    )
+    readable = snapshots.where("entries IS NOT NULL").select("feed_id", "saved_at")
+    age = seconds_between(F.col("good_as_of"), F.col("last_polled_at")).cast("double")
+    return (
+        feeds.join(readable, "feed_id", "left")
+        .withColumn("good_as_of", F.coalesce("good_as_of", "saved_at"))
+        .withColumn("stale_hours", age / HOUR)
+        .drop("saved_at")
+    )
+
+
+def network_turnover(polls: DataFrame) -> DataFrame:
+    """The networks that ``appeared`` or ``vanished`` since a feed's previous poll with a list."""
+    lists = polls.where("entries IS NOT NULL").selectExpr(
+        "feed_id", *POLL_ORDER, "array_compact(entries.network_id) AS networks"
+    )
+    changes = """stack(2, 'appeared', array_except(networks, previous.networks),
+                          'vanished', array_except(previous.networks, networks)) AS (change, ids)"""
+    return (
+        with_neighbours(lists, ["feed_id"], POLL_ORDER, ["networks"])
+        .selectExpr("feed_id", *POLL_ORDER, changes)
+        .selectExpr("poll_id", "explode(ids) AS network_id", "feed_id", "fetched_at", "change")
+    )
+
+
 def _with_saved(feed_polls: DataFrame, snapshots: DataFrame) -> DataFrame:
     return feed_polls.join(snapshots.selectExpr("feed_id", "entries AS saved"), "feed_id", "left")

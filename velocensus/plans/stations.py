@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import HOUR, seconds_between
+from velocensus.functions.geo import great_circle_km, usable_point
 from velocensus.functions.numbers import band_start
 from velocensus.operators.as_of import as_of_join
 from velocensus.operators.keyed import latest, lookup
@@ -83,6 +84,25 @@ def outages(readings: DataFrame) -> DataFrame:
     return spells.selectExpr(*STATION, "started_at", "ended_at", "kind", "length AS readings")
 
 
+def moves(readings: DataFrame, least_km: float) -> DataFrame:
+    """The readings that place a station at least that far from where it was last placed."""
+    placed = corrected_readings(readings, POINT).where(usable_point())
+    return (
+        with_neighbours(placed, STATION, ["observed_at"], POINT)
+        .withColumn("here", F.struct(*POINT))
+        .withColumn("distance_km", great_circle_km("previous", "here"))
+        .where(F.col("distance_km") >= least_km)
+        .selectExpr(
+            *STATION,
+            "observed_at",
+            "previous.lat AS from_lat",
+            "previous.lon AS from_lon",
+            *POINT,
+            "distance_km",
+        )
+    )
+
+
 def reporting_counts(readings: DataFrame) -> DataFrame:
     """Estimate each day's distinct stations and networks, and all stations up to that day."""
     days = (

@@ -6,6 +6,7 @@ tag that matches nothing is ignored, and whatever is still open ends with the pa
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,77 +20,74 @@ VOID_ELEMENTS = frozenset(
 )
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# A comment, a script or style, a tag, a declaration or a stray "<"; then the text that follows.
 _MARKUP = re.compile(
     rf"""
-    (?: <!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_TAG_BODY})>
-      | <[a-z].*
-      | <[!?/][^>]*>?
-      | (?=<)
-    ) ((?:[^<]++|<(?![a-z!?/]))*+)
+    <(?: (script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+       | (/?)([a-z][^\s/>]*+)({_TAG_BODY})>     # a tag: its slash, name and attributes
+       | !--(?:-?>|.*?(?:--!?>|\Z))             # a comment
+       | [!?/][^>]*+>?                          # a declaration
+       | [a-z].*                                # a tag that the end of the page cuts off
+    ) ((?:[^<]++|<(?![a-z!?/]))*+)              # the text that follows
     """,
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])[^\s="']*/\Z""", re.ASCII)
-
-Token = tuple[str, str, str, str, str]
 
 
 class Cell:
     """A ``td`` element: all the text inside it, and the title of its first link."""
 
-    __slots__ = ("text", "title", "has_link")
-
-    def __init__(self) -> None:
-        self.text = ""
-        self.title: str | None = None
-        self.has_link = False
+    text = ""
+    title: str | None = None
+    has_link = False
 
 
 def scan_table(html: str, table_class: str) -> list[list[Cell]] | None:
     """The rows of the first table with exactly that class, or None if there is no such table."""
     tokens = iter(_MARKUP.findall(html))
-    around: list[str] = []
+    open_names: list[str] = []
+    depth: Counter[str] = Counter()
     for _, closing, name, attributes, _ in tokens:
         name = name.lower()
         if closing:
-            if name in around:
-                del around[_innermost(around, name) :]
+            outer_depth = max(depth[name] - 1, 0)
+            while depth[name] > outer_depth:
+                depth[open_names.pop()] -= 1
         elif name == "table" and _attribute(attributes, "class") == table_class:
-            return _read_rows(tokens, set(around)) if _has_content(name, attributes) else []
-        elif name and _has_content(name, attributes):
-            around.append(name)
+            return [] if _is_empty(name, attributes) else _read_rows(tokens, {name, *open_names})
+        elif name and not _is_empty(name, attributes):
+            open_names.append(name)
+            depth[name] += 1
     return None
 
 
-def _read_rows(tokens: Iterator[Token], around: set[str]) -> list[list[Cell]]:
+def _read_rows(tokens: Iterator[tuple[str, ...]], enclosing: set[str]) -> list[list[Cell]]:
     """Read on from a table's start tag. A nested row or cell also counts for those around it."""
     rows: list[list[Cell]] = []
-    open_names, open_rows, open_cells = ["table"], [], []
+    open_names, open_rows, open_cells = [], [], []
+    open_by_name = {"tr": open_rows, "td": open_cells}
     for _, closing, name, attributes, text in tokens:
         name = name.lower()
         if name and not closing:
-            open_names.append(name)
             if name == "td":
-                open_cells.append(Cell())
+                open_cells.append(cell := Cell())
                 for row in open_rows:
-                    row.append(open_cells[-1])
+                    row.append(cell)
             elif name == "tr":
-                rows.append([])
-                open_rows.append(rows[-1])
-            elif name == "a":
-                _note_link(open_cells, attributes)
-            closing = not _has_content(name, attributes)
-        if closing:
-            if name in open_names:
-                _close(name, open_names, open_rows, open_cells)
-            elif name in around:
-                break
-            if not open_names:
-                break
+                open_rows.append(row := [])
+                rows.append(row)
+            else:
+                open_by_name.setdefault(name, []).append(name)
+                if name == "a":
+                    _note_link(open_cells, attributes)
+            open_names.append(name)
+            closing = _is_empty(name, attributes)
+        if closing and open_by_name.get(name):
+            while (inner := open_names.pop()) != name:
+                open_by_name[inner].pop()
+            open_by_name[name].pop()
+        elif closing and name in enclosing:
+            break
         if text:
             for cell in open_cells:
                 cell.text += unescape(text)
@@ -102,24 +100,11 @@ def _note_link(open_cells: list[Cell], attributes: str) -> None:
             cell.has_link, cell.title = True, _attribute(attributes, "title")
 
 
-def _close(name: str, open_names: list[str], open_rows: list, open_cells: list) -> None:
-    closed = None
-    while closed != name:
-        closed = open_names.pop()
-        if closed == "td":
-            open_cells.pop()
-        elif closed == "tr":
-            open_rows.pop()
-
-
-def _innermost(names: list[str], name: str) -> int:
-    return next(depth for depth in reversed(range(len(names))) if names[depth] == name)
-
-
-def _has_content(name: str, attributes: str) -> bool:
-    if name in VOID_ELEMENTS:
-        return False
-    return not (attributes.endswith("/") and _SELF_CLOSING.search(attributes))
+def _is_empty(name: str, attributes: str) -> bool:
+    """Whether the element ends with its start tag. A slash can also end an unquoted value."""
+    if attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/"):
+        return True
+    return name in VOID_ELEMENTS
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from velocensus import schemas
+from velocensus.sources.snapshots import read_snapshot_files
 from velocensus.storage.files import Location
 from velocensus.storage.tables import StoredTable, empty_frame
 
@@ -54,7 +55,9 @@ class Inputs:
         return self.table("city_facts")
 
     def snapshots(self) -> DataFrame:
-        """The feeds' saved capacities, if there are any."""
+        """The feeds' saved capacities, as a table or as ``snapshot_files/FEED_ID.json``, if any."""
+        if Location(self.spark, files := f"{self.folder}/snapshot_files").exists():
+            return read_snapshot_files(self.spark, files)
         return self.table_or_empty("capacity_snapshots")
 
     def aliases(self) -> DataFrame:

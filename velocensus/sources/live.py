@@ -2,7 +2,7 @@
 
 import os
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -77,15 +77,16 @@ class LiveAnswers:
     transport: Callable[[str], Reply] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            wanted = (row for batch in batches for row in batch.itertuples(index=False))
-            for chunk in batched(wanted, _ANSWERS_PER_BATCH):
-                yield pd.DataFrame([self._answer(url, kind) for url, kind in chunk])
-
         spread = requests.select("url", "kind").repartition(self.connections, "url")
-        return spread.mapInPandas(ask_all, ANSWER_SCHEMA)
+        return spread.mapInPandas(self.answer, ANSWER_SCHEMA)
+
+    def answer(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Work off one connection's share of the requests."""
+        wanted = (row for batch in batches for row in batch.itertuples(index=False))
+        for chunk in batched(wanted, _ANSWERS_PER_BATCH):
+            yield pd.DataFrame([self._answer_one(url, kind) for url, kind in chunk])
 
-    def _answer(self, url: str, kind: str) -> tuple:
+    def _answer_one(self, url: str, kind: str) -> tuple:
         key = self.api_keys.get(kind)
         reply = self._ask_with_key(url, key) if key else self._ask(url)
         return url, kind, datetime.now(UTC).replace(tzinfo=None), reply.status, reply.body

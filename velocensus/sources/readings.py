@@ -1,5 +1,7 @@
 """The station feed: counts that stations report between polls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from velocensus.operators.keyed import latest
@@ -8,8 +10,10 @@ from velocensus.schemas import STATION
 IDENTIFIED = "(station_id IS NOT NULL AND observed_at IS NOT NULL)"
 
 
-def corrected_readings(readings: DataFrame) -> DataFrame:
+def corrected_readings(
+    readings: DataFrame, columns: Sequence[str] = ("free_bikes", "empty_slots")
+) -> DataFrame:
     """One reading per station and moment. The one that arrived last corrects the others."""
     moment = [*STATION, "observed_at"]
-    counts = readings.where(IDENTIFIED).select(*moment, "reading_id", "free_bikes", "empty_slots")
-    return latest(counts, moment, ["reading_id"])
+    identified = readings.where(IDENTIFIED).select(*moment, "reading_id", *columns)
+    return latest(identified, moment, ["reading_id"])

@@ -51,6 +51,12 @@ def weather_snapshot_lines(temperatures: DataFrame) -> DataFrame:
     return lines.orderBy("block").select("value")
 
 
+def read_weather_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``weather_snapshot_lines`` back as rows of ``city_key`` and ``temperature``."""
+    objects = with_ordered_pairs(spark.read.text(folder).toDF("body"), "double")
+    return objects.selectExpr("inline(pairs) AS (city_key, temperature)")
+
+
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of ``FEED_ID.json`` files as rows of the snapshot table."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
