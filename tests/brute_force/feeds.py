@@ -20,7 +20,7 @@ COUNTS = ("free_bikes", "empty_slots")
 TEN_MINUTES = timedelta(minutes=10)
 
 
-def _networks(poll):
+def listed_networks(poll):
     return field(json_object(poll.body), "networks", list)
 
 
@@ -47,7 +47,7 @@ def network_directory_scan(t):
             *(field(entry, f"location.{axis}", float) for axis in ("latitude", "longitude")),
         )
         for poll in t.polls
-        for place, entry in enumerate(_networks(poll) or [])
+        for place, entry in enumerate(listed_networks(poll) or [])
     ]
 
 
@@ -109,7 +109,7 @@ def _answers(t):
 @cache
 def poll_status(t):
     def judge(poll):
-        entries, listed = _home_entries_by_poll(t)[poll.poll_id], _networks(poll)
+        entries, listed = _home_entries_by_poll(t)[poll.poll_id], listed_networks(poll)
         bad = [_answers(t).get((poll.poll_id, e.network_id)) for e in entries].count(None)
         needed = [field(entry, "location.country", str) for entry in listed or []]
         needed += [entry.city for entry in entries]
@@ -227,8 +227,8 @@ def feed_freshness(t):
 
 def network_turnover(t):
     listed = {}
-    for poll in (poll for poll in t.polls if _networks(poll) is not None):
-        now = set(known(field(entry, "id", str) for entry in _networks(poll)))
+    for poll in (poll for poll in t.polls if listed_networks(poll) is not None):
+        now = set(known(field(entry, "id", str) for entry in listed_networks(poll)))
         for network_id in now ^ listed.get(poll.feed_id, now):
             change = "appeared" if network_id in now else "vanished"
             yield poll.poll_id, network_id, poll.feed_id, poll.fetched_at, change
@@ -237,7 +237,7 @@ def network_turnover(t):
 
 def source_health(t):
     unusable = {
-        "directory": {poll.poll_id for poll in t.polls if _networks(poll) is None},
+        "directory": {poll.poll_id for poll in t.polls if listed_networks(poll) is None},
         "detail": {row.response_id for row in network_capacity(t) if not row.valid},
         "weather": {row.response_id for row in weather_scan(t) if row.problem},
     }

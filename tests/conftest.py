@@ -1,14 +1,19 @@
 """The session and the data sets that the tests share."""
 
 import os
+from collections import namedtuple
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import odd_rows
 from tests.helpers import write_tables
+from velocensus.catalog import JOBS
 from velocensus.session import start_session
 
+Result = namedtuple("Result", "folder columns rows")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,6 +50,28 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def result(request, spark):
+    """Gives the finished run of a job on a data set, for tests with a ``name`` and a ``data``.
+
+    Planning takes most of a small job's time, so the module's selected runs overlap.
+    """
+
+    def run(name, folder):
+        frame = JOBS[name](spark, folder)
+        return Result(folder, frame.columns, frame.collect())
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        runs = {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in ((case["name"], case["data"]) for case in cases)
+        }
+        yield lambda name, data: runs[name, data].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -19,6 +19,7 @@ from velocensus.jobs.runs import rebuild_from_empty
 from velocensus.sources import live
 from velocensus.sources.live import ApiKey, LiveAnswers, Reply
 
+OAK_WEATHER = "https://weather.example/weather?lat=1.0&lon=0.00002&units=imperial"
 SITE = {
     "https://pages.example/1": Reply(200, make.page(make.city_row("Oak", lat="1", lon="0.00002"))),
     "https://pages.example/2": Reply(503, make.page(make.city_row("Error Page"))),
@@ -26,7 +27,7 @@ SITE = {
     "https://bikes.example/feeds/2": Reply(200, make.THROTTLED),
     "https://bikes.example/feeds/3": Reply(429, make.THROTTLED),
     "https://bikes.example/networks/n": Reply(200, make.detail((3, 4))),
-    "https://weather.example/weather?lat=1.0&lon=0.00002&units=imperial": Reply(200, make.weather(9)),
+    OAK_WEATHER: Reply(200, make.weather(9)),
 }
 
 
@@ -98,7 +99,8 @@ def test_a_key_is_sent_but_never_returned(monkeypatch):
 
 
 def test_refusals_are_retried_after_a_bounded_wait(monkeypatch):
-    waits, replies = [], iter([Reply(429, "", 600), Reply(), Reply(200, "ok")] + [Reply(429, "")] * 3)
+    waits = []
+    replies = iter([Reply(429, "", 600), Reply(), Reply(200, "ok")] + [Reply(429, "")] * 3)
     monkeypatch.setattr(live.time, "sleep", waits.append)
     source = LiveAnswers(pause=0.5, transport=lambda _: next(replies))
     assert answers_to(source, ("u", "page"), ("v", "page")) == [["u", 200, "ok"], ["v", 429, ""]]

@@ -3,16 +3,19 @@
 import duckdb
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from velocensus import schemas
-from velocensus.catalog import JOBS, equivalent_sql
+from velocensus.catalog import equivalent_sql
 
+STATEMENTS = equivalent_sql()
 
-@pytest.mark.parametrize(("name", "statement"), equivalent_sql().items(), ids=equivalent_sql())
-def test_job_equals_its_sql(spark, medium_dir, name, statement):
-    database = duckdb.connect()
+
+@pytest.mark.parametrize("data", ["medium_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_its_sql(result, name, data):
+    run, database = result(name, data), duckdb.connect()
     for table in schemas.TABLES:
-        database.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
-    expected, result = database.sql(statement), JOBS[name](spark, medium_dir)
-    assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), expected.fetchall())
+        database.read_parquet(f"{run.folder}/{table}.parquet").create_view(table)
+    expected = database.sql(STATEMENTS[name])
+    assert run.columns == expected.columns
+    assert_same_rows(run.rows, expected.fetchall())

@@ -84,14 +84,16 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, tmp_path):
         folder = write_tables(tmp_path / name, state_dim=[(1, "AA")], city_facts=facts)
         return {row.id for row in scatter_sample(spark, folder, seed=seed).collect()}
 
-    assert draw("a", range(200), 1) == draw("b", reversed(range(200)), 1) != draw("c", range(200), 2)
+    ids = range(200)
+    assert draw("a", ids, seed=1) == draw("b", ids[::-1], seed=1) != draw("c", ids, seed=2)
 
 
 def test_capacity_estimates_match_least_squares(spark, medium_dir, output_dir):
     served = [fact for fact in described(medium_dir) if (fact.bikes or 0) > 0]
     train, test = ([f for f in served if (f.id % 5 == 0) == held] for held in (False, True))
     weights, *_ = np.linalg.lstsq(design(train), np.log([fact.bikes for fact in train]))
-    rows = {row.id: row for row in models.capacity_regression(spark, medium_dir, output_dir).collect()}
+    estimates = models.capacity_regression(spark, medium_dir, output_dir)
+    rows = {row.id: row for row in estimates.collect()}
 
     usage = {f.id: "score" for f in described(medium_dir)} | {f.id: "train" for f in train}
     assert {n: row.usage for n, row in rows.items()} == usage | {f.id: "test" for f in test}
@@ -121,14 +123,16 @@ def test_propensities_match_maximum_likelihood(spark, medium_dir, output_dir):
     [
         [city(1, 10, 5.0, 3), city(5, 10**18, -1e6, None)],
         [city(1, 10, 5.0, 3), city(2, 10, 5.0, 9), city(3, 10, 5.0, None)],
-        [city(1, 10, 5.0, 3), city(2, 11, 6.0, 900), city(3, 9, 4.0, None), city(5, 10**18, 1e6, 1)],
+        [city(1, 10, 5.0, 3), city(2, 11, 6, 900), city(3, 9, 4, None), city(5, 10**18, 1e6, 1)],
     ],
     ids=["one row", "constant features", "separable"],
 )
 def test_models_stay_finite_on_degenerate_rows(spark, tmp_path, facts):
     folder = write_tables(tmp_path, city_facts=facts)
-    assert all(0 < row[-1] < math.inf for row in models.capacity_regression(spark, folder).collect())
-    assert all(0 <= row[-1] <= 1 for row in models.bike_share_propensity(spark, folder).collect())
+    for row in models.capacity_regression(spark, folder).collect():
+        assert 0 < row.predicted_bikes < math.inf
+    for row in models.bike_share_propensity(spark, folder).collect():
+        assert 0 <= row.probability <= 1
 
 
 @pytest.mark.parametrize("job", [models.capacity_regression, models.bike_share_propensity])
@@ -149,8 +153,8 @@ def test_segments_are_stable_and_tighter_than_population_bands(spark, medium_dir
     banded = sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 5))
     assert not segments and (distances.argmin(axis=1) == own).mean() >= 0.95
     assert distances[np.arange(len(own)), own].sum() <= banded
-    sizes = {row["segment"]: row["cities"] for row in stored_rows(output_dir, "models/city_segments")}
-    assert sizes == dict(enumerate(np.bincount(own), 1))
+    report = stored_rows(output_dir, "models/city_segments")
+    assert {row["segment"]: row["cities"] for row in report} == dict(enumerate(np.bincount(own), 1))
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])

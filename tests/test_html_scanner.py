@@ -13,7 +13,8 @@ from velocensus.sources.html_scanner import scan_table
 
 PIECES = [
     *("<table class=t>", "<table class='t u'>", "</table>", "<div>", "</div>", "<p>", "</P >"),
-    *("<tr>", "<tr>", "</tr>", "<td>", "<td>", "<TD align=right>", "</td>", "<td/>", "<th>", "</th>"),
+    *("<tr>", "<tr>", "</tr>", "<td>", "<TD align=right>", "</td>", "<td/>", "<th>", "</th>"),
+    *("<td></td>", "<td><a></a>&amp;</td>", '<td>&<span hidden>lt;<a title="t">x</a></span></td>'),
     *('<a title="x &amp; y">', "<A HREF=/a/ TITLE=b/>", "<a title>", "<a href='title=no'>", "</a>"),
     *("<a title='1' title='2'>", '<a title="a&copy=1 &copy;">', "<span>", "</span>", "</b>"),
     *("<br>", "<br/>", '<img alt="a > <td>">', "<!-- <td> -->", "<!DOCTYPE html>", "<?x y?>"),

@@ -4,7 +4,7 @@ import pytest
 
 from tests.brute_force import facts, feeds, pages, places, reports
 from tests.brute_force.common import load
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from velocensus.catalog import JOBS
 
 EXPECTED = {
@@ -14,8 +14,8 @@ EXPECTED = {
     if hasattr(module, name)
 }
 # These columns may take any of several values and have tests of their own.
-FREE_COLUMNS = {"snapshot_write": ["body"], "state_report": ["line"], "stream_city_load": ["id"]}
-JUDGED_BY_QUALITY = {
+FREE_COLUMNS = {"snapshot_write": "body", "state_report": "line", "stream_city_load": "id"}
+TESTED_BY_QUALITY = {
     "approx_state_quantiles",
     "approx_station_counts",
     "availability_forecast",
@@ -27,29 +27,28 @@ JUDGED_BY_QUALITY = {
 }
 
 
-def check(spark, name, folder):
-    result = JOBS[name](spark, folder).drop(*FREE_COLUMNS.get(name, []))
-    assert_same_rows(rows_of(result), EXPECTED[name](load(folder)))
+def check_rows(name, rows, folder):
+    free = FREE_COLUMNS.get(name)
+    fixed = [[value for column, value in row.asDict().items() if column != free] for row in rows]
+    assert_same_rows(fixed, EXPECTED[name](load(folder)))
 
 
 def test_no_job_is_left_unchecked():
-    assert JOBS.keys() == EXPECTED.keys() | JUDGED_BY_QUALITY
+    assert JOBS.keys() == EXPECTED.keys() | TESTED_BY_QUALITY
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert list(EXPECTED[name](load(odd_dir))), "The odd rows give this job nothing to do."
-    check(spark, name, odd_dir)
+def test_the_odd_rows_give_every_job_something_to_do(odd_dir):
+    assert [name for name, expected in EXPECTED.items() if not list(expected(load(odd_dir)))] == []
 
 
+@pytest.mark.parametrize("data", ["odd_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_job_equals_its_brute_force_version(result, name, data):
+    run = result(name, data)
+    check_rows(name, run.rows, run.folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in EXPECTED:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", sorted(TESTED_BY_QUALITY))
+def test_the_other_jobs_accept_empty_tables(result, name, data):
+    assert result(name, data).rows == []

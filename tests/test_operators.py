@@ -14,7 +14,7 @@ from velocensus.operators import keyed
 from velocensus.operators.as_of import as_of_join
 from velocensus.operators.chains import follow_chains
 from velocensus.operators.numbering import with_position
-from velocensus.operators.sequences import runs, with_neighbours
+from velocensus.operators.sequences import runs, split_by_load, with_neighbours
 from velocensus.operators.spelling import best_within_one_edit
 
 TIMELINE = "key string, moment timestamp_ntz, value long"
@@ -28,7 +28,8 @@ def timeline(seed, size):
 
 
 def test_latest_keeps_a_null_value(spark):
-    rows = spark.createDataFrame([("a", 1, 9, 5), ("a", 2, 0, None)], "k string, i int, j int, v int")
+    versions = [("a", 1, 9, 5), ("a", 2, 0, None)]
+    rows = spark.createDataFrame(versions, "k string, i int, j int, v int")
     assert rows_of(keyed.latest(rows, ["k"], ["i"])) == [("a", 2, 0, None)]
     assert rows_of(keyed.latest(rows, ["k"], ["j", "i"])) == [("a", 1, 9, 5)]
 
@@ -71,7 +72,8 @@ def test_neighbours_are_found_across_slices(spark):
     for own in grouped(rows, lambda row: row[0]).values():
         moments = [None, *(row[1] for row in own), None]
         expected += zip(moments, moments[1:], moments[2:])
-    assert_same_rows(found.select("previous.moment", "moment", "following.moment").collect(), expected)
+    triples = found.select("previous.moment", "moment", "following.moment")
+    assert_same_rows(rows_of(triples), expected)
 
 
 @pytest.mark.parametrize("constant", [False, True])
@@ -87,6 +89,14 @@ def test_runs_are_joined_across_slices(spark, constant):
     assert_same_rows(found.select(*columns).collect(), expected)
 
 
+def test_only_hot_keys_are_sliced(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS k")
+    marked = split_by_load(rows, ["k"], lambda part, sliced: part.withColumn("hot", F.lit(sliced)))
+    sizes = {(row.k, row.hot): row["count"] for row in marked.groupBy("k", "hot").count().collect()}
+    assert sizes[-1, True] == 3000 and sum(sizes.values()) == 9000
+    assert len(sizes) == 1001 and sum(hot for _, hot in sizes) < 30
+
+
 def test_as_of_join_includes_both_ends_of_the_lookback(spark):
     events = timeline(seed=3, size=400) + [(None, at(5), 1)]
     measurements = timeline(seed=4, size=300) + [(None, at(4), 1)]

@@ -33,7 +33,8 @@ def sites():
 def probes():
     rng = random.Random(2)
     around = cloud(rng, 40, -100, 0.2, 200) + cloud(rng, 40, -100, 1e-4, 30)
-    return around + cloud(rng, 0, -180, 0.3, 40) + cloud(rng, 89.9, 170, 0.1, 40) + [Point(99.0, 0.0)]
+    remote = cloud(rng, 0, -180, 0.3, 40) + cloud(rng, 89.9, 170, 0.1, 40)
+    return around + remote + [Point(99.0, 0.0)]
 
 
 def test_nearest_site(spark, probes, sites):
@@ -60,7 +61,7 @@ def test_mean_nearby(spark, probes, sites):
         radius_km=10,
     )
     means = [(*probe, mean(map(values.get, within(probe, sites, 10)))) for probe in probes]
-    assert_same_rows(rows_of(found), [row for row in means if row[2] is not None])
+    assert_same_rows(rows_of(found), means)
 
 
 def areas_of(spark, points):

@@ -7,6 +7,7 @@ import pytest
 
 from tests import builders as make
 from tests.brute_force import facts as expected
+from tests.brute_force import feeds
 from tests.brute_force.common import load
 from tests.helpers import assert_same_rows, at, rows_of, stored_rows, stored_text, write_tables
 from tests.stops import Stop, stopping
@@ -153,11 +154,27 @@ def test_a_run_sets_aside_what_it_cannot_use(spark, odd_dir, output_dir):
     runs.full_run(spark, odd_dir, output_dir)
     rejects = stored_rows(output_dir, "quarantine/page_rows")
     assert ["x", "AA", "", "12"] in [row["cell_texts"] for row in rejects]
-    for log in ("weather_responses", "detail_responses", "directory_responses"):
-        bodies = [row["body"] for row in stored_rows(output_dir, f"quarantine/{log}")]
-        assert make.THROTTLED in bodies or "<html>502</html>" in bodies
-    assert len(stored_rows(output_dir, "quarantine/capacity_snapshots")) == 6
-    assert stored_rows(output_dir, "quarantine/cities_without_temperature")
+
+    def set_aside(name, column):
+        return {row[column] for row in stored_rows(output_dir, f"quarantine/{name}")}
+
+    t = load(odd_dir)
+    current = {poll.poll_id: poll for poll in {poll.feed_id: poll for poll in t.polls}.values()}
+    assert set_aside("directory_responses", "body") == {
+        poll.body for poll in current.values() if feeds.listed_networks(poll) is None
+    }
+    assert set_aside("detail_responses", "response_id") == {
+        row[0] for row in feeds.network_capacity(t) if row.poll_id in current and not row.valid
+    }
+    assert set_aside("weather_responses", "response_id") == {
+        row[0] for row in feeds.weather_scan(t) if row.problem
+    }
+    assert set_aside("capacity_snapshots", "feed_id") == {
+        row[0] for row in t.snapshots if row[0] not in feeds.readable_snapshots(t)
+    }
+    assert set_aside("cities_without_temperature", "city_key") == {
+        row[0] for row in expected.city_temperatures(t) if row[2] is None
+    }
 
 
 @pytest.mark.parametrize("html", [None, "<p>", make.page(make.city_row("Oak", pop="many"))])

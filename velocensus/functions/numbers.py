@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from velocensus.functions.text import WHITE_SPACE, strip_whitespace
+from velocensus.functions.text import strip_whitespace
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -24,7 +24,7 @@ def parse_decimal(text: Column | str) -> Column:
 def coordinate_tokens(text: Column | str) -> Column:
     """The words of the last segment of a position such as ``10°N 20°W / 10.5; -20.25 (Name)``."""
     segment = F.element_at(F.split(strip_whitespace(text), " / "), -1)
-    return F.regexp_extract_all(segment, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(segment, F.lit(r"(?U)\S+"), 0)
 
 
 def parse_latitude(tokens: Column | str) -> Column:

@@ -22,7 +22,7 @@ def fact_validation(
 def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which cities a load that resumes at the row count will miss or load again."""
     inputs = Inputs(spark, input_dir)
-    records = scrape.city_records(steps.checked_rows(inputs.pages()))
+    records = scrape.city_records(scrape.check_rows(inputs.pages()))
     return audits.reconcile_load(records, inputs.facts(), inputs.states())
 
 
@@ -33,14 +33,14 @@ def coordinate_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     weather stream never reach these cities.
     """
     inputs = Inputs(spark, input_dir)
-    cities = scrape.listed_cities(steps.checked_rows(inputs.pages()))
+    cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     return audits.coordinate_repairs(inputs.facts(), inputs.states(), cities)
 
 
 def unmatched_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the capacity that a refresh loses because its label names no stored city."""
     inputs = Inputs(spark, input_dir)
-    cities = scrape.listed_cities(steps.checked_rows(inputs.pages()))
+    cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     return audits.unmatched_labels(steps.current_capacities(inputs), inputs.facts(), cities)
 
 

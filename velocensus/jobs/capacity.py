@@ -7,7 +7,7 @@ from velocensus.jobs import steps
 from velocensus.plans import polls
 from velocensus.session import together
 from velocensus.sources.details import parse_details
-from velocensus.sources.directories import all_polls
+from velocensus.sources.directories import distinct_polls
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.snapshots import label_capacities, parse_snapshots
 from velocensus.storage.scratch import materialize
@@ -16,8 +16,8 @@ from velocensus.storage.scratch import materialize
 def poll_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge each directory poll as ok, throttled or error. One bad detail fails the whole poll."""
     inputs = Inputs(spark, input_dir)
-    judged = polls.judge_polls(all_polls(inputs.directories()), parse_details(inputs.details()))
-    return judged.drop("entries")
+    logged = distinct_polls(inputs.directories())
+    return polls.judge_polls(logged, parse_details(inputs.details())).drop("entries")
 
 
 def city_capacity(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,4 +98,4 @@ def network_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A refresh never clears a capacity, so the city of a vanished network keeps its last one.
     """
-    return polls.network_turnover(all_polls(Inputs(spark, input_dir).directories()))
+    return polls.network_turnover(distinct_polls(Inputs(spark, input_dir).directories()))

@@ -17,6 +17,7 @@ from velocensus.sources import directories
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.recorded import RecordedAnswers
 from velocensus.sources.services import ANSWER_SCHEMA, AnswerSource, Endpoints
+from velocensus.storage.scratch import materialize
 from velocensus.storage.tables import StoredTable
 from velocensus.storage.warehouse import Warehouse
 
@@ -53,7 +54,7 @@ def fetch_payloads(
     source = source or RecordedAnswers(inputs, endpoints, kinds=["detail", "weather"])
     requests = _plan(inputs, warehouse, endpoints).select("url", "kind")
     answers = fetch_missing(requests, source, warehouse.table("responses", ANSWER_SCHEMA), waves)
-    return with_error(answers.join(requests, "url", "left_semi").drop("fetched_at"))
+    return with_error(answers.drop("fetched_at"))
 
 
 def live_collection(
@@ -84,17 +85,19 @@ def live_collection(
 def fetch_missing(
     requests: DataFrame, source: AnswerSource, stored: StoredTable, waves: int = 1
 ) -> DataFrame:
-    """Ask the source for the distinct requests that have no stored answer; return all answers.
+    """Answer distinct requests, asking the source for those that have no stored answer.
 
     Writing is the only thing ever done with what the source returns, so no later action can ask
     again. Each of the ``waves`` is stored by itself, and a stop loses one at most.
     """
     if waves < 1:
         raise ValueError("There must be at least one wave.")
+    answers = stored.read().join(requests, "url", "left_semi")
     missing = requests.join(stored.read(), "url", "left_anti")
     for wave in range(waves):
-        stored.append(source(missing.where(f"pmod(xxhash64(url), {waves}) = {wave}")))
-    return stored.read()
+        fetched = source(missing.where(f"pmod(xxhash64(url), {waves}) = {wave}"))
+        answers = answers.unionByName(stored.append(fetched))
+    return answers
 
 
 @dataclass(frozen=True)
@@ -115,7 +118,7 @@ class _Collection:
         pages = pages.withColumn("html", F.expr("if(status BETWEEN 200 AND 299, body, NULL)"))
         pages = self._log("city_pages", pages.drop("body"), order=["place"])
 
-        points = scrape.listed_cities(steps.checked_rows(pages)).select(*schemas.POINT).distinct()
+        points = scrape.listed_cities(scrape.check_rows(pages)).select(*schemas.POINT).distinct()
         weather_answers, weather = self._fetch(points, "weather", self.endpoints.weather_url())
         self._log("weather_responses", weather)
         return page_answers.unionByName(weather_answers)
@@ -134,7 +137,7 @@ class _Collection:
 
     def _fetch(self, subjects: DataFrame, kind: str, url: Column) -> tuple[DataFrame, DataFrame]:
         """The answers to the subjects' distinct URLs, and the subjects beside their answers."""
-        wanted = subjects.withColumn("url", url)
+        wanted = materialize(subjects.withColumn("url", url))
         requests = wanted.select("url").distinct().withColumn("kind", F.lit(kind))
         source = self.source or RecordedAnswers(self.inputs, self.endpoints, [kind])
         stored = self.warehouse.table(f"collections/{self.number}/{kind}", ANSWER_SCHEMA)
@@ -159,6 +162,6 @@ class _Collection:
 
 
 def _plan(inputs: Inputs, warehouse: Warehouse, endpoints: Endpoints) -> DataFrame:
-    cities = scrape.listed_cities(steps.checked_rows(inputs.pages()))
-    entries = directories.home_entries(directories.current_polls(inputs.directories()))
+    cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
+    entries = directories.home_entries(directories.distinct_polls(inputs.current_directories()))
     return warehouse.publish("requests", needed_requests(cities, entries, endpoints))

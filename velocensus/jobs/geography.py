@@ -17,7 +17,8 @@ def network_cities(
     """Tie each home-country network to the nearest stored city within the radius."""
     inputs = Inputs(spark, input_dir)
     entries = home_entries(parse_directories(inputs.directories()))
-    return geography.network_cities(entries, inputs.facts(), radius_km)
+    tied = geography.network_cities(entries, inputs.facts(), radius_km)
+    return tied.select("network_id", "city_id", "city", "distance_km")
 
 
 def capacity_by_nearest_city(

@@ -22,7 +22,7 @@ def dimension_upsert(
     Returns the whole dimension, with ``is_new`` for the added rows.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    cities = scrape.listed_cities(steps.checked_rows(inputs.pages()))
+    cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     highest_before = steps.extend_states(warehouse, cities, order="place")
     return warehouse.states.read().withColumn("is_new", F.col("id") > highest_before)
 
@@ -36,7 +36,7 @@ def dimension_positional(
     whole dimension, with ``is_new`` for the added rows.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    cities = scrape.listed_cities(steps.checked_rows(inputs.pages()))
+    cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     states = warehouse.states.read()
     added = loading.positional_states(cities, "place", states).withColumn("is_new", F.lit(True))
     return warehouse.states.replace(states.withColumn("is_new", F.lit(False)).unionByName(added))
@@ -86,11 +86,12 @@ def resume_load(
 def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace both tables by a fresh scrape, with states numbered from 0 and nothing enriched.
 
-    Returns every fact row with its state. If it is stopped between the two tables, run it again
-    before anything else, as the old facts do not fit the new state ids.
+    The old facts are dropped before the states are renumbered, so that no stop can leave them
+    under the wrong states. Returns every fact row with its state.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     records = steps.scrape_records(inputs, warehouse)
+    warehouse.facts.clear()
     states = warehouse.states.replace(loading.numbered_states(records, "pos", first_id=0))
     placed = loading.with_state_id(records, states, strict=True)
     warehouse.facts.replace(loading.fact_rows(placed, id_of_first=1))

@@ -14,7 +14,7 @@ from velocensus.storage.scratch import materialize
 def city_temperatures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every scraped city, loaded or not, the latest temperature at its coordinates."""
     inputs = Inputs(spark, input_dir)
-    records = scrape.city_records(steps.checked_rows(inputs.pages()))
+    records = scrape.city_records(scrape.check_rows(inputs.pages()))
     return enrichment.city_temperatures(records, temperatures(parse_weather(inputs.weather())))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velocensus.jobs import steps
 from velocensus.plans import scrape
 from velocensus.sources import details, html_tables
-from velocensus.sources.directories import directory_entries, parse_directories
+from velocensus.sources.directories import UNREADABLE, directory_entries, parse_directories
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.weather import parse_weather
 
@@ -33,8 +33,8 @@ def city_row_rejects(
 ) -> DataFrame:
     """Quarantine the pages and table rows that the scrape cannot use, each with its reason."""
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    checked = scrape.check_rows(html_tables.table_rows(inputs.pages()))
-    return warehouse.set_aside("page_rows", scrape.rejected_rows(checked)).drop("cell_texts")
+    rejected = scrape.rejected_rows(scrape.check_rows(inputs.pages()))
+    return warehouse.set_aside("page_rows", rejected).drop("cell_texts")
 
 
 def network_directory_scan(
@@ -42,16 +42,16 @@ def network_directory_scan(
 ) -> DataFrame:
     """List every network of every directory poll, and set aside the polls that have no list."""
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    parsed = steps.keep_bodies_where(parse_directories(inputs.directories()), "entries IS NULL")
-    warehouse.set_aside("directory_responses", parsed.where("entries IS NULL").drop("entries"))
+    parsed = steps.keep_bodies_where(parse_directories(inputs.directories()), UNREADABLE)
+    warehouse.set_aside("directory_responses", parsed.where(UNREADABLE))
     return directory_entries(parsed.dropDuplicates(["poll_id"]))
 
 
 def station_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every station of every valid detail response, and set aside the invalid responses."""
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    parsed = steps.keep_bodies_where(details.parse_stations(inputs.details()), "NOT valid")
-    warehouse.set_aside("detail_responses", parsed.where("NOT valid").drop("station_list"))
+    parsed = steps.keep_bodies_where(details.parse_stations(inputs.details()), details.INVALID)
+    warehouse.set_aside("detail_responses", parsed.where(details.INVALID).drop("station_list"))
     return details.station_rows(parsed.where("valid").dropDuplicates(["response_id"]))
 
 

@@ -2,28 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocensus.jobs.geography import network_cities
-from velocensus.plans import stations
+from velocensus.plans import geography, stations
+from velocensus.schemas import STATION
+from velocensus.sources.directories import home_entries, parse_directories
 from velocensus.sources.inputs import Inputs
+from velocensus.sources.readings import corrected_readings
 from velocensus.sources.weather import parse_weather, temperatures
 
 
 def readings_with_weather(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Attach to each station reading the temperature last known in its network's city."""
+    """Attach to each station reading the temperature last known in its network's city.
+
+    A temperature counts for six hours. Readings without one stay, with nulls.
+    """
     inputs = Inputs(spark, input_dir)
-    return stations.readings_with_weather(
-        inputs.readings(),
-        network_cities(spark, input_dir),
-        inputs.facts(),
-        temperatures(parse_weather(inputs.weather())),
-    )
+    columns = ["reading_id", *STATION, "observed_at", "free_bikes"]
+    return _with_weather(corrected_readings(inputs.readings()).select(*columns), inputs)
 
 
 def usage_by_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how fast bikes leave and reach stations, per state and band of temperature."""
+    """Show how fast bikes leave and reach stations, per state and band of temperature.
+
+    Use is the change in free bikes between two readings that are at most six hours apart.
+    """
     inputs = Inputs(spark, input_dir)
-    with_weather = readings_with_weather(spark, input_dir)
-    return stations.usage_by_temperature(with_weather, inputs.facts(), inputs.states())
+    changes = _with_weather(stations.count_changes(inputs.readings()), inputs)
+    return stations.usage_by_temperature(changes, inputs.facts(), inputs.states())
 
 
 def station_outages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,3 +43,11 @@ def station_moves(spark: SparkSession, input_dir: str, least_km: float = 0.05) -
 def approx_station_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many stations and networks report each day, and how many stations ever did."""
     return stations.reporting_counts(Inputs(spark, input_dir).readings())
+
+
+def _with_weather(readings: DataFrame, inputs: Inputs) -> DataFrame:
+    entries = home_entries(parse_directories(inputs.directories()))
+    cities = geography.network_cities(entries, inputs.facts(), geography.CITY_RADIUS_KM)
+    networks = stations.reporting_networks(cities, inputs.readings())
+    measured = temperatures(parse_weather(inputs.weather()))
+    return stations.with_city_weather(readings, networks, measured)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from velocensus.errors import DataQualityError
 from velocensus.plans import enrichment, loading, polls, reports, scrape
 from velocensus.session import together
-from velocensus.sources import directories, snapshots
-from velocensus.sources.details import parse_details
-from velocensus.sources.html_tables import table_rows
+from velocensus.sources import snapshots
+from velocensus.sources.details import INVALID, parse_details
+from velocensus.sources.directories import UNREADABLE, distinct_polls, parse_directories
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.report_text import report_lines
-from velocensus.sources.weather import parse_weather, temperatures
+from velocensus.sources.weather import UNMEASURED, parse_weather, temperatures
 from velocensus.storage.scratch import materialize, materialize_measuring
 from velocensus.storage.tables import StoredTable
 from velocensus.storage.warehouse import Warehouse
@@ -43,21 +43,16 @@ def extent(table: StoredTable) -> Extent:
     return Extent(*table.read().selectExpr("count(*)", "coalesce(max(id), 0L)").first())
 
 
-def checked_rows(pages: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse the pages once. If strict, fail on any rejected row or page."""
-    checked = materialize(scrape.check_rows(table_rows(pages)))
-    if strict and (first := scrape.rejected_rows(checked).orderBy("page_id", "row_idx").first()):
-        raise DataQualityError(f"Page {first.page_id}, row {first.row_idx}: {first.reason}.")
-    return checked
-
-
 def scrape_records(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Scrape the city records and set the rejected rows aside."""
-    checked = checked_rows(inputs.pages(), strict)
+    """Scrape the city records and set the rejected rows aside or, if strict, fail on the first."""
+    checked = materialize(scrape.check_rows(inputs.pages()))
+    rejected = scrape.rejected_rows(checked)
+    if strict and (first := rejected.orderBy("page_id", "row_idx").first()):
+        raise DataQualityError(f"Page {first.page_id}, row {first.row_idx}: {first.reason}.")
     records, _ = together(
         inputs.spark,
         lambda: scrape.city_records(checked),
-        lambda: warehouse.set_aside("page_rows", scrape.rejected_rows(checked)),
+        lambda: warehouse.set_aside("page_rows", rejected),
     )
     return records
 
@@ -96,9 +91,8 @@ def load_batches(
 
 def read_temperatures(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Parse the weather responses and set aside those without a temperature."""
-    failed = "problem IS NOT NULL"
-    parsed = keep_bodies_where(parse_weather(inputs.weather()), failed)
-    warehouse.set_aside("weather_responses", parsed.where(failed))
+    parsed = keep_bodies_where(parse_weather(inputs.weather()), UNMEASURED)
+    warehouse.set_aside("weather_responses", parsed.where(UNMEASURED))
     return temperatures(parsed)
 
 
@@ -129,14 +123,14 @@ def stage_weather(
 
 def judge_all_polls(inputs: Inputs) -> DataFrame:
     """Every logged poll, judged, with its labelled entries."""
-    logged = directories.all_polls(inputs.directories())
+    logged = distinct_polls(inputs.directories())
     return polls.judge_polls(logged, parse_details(inputs.details()), inputs.aliases())
 
 
 def current_capacities(inputs: Inputs) -> DataFrame:
     """Each feed's labels from the source that its latest poll calls for. Nothing is stored."""
-    current = directories.current_polls(inputs.directories())
-    judged = polls.judge_polls(current, parse_details(inputs.details()), inputs.aliases())
+    current = distinct_polls(inputs.current_directories())
+    judged = polls.judge_polls(current, parse_details(inputs.current_details()), inputs.aliases())
     return polls.choose_sources(judged, snapshots.parse_snapshots(inputs.snapshots()))
 
 
@@ -162,8 +156,12 @@ def save_snapshots(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
 
 def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> enrichment.Updates:
     """Judge each feed's latest poll, save the snapshots of the ok ones and return the updates."""
-    details = keep_bodies_where(parse_details(inputs.details()), "NOT valid")
-    current = directories.current_polls(inputs.directories())
+    current, details = together(
+        inputs.spark,
+        lambda: keep_bodies_where(parse_directories(inputs.current_directories()), UNREADABLE),
+        lambda: keep_bodies_where(parse_details(inputs.current_details()), INVALID),
+    )
+    current = current.dropDuplicates(["poll_id"])
     judged = materialize(polls.judge_polls(current, details, inputs.aliases()))
     saved = snapshots.parse_snapshots(warehouse.snapshots.read())
     chosen, *_ = together(
@@ -171,7 +169,8 @@ def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> enrichment.Updates:
         lambda: materialize(polls.choose_sources(judged, saved)),
         lambda: save_snapshots(warehouse, judged),
         lambda: warehouse.publish("feed_status", judged.drop("entries")),
-        lambda: warehouse.set_aside("detail_responses", details.where("NOT valid")),
+        lambda: warehouse.set_aside("directory_responses", current.where(UNREADABLE)),
+        lambda: warehouse.set_aside("detail_responses", details.where(INVALID)),
         lambda: report_unreadable(warehouse, saved),
     )
     return enrichment.capacity_updates(chosen)

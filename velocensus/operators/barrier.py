@@ -1,0 +1,12 @@
+"""Keeping the optimiser from repeating costly work."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, by exploding an array of one.
+
+    Were it a plain projection, each later filter would be pushed below it with a copy of it.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))

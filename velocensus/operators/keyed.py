@@ -4,10 +4,18 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+def sorted_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group for aggregates over structs or strings, which Spark computes by sorting.
+
+    Names and URLs share long prefixes. With their hash in front, one comparison tells them apart.
+    """
+    return rows.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS _hash"), *keys)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by ``order``.
 
@@ -20,13 +28,13 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
     winner = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS _last")
     unpacked = [name if name in keys else f"_last.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(winner).selectExpr(*unpacked)
+    return sorted_groups(rows, keys).agg(winner).selectExpr(*unpacked)
 
 
 def last_value_first_place(rows: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
     """Collapse repeated keys as an ordered mapping does: last values, first ``place``."""
     values = [name for name in rows.columns if name not in (*keys, place)]
-    collapsed = rows.groupBy(*keys).agg(
+    collapsed = sorted_groups(rows, keys).agg(
         F.expr(f"min({place}) AS {place}"),
         F.expr(f"max_by(struct({', '.join(values)}), {place}) AS _last"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.storage.scratch import materialize
+from velocensus.storage.scratch import materialize_measuring
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
@@ -16,10 +16,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     materialised, so it is cheap to use more than once.
     """
     counters = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    counted = materialize(rows.orderBy(*order).withColumns(counters))
+    counted, seen = materialize_measuring(
+        rows.orderBy(*order).withColumns(counters), last_range=F.max("_range")
+    )
+    if not seen["last_range"]:
+        return counted.withColumn(name, F.col("_serial")).drop(*counters)
     ranges = sorted(counted.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
 
-    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
+    shifts = [0] * (seen["last_range"] + 1)
     rows_before = 0
     for number, first_serial, size in ranges:
         shifts[number] = rows_before - first_serial

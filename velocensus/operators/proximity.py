@@ -55,7 +55,7 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataF
 
 
 def mean_nearby(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """The ``mean`` of the sites within the radius of each probe that has any.
+    """The ``mean`` of the sites within the radius of each probe; null if there are none.
 
     Both sides have one row per ``lat`` and ``lon``, and the probes keep their other columns. A
     site stands for ``weight`` values that add up to ``total``.
@@ -75,7 +75,8 @@ def mean_nearby(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
         summary=["sum(site.total) AS total", "sum(site.weight) AS weight"],
     )
     shares = _union([pairs.select(*columns, "site.total", "site.weight"), *covered_parts])
-    return shares.groupBy(*probes.columns).agg(F.expr("sum(total) / sum(weight) AS mean"))
+    per_probe = shares.unionByName(probes, allowMissingColumns=True).groupBy(*probes.columns)
+    return per_probe.agg(F.expr("sum(total) / sum(weight) AS mean"))
 
 
 def touching_groups(points: DataFrame, radius_km: float) -> DataFrame:

@@ -1,46 +1,75 @@
 """Operators over each key's rows in time order.
 
-A window over the key alone would hand a hot key's whole history to one task. These work inside
-short slices of time first. Only the first and the last row of each slice then meet the rest of
-their key, so a group is bounded by the length of the log and not by its number of rows.
+A window over the key alone would hand a hot key's whole history to one task. When ``sliced``,
+these work inside short slices of time first. Only the first and the last row of each slice then
+meet the rest of their key, so a group is bounded by the length of the log and not by its number
+of rows. That costs a second shuffle, which ``split_by_load`` spares the ordinary keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import MINUTE, time_slice
 
 SLICE_SECONDS = 10 * MINUTE
 
+# Keys are counted in hash buckets. A bucket is hot at several times the mean, unless it is tiny.
+BUCKETS_PER_CORE = 32
+HOT_FACTOR = 4
+SMALLEST_HOT_BUCKET = 1000
+
+
+def split_by_load(
+    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run ``plan(rows, sliced)`` on the hot keys, and unsliced on the rest after one shuffle.
+
+    The measuring pass reads only the keys and returns a fixed number of counts. A key that it
+    finds ordinary holds at most an eighth of one core's share of the rows.
+    """
+    buckets = BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(HOT_FACTOR * sum(sizes.values()) / buckets, SMALLEST_HOT_BUCKET)
+    hot_buckets = [number for number, size in sizes.items() if size > limit]
+    if not hot_buckets:
+        return plan(rows.repartition(*keys), False)
+    is_hot = bucket.isin(hot_buckets)
+    ordinary = plan(rows.where(~is_hot).repartition(*keys), False)
+    return ordinary.unionByName(plan(rows.where(is_hot), True))
+
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    sliced: bool = True,
 ) -> DataFrame:
     """Add ``previous`` and ``following``: the adjacent rows' ``columns``, or null at an end.
 
     ``order`` starts with a timestamp column and leaves no ties within a key.
     """
-    value = F.struct(*columns)
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    before, after = F.lag(value).over(window), F.lead(value).over(window)
-    inside_only = F.expr("if(previous IS NULL OR following IS NULL, NULL, _slice)")
+    value = f"struct({', '.join(columns)})"
+    over = _over([*keys, "_slice"] if sliced else keys, order)
+    adjacent = {"previous": f"lag({value}) {over}", "following": f"lead({value}) {over}"}
+    found = [f"{neighbour} AS {name}" for name, neighbour in adjacent.items()]
+    if not sliced:
+        return rows.selectExpr("*", *found)
     return (
         rows.withColumn("_slice", time_slice(order[0], SLICE_SECONDS))
-        .withColumns({"previous": before, "following": after})
-        .withColumn("_slice", inside_only)
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", before),
-                "following": F.coalesce("following", after),
-            }
-        )
+        .selectExpr("*", *found)
+        .withColumn("_slice", F.expr("if(previous IS NULL OR following IS NULL, NULL, _slice)"))
+        .withColumns({name: F.expr(f"coalesce({name}, {edge})") for name, edge in adjacent.items()})
         .drop("_slice")
     )
 
 
-def runs(rows: DataFrame, keys: Sequence[str], moment: str, value: str) -> DataFrame:
+def runs(
+    rows: DataFrame, keys: Sequence[str], moment: str, value: str, sliced: bool = True
+) -> DataFrame:
     """One row per unbroken run of equal ``value``, for rows with distinct moments within a key.
 
     Gives the keys, the value, ``started_at``, ``ended_at`` (the start of the next run, null for
@@ -53,19 +82,23 @@ def runs(rows: DataFrame, keys: Sequence[str], moment: str, value: str) -> DataF
         "CAST(NULL AS TIMESTAMP_NTZ) AS ended_at",
         "1L AS length",
         "true AS _loose_start",
-    ).withColumn("_slice", time_slice("started_at", SLICE_SECONDS))
+    )
+    if not sliced:
+        return _fuse(pieces, keys, value).drop("_loose_start")
+    group = [*keys, "_slice"]
+    pieces = pieces.withColumn("_slice", time_slice("started_at", SLICE_SECONDS))
     inside_only = F.expr("if(_loose_start OR ended_at IS NULL, NULL, _slice)")
-    within_slices = _fuse(pieces, keys, value).withColumn("_slice", inside_only)
-    return _fuse(within_slices, keys, value).drop("_slice", "_loose_start")
+    within_slices = _fuse(pieces, group, value).withColumn("_slice", inside_only)
+    return _fuse(within_slices, group, value).drop("_slice", "_loose_start")
 
 
-def _fuse(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Join up adjacent pieces of runs within each ``_slice``.
+def _fuse(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Join up adjacent pieces of runs within each group.
 
     A piece has a loose start while its predecessor is unknown, and no end while its successor is.
     """
-    over = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY started_at)"
-    continues = f"_loose_start AND NOT _first AND {value} <=> _value_before"
+    over = _over(group, ["started_at"])
+    opens = f"if(_loose_start AND NOT _first AND {value} <=> _value_before, NULL, started_at)"
     return (
         pieces.selectExpr(
             "*",
@@ -73,8 +106,8 @@ def _fuse(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             f"lag({value}) {over} AS _value_before",
             f"lead(started_at) {over} AS _next_start",
         )
-        .selectExpr("*", f"max(if({continues}, NULL, started_at)) {over} AS _run")
-        .groupBy(*keys, "_slice", "_run", value)
+        .selectExpr("*", f"max({opens}) {over} AS _run")
+        .groupBy(*group, "_run", value)
         .agg(
             F.expr("max_by(coalesce(ended_at, _next_start), started_at) AS ended_at"),
             F.expr("sum(length) AS length"),
@@ -82,3 +115,7 @@ def _fuse(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         )
         .withColumnRenamed("_run", "started_at")
     )
+
+
+def _over(group: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"

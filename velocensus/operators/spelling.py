@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.operators.keyed import lookup
+from velocensus.operators.keyed import lookup, sorted_groups
 
+_KEY = ["_cut", "_rest"]
 _WITHOUT_LETTER = "concat(left(word, _cut - 1), substring(word, _cut + 1))"
 
 
@@ -19,11 +20,8 @@ def best_within_one_edit(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     keeps only its best choice, and no candidate pairs are ever listed.
     """
     cuts = "explode(sequence(0, length(word))) AS _cut"
-    filed = (
-        vocabulary.selectExpr("word", "choice", cuts)
-        .groupBy("_cut", F.expr(f"{_WITHOUT_LETTER} AS _rest"))
-        .agg(F.min("choice").alias("choice"))
-    )
+    filed = vocabulary.selectExpr("*", cuts).withColumn("_rest", F.expr(_WITHOUT_LETTER))
+    filed = sorted_groups(filed, _KEY).agg(F.min("choice").alias("choice"))
     # In order: the same word or one letter replaced; a letter too many; a letter too few.
     ways_to_match = """inline(array(
         named_struct('_cut', _cut, '_rest', _shorter, 'edits', least(_cut, 1)),
@@ -37,6 +35,6 @@ def best_within_one_edit(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .withColumn("_shorter", F.expr(_WITHOUT_LETTER))
         .selectExpr("word", ways_to_match)
     )
-    hits = lookup(wanted, filed, ["_cut", "_rest"], "inner")
+    hits = lookup(wanted, filed, _KEY, "inner")
     best = hits.groupBy("word").agg(F.expr("min(struct(edits, choice)) AS _best"))
     return best.select("word", "_best.*")

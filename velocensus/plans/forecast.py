@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from velocensus.functions.clock import HOUR, day_fraction, seconds_between
 from velocensus.operators.keyed import lookup
-from velocensus.operators.sequences import with_neighbours
 from velocensus.plans.models import Fitted, fit_linear
 from velocensus.schemas import STATION
-from velocensus.sources.readings import corrected_readings
+from velocensus.sources.readings import successive_readings
 from velocensus.storage.scratch import materialize, materialize_measuring
 
 # The time scale on which the last reading fades.
@@ -62,8 +61,7 @@ def forecast_availability(readings: DataFrame) -> Fitted:
 
 def _steps(readings: DataFrame) -> DataFrame:
     """Each usable reading beside the one before it, with their times of day as angles."""
-    usable = corrected_readings(readings).where("free_bikes >= 0")
-    steps = with_neighbours(usable, STATION, ["observed_at"], ["observed_at", "free_bikes"])
+    steps = successive_readings(readings, ["free_bikes"], F.expr("free_bikes >= 0"))
     gap = seconds_between(F.col("previous.observed_at"), F.col("observed_at")).cast("double")
     return steps.select(
         "reading_id",

@@ -20,11 +20,12 @@ WALKING_DISTANCE_KM = 0.5
 
 
 def with_nearest_city(rows: DataFrame, facts: DataFrame, radius_km: float) -> DataFrame:
-    """Add the nearest stored city's ``city_id``, ``city``, ``bikes`` and ``distance_km``.
+    """Add the nearest city's ``city_id``, ``city``, ``bikes``, ``city_point`` and ``distance_km``.
 
     They are null if no city is within the radius. A tie goes to the lowest id.
     """
-    cities = facts.selectExpr(*POINT, "struct(id AS city_id, city, bikes) AS choice")
+    choice = "struct(id AS city_id, city, bikes, struct(lat, lon) AS city_point) AS choice"
+    cities = facts.selectExpr(*POINT, choice)
     nearest = nearest_site(rows, cities, radius_km).select(*POINT, "choice.*", "distance_km")
     return lookup(rows, nearest, POINT)
 
@@ -34,9 +35,7 @@ def network_cities(entries: DataFrame, facts: DataFrame, radius_km: float) -> Da
     order = [*POLL_ORDER, "entry_idx"]
     placed = entries.where("network_id IS NOT NULL").select("network_id", *order, *POINT)
     networks = materialize(latest(placed, ["network_id"], order).drop(*order))
-    return with_nearest_city(networks, facts, radius_km).select(
-        "network_id", "city_id", "city", "distance_km"
-    )
+    return with_nearest_city(networks, facts, radius_km)
 
 
 def current_stations(parsed: DataFrame) -> DataFrame:
@@ -102,13 +101,14 @@ def fill_weather_gaps(facts: DataFrame, radius_km: float, steps: int) -> DataFra
     still_open = points.where("gaps > 0").select(*POINT, "gaps")
     filled = [points.selectExpr(*POINT, "total AS mean", "0 AS step").limit(0)]
     for step in range(1, steps + 1):
-        reached = mean_nearby(still_open, frontier, radius_km)
-        reached, seen = materialize_measuring(reached, points=F.count("*"))
-        if not seen["points"]:
+        searched = mean_nearby(still_open, frontier, radius_km)
+        searched, seen = materialize_measuring(searched, reached=F.count("mean"))
+        if not seen["reached"]:
             break
+        reached = searched.where("mean IS NOT NULL")
         filled.append(reached.selectExpr(*POINT, "mean", f"{step} AS step"))
         frontier = reached.selectExpr(*POINT, "mean * gaps AS total", "gaps AS weight")
-        still_open = still_open.join(reached.select(*POINT), POINT, "left_anti")
+        still_open = searched.where("mean IS NULL").drop("mean")
 
     gaps = lookup(facts.where("weather IS NULL"), reduce(DataFrame.unionByName, filled), POINT)
     stored = facts.where("weather IS NOT NULL").selectExpr("id", "weather", "0 AS filled_in")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions import numbers, text
+from velocensus.operators.barrier import computed_once
 from velocensus.operators.keyed import last_value_first_place
 from velocensus.operators.numbering import with_position
+from velocensus.sources.html_tables import table_rows
 
 # Where a row of the city table holds what, counting its td cells from 0.
 CITY_CELL = 0
@@ -14,14 +16,21 @@ POPULATION_CELL = 3
 COORDINATES_CELL = 9
 
 
-def check_rows(table_rows: DataFrame) -> DataFrame:
-    """Type every data row, and give unusable rows and pages a ``reason``.
+def check_rows(pages: DataFrame) -> DataFrame:
+    """Type every data row of the pages, and give unusable rows and pages a ``reason``.
 
     A table's first row, and rows too short to hold a population, are headings or subtotals.
     They are skipped without a trace.
     """
     city = text.bare_name(text.strip_whitespace(F.get("titles", CITY_CELL)))
     state = text.strip_whitespace(F.get("texts", STATE_CELL))
+    tokens = numbers.coordinate_tokens(F.get("texts", COORDINATES_CELL))
+    values = F.struct(
+        text.compose_key(city, state).alias("city_key"),
+        numbers.parse_grouped_int(F.get("texts", POPULATION_CELL)).alias("pop"),
+        numbers.parse_longitude(tokens).alias("lon"),
+        numbers.parse_latitude(tokens).alias("lat"),
+    )
     reason = F.expr(
         f"""CASE WHEN page_problem IS NOT NULL THEN page_problem
                  WHEN city_key IS NULL THEN 'no_title'
@@ -29,21 +38,10 @@ def check_rows(table_rows: DataFrame) -> DataFrame:
                  WHEN size(texts) <= {COORDINATES_CELL} THEN 'short_row'
                  WHEN lat IS NULL OR lon IS NULL THEN 'bad_coordinates' END"""
     )
-    typed = (
-        table_rows.where(f"row_idx < 0 OR (row_idx > 0 AND size(texts) > {POPULATION_CELL})")
-        .withColumn("tokens", numbers.coordinate_tokens(F.get("texts", COORDINATES_CELL)))
-        .withColumns(
-            {
-                "city_key": text.compose_key(city, state),
-                "pop": numbers.parse_grouped_int(F.get("texts", POPULATION_CELL)),
-                "lon": numbers.parse_longitude("tokens"),
-                "lat": numbers.parse_latitude("tokens"),
-            }
-        )
-        .withColumn("reason", reason)
-    )
+    wanted = f"page_problem IS NOT NULL OR (row_idx > 0 AND size(texts) > {POPULATION_CELL})"
+    typed = computed_once(table_rows(pages).where(wanted), "typed", values).select("*", "typed.*")
     evidence = F.expr("if(reason IS NULL, NULL, texts) AS cell_texts")
-    return typed.select(
+    return typed.withColumn("reason", reason).select(
         "page_id", "row_idx", "url", "city_key", "pop", "lon", "lat", "reason", evidence
     )
 

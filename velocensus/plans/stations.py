@@ -8,10 +8,10 @@ from velocensus.functions.geo import great_circle_km, usable_point
 from velocensus.functions.numbers import band_start
 from velocensus.operators.as_of import as_of_join
 from velocensus.operators.keyed import latest, lookup
-from velocensus.operators.sequences import runs, with_neighbours
+from velocensus.operators.sequences import runs, split_by_load
 from velocensus.plans.reports import with_state
 from velocensus.schemas import POINT, STATION
-from velocensus.sources.readings import IDENTIFIED, corrected_readings
+from velocensus.sources.readings import IDENTIFIED, corrected_readings, successive_readings
 from velocensus.storage.scratch import materialize
 
 WEATHER_LOOKBACK = 6 * HOUR
@@ -24,46 +24,57 @@ READINGS_PER_LANE = 2_000_000
 SKETCH_BITS = 14
 
 
-def readings_with_weather(
-    readings: DataFrame, network_cities: DataFrame, facts: DataFrame, temperatures: DataFrame
-) -> DataFrame:
-    """Give each corrected reading its network's city and the temperature last known there.
-
-    A busy city gets as many lanes as its readings need, and every lane a copy of its weather.
-    """
-    homes = network_cities.where("city_id IS NOT NULL").select("network_id", "city_id")
-    homes = materialize(homes.join(readings.groupBy("network_id").count(), "network_id"))
+def reporting_networks(network_cities: DataFrame, readings: DataFrame) -> DataFrame:
+    """The networks that report and have a city, with that city's point and number of ``lanes``."""
+    loads = readings.groupBy("network_id").count()
+    homes = materialize(network_cities.where("city_id IS NOT NULL").join(loads, "network_id"))
     lanes = homes.groupBy("city_id").agg(F.expr(f"ceil(sum(count) / {READINGS_PER_LANE}) AS lanes"))
+    return lookup(homes, lanes, ["city_id"], "inner").select(
+        "network_id", "city_id", "city_point.*", "lanes"
+    )
+
 
-    cities = lanes.join(facts.selectExpr("id AS city_id", *POINT), "city_id")
-    weather = lookup(latest(temperatures, [*POINT, "fetched_at"], ["response_id"]), cities, POINT)
-    weather = weather.where("city_id IS NOT NULL").selectExpr(
+def with_city_weather(readings: DataFrame, networks: DataFrame, measured: DataFrame) -> DataFrame:
+    """Add to each reading its network's city and the temperature last known there.
+
+    A busy city's readings are salted into lanes, and every lane gets a copy of its weather.
+    """
+    cities = networks.drop("network_id").distinct()
+    nearby = lookup(measured, cities, POINT, "inner").drop(*POINT)
+    weather = latest(nearby, ["city_id", "fetched_at"], ["response_id"]).selectExpr(
         "city_id",
         "explode(sequence(0L, lanes - 1)) AS lane",
         "temperature",
         "fetched_at AS weather_at",
     )
     # Readings without a city need no weather, so nothing has to keep them together.
-    lane = F.expr("if(lanes IS NULL, reading_id, pmod(xxhash64(reading_id), lanes)) AS lane")
-    events = lookup(corrected_readings(readings), lookup(homes, lanes, ["city_id"]), ["network_id"])
-    events = events.select("reading_id", *STATION, "observed_at", "free_bikes", "city_id", lane)
+    lane = F.expr("if(lanes IS NULL, reading_id, pmod(xxhash64(reading_id), lanes))")
+    events = lookup(readings, networks.drop(*POINT), ["network_id"]).withColumn("lane", lane)
     return as_of_join(
         events, weather, ["city_id", "lane"], "observed_at", "weather_at", WEATHER_LOOKBACK
-    ).drop("lane")
+    ).drop("lane", "lanes")
 
 
-def usage_by_temperature(with_weather: DataFrame, facts: DataFrame, states: DataFrame) -> DataFrame:
-    """How fast the stations' bike counts change, per state and band of temperature."""
-    counted = with_weather.where("free_bikes >= 0 AND city_id IS NOT NULL")
-    pairs = (
-        with_neighbours(counted, STATION, ["observed_at"], ["observed_at", "free_bikes"])
-        .withColumn("seconds", seconds_between(F.col("previous.observed_at"), F.col("observed_at")))
-        .where(f"seconds <= {LONGEST_USAGE_GAP} AND temperature IS NOT NULL")
+def count_changes(readings: DataFrame) -> DataFrame:
+    """The readings that follow another closely enough, with the bikes ``moved`` in between."""
+    seconds = seconds_between(F.col("previous.observed_at"), F.col("observed_at")).cast("double")
+    return (
+        successive_readings(readings, ["free_bikes"], F.expr("free_bikes >= 0"))
+        .withColumns({"seconds": seconds, "moved": F.expr("abs(free_bikes - previous.free_bikes)")})
+        .where(F.col("seconds") <= LONGEST_USAGE_GAP)
     )
-    per_city = pairs.groupBy("city_id", band_start("temperature").alias("weather_from")).agg(
-        F.expr("count(*) AS pairs"),
-        F.expr("sum(abs(free_bikes - previous.free_bikes)) AS moved"),
-        F.expr("sum(double(seconds)) AS seconds"),
+
+
+def usage_by_temperature(changes: DataFrame, facts: DataFrame, states: DataFrame) -> DataFrame:
+    """Total ``count_changes`` that have their city's weather, per state and temperature band."""
+    per_city = (
+        changes.where("temperature IS NOT NULL")
+        .groupBy("city_id", band_start("temperature").alias("weather_from"))
+        .agg(
+            F.expr("count(*) AS pairs"),
+            F.expr("sum(moved) AS moved"),
+            F.expr("sum(seconds) AS seconds"),
+        )
     )
     return (
         per_city.join(with_state(facts, states).selectExpr("id AS city_id", "state"), "city_id")
@@ -79,16 +90,20 @@ def usage_by_temperature(with_weather: DataFrame, facts: DataFrame, states: Data
 def outages(readings: DataFrame) -> DataFrame:
     """The spells in which a station was ``empty`` of bikes or ``full``."""
     kind = F.expr("CASE WHEN free_bikes = 0 THEN 'empty' WHEN empty_slots = 0 THEN 'full' END")
-    judged = corrected_readings(readings).withColumn("kind", kind)
-    spells = runs(judged, STATION, "observed_at", "kind").where("kind IS NOT NULL")
-    return spells.selectExpr(*STATION, "started_at", "ended_at", "kind", "length AS readings")
+
+    def spells(part: DataFrame, sliced: bool) -> DataFrame:
+        judged = corrected_readings(part).withColumn("kind", kind)
+        return runs(judged, STATION, "observed_at", "kind", sliced).where("kind IS NOT NULL")
+
+    return split_by_load(readings.where(IDENTIFIED), STATION, spells).selectExpr(
+        *STATION, "started_at", "ended_at", "kind", "length AS readings"
+    )
 
 
 def moves(readings: DataFrame, least_km: float) -> DataFrame:
     """The readings that place a station at least that far from where it was last placed."""
-    placed = corrected_readings(readings, POINT).where(usable_point())
     return (
-        with_neighbours(placed, STATION, ["observed_at"], POINT)
+        successive_readings(readings, POINT, usable_point())
         .withColumn("here", F.struct(*POINT))
         .withColumn("distance_km", great_circle_km("previous", "here"))
         .where(F.col("distance_km") >= least_km)

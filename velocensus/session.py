@@ -3,15 +3,24 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One batch of a stream compiles more classes than the default of 100 would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(local_cores: int | None = None, memory: str = "4g") -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or wherever spark-submit points."""
-    builder = SparkSession.builder.appName("velocensus").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("velocensus").config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
@@ -29,7 +38,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]
 
 

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.json_values import json_number, json_string
-from velocensus.operators.keyed import latest
+from velocensus.operators.keyed import latest, lookup
 from velocensus.schemas import POLL_ORDER
 from velocensus.sources.json_bodies import with_document
 
 HOME_COUNTRY = "US"
 
+# Holds for the parsed responses that have no list of networks.
+UNREADABLE = "entries IS NULL"
+
 _BODY = """STRUCT<networks: ARRAY<STRUCT<
     id: VARIANT,
     location: STRUCT<city: VARIANT, country: VARIANT, latitude: VARIANT, longitude: VARIANT>
@@ -33,14 +36,18 @@ def parse_directories(responses: DataFrame) -> DataFrame:
     )
 
 
-def all_polls(responses: DataFrame) -> DataFrame:
+def distinct_polls(responses: DataFrame) -> DataFrame:
     """Every poll once, parsed. Bodies are dropped before the copies are shuffled together."""
     return parse_directories(responses).drop("body").dropDuplicates(["poll_id"])
 
 
-def current_polls(responses: DataFrame) -> DataFrame:
-    """Each feed's latest poll, readable or not, parsed."""
-    return latest(parse_directories(responses).drop("body"), ["feed_id"], POLL_ORDER)
+def of_current_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
+    """The directory or detail responses that belong to a feed's latest poll, readable or not.
+
+    Moving a body costs far less than parsing it, so this comes before the parse.
+    """
+    current = latest(polls.select("feed_id", *POLL_ORDER), ["feed_id"], POLL_ORDER)
+    return lookup(responses, current.select("poll_id"), ["poll_id"], "left_semi")
 
 
 def directory_entries(polls: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Spark's XML functions refuse real-world HTML, so this is the per-page helper of ``html_tables``.
 It is lenient: an end tag closes the nearest open element of its name and all inside it, an end
-tag that matches nothing is ignored, and whatever is still open ends with the page.
+tag that matches nothing is ignored, and whatever is still open ends with the page. A nested row
+or cell also counts for those around it.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
 from html import unescape
 
 from velocensus.session import ship_with_tasks
@@ -19,92 +19,124 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+
+def _tidy_content(depth: int) -> str:
+    """The pattern of text with properly closed links and spans, nested at most that deep."""
+    if not depth:
+        return "[^<]*+"
+    rest = f'(?: [a-z]++(?:="[^"<>]*+")?)*+>{_tidy_content(depth - 1)}'
+    return f"[^<]*+(?:<(?:a{rest}</a>|span{rest}</span>)[^<]*+)*+"
+
+
+# Most cells are tidy, and taking those in one piece saves about a third of the time.
 _MARKUP = re.compile(
-    rf"""
-    <(?: (script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-       | (/?)([a-z][^\s/>]*+)({_TAG_BODY})>     # a tag: its slash, name and attributes
-       | !--(?:-?>|.*?(?:--!?>|\Z))             # a comment
-       | [!?/][^>]*+>?                          # a declaration
-       | [a-z].*                                # a tag that the end of the page cuts off
-    ) ((?:[^<]++|<(?![a-z!?/]))*+)              # the text that follows
-    """,
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+    "<(?:"
+    rf"td>({_tidy_content(3)})(</td>)"
+    rf"|(?i:(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\3(?=[\s/>])[^>]*+>?|\Z))"
+    rf"|(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"  # any other tag
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))"  # a comment
+    r"|[!?/][^>]*+>?"  # a declaration
+    r"|[a-zA-Z].*"  # a tag that the end of the page cuts off
+    r")([^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+)",  # the text that follows
+    re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TIDY_TAG = re.compile("<[^>]*>")
+_TIDY_LINK = re.compile("<a([^>]*)>")
 
 
 class Cell:
-    """A ``td`` element: all the text inside it, and the title of its first link."""
+    """A ``td`` element: all the text inside it, and the attributes of its first link."""
 
-    text = ""
-    title: str | None = None
-    has_link = False
+    __slots__ = ("text", "link")
 
+    def __init__(self, tidy_content: str = ""):
+        if "<" in tidy_content:
+            link = _TIDY_LINK.search(tidy_content)
+            self.text = "".join(map(unescape, _TIDY_TAG.split(tidy_content)))
+            self.link = link and link[1]
+        else:
+            self.text, self.link = unescape(tidy_content), None
 
-def scan_table(html: str, table_class: str) -> list[list[Cell]] | None:
-    """The rows of the first table with exactly that class, or None if there is no such table."""
-    tokens = iter(_MARKUP.findall(html))
-    open_names: list[str] = []
-    depth: Counter[str] = Counter()
-    for _, closing, name, attributes, _ in tokens:
-        name = name.lower()
-        if closing:
-            outer_depth = max(depth[name] - 1, 0)
-            while depth[name] > outer_depth:
-                depth[open_names.pop()] -= 1
-        elif name == "table" and _attribute(attributes, "class") == table_class:
-            return [] if _is_empty(name, attributes) else _read_rows(tokens, {name, *open_names})
-        elif name and not _is_empty(name, attributes):
-            open_names.append(name)
-            depth[name] += 1
-    return None
+    @property
+    def title(self) -> str | None:
+        """The title of the first link, if there is a link and it has one."""
+        return _attribute(self.link, "title") if self.link else None
 
 
-def _read_rows(tokens: Iterator[tuple[str, ...]], enclosing: set[str]) -> list[list[Cell]]:
-    """Read on from a table's start tag. A nested row or cell also counts for those around it."""
-    rows: list[list[Cell]] = []
-    open_names, open_rows, open_cells = [], [], []
-    open_by_name = {"tr": open_rows, "td": open_cells}
-    for _, closing, name, attributes, text in tokens:
-        name = name.lower()
-        if name and not closing:
-            if name == "td":
-                open_cells.append(cell := Cell())
-                for row in open_rows:
-                    row.append(cell)
-            elif name == "tr":
-                open_rows.append(row := [])
-                rows.append(row)
-            else:
-                open_by_name.setdefault(name, []).append(name)
-                if name == "a":
-                    _note_link(open_cells, attributes)
-            open_names.append(name)
-            closing = _is_empty(name, attributes)
-        if closing and open_by_name.get(name):
-            while (inner := open_names.pop()) != name:
-                open_by_name[inner].pop()
-            open_by_name[name].pop()
-        elif closing and name in enclosing:
+def scan_table(html: str, table_class: str) -> list[list[Cell]] | None:
+    """The rows of the first table with exactly that class, or None if there is no such table."""
+    page = _OpenElements(table_class)
+    for content, tidy_cell, _, closing, name, attributes, text in _MARKUP.findall(html):
+        if tidy_cell:
+            page.add_cell(Cell(content))
+        elif closing:
+            page.close(name.lower())
+        elif name:
+            page.open(name.lower(), attributes)
+        if page.table_ended:
             break
         if text:
-            for cell in open_cells:
+            for cell in page.cells:
                 cell.text += unescape(text)
-    return rows
-
-
-def _note_link(open_cells: list[Cell], attributes: str) -> None:
-    for cell in open_cells:
-        if not cell.has_link:
-            cell.has_link, cell.title = True, _attribute(attributes, "title")
-
-
-def _is_empty(name: str, attributes: str) -> bool:
-    """Whether the element ends with its start tag. A slash can also end an unquoted value."""
-    if attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/"):
-        return True
-    return name in VOID_ELEMENTS
+    return page.table
+
+
+class _OpenElements:
+    """The elements that are open at one point of a page, and the table so far."""
+
+    def __init__(self, table_class: str):
+        self.table: list[list[Cell]] | None = None
+        self.table_ended = False
+        self.cells: list[Cell] = []
+        self._rows: list[list[Cell]] = []
+        self._table_class = table_class
+        self._table_depth = 0
+        self._names: list[str] = []
+        self._counts: dict[str, int] = defaultdict(int)
+
+    def open(self, name: str, attributes: str) -> None:
+        """Handle a start tag."""
+        self._names.append(name)
+        self._counts[name] += 1
+        if self.table is None:
+            if name == "table" and _attribute(attributes, "class") == self._table_class:
+                self.table, self._table_depth = [], len(self._names)
+        elif name == "tr":
+            self.table.append(row := [])
+            self._rows.append(row)
+        elif name == "td":
+            self.add_cell(cell := Cell())
+            self.cells.append(cell)
+        elif name == "a":
+            self._pass_outward("", attributes)
+        # A slash before the bracket closes the element, unless it belongs to an unquoted value.
+        if name in VOID_ELEMENTS or _ATTRIBUTE.sub(" ", attributes).endswith("/"):
+            self.close(name)
+
+    def close(self, name: str) -> None:
+        """Handle an end tag."""
+        closed = None
+        while self._counts[name] and closed != name and not self.table_ended:
+            closed = self._names.pop()
+            self._counts[closed] -= 1
+            self.table_ended = len(self._names) < self._table_depth
+            if closed in ("tr", "td") and self.table is not None:
+                (self._rows if closed == "tr" else self.cells).pop()
+
+    def add_cell(self, cell: Cell) -> None:
+        """Add a cell to the open rows, and its content to the open cells."""
+        for row in self._rows:
+            row.append(cell)
+        if self.cells:
+            self._pass_outward(cell.text, cell.link)
+
+    def _pass_outward(self, text: str, link: str | None) -> None:
+        for cell in self.cells:
+            cell.text += text
+            cell.link = link if cell.link is None else cell.link
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from velocensus import schemas
+from velocensus.sources.directories import of_current_polls
 from velocensus.sources.snapshots import read_snapshot_files
 from velocensus.storage.files import Location
 from velocensus.storage.tables import StoredTable, empty_frame
@@ -38,6 +39,14 @@ class Inputs:
         """Responses that list one network's stations."""
         return self._for_parsing("detail_responses")
 
+    def current_directories(self) -> DataFrame:
+        """Each feed's latest poll."""
+        return of_current_polls(self.directories(), self.table("directory_responses"))
+
+    def current_details(self) -> DataFrame:
+        """The details that were fetched for each feed's latest poll."""
+        return of_current_polls(self.details(), self.table("directory_responses"))
+
     def weather(self) -> DataFrame:
         """Responses with the current weather at a point."""
         return self._for_parsing("weather_responses")
@@ -55,7 +64,7 @@ class Inputs:
         return self.table("city_facts")
 
     def snapshots(self) -> DataFrame:
-        """The feeds' saved capacities, as a table or as ``snapshot_files/FEED_ID.json``, if any."""
+        """The feeds' saved capacities, if any: a table, or ``snapshot_files/FEED_ID.json``."""
         if Location(self.spark, files := f"{self.folder}/snapshot_files").exists():
             return read_snapshot_files(self.spark, files)
         return self.table_or_empty("capacity_snapshots")

@@ -5,9 +5,11 @@ documents, a body is read as the first element of an array whose second element
 hash. The hash is found in its place only if the body was exactly one well-formed value.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velocensus.operators.barrier import computed_once
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -36,8 +38,3 @@ def with_ordered_pairs(files: DataFrame, value_type: str) -> DataFrame:
     whole = F.expr("map_keys(get(_sealed, 1)) = array(string(xxhash64(body)))")
     pairs = F.when(whole, F.expr("map_entries(get(_sealed, 0))"))
     return computed_once(files.withColumn("_sealed", sealed), "pairs", pairs).drop("_sealed")
-
-
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Were it a plain projection, each later filter would get a copy of it."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from velocensus.operators.keyed import latest
+from velocensus.operators.sequences import split_by_load, with_neighbours
 from velocensus.schemas import STATION
 
 IDENTIFIED = "(station_id IS NOT NULL AND observed_at IS NOT NULL)"
@@ -17,3 +18,13 @@ def corrected_readings(
     moment = [*STATION, "observed_at"]
     identified = readings.where(IDENTIFIED).select(*moment, "reading_id", *columns)
     return latest(identified, moment, ["reading_id"])
+
+
+def successive_readings(readings: DataFrame, columns: Sequence[str], usable: Column) -> DataFrame:
+    """The usable corrected readings, each with the station's ``previous`` such reading."""
+
+    def pair(part: DataFrame, sliced: bool) -> DataFrame:
+        kept = corrected_readings(part, columns).where(usable)
+        return with_neighbours(kept, STATION, ["observed_at"], ["observed_at", *columns], sliced)
+
+    return split_by_load(readings.where(IDENTIFIED), STATION, pair).drop("following")

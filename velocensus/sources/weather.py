@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from velocensus.functions.json_values import json_number
 from velocensus.sources.json_bodies import with_document
 
+# Holds for the parsed responses that have no temperature.
+UNMEASURED = "problem IS NOT NULL"
+
 _BODY = "STRUCT<main: STRUCT<temp: VARIANT>>"
 
 

@@ -16,7 +16,7 @@ class Location:
     """A file or folder, looked at through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -51,6 +51,10 @@ class Location:
         """Whether a relative path exists in the folder."""
         return self._files.exists(self._as_path(self._path, child))
 
-    def remove_child(self, child: str) -> None:
-        """Remove one entry of the folder, with all that it holds."""
-        self._files.delete(self._as_path(self._path, child), True)
+    def remove(self) -> None:
+        """Remove a folder that this run made, with all that it holds."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have a folder that this run made removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -4,25 +4,28 @@ import atexit
 import re
 import shutil
 import tempfile
-import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-_choosing_folder = threading.Lock()
+from velocensus.storage.files import Location
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``."""
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the folder that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or temporary_folder(context.master))
-        return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    return f"{shared or temporary_folder(context.master)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
 def temporary_folder(master: str) -> str:
     """A folder that lasts as long as this process. Only a one-machine session may use one."""
     if not re.fullmatch(r"local(\[.*\])?", master):
@@ -32,15 +35,20 @@ def temporary_folder(master: str) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and cut their lineage. They last as long as the application.
+
+    Unlike a checkpoint, Parquet files can be read by column and tell the optimiser their real
+    size, so whether they are broadcast later rests on a measurement.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    if (made := _short_lived.get()) is not None:
+        made.append(Location(spark, path))
+    else:
+        Location(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -48,3 +56,16 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what the block materialises as it ends, so that a stream leaves nothing to pile up."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()

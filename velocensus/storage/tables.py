@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from velocensus.storage.files import Location
 
-_VERSION = re.compile(r"(\d{8})-(whole|added)")
+_VERSION = re.compile(r"(\d{8})-(whole|added|batch)")
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -30,6 +30,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class StoredTable:
     """A typed table that holds ``initial()``, or nothing, until it is first written."""
 
+    _ADDITION = "added"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -66,11 +68,15 @@ class StoredTable:
         if not self._current():
             self._write(self.read(), "whole")
 
+    def clear(self) -> None:
+        """Make the table empty."""
+        self.replace(empty_frame(self._spark, self._schema))
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, repeats included, and return them as stored."""
         if self._initial:
             self.ensure()
-        return self._write(rows, "added" if self._current() else "whole")
+        return self._write(rows, self._ADDITION if self._current() else "whole")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as stored.
@@ -82,7 +88,7 @@ class StoredTable:
         outdated = [name for name in self._written_here if name not in replaced]
         stored = self._write(rows, "whole")
         for name in outdated:
-            self._folder.remove_child(name)
+            Location(self._spark, f"{self._path}/{name}").remove()
             self._written_here.remove(name)
         return stored
 
@@ -90,15 +96,20 @@ class StoredTable:
         return [name for name in self._folder.children() if _VERSION.fullmatch(name)]
 
     def _current(self) -> list[str]:
-        current = []
+        return [name for name in self._since_last_whole() if not name.endswith("batch")]
+
+    def _since_last_whole(self) -> list[str]:
+        finished = []
         for name in reversed(self._versions()):
             if self._folder.holds(f"{name}/_SUCCESS"):
-                current.append(name)
+                finished.append(name)
                 if name.endswith("whole"):
                     break
-        return current[::-1]
+        return finished[::-1]
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        if self._current() != self._since_last_whole():
+            raise RuntimeError(f"A stream has unmerged batches in {self._path}. Let it finish.")
         name = f"{self.next_version():08d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self._path}/{name}", self._format)
@@ -115,10 +126,12 @@ class MergedTable(StoredTable):
 
     ``resolve`` reduces rows to one per key. It must give the same result however the rows are
     ordered, grouped or repeated, which also makes it harmless to merge a batch twice. Batches
-    are stored beside the table and resolved on reading, until they are compacted into it.
+    are stored beside the table and resolved on reading, until they are compacted into it. A plain
+    ``StoredTable`` on the same folder sees the table as of its last compaction.
     """
 
     COMPACT_AFTER = 32
+    _ADDITION = "batch"
 
     def __init__(
         self,
@@ -141,7 +154,7 @@ class MergedTable(StoredTable):
 
     def read_compacted(self) -> DataFrame:
         """The table as of its last compaction, which takes no shuffle to read."""
-        return self._load(self._current()[:1], self._schema)
+        return self._load(super()._current(), self._schema)
 
     def read_unresolved(self) -> DataFrame:
         """Every stored version of every key."""
@@ -156,3 +169,6 @@ class MergedTable(StoredTable):
     def compact(self) -> DataFrame:
         """Leave one folder with one row per key, readable by any Parquet tool, and return it."""
         return self.replace(self.read()) if len(self._current()) > 1 else self.read()
+
+    def _current(self) -> list[str]:
+        return self._since_last_whole()

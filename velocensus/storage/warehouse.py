@@ -25,7 +25,7 @@ class Warehouse:
         seeds: Mapping[str, Callable[[], DataFrame]] | None = None,
     ):
         self.spark = spark
-        self.folder = str(folder) if folder else new_folder(spark)
+        self.folder = str(folder) if folder else new_folder(spark, "output")
         self._seeds = seeds or {}
 
     @cached_property

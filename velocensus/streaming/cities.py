@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from velocensus import schemas
 from velocensus.functions.text import city_part, state_part
-from velocensus.jobs.steps import checked_rows
 from velocensus.operators.keyed import latest
 from velocensus.operators.numbering import with_position
 from velocensus.plans.loading import unenriched, with_state_id
-from velocensus.plans.scrape import rejected_rows
+from velocensus.plans.scrape import check_rows, rejected_rows
 from velocensus.session import together
+from velocensus.storage.scratch import materialize
 from velocensus.streaming.runner import Pace, StreamRun
 
 _PAGE_ORDER = ["page_id", "row_idx"]
@@ -30,7 +30,7 @@ def stream_city_load(
     facts = run.warehouse.merged_table("city_facts", _SCHEMA, _last_listing)
 
     def load(pages: DataFrame) -> None:
-        checked = checked_rows(pages)
+        checked = materialize(check_rows(pages))
         accepted = checked.where("reason IS NULL").select(
             "city_key", state_part("city_key").alias("state"), *_PAGE_ORDER, "lon", "lat", "pop"
         )
@@ -52,7 +52,9 @@ def _last_listing(rows: DataFrame) -> DataFrame:
 
 def _as_fact_rows(cities: DataFrame, stored: DataFrame) -> DataFrame:
     """Give known cities their stored id and new ones the next free ids, in page order."""
-    highest_id = stored.selectExpr("coalesce(max(id), 0L)").first()[0]
+    highest_id, foreign = stored.selectExpr("zeroifnull(max(id))", "any(city_key IS NULL)").first()
+    if foreign:
+        raise ValueError("The fact table holds rows that this stream did not load.")
     known = stored.select("city_key", "id").distinct()
     new_first = [F.col("id").isNotNull(), *_PAGE_ORDER]
     numbered = with_position(cities.join(known, "city_key", "left"), new_first)

@@ -1,6 +1,7 @@
 """Keeping the fact table and the per-state summary current as responses arrive."""
 
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,34 +14,59 @@ from velocensus.plans import reports
 from velocensus.plans.aliases import with_label
 from velocensus.schemas import POINT, POLLED_NETWORK, RESPONSE_ORDER
 from velocensus.session import together
-from velocensus.sources.details import parse_details
+from velocensus.sources.details import INVALID, parse_details
 from velocensus.sources.directories import home_entries, parse_directories
-from velocensus.sources.weather import parse_weather, temperatures
+from velocensus.sources.inputs import Inputs
+from velocensus.sources.weather import UNMEASURED, parse_weather, temperatures
 from velocensus.storage.scratch import materialize
+from velocensus.storage.tables import MergedTable
 from velocensus.streaming.runner import Pace, StreamRun
 
 _SOURCE = "STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>"
 _SCHEMA = f"{schemas.TABLES['city_facts']}, weather_source {_SOURCE}, bikes_source {_SOURCE}"
 
 
+class _Outcome(NamedTuple):
+    """What one batch of a log yields: new versions of fact rows, and responses to set aside."""
+
+    log: str
+    changed: DataFrame
+    unused: DataFrame
+
+
 def stream_weather_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each stored city's temperature at the latest one reported for its exact point."""
+    """Keep each stored city's temperature at the latest one reported for its exact point.
+
+    Responses without a temperature are set aside, and an older one never replaces a newer.
+    """
     run = StreamRun(spark, input_dir, output_dir, "weather_refresh", pace)
-    live = _LiveFacts(run)
-    run.process(*run.follow("weather_responses"), lambda batch: live.apply(weather=batch))
-    return live.table.compact().select("id", "city", "weather", "weather_source.fetched_at")
+    facts = _live_facts(run)
+
+    def refresh(batch: DataFrame) -> None:
+        _store(run, facts, _weather_outcome(batch, facts))
+
+    run.process(*run.follow("weather_responses"), refresh)
+    return facts.compact().select("id", "city", "weather", "weather_source.fetched_at")
 
 
 def stream_capacity_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each stored city's capacity at the latest one reported for a network of its name."""
+    """Keep each stored city's capacity at the latest one reported for a network of its name.
+
+    Directories and aliases are read once, at the start. Responses that are invalid, or that their
+    poll does not list in the home country, are set aside.
+    """
     run = StreamRun(spark, input_dir, output_dir, "capacity_refresh", pace)
-    live = _LiveFacts(run)
-    run.process(*run.follow("detail_responses"), lambda batch: live.apply(details=batch))
-    return live.table.compact().select("id", "city", "bikes", "bikes_source.response_id")
+    facts, names = together(spark, lambda: _live_facts(run), lambda: _network_names(run.inputs))
+
+    def refresh(batch: DataFrame) -> None:
+        _store(run, facts, _capacity_outcome(batch, names, facts))
+
+    run.process(*run.follow("detail_responses"), refresh)
+    return facts.compact().select("id", "city", "bikes", "bikes_source.response_id")
 
 
 def stream_state_summary(
@@ -48,77 +74,84 @@ def stream_state_summary(
 ) -> DataFrame:
     """Apply weather and detail responses as they arrive; publish the summary after each batch."""
     run = StreamRun(spark, input_dir, output_dir, "state_summary", pace)
-    live, states = _LiveFacts(run), run.inputs.states()
+    facts, names = together(spark, lambda: _live_facts(run), lambda: _network_names(run.inputs))
     weather, details = run.follow("weather_responses", "detail_responses")
+    states = run.inputs.states()
 
     def summarise() -> DataFrame:
-        return reports.summary(reports.state_figures(live.table.read(), states))
+        return reports.summary(reports.state_figures(facts.read(), states))
 
     summary = run.warehouse.table("state_summary", summarise().schema, initial=summarise)
 
     def refresh(batch: DataFrame) -> None:
-        live.apply(
-            weather=batch.where("is_weather").select(*weather.columns),
-            details=batch.where("NOT is_weather").select(*details.columns),
+        new_weather = batch.where("is_weather").select(*weather.columns)
+        new_details = batch.where("NOT is_weather").select(*details.columns)
+        outcomes = together(
+            spark,
+            lambda: _weather_outcome(new_weather, facts),
+            lambda: _capacity_outcome(new_details, names, facts),
         )
+        _store(run, facts, *outcomes)
         summary.replace(summarise())
 
     both = weather.withColumn("is_weather", F.lit(True)).unionByName(
         details.withColumn("is_weather", F.lit(False)), allowMissingColumns=True
     )
     run.process(both, refresh)
+    facts.compact()
     return summary.read()
 
 
-class _LiveFacts:
+def _live_facts(run: StreamRun) -> MergedTable:
     """The fact table, with the response that each measure came from stored beside it.
 
     Of two versions of a row, each measure is taken from the one with the later response. That
     makes late, repeated and replayed responses harmless.
     """
+    unset = dict.fromkeys(["weather_source", "bikes_source"], F.lit(None).cast(_SOURCE))
+    return run.warehouse.merged_table(
+        "city_facts", _SCHEMA, _newest_measures, lambda: run.inputs.facts().withColumns(unset)
+    )
 
-    def __init__(self, run: StreamRun):
-        self._run = run
-        self.table = run.warehouse.merged_table("city_facts", _SCHEMA, _newest_measures, self._copy)
-
-    def apply(self, weather: DataFrame | None = None, details: DataFrame | None = None) -> None:
-        """Merge a batch of raw responses into the table and set aside those that do not count."""
-        changes, unused = [], {}
-        if weather is not None:
-            parsed = keep_bodies_where(parse_weather(weather), "problem IS NOT NULL")
-            updates = temperatures(parsed).withColumnRenamed("temperature", "weather")
-            changes.append(self._changed_rows(updates, POINT, "weather"))
-            unused["weather_responses"] = parsed.where("problem IS NOT NULL")
-        if details is not None:
-            parsed = keep_bodies_where(parse_details(details), "NOT valid")
-            named = lookup(parsed, self._network_names, POLLED_NETWORK)
-            updates = named.where("valid").withColumnRenamed("capacity", "bikes")
-            changes.append(self._changed_rows(updates, ["city"], "bikes"))
-            unused["detail_responses"] = named.where("NOT valid OR city IS NULL")
-        together(
-            self._run.spark,
-            lambda: self.table.merge(reduce(DataFrame.unionByName, changes)),
-            *(partial(self._run.set_aside, name, rows) for name, rows in unused.items()),
-        )
 
-    def _copy(self) -> DataFrame:
-        unset = dict.fromkeys(["weather_source", "bikes_source"], F.lit(None).cast(_SOURCE))
-        return self._run.inputs.facts().withColumns(unset)
-
-    def _changed_rows(self, updates: DataFrame, keys: list[str], measure: str) -> DataFrame:
-        source = f"{measure}_source"
-        sourced = updates.select(*keys, measure, F.struct(*RESPONSE_ORDER).alias(source))
-        rows = self.table.read_compacted().drop(measure, source)
-        return lookup(rows, latest(sourced, keys, [source]), keys, "inner")
-
-    @cached_property
-    def _network_names(self) -> DataFrame:
-        """The city name under which each poll last listed each of its home-country networks."""
-        inputs = self._run.inputs
-        entries = home_entries(parse_directories(inputs.directories()))
-        entries = entries.select(*POLLED_NETWORK, "entry_idx", "city").dropna()
-        listed = with_label(latest(entries, POLLED_NETWORK, ["entry_idx"]), inputs.aliases())
-        return materialize(listed.select(*POLLED_NETWORK, bare_name("label").alias("city")))
+def _network_names(inputs: Inputs) -> DataFrame:
+    """The city name under which each poll last listed each of its home-country networks."""
+    entries = home_entries(parse_directories(inputs.directories()))
+    entries = entries.select(*POLLED_NETWORK, "entry_idx", "city").dropna()
+    listed = with_label(latest(entries, POLLED_NETWORK, ["entry_idx"]), inputs.aliases())
+    return materialize(listed.select(*POLLED_NETWORK, bare_name("label").alias("city")))
+
+
+def _weather_outcome(responses: DataFrame, facts: MergedTable) -> _Outcome:
+    parsed = keep_bodies_where(parse_weather(responses), UNMEASURED)
+    updates = temperatures(parsed).withColumnRenamed("temperature", "weather")
+    changed = _changed_rows(facts, updates, POINT, "weather")
+    return _Outcome("weather_responses", changed, parsed.where(UNMEASURED))
+
+
+def _capacity_outcome(responses: DataFrame, names: DataFrame, facts: MergedTable) -> _Outcome:
+    named = lookup(keep_bodies_where(parse_details(responses), INVALID), names, POLLED_NETWORK)
+    updates = named.where("valid").withColumnRenamed("capacity", "bikes")
+    changed = _changed_rows(facts, updates, ["city"], "bikes")
+    return _Outcome("detail_responses", changed, named.where(f"{INVALID} OR city IS NULL"))
+
+
+def _changed_rows(
+    facts: MergedTable, updates: DataFrame, keys: list[str], measure: str
+) -> DataFrame:
+    source = f"{measure}_source"
+    sourced = updates.select(*keys, measure, F.struct(*RESPONSE_ORDER).alias(source))
+    rows = facts.read_compacted().drop(measure, source)
+    return lookup(rows, latest(sourced, keys, [source]), keys, "inner")
+
+
+def _store(run: StreamRun, facts: MergedTable, *outcomes: _Outcome) -> None:
+    changed = reduce(DataFrame.unionByName, (outcome.changed for outcome in outcomes))
+    together(
+        run.spark,
+        lambda: facts.merge(changed),
+        *(partial(run.set_aside, outcome.log, outcome.unused) for outcome in outcomes),
+    )
 
 
 def _newest_measures(versions: DataFrame) -> DataFrame:

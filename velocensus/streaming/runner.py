@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velocensus import schemas
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs, parse_tasks
 from velocensus.storage.files import Location
+from velocensus.storage.scratch import short_lived_scratch
 from velocensus.storage.tables import MergedTable
 from velocensus.storage.warehouse import Warehouse
 
@@ -61,19 +63,34 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
     ) -> None:
         """Hand each batch to ``handle``. After a stop, the unfinished batch comes again."""
+
+        def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch():
+                handle(batch)
+
         interval = self._pace.interval
-        query = (
-            stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        writer = (
+            stream.writeStream.foreachBatch(handle_batch)
             .outputMode(mode)
             .option("checkpointLocation", self.warehouse.path(f"{self._home}/checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        query = writer.start() if mode == "append" else self._start_stateful(writer)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _start_stateful(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start with at most one state store per core, as Spark never coalesces those."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def _follow(self, name: str) -> DataFrame:
         rows, paths = self.inputs.table(name), self.inputs.paths(name)
         if (file := Location(self.spark, paths[0])).is_file():
@@ -86,13 +103,13 @@ class StreamRun:
         return reader.option("maxFilesPerTrigger", per_batch).parquet(watched)
 
     def _deal_out(self, name: str, rows: DataFrame, file: Location) -> list[str]:
-        """Deal a single file out into several, since a batch is made of whole files.
+        """Deal a single file out by ranges of ids, since a batch is made of whole files.
 
         A file that has changed since is dealt out again; repeated rows do no harm.
         """
         inbox = self.warehouse.table(f"{self._home}/inbox/{name}", rows.schema)
         dealt = inbox.current_paths()
         if not dealt or Location(self.spark, dealt[-1]).modified_at() < file.modified_at():
-            files = self._pace.batches * parse_tasks(self.spark, file.size().bytes // 8)
-            inbox.append(rows.repartition(files))
+            per_batch = parse_tasks(self.spark, file.size().bytes // self._pace.batches)
+            inbox.append(rows.repartitionByRange(self._pace.batches * per_batch, rows.columns[0]))
         return inbox.current_paths()
