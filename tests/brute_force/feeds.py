@@ -108,7 +108,7 @@ def _answers(t):
 
 @cache
 def poll_status(t):
-    def judge(poll):
+    def assess(poll):
         entries, listed = _home_entries_by_poll(t)[poll.poll_id], listed_networks(poll)
         bad = [_answers(t).get((poll.poll_id, e.network_id)) for e in entries].count(None)
         needed = [field(entry, "location.country", str) for entry in listed or []]
@@ -118,7 +118,7 @@ def poll_status(t):
             return "throttled", 0, 0
         return "error" if listed is None or None in needed or bad else "ok", len(entries), bad
 
-    return [Poll(*poll[:3], *judge(poll)) for poll in t.polls]
+    return [Poll(*poll[:3], *assess(poll)) for poll in t.polls]
 
 
 def _labelled(t, poll):

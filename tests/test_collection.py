@@ -79,6 +79,12 @@ def test_a_collection_fills_raw_tables_that_a_run_can_use(spark, tmp_path, outpu
     assert rows_of(table) == [(1, "Oak", 1, "AA", 0.00002, 1.0, 7, 1000, 9.0)]
 
 
+def test_a_first_collection_needs_no_input_tables(spark, tmp_path):
+    source, urls = logging_source(tmp_path / "asked", SITE), ["https://pages.example/1"]
+    outcomes = live_collection(spark, tmp_path, source=source, page_urls=urls, feed_ids=[1])
+    assert [row.succeeded for row in outcomes.collect()] == [1, 1, 1, 1]
+
+
 def test_a_key_is_sent_but_never_returned(monkeypatch):
     # This key is made up for the test.
     monkeypatch.setenv("WEATHER_KEY", "made up/key")

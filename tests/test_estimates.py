@@ -1,4 +1,4 @@
-"""Approximations, samples and models, judged by their error."""
+"""Approximations, samples and models, assessed by their error."""
 
 import math
 import random

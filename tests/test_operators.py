@@ -56,6 +56,11 @@ def test_lookup_lets_spark_split_a_hot_key(spark, how):
         assert "skew=true" in executed_plan(keyed.lookup(rows, table, ["k"], how))
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="id"):
+        keyed.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_positions_are_dense_across_partitions(spark):
     values = sorted({n**5 for n in range(-300, 300)} | {-(2**63), 2**63 - 1})
     shuffled = [(value,) for value in random.Random(0).sample(values, len(values))]

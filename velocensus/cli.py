@@ -77,6 +77,7 @@ def _add_parameter(command: ArgumentParser, parameter: inspect.Parameter) -> Non
         command.add_argument(name, type=kind, default=default, help="default: %(default)s")
 
     flag = f"--{parameter.name.replace('_', '-')}"
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     match parameter.name:
         case "output_dir":
             command.add_argument("output_dir", help="the folder for what the job stores")
@@ -101,6 +102,7 @@ def _add_parameter(command: ArgumentParser, parameter: inspect.Parameter) -> Non
             )
         case _ if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
+        case _ if parameter.default == ():
+            command.add_argument(flag, nargs="+", type=kind, default=())
         case _:
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             option(flag, kind, parameter.default)

@@ -14,10 +14,10 @@ from velocensus.storage.scratch import materialize
 
 
 def poll_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Judge each directory poll as ok, throttled or error. One bad detail fails the whole poll."""
+    """Rate each directory poll as ok, throttled or error. One bad detail fails the whole poll."""
     inputs = Inputs(spark, input_dir)
     logged = distinct_polls(inputs.directories())
-    return polls.judge_polls(logged, parse_details(inputs.details())).drop("entries")
+    return polls.assess_polls(logged, parse_details(inputs.details())).drop("entries")
 
 
 def city_capacity(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,13 +26,13 @@ def city_capacity(spark: SparkSession, input_dir: str, output_dir: str | None =
     Throttled and failed polls are set aside.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    judged = materialize(steps.judge_all_polls(inputs))
+    assessed = materialize(steps.assess_all_polls(inputs))
     together(
         spark,
-        lambda: steps.save_snapshots(warehouse, judged),
-        lambda: warehouse.set_aside("polls", judged.where("outcome <> 'ok'").drop("entries")),
+        lambda: steps.save_snapshots(warehouse, assessed),
+        lambda: warehouse.set_aside("polls", assessed.where("outcome <> 'ok'").drop("entries")),
     )
-    return polls.capacity_per_label(judged)
+    return polls.capacity_per_label(assessed)
 
 
 def source_fallback(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def snapshot_write(spark: SparkSession, input_dir: str, output_dir: str | None =
     Returns every stored snapshot, read back, with a digest of what it holds.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    stored = steps.save_snapshots(warehouse, materialize(steps.judge_all_polls(inputs)))
+    stored = steps.save_snapshots(warehouse, materialize(steps.assess_all_polls(inputs)))
     digest = {
         "labels": "int(count(*))",
         "total_capacity": "sum(capacity)",
@@ -70,12 +70,12 @@ def snapshot_write(spark: SparkSession, input_dir: str, output_dir: str | None =
 def snapshot_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how far each feed's fallback snapshot is from its latest good live data."""
     inputs = Inputs(spark, input_dir)
-    return polls.snapshot_drift(steps.judge_all_polls(inputs), parse_snapshots(inputs.snapshots()))
+    return polls.snapshot_drift(steps.assess_all_polls(inputs), parse_snapshots(inputs.snapshots()))
 
 
 def shadowed_networks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure the capacity hidden where networks share a label and only the last one counts."""
-    return polls.shadowed_capacity(steps.judge_all_polls(Inputs(spark, input_dir)))
+    return polls.shadowed_capacity(steps.assess_all_polls(Inputs(spark, input_dir)))
 
 
 def capacity_history(

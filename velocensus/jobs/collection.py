@@ -64,12 +64,15 @@ def live_collection(
     source: AnswerSource | None = None,
     endpoints: Endpoints = Endpoints(),
     waves: int = 1,
+    page_urls: Sequence[str] = (),
+    feed_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Fetch pages, weather, directories and details, and append them to the four raw tables.
 
-    The pages and feeds to visit are those that the input has logged. Pass ``LiveAnswers`` as the
-    ``source`` to ask the services; without one the input's logs answer, as a dry run. Every run
-    on an ``output_dir`` is a new collection, unless the last was stopped, which it then finishes.
+    It visits ``page_urls`` and ``feed_ids`` or, if none are given, those that the input has logged.
+    Pass ``LiveAnswers`` as the ``source`` to ask the services; without one the input's logs answer,
+    as a dry run. Every run on an ``output_dir`` is a new collection, unless the last was stopped,
+    which it then finishes.
 
     Returns, per kind of request, how many succeeded, were rate-limited or failed otherwise.
     """
@@ -77,7 +80,11 @@ def live_collection(
     log = warehouse.table("collection_log", _LOG_SCHEMA)
     number = log.read().selectExpr("coalesce(max(collection), 0) + 1").first()[0]
     visit = _Collection(inputs, warehouse, number, source, endpoints, waves)
-    of_cities, of_feeds = together(spark, visit.pages_and_weather, visit.directories_and_details)
+    of_cities, of_feeds = together(
+        spark,
+        lambda: visit.pages_and_weather(_pages_to_visit(inputs, page_urls)),
+        lambda: visit.directories_and_details(_feeds_to_visit(inputs, feed_ids)),
+    )
     outcomes = count_outcomes(of_cities.unionByName(of_feeds))
     return log.append(outcomes.select(F.lit(number).alias("collection"), "*"))
 
@@ -111,10 +118,9 @@ class _Collection:
     endpoints: Endpoints
     waves: int
 
-    def pages_and_weather(self) -> DataFrame:
+    def pages_and_weather(self, addresses: DataFrame) -> DataFrame:
         """Fetch the pages, then the weather of the cities they list. Returns all answers."""
-        known = self.inputs.table("city_pages").groupBy("url").agg(F.min("page_id").alias("place"))
-        page_answers, pages = self._fetch(known, "page", F.col("url"))
+        page_answers, pages = self._fetch(addresses, "page", F.col("url"))
         pages = pages.withColumn("html", F.expr("if(status BETWEEN 200 AND 299, body, NULL)"))
         pages = self._log("city_pages", pages.drop("body"), order=["place"])
 
@@ -123,9 +129,8 @@ class _Collection:
         self._log("weather_responses", weather)
         return page_answers.unionByName(weather_answers)
 
-    def directories_and_details(self) -> DataFrame:
+    def directories_and_details(self, feeds: DataFrame) -> DataFrame:
         """Poll the feeds, then fetch their home-country networks. Returns all answers."""
-        feeds = self.inputs.table("directory_responses").select("feed_id").distinct()
         poll_answers, polls = self._fetch(feeds, "directory", self.endpoints.directory_url())
         polls = self._log("directory_responses", polls)
 
@@ -161,6 +166,20 @@ class _Collection:
         return table.append(rows.select(*logged.columns))
 
 
+def _pages_to_visit(inputs: Inputs, urls: Sequence[str]) -> DataFrame:
+    if urls:
+        pages = inputs.spark.createDataFrame(enumerate(urls), "page_id BIGINT, url STRING")
+    else:
+        pages = inputs.table("city_pages")
+    return pages.groupBy("url").agg(F.min("page_id").alias("place"))
+
+
+def _feeds_to_visit(inputs: Inputs, feed_ids: Sequence[int]) -> DataFrame:
+    if feed_ids:
+        return inputs.spark.createDataFrame(zip(set(feed_ids)), "feed_id BIGINT")
+    return inputs.table("directory_responses").select("feed_id").distinct()
+
+
 def _plan(inputs: Inputs, warehouse: Warehouse, endpoints: Endpoints) -> DataFrame:
     cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     entries = directories.home_entries(directories.distinct_polls(inputs.current_directories()))

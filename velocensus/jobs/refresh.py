@@ -98,13 +98,13 @@ def capacity_replay(
     last poll that set it.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    judged = materialize(steps.judge_all_polls(inputs))
+    assessed = materialize(steps.assess_all_polls(inputs))
     # The log is replayed from its start, so from the snapshots saved before it, not later ones.
-    replayed = polls.replayed_capacities(judged, parse_snapshots(inputs.snapshots()))
+    replayed = polls.replayed_capacities(assessed, parse_snapshots(inputs.snapshots()))
     facts, _ = together(
         spark,
         lambda: warehouse.facts.replace(enrichment.apply_replay(warehouse.facts.read(), replayed)),
-        lambda: steps.save_snapshots(warehouse, judged),
+        lambda: steps.save_snapshots(warehouse, assessed),
     )
     return facts.select("id", "city", "bikes", "poll_id")
 

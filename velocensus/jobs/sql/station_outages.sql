@@ -6,7 +6,7 @@ WITH corrected AS (
         PARTITION BY network_id, station_id, observed_at ORDER BY reading_id DESC
     ) = 1
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN free_bikes = 0 THEN 'empty' WHEN empty_slots = 0 THEN 'full' END AS kind
     FROM corrected
 ),
@@ -15,7 +15,7 @@ placed AS (
         *,
         lead(observed_at) OVER station AS next_at,
         row_number() OVER station - row_number() OVER station_kind AS run
-    FROM judged
+    FROM assessed
     WINDOW
         station AS (PARTITION BY network_id, station_id ORDER BY observed_at),
         station_kind AS (PARTITION BY network_id, station_id, kind ORDER BY observed_at)

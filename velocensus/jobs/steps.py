@@ -121,17 +121,18 @@ def stage_weather(
     return enrichment.weather_updates(cities)
 
 
-def judge_all_polls(inputs: Inputs) -> DataFrame:
-    """Every logged poll, judged, with its labelled entries."""
+def assess_all_polls(inputs: Inputs) -> DataFrame:
+    """Every logged poll, assessed, with its labelled entries."""
     logged = distinct_polls(inputs.directories())
-    return polls.judge_polls(logged, parse_details(inputs.details()), inputs.aliases())
+    return polls.assess_polls(logged, parse_details(inputs.details()), inputs.aliases())
 
 
 def current_capacities(inputs: Inputs) -> DataFrame:
     """Each feed's labels from the source that its latest poll calls for. Nothing is stored."""
     current = distinct_polls(inputs.current_directories())
-    judged = polls.judge_polls(current, parse_details(inputs.current_details()), inputs.aliases())
-    return polls.choose_sources(judged, snapshots.parse_snapshots(inputs.snapshots()))
+    details = parse_details(inputs.current_details())
+    assessed = polls.assess_polls(current, details, inputs.aliases())
+    return polls.choose_sources(assessed, snapshots.parse_snapshots(inputs.snapshots()))
 
 
 def report_unreadable(warehouse: Warehouse, saved: DataFrame) -> None:
@@ -139,9 +140,9 @@ def report_unreadable(warehouse: Warehouse, saved: DataFrame) -> None:
     warehouse.set_aside("capacity_snapshots", saved.where("entries IS NULL").drop("entries"))
 
 
-def save_snapshots(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+def save_snapshots(warehouse: Warehouse, assessed: DataFrame) -> DataFrame:
     """Overwrite each feed's snapshot from its latest ok poll, if it has one, and keep the rest."""
-    fresh = snapshots.capacity_snapshots(polls.latest_ok_polls(judged))
+    fresh = snapshots.capacity_snapshots(polls.latest_ok_polls(assessed))
     fresh = fresh.selectExpr("feed_id", "struct(saved_at, body) AS fresh")
     merged = warehouse.snapshots.read().join(fresh, "feed_id", "full")
     return warehouse.snapshots.replace(
@@ -155,20 +156,20 @@ def save_snapshots(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
 
 
 def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> enrichment.Updates:
-    """Judge each feed's latest poll, save the snapshots of the ok ones and return the updates."""
+    """Assess each feed's latest poll, save the snapshots of the ok ones and return the updates."""
     current, details = together(
         inputs.spark,
         lambda: keep_bodies_where(parse_directories(inputs.current_directories()), UNREADABLE),
         lambda: keep_bodies_where(parse_details(inputs.current_details()), INVALID),
     )
     current = current.dropDuplicates(["poll_id"])
-    judged = materialize(polls.judge_polls(current, details, inputs.aliases()))
+    assessed = materialize(polls.assess_polls(current, details, inputs.aliases()))
     saved = snapshots.parse_snapshots(warehouse.snapshots.read())
     chosen, *_ = together(
         inputs.spark,
-        lambda: materialize(polls.choose_sources(judged, saved)),
-        lambda: save_snapshots(warehouse, judged),
-        lambda: warehouse.publish("feed_status", judged.drop("entries")),
+        lambda: materialize(polls.choose_sources(assessed, saved)),
+        lambda: save_snapshots(warehouse, assessed),
+        lambda: warehouse.publish("feed_status", assessed.drop("entries")),
         lambda: warehouse.set_aside("directory_responses", current.where(UNREADABLE)),
         lambda: warehouse.set_aside("detail_responses", details.where(INVALID)),
         lambda: report_unreadable(warehouse, saved),

@@ -49,6 +49,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     which a table that was just grouped by the same keys does not. Joining on the keys' hash as
     well gives the table that shuffle.
     """
+    if differing := [k for k in keys if rows.schema[k].dataType != table.schema[k].dataType]:
+        raise TypeError(f"The keys {differing} differ in type, and so would their hashes.")
     theirs = [f"_table_{key}" for key in keys]
     equal = [F.expr(f"{mine} = {other}") for mine, other in zip(keys, theirs)]
     equal.append(F.expr(f"hash({', '.join(keys)}) = hash({', '.join(theirs)})"))

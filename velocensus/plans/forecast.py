@@ -6,13 +6,15 @@ how fast it forgets where it stood at the last reading. Both are learnt before t
 and both come from aggregates, so no station's history is ever gathered in one place.
 """
 
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import HOUR, day_fraction, seconds_between
 from velocensus.operators.keyed import lookup
-from velocensus.plans.models import Fitted, fit_linear
+from velocensus.plans.models import Fitted
 from velocensus.schemas import STATION
 from velocensus.sources.readings import successive_readings
 from velocensus.storage.scratch import materialize, materialize_measuring
@@ -39,9 +41,9 @@ def forecast_availability(readings: DataFrame) -> Fitted:
         f"zeroifnull(level + {wave_before} - previous_bikes) AS pull",
         "free_bikes - previous_bikes AS change",
     )
-    estimator = LinearRegression(solver="normal", fitIntercept=False)
-    change = fit_linear(estimator, examples.where(in_past), _FEATURES, "change")
-    predicted = F.col("previous_bikes") + (F.lit(0.0) if change is None else change)
+    weights = _least_squares(examples.where(in_past), _FEATURES, "change")
+    effects = [F.expr(feature) * weight for feature, weight in zip(_FEATURES, weights)]
+    predicted = sum(effects, F.col("previous_bikes"))
 
     rows = examples.where(~in_past).select(
         "reading_id",
@@ -96,3 +98,14 @@ def _daily_profiles(history: DataFrame) -> DataFrame:
         "(cy * ss - sy * sc) / (ss * cc - sc * sc) AS cosine",
         "mean_y - sine * mean_s - cosine * mean_c AS level",
     )
+
+
+def _least_squares(examples: DataFrame, features: Sequence[str], label: str) -> list[float]:
+    """The weights of the best fit without intercept; zeros if there are no examples.
+
+    The normal equations take one aggregate in generated code. MLlib would make two passes that
+    turn every reading into an object.
+    """
+    products = [f"zeroifnull(sum(({a}) * ({b})))" for a in features for b in (*features, label)]
+    sums = np.reshape(examples.selectExpr(*products).first(), (len(features), -1))
+    return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0].tolist()

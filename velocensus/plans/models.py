@@ -28,19 +28,17 @@ class Fitted(NamedTuple):
     report: DataFrame
 
 
-def fit_linear(
-    estimator: LinearRegression | LogisticRegression,
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
+def _fit_linear(
+    estimator: LinearRegression | LogisticRegression, cities: DataFrame, label: str
 ) -> Column | None:
-    """Fit on SQL expressions and return the linear predictor, or None without training rows.
+    """Fit on the train rows and return the linear predictor, or None if there are none.
 
     As a plain expression the predictor stays in generated code, which ``transform`` does not.
     """
+    train = cities.where("usage = 'train'")
     if train.isEmpty():
         return None
-    columns = [F.expr(feature).cast("double") for feature in features]
+    columns = [F.expr(feature) for feature in _CITY_FEATURES]
     vector = array_to_vector(F.array(*columns)).alias("features")
     model = estimator.fit(train.select(vector, F.expr(f"double({label}) AS label")))
     weights = model.coefficients.toArray().tolist()
@@ -51,8 +49,7 @@ def estimate_capacity(facts: DataFrame) -> Fitted:
     """Regress log capacity on log population and temperature, and estimate it for every city."""
     usage = F.expr(f"if(bikes > 0, {_TRAIN_OR_TEST}, 'score')")
     cities = facts.where(_DESCRIBED).withColumn("usage", usage)
-    train = cities.where("usage = 'train'")
-    log_bikes = fit_linear(LinearRegression(solver="normal"), train, _CITY_FEATURES, "ln(bikes)")
+    log_bikes = _fit_linear(LinearRegression(solver="normal"), cities, "ln(bikes)")
     predicted = F.lit(None).cast("double") if log_bikes is None else _bounded_exp(log_bikes)
 
     rows = cities.select("id", "usage", "bikes", predicted.alias("predicted_bikes"))
@@ -67,8 +64,7 @@ def estimate_propensity(facts: DataFrame) -> Fitted:
     cities = facts.where(_DESCRIBED).selectExpr(
         "*", f"{_TRAIN_OR_TEST} AS usage", "bikes IS NOT NULL AS served"
     )
-    train = cities.where("usage = 'train'")
-    log_odds = fit_linear(LogisticRegression(family="binomial"), train, _CITY_FEATURES, "served")
+    log_odds = _fit_linear(LogisticRegression(family="binomial"), cities, "served")
     chance = F.lit(None).cast("double") if log_odds is None else 1 / (1 + _bounded_exp(-log_odds))
 
     rows = cities.select("id", "usage", "served", chance.alias("probability"))

@@ -12,7 +12,7 @@ from velocensus.sources.directories import HOME_COUNTRY
 from velocensus.sources.snapshots import label_capacities
 
 
-def judge_polls(
+def assess_polls(
     polls: DataFrame,
     details: DataFrame,
     aliases: DataFrame | None = None,
@@ -61,25 +61,25 @@ def judge_polls(
     )
 
 
-def ok_polls(judged: DataFrame) -> DataFrame:
-    """The judged polls whose capacities can be used."""
-    return judged.where("outcome = 'ok'")
+def ok_polls(assessed: DataFrame) -> DataFrame:
+    """The assessed polls whose capacities can be used."""
+    return assessed.where("outcome = 'ok'")
 
 
-def latest_ok_polls(judged: DataFrame) -> DataFrame:
+def latest_ok_polls(assessed: DataFrame) -> DataFrame:
     """The last usable poll of each feed that has one."""
-    usable = ok_polls(judged).select("feed_id", *POLL_ORDER, "entries")
+    usable = ok_polls(assessed).select("feed_id", *POLL_ORDER, "entries")
     return latest(usable, ["feed_id"], POLL_ORDER)
 
 
-def capacity_per_label(judged: DataFrame) -> DataFrame:
+def capacity_per_label(assessed: DataFrame) -> DataFrame:
     """The capacity of each label in each ok poll. Of networks that share one, the last counts."""
-    labels = label_capacities(ok_polls(judged), ["poll_id", "feed_id"])
+    labels = label_capacities(ok_polls(assessed), ["poll_id", "feed_id"])
     return labels.select("poll_id", "label", "feed_id", "pos", "capacity")
 
 
 def choose_sources(current: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each feed's capacities for one run, given its judged current poll and parsed snapshot.
+    """Each feed's capacities for one run, given its assessed current poll and parsed snapshot.
 
     An ok poll gives its own labels and an error the whole snapshot. A throttled feed gives
     nothing: it is not broken, so what it set before may stand.
@@ -94,7 +94,7 @@ def choose_sources(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     return labels.select("feed_id", "label", "pos", "capacity", "origin")
 
 
-def replayed_capacities(judged: DataFrame, snapshots: DataFrame) -> DataFrame:
+def replayed_capacities(assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The label updates that decide the outcome of handling all polls one by one.
 
     An error poll applies its feed's snapshot of that moment: the labels of the ok poll before
@@ -107,13 +107,13 @@ def replayed_capacities(judged: DataFrame, snapshots: DataFrame) -> DataFrame:
         return with_neighbours(slim, ["feed_id"], POLL_ORDER, ["poll_id", "outcome"])
 
     applied_again = "following.outcome <=> 'error'"
-    acting = beside_neighbours(judged.where("outcome <> 'throttled'"))
+    acting = beside_neighbours(assessed.where("outcome <> 'throttled'"))
     deciding = (
         beside_neighbours(acting.where(f"outcome = 'ok' OR NOT {applied_again}"))
         .where(f"NOT {applied_again}")
         .withColumn("source", F.expr("if(outcome = 'ok', poll_id, previous.poll_id)"))
     )
-    live = label_capacities(ok_polls(judged), ["feed_id", "poll_id"])
+    live = label_capacities(ok_polls(assessed), ["feed_id", "poll_id"])
     lists = live.unionByName(label_capacities(snapshots, ["feed_id"]), allowMissingColumns=True)
     lists = lists.withColumnsRenamed({"feed_id": "list_feed", "poll_id": "list_poll"})
     return deciding.join(lists, F.expr("feed_id = list_feed AND source <=> list_poll")).select(
@@ -121,10 +121,10 @@ def replayed_capacities(judged: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def shadowed_capacity(judged: DataFrame) -> DataFrame:
+def shadowed_capacity(assessed: DataFrame) -> DataFrame:
     """The labels of ok polls that several networks share, and the capacity that this hides."""
     per_network = (
-        ok_polls(judged)
+        ok_polls(assessed)
         .selectExpr("poll_id", "inline(entries)")
         .groupBy("poll_id", "label", "network_id", "capacity")
         .agg(F.max("place").alias("place"))
@@ -139,10 +139,10 @@ def shadowed_capacity(judged: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_drift(judged: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshot_drift(assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Compare, label by label, each feed's parsed snapshot with its latest ok poll."""
     entries = (
-        _with_saved(latest_ok_polls(judged), snapshots)
+        _with_saved(latest_ok_polls(assessed), snapshots)
         .selectExpr(
             "feed_id",
             """stack(2, true, entries.label, entries.capacity, false, saved.label, saved.capacity)
@@ -178,9 +178,9 @@ def capacity_versions(details: DataFrame) -> DataFrame:
     )
 
 
-def feed_freshness(judged: DataFrame, snapshots: DataFrame) -> DataFrame:
+def feed_freshness(assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per feed: its polls by outcome, and how old its newest good data was at its last poll."""
-    feeds = judged.groupBy("feed_id").agg(
+    feeds = assessed.groupBy("feed_id").agg(
         F.expr("count_if(outcome = 'ok') AS ok_polls"),
         F.expr("count_if(outcome = 'throttled') AS throttled_polls"),
         F.expr("count_if(outcome = 'error') AS error_polls"),

@@ -26,10 +26,10 @@ def with_error(answers: DataFrame) -> DataFrame:
 def count_outcomes(answers: DataFrame) -> DataFrame:
     """Count the answers per kind. A directory can refuse with status 200, as its body shows."""
     polls = parse_directories(answers.where("kind = 'directory'"))
-    judged = polls.unionByName(answers.where("kind <> 'directory'"), allowMissingColumns=True)
+    assessed = polls.unionByName(answers.where("kind <> 'directory'"), allowMissingColumns=True)
     limited = f"status <=> {TOO_MANY_REQUESTS} OR (throttled IS TRUE AND error IS NULL)"
     return (
-        with_error(judged)
+        with_error(assessed)
         .withColumn("limited", F.expr(limited))
         .groupBy("kind")
         .agg(

@@ -92,8 +92,8 @@ def outages(readings: DataFrame) -> DataFrame:
     kind = F.expr("CASE WHEN free_bikes = 0 THEN 'empty' WHEN empty_slots = 0 THEN 'full' END")
 
     def spells(part: DataFrame, sliced: bool) -> DataFrame:
-        judged = corrected_readings(part).withColumn("kind", kind)
-        return runs(judged, STATION, "observed_at", "kind", sliced).where("kind IS NOT NULL")
+        assessed = corrected_readings(part).withColumn("kind", kind)
+        return runs(assessed, STATION, "observed_at", "kind", sliced).where("kind IS NOT NULL")
 
     return split_by_load(readings.where(IDENTIFIED), STATION, spells).selectExpr(
         *STATION, "started_at", "ended_at", "kind", "length AS readings"

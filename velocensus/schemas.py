@@ -26,7 +26,13 @@ TABLES = {
     ),
 }
 
-FACT_COLUMNS = ["id", "city", "state_id", "lon", "lat", "bikes", "pop", "weather"]
+
+def column_names(table: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return [field.split()[0] for field in TABLES[table].split(",")]
+
+
+FACT_COLUMNS = column_names("city_facts")
 
 POINT = ["lat", "lon"]
 CITY_IN_STATE = ["city", "state_id"]

@@ -37,7 +37,7 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them run to their end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         inheriting = map(inheritable_thread_target(spark), actions)
         running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]

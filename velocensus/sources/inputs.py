@@ -10,6 +10,9 @@ from velocensus.sources.snapshots import read_snapshot_files
 from velocensus.storage.files import Location
 from velocensus.storage.tables import StoredTable, empty_frame
 
+# Directory labels that name a city otherwise than the list pages do, with the pages' name.
+DEFAULT_ALIASES = [("New York, NY", "New York City, NY")]
+
 # Parquet cannot be split below a row group, which by default is about this large.
 _ROW_GROUP_BYTES = 128 << 20
 # Compressed bytes of pages or bodies that are worth a parsing task of their own.
@@ -70,8 +73,10 @@ class Inputs:
         return self.table_or_empty("capacity_snapshots")
 
     def aliases(self) -> DataFrame:
-        """Rewrites of directory labels, if there are any."""
-        return self.table_or_empty("label_aliases")
+        """Rewrites of directory labels; the default ones if the folder has no such table."""
+        if paths := self.paths("label_aliases"):
+            return self._read("label_aliases", paths)
+        return self.spark.createDataFrame(DEFAULT_ALIASES, schemas.TABLES["label_aliases"])
 
     def paths(self, name: str) -> list[str]:
         """Where the table's rows lie; nothing if the folder lacks it."""
@@ -93,7 +98,9 @@ class Inputs:
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         if not paths:
             raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+        # Selecting the stated columns leaves out those that only partition the folder.
+        columns = schemas.column_names(name)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths).selectExpr(*columns)
 
     def _for_parsing(self, name: str) -> DataFrame:
         """A table of documents, spread out if its few files would leave most cores idle."""

@@ -32,7 +32,7 @@ def label_capacities(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def capacity_snapshots(polls: DataFrame) -> DataFrame:
-    """Render judged polls, at most one per feed, as rows of the snapshot table."""
+    """Render assessed polls, at most one per feed, as rows of the snapshot table."""
     bodies = label_capacities(polls, ["feed_id"]).groupBy("feed_id")
     bodies = bodies.agg(_json_object("label", "capacity").alias("body"))
     return polls.join(bodies, "feed_id", "left").selectExpr(

@@ -21,6 +21,8 @@ from velocensus.storage.files import Location
 
 _VERSION = re.compile(r"(\d{8})-(whole|added|batch)")
 
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of the given schema, in a form that the optimiser knows to be empty."""
@@ -28,7 +30,10 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class StoredTable:
-    """A typed table that holds ``initial()``, or nothing, until it is first written."""
+    """A table that holds ``initial()``, or nothing, until it is first written.
+
+    Without a ``schema`` it is read as it was written, and not before.
+    """
 
     _ADDITION = "added"
 
@@ -36,7 +41,7 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None,
         initial: Callable[[], DataFrame] | None = None,
         file_format: str = "parquet",
     ):
@@ -116,7 +121,7 @@ class StoredTable:
         self._written_here.append(name)
         return self._load([name], rows.schema)
 
-    def _load(self, names: list[str], schema: StructType | str) -> DataFrame:
+    def _load(self, names: list[str], schema: StructType | str | None) -> DataFrame:
         paths = [f"{self._path}/{name}" for name in names]
         return self._spark.read.load(paths, self._format, schema)
 
@@ -137,8 +142,8 @@ class MergedTable(StoredTable):
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
-        resolve: Callable[[DataFrame], DataFrame],
+        schema: StructType | str | None,
+        resolve: Resolve,
         initial: Callable[[], DataFrame] | None = None,
     ):
         super().__init__(spark, path, schema, initial)
@@ -166,9 +171,10 @@ class MergedTable(StoredTable):
             self.compact()
         return self.append(self._resolve(rows))
 
-    def compact(self) -> DataFrame:
-        """Leave one folder with one row per key, readable by any Parquet tool, and return it."""
-        return self.replace(self.read()) if len(self._current()) > 1 else self.read()
+    def compact(self) -> None:
+        """Leave one folder with one row per key, which any Parquet tool can read."""
+        if len(self._current()) > 1:
+            self.replace(self.read())
 
     def _current(self) -> list[str]:
         return self._since_last_whole()

@@ -27,7 +27,7 @@ def stream_city_load(
     """
     run = StreamRun(spark, input_dir, output_dir, "city_load", pace)
     states = run.inputs.states()
-    facts = run.warehouse.merged_table("city_facts", _SCHEMA, _last_listing)
+    facts = run.output_table("city_facts", _SCHEMA, _last_listing)
 
     def load(pages: DataFrame) -> None:
         checked = materialize(check_rows(pages))
@@ -43,7 +43,7 @@ def stream_city_load(
         )
 
     run.process(*run.follow("city_pages"), load)
-    return facts.compact().select("city_key", "id", "city", "state_id", "lon", "lat", "pop")
+    return facts.read().select("city_key", "id", "city", "state_id", "lon", "lat", "pop")
 
 
 def _last_listing(rows: DataFrame) -> DataFrame:

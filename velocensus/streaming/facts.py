@@ -48,7 +48,7 @@ def stream_weather_refresh(
         _store(run, facts, _weather_outcome(batch, facts))
 
     run.process(*run.follow("weather_responses"), refresh)
-    return facts.compact().select("id", "city", "weather", "weather_source.fetched_at")
+    return facts.read().select("id", "city", "weather", "weather_source.fetched_at")
 
 
 def stream_capacity_refresh(
@@ -66,7 +66,7 @@ def stream_capacity_refresh(
         _store(run, facts, _capacity_outcome(batch, names, facts))
 
     run.process(*run.follow("detail_responses"), refresh)
-    return facts.compact().select("id", "city", "bikes", "bikes_source.response_id")
+    return facts.read().select("id", "city", "bikes", "bikes_source.response_id")
 
 
 def stream_state_summary(
@@ -98,7 +98,6 @@ def stream_state_summary(
         details.withColumn("is_weather", F.lit(False)), allowMissingColumns=True
     )
     run.process(both, refresh)
-    facts.compact()
     return summary.read()
 
 
@@ -109,7 +108,7 @@ def _live_facts(run: StreamRun) -> MergedTable:
     makes late, repeated and replayed responses harmless.
     """
     unset = dict.fromkeys(["weather_source", "bikes_source"], F.lit(None).cast(_SOURCE))
-    return run.warehouse.merged_table(
+    return run.output_table(
         "city_facts", _SCHEMA, _newest_measures, lambda: run.inputs.facts().withColumns(unset)
     )
 

@@ -33,7 +33,7 @@ def stream_poll_completeness(
     """
     run = StreamRun(spark, input_dir, output_dir, "poll_completeness", pace)
     events = run.own_table("events", _EVENTS, lambda rows: rows.distinct())
-    result = run.warehouse.merged_table("poll_completeness", _COMPLETENESS, _earliest_answers)
+    result = run.output_table("poll_completeness", _COMPLETENESS, _earliest_answers)
 
     def match(batch: DataFrame) -> None:
         touched = events.merge(batch).select(*POLLED_NETWORK).distinct()
@@ -44,7 +44,7 @@ def stream_poll_completeness(
     listings = home_entries(parse_directories(directories)).select(*POLLED_NETWORK, "fetched_at")
     answers = parse_details(details).where("valid").select(*POLLED_NETWORK, *RESPONSE_ORDER)
     run.process(listings.dropna().unionByName(answers, allowMissingColumns=True), match)
-    return result.compact()
+    return result.read()
 
 
 def stream_throttle_episodes(

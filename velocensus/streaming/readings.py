@@ -29,7 +29,7 @@ def stream_reading_ingest(
     Readings without a station or a time are set aside.
     """
     run = StreamRun(spark, input_dir, output_dir, "reading_ingest", pace)
-    table = run.warehouse.merged_table("clean_readings", f"{_READING}, capacity BIGINT", _clean)
+    table = run.output_table("clean_readings", f"{_READING}, capacity BIGINT", _clean)
 
     def land(batch: DataFrame) -> None:
         together(
@@ -39,7 +39,7 @@ def stream_reading_ingest(
         )
 
     run.process(*run.follow("station_readings"), land)
-    return table.compact()
+    return table.read()
 
 
 def stream_hourly_capacity(
@@ -52,11 +52,7 @@ def stream_hourly_capacity(
     """
     run = StreamRun(spark, input_dir, output_dir, "hourly_capacity", pace)
     last_readings = run.own_table("last_readings", f"{_READING}, hour BIGINT", _last_of_each_hour)
-    hourly = run.warehouse.merged_table(
-        "hourly_capacity",
-        _HOURLY,
-        lambda rows: latest(rows, ["network_id", "hour_start"], ["revision"]),
-    )
+    hourly = run.output_table("hourly_capacity", _HOURLY, _last_revision)
 
     def revise(batch: DataFrame) -> None:
         arrived = last_readings.merge(batch)
@@ -73,7 +69,7 @@ def stream_hourly_capacity(
     (readings,) = run.follow("station_readings")
     timed = readings.where(IDENTIFIED).drop("received_at", "lat", "lon")
     run.process(timed.withColumn("hour", time_slice("observed_at", HOUR)), revise)
-    return hourly.compact().drop("revision")
+    return hourly.read().drop("revision")
 
 
 def _clean(readings: DataFrame) -> DataFrame:
@@ -85,6 +81,10 @@ def _last_of_each_hour(readings: DataFrame) -> DataFrame:
     return latest(readings, [*STATION, "hour"], ["observed_at", "reading_id"])
 
 
+def _last_revision(totals: DataFrame) -> DataFrame:
+    return latest(totals, ["network_id", "hour_start"], ["revision"])
+
+
 def _hourly_totals(last_readings: DataFrame) -> DataFrame:
     hour_start = slice_start(F.col("hour"), HOUR).alias("hour_start")
     return last_readings.groupBy("network_id", hour_start).agg(

@@ -14,7 +14,7 @@ from velocensus.session import together
 from velocensus.sources.inputs import Inputs, parse_tasks
 from velocensus.storage.files import Location
 from velocensus.storage.scratch import short_lived_scratch
-from velocensus.storage.tables import MergedTable
+from velocensus.storage.tables import MergedTable, Resolve
 from velocensus.storage.warehouse import Warehouse
 
 
@@ -31,6 +31,10 @@ class Pace:
     max_files: int = 1000
     interval: str | None = None
 
+    def __post_init__(self) -> None:
+        if min(self.batches, self.max_files) < 1:
+            raise ValueError("A stream needs at least one batch of at least one file.")
+
 
 class StreamRun:
     """One run of a named stream, whose progress is kept in the output folder."""
@@ -43,21 +47,32 @@ class StreamRun:
         self.warehouse = Warehouse(spark, output_dir)
         self._home = f"streams/{name}"
         self._pace = pace
+        self._published: dict[str, MergedTable] = {}
 
     def follow(self, *tables: str) -> list[DataFrame]:
         """A stream of each input table's files, with the table's stated schema."""
         return together(self.spark, *(partial(self._follow, name) for name in tables))
 
-    def own_table(
-        self, name: str, schema: str, resolve: Callable[[DataFrame], DataFrame]
+    def output_table(
+        self,
+        name: str,
+        schema: str | None,
+        resolve: Resolve,
+        initial: Callable[[], DataFrame] | None = None,
     ) -> MergedTable:
-        """A table of what the stream has to remember between batches."""
-        return self.warehouse.merged_table(f"{self._home}/{name}", schema, resolve)
+        """A keyed table that the stream keeps current, and compacts when it ends."""
+        if name not in self._published:
+            path = self.warehouse.path(name)
+            self._published[name] = MergedTable(self.spark, path, schema, resolve, initial)
+        return self._published[name]
+
+    def own_table(self, name: str, schema: str, resolve: Resolve) -> MergedTable:
+        """A keyed table of what the stream has to remember between batches."""
+        return MergedTable(self.spark, self.warehouse.path(f"{self._home}/{name}"), schema, resolve)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Add unusable rows to the stream's quarantine, which holds each of them once."""
-        path = f"{self._home}/quarantine/{name}"
-        self.warehouse.merged_table(path, rows.schema, lambda kept: kept.distinct()).merge(rows)
+        self._quarantine(name).merge(rows)
 
     def process(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
@@ -80,6 +95,16 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+        self._compact_outputs()
+
+    def _quarantine(self, name: str) -> MergedTable:
+        path = f"{self._home}/quarantine/{name}"
+        return self.output_table(path, schema=None, resolve=lambda rows: rows.distinct())
+
+    def _compact_outputs(self) -> None:
+        quarantines = Location(self.spark, self.warehouse.path(f"{self._home}/quarantine"))
+        tables = {*map(self._quarantine, quarantines.children()), *self._published.values()}
+        together(self.spark, *(table.compact for table in tables))
 
     def _start_stateful(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start with at most one state store per core, as Spark never coalesces those."""
@@ -100,7 +125,7 @@ class StreamRun:
         # A table that a job wrote grows by new folders, so the stream watches all of them.
         watched = paths[0] if paths[0].endswith(".parquet") else f"{posixpath.dirname(paths[0])}/*"
         reader = self.spark.readStream.schema(schemas.TABLES[name])
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(watched)
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(watched).select(*rows.columns)
 
     def _deal_out(self, name: str, rows: DataFrame, file: Location) -> list[str]:
         """Deal a single file out by ranges of ids, since a batch is made of whole files.
