@@ -1,15 +1,16 @@
 """The plans that matter at scale, and the paths that only large or skewed input takes."""
 
+import json
 import re
 
 import pytest
 
-from tests.helpers import executed_plan, settings
-from tests.test_job_results import check_rows
+from tests.brute_force.common import load
+from tests.helpers import executed_plan, settings, stored_text
+from tests.test_job_results import EXPECTED, check_rows
 from velocensus.catalog import JOBS
 from velocensus.operators import proximity, sequences
 from velocensus.plans import stations
-from velocensus.sources import snapshots
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,18 +23,24 @@ AS_IF_LARGE = {
     [
         *("rebuild_from_empty", "city_merge", "capacity_replay", "state_report"),
         *("readings_with_weather", "usage_by_temperature", "station_outages", "station_moves"),
-        *("capacity_by_nearest_city", "service_areas", "weather_gap_fill", "weather_snapshot"),
+        *("capacity_by_nearest_city", "service_areas", "weather_gap_fill"),
     ],
 )
 def test_results_hold_when_everything_counts_as_large(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(proximity, "CELL_LIMIT", 2)
     monkeypatch.setattr(sequences, "SMALLEST_HOT_BUCKET", 0)
     monkeypatch.setattr(stations, "READINGS_PER_LANE", 10)
-    monkeypatch.setattr(snapshots, "CITIES_PER_OBJECT", 7)
     with settings(spark, AS_IF_LARGE):
         check_rows(name, JOBS[name](spark, odd_dir).collect(), odd_dir)
 
 
+def test_the_weather_snapshot_is_one_ordered_object_across_files(spark, odd_dir, output_dir):
+    with settings(spark, AS_IF_LARGE):
+        assert len(JOBS["weather_snapshot"](spark, odd_dir, output_dir).inputFiles()) > 1
+    snapshot = json.loads(stored_text(output_dir, "weather_snapshot"))
+    assert list(snapshot.items()) == EXPECTED["weather_snapshot"](load(odd_dir))
+
+
 @pytest.mark.parametrize(
     ("name", "parses"),
     [("weather_scan", 1), ("network_capacity", 1), ("source_fallback", 2), ("source_health", 3)],

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velocensus.jobs import steps
 from velocensus.plans import loading, scrape
@@ -23,8 +22,7 @@ def dimension_upsert(
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
-    highest_before = steps.extend_states(warehouse, cities, order="place")
-    return warehouse.states.read().withColumn("is_new", F.col("id") > highest_before)
+    return steps.extend_states(warehouse, cities, order="place")
 
 
 def dimension_positional(
@@ -37,9 +35,8 @@ def dimension_positional(
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
-    states = warehouse.states.read()
-    added = loading.positional_states(cities, "place", states).withColumn("is_new", F.lit(True))
-    return warehouse.states.replace(states.withColumn("is_new", F.lit(False)).unionByName(added))
+    extended = loading.positional_states(warehouse.states.read(), cities, order="place")
+    return warehouse.states.replace(extended)
 
 
 def incremental_load(
@@ -92,7 +89,7 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     records = steps.scrape_records(inputs, warehouse)
     warehouse.facts.clear()
-    states = warehouse.states.replace(loading.numbered_states(records, "pos", first_id=0))
+    states = warehouse.states.replace(loading.numbered_states(records, order="pos"))
     placed = loading.with_state_id(records, states, strict=True)
     warehouse.facts.replace(loading.fact_rows(placed, id_of_first=1))
     return facts_with_states(warehouse)

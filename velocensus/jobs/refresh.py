@@ -23,8 +23,8 @@ def weather_snapshot(
 ) -> DataFrame:
     """Save the scraped cities' temperatures as the JSON weather snapshot, and read it back."""
     _, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    folder = steps.save_weather_snapshot(warehouse, city_temperatures(spark, input_dir))
-    return read_weather_snapshot(spark, folder)
+    cities = materialize(city_temperatures(spark, input_dir))
+    return read_weather_snapshot(spark, steps.save_weather_snapshot(warehouse, cities))
 
 
 def weather_refresh(

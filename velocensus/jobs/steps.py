@@ -62,13 +62,9 @@ def keep_bodies_where(parsed: DataFrame, failed: str) -> DataFrame:
     return materialize(parsed.withColumn("body", F.expr(f"if({failed}, body, NULL)")))
 
 
-def extend_states(warehouse: Warehouse, cities: DataFrame, order: str = "pos") -> int:
-    """Add the unseen states to the stored dimension and return its highest id before that."""
-    highest_id = extent(warehouse.states).highest_id
-    states = warehouse.states.read()
-    unseen = loading.unseen_states(cities, order, states, highest_id)
-    warehouse.states.replace(states.unionByName(unseen))
-    return highest_id
+def extend_states(warehouse: Warehouse, cities: DataFrame, order: str = "pos") -> DataFrame:
+    """Add the unseen states to the stored dimension and return it, with ``is_new``."""
+    return warehouse.states.replace(loading.upserted_states(warehouse.states.read(), cities, order))
 
 
 def prepare_load(warehouse: Warehouse, records: DataFrame) -> None:
@@ -98,8 +94,7 @@ def read_temperatures(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def save_weather_snapshot(warehouse: Warehouse, cities: DataFrame) -> str:
     """Overwrite the weather snapshot by the cities that have a temperature; return its folder."""
-    lines = snapshots.weather_snapshot_lines(cities.where("temperature IS NOT NULL"))
-    return warehouse.publish_text("weather_snapshot", lines)
+    return warehouse.publish_text("weather_snapshot", snapshots.weather_snapshot_lines(cities))
 
 
 def stage_weather(

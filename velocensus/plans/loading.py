@@ -1,30 +1,40 @@
 """The rules for filling the state dimension and the city fact table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.operators.keyed import latest, lookup
 from velocensus.operators.numbering import with_position
 from velocensus.schemas import CITY_IN_STATE, FACT_COLUMNS
 
+# A state's place among the states. Only the distinct state codes reach this window.
+_PLACE = "row_number() OVER (ORDER BY first_seen NULLS LAST)"
 
-def numbered_states(cities: DataFrame, order: str, first_id: int) -> DataFrame:
-    """Number the cities' distinct states without gaps, as they first appear by ``order``."""
-    first_seen = cities.groupBy("state").agg(F.min(order).alias("first_seen"))
-    # Only the distinct state codes reach this window.
-    place = F.row_number().over(Window.orderBy("first_seen")).cast("long")
-    return first_seen.select((place + (first_id - 1)).alias("id"), "state")
 
+def numbered_states(cities: DataFrame, order: str) -> DataFrame:
+    """Number the cities' distinct states from 0, as they first appear by ``order``."""
+    return _first_seen(cities, order).selectExpr(f"{_PLACE} - 1L AS id", "state")
 
-def unseen_states(cities: DataFrame, order: str, states: DataFrame, highest_id: int) -> DataFrame:
-    """The states that the dimension lacks, numbered on from its highest id."""
-    unseen = cities.join(states, "state", "left_anti")
-    return numbered_states(unseen, order, first_id=highest_id + 1)
+
+def upserted_states(states: DataFrame, cities: DataFrame, order: str) -> DataFrame:
+    """The dimension and the states it lacks, numbered on from its highest id, with ``is_new``."""
+    unseen = _first_seen(cities, order).join(states, "state", "left_anti")
+    next_id = f"zeroifnull(max(stored_id) OVER ()) + {_PLACE}"
+    return (
+        states.withColumnRenamed("id", "stored_id")
+        .unionByName(unseen, allowMissingColumns=True)
+        .selectExpr(f"coalesce(stored_id, {next_id}) AS id", "state", "stored_id IS NULL AS is_new")
+    )
+
+
+def positional_states(states: DataFrame, cities: DataFrame, order: str) -> DataFrame:
+    """The dimension and the ``numbered_states`` whose number is not taken, with ``is_new``."""
+    added = numbered_states(cities, order).join(states, "id", "left_anti")
+    return states.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true AS is_new"))
 
 
-def positional_states(cities: DataFrame, order: str, states: DataFrame) -> DataFrame:
-    """The states numbered from 0, less those whose number the dimension has given away."""
-    return numbered_states(cities, order, first_id=0).join(states, "id", "left_anti")
+def _first_seen(cities: DataFrame, order: str) -> DataFrame:
+    return cities.groupBy("state").agg(F.min(order).alias("first_seen"))
 
 
 def with_state_id(cities: DataFrame, states: DataFrame, strict: bool = False) -> DataFrame:

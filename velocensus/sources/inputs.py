@@ -8,7 +8,8 @@ from velocensus import schemas
 from velocensus.sources.directories import of_current_polls
 from velocensus.sources.snapshots import read_snapshot_files
 from velocensus.storage.files import Location
-from velocensus.storage.tables import StoredTable, empty_frame
+from velocensus.storage.live_facts import LIVE_FACTS
+from velocensus.storage.tables import MergedTable, StoredTable, empty_frame
 
 # Directory labels that name a city otherwise than the list pages do, with the pages' name.
 DEFAULT_ALIASES = [("New York, NY", "New York City, NY")]
@@ -22,8 +23,8 @@ _PARSE_TASK_BYTES = 64 << 10
 class Inputs:
     """The raw and stored tables in one folder, each read with its stated schema.
 
-    A table is either ``NAME.parquet``, a file or a folder of files, or ``NAME/`` as a job wrote
-    it. One job's output folder can thus be the input folder of another.
+    A table is ``NAME/`` as a job wrote it, or else ``NAME.parquet``, a file or a folder of files.
+    One job's output folder can thus be the input folder of another.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,7 +64,10 @@ class Inputs:
         return self.table("state_dim")
 
     def facts(self) -> DataFrame:
-        """The city fact table."""
+        """The city fact table, as of its last batch if a stream is keeping it."""
+        live = MergedTable(self.spark, self.folder, LIVE_FACTS)
+        if live.current_paths():
+            return live.read().selectExpr(*schemas.FACT_COLUMNS)
         return self.table("city_facts")
 
     def snapshots(self) -> DataFrame:
@@ -80,11 +84,11 @@ class Inputs:
 
     def paths(self, name: str) -> list[str]:
         """Where the table's rows lie; nothing if the folder lacks it."""
-        plain = f"{self.folder}/{name}.parquet"
-        if Location(self.spark, plain).exists():
-            return [plain]
         stored = StoredTable(self.spark, f"{self.folder}/{name}", schemas.TABLES[name])
-        return stored.current_paths()
+        if written := stored.current_paths():
+            return written
+        plain = f"{self.folder}/{name}.parquet"
+        return [plain] if Location(self.spark, plain).exists() else []
 
     def table(self, name: str) -> DataFrame:
         """A table that must be there."""

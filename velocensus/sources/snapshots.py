@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocensus.operators.keyed import last_value_first_place
 from velocensus.sources.json_bodies import with_ordered_pairs
 
-CITIES_PER_OBJECT = 1000
-
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add to each capacity snapshot its ``entries`` of label and capacity, null if unreadable."""
@@ -33,28 +31,34 @@ def label_capacities(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def capacity_snapshots(polls: DataFrame) -> DataFrame:
     """Render assessed polls, at most one per feed, as rows of the snapshot table."""
-    bodies = label_capacities(polls, ["feed_id"]).groupBy("feed_id")
-    bodies = bodies.agg(_json_object("label", "capacity").alias("body"))
+    # A poll's labels came out of one response body, so they fit one row again.
+    in_order = "array_sort(collect_list(struct(pos, struct(label, capacity) AS pair))).pair"
+    body = F.expr(f"to_json(map_from_entries({in_order})) AS body")
+    bodies = label_capacities(polls, ["feed_id"]).groupBy("feed_id").agg(body)
     return polls.join(bodies, "feed_id", "left").selectExpr(
         "feed_id", "fetched_at AS saved_at", "coalesce(body, '{}') AS body"
     )
 
 
-def weather_snapshot_lines(temperatures: DataFrame) -> DataFrame:
-    """Render ``city_key`` to ``temperature`` in ``pos`` order, as JSON Lines.
+def weather_snapshot_lines(cities: DataFrame) -> DataFrame:
+    """The lines of one JSON object from ``city_key`` to ``temperature``, in ``pos`` order.
 
-    One object for all cities would have to pass through one task, so each line is the object for
-    ``CITIES_PER_OBJECT`` consecutive places. A short list is a single object.
+    Each city is a line, so the object is written in parallel. A large one is cut into part files
+    that make up the whole when joined in the order of their names.
     """
-    blocks = temperatures.groupBy(F.expr(f"pos DIV {CITIES_PER_OBJECT} AS block"))
-    lines = blocks.agg(_json_object("city_key", "temperature").alias("value"))
-    return lines.orderBy("block").select("value")
+    measured = cities.where("temperature IS NOT NULL")
+    last = measured.selectExpr("zeroifnull(max(pos))").first()[0]
+    member = "btrim(to_json(map(city_key, temperature)), '{}')"
+    members = measured.selectExpr("pos", f"concat('    ', {member}, if(pos < {last}, ',', ''))")
+    braces = cities.sparkSession.range(1).selectExpr(f"stack(2, -1L, '{{', {last + 1}L, '}}')")
+    return members.union(braces).toDF("pos", "value").orderBy("pos").select("value")
 
 
-def read_weather_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``weather_snapshot_lines`` back as rows of ``city_key`` and ``temperature``."""
-    objects = with_ordered_pairs(spark.read.text(folder).toDF("body"), "double")
-    return objects.selectExpr("inline(pairs) AS (city_key, temperature)")
+def read_weather_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read a weather snapshot that has one city per line, as ``city_key`` and ``temperature``."""
+    members = spark.read.text(path).selectExpr("concat('{', btrim(value, ', '), '}') AS body")
+    pairs = with_ordered_pairs(members, "double")
+    return pairs.selectExpr("inline(pairs) AS (city_key, temperature)")
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +69,3 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS saved_at",
         "CAST(content AS STRING) AS body",
     ).where("feed_id IS NOT NULL")
-
-
-def _json_object(key: str, value: str) -> Column:
-    """Aggregate the rows of one document into its JSON text, in ``pos`` order."""
-    in_order = f"array_sort(collect_list(struct(pos, struct({key}, {value}) AS pair)))"
-    return F.expr(f"to_json(map_from_entries({in_order}.pair))")

@@ -13,6 +13,7 @@ A table has one writer at a time.
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +22,8 @@ from velocensus.storage.files import Location
 
 _VERSION = re.compile(r"(\d{8})-(whole|added|batch)")
 
-Resolve = Callable[[DataFrame], DataFrame]
+Rows = Callable[[], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -42,7 +44,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None,
-        initial: Callable[[], DataFrame] | None = None,
+        initial: Rows | None = None,
         file_format: str = "parquet",
     ):
         self._spark = spark
@@ -101,20 +103,17 @@ class StoredTable:
         return [name for name in self._folder.children() if _VERSION.fullmatch(name)]
 
     def _current(self) -> list[str]:
-        return [name for name in self._since_last_whole() if not name.endswith("batch")]
-
-    def _since_last_whole(self) -> list[str]:
-        finished = []
+        current = []
         for name in reversed(self._versions()):
-            if self._folder.holds(f"{name}/_SUCCESS"):
-                finished.append(name)
+            if name in self._written_here or self._folder.holds(f"{name}/_SUCCESS"):
+                current.append(name)
                 if name.endswith("whole"):
                     break
-        return finished[::-1]
+                if not name.endswith(("added", self._ADDITION)):
+                    raise RuntimeError(f"A stream has unmerged batches in {self._path}.")
+        return current[::-1]
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        if self._current() != self._since_last_whole():
-            raise RuntimeError(f"A stream has unmerged batches in {self._path}. Let it finish.")
         name = f"{self.next_version():08d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self._path}/{name}", self._format)
@@ -126,55 +125,65 @@ class StoredTable:
         return self._spark.read.load(paths, self._format, schema)
 
 
-class MergedTable(StoredTable):
-    """A keyed table that takes a batch at the cost of the batch rather than of the table.
+@dataclass(frozen=True)
+class KeyedOutput:
+    """An output with one row per key, which a stream keeps current.
 
     ``resolve`` reduces rows to one per key. It must give the same result however the rows are
-    ordered, grouped or repeated, which also makes it harmless to merge a batch twice. Batches
-    are stored beside the table and resolved on reading, until they are compacted into it. A plain
-    ``StoredTable`` on the same folder sees the table as of its last compaction.
+    ordered, grouped or repeated, which also makes it harmless to merge a batch twice.
+    """
+
+    name: str
+    schema: str | None
+    resolve: Transform
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The output as of the last finished batch, also while its stream is running."""
+        return MergedTable(spark, output_dir, self).read()
+
+
+class MergedTable(StoredTable):
+    """A ``KeyedOutput`` in a folder. It takes a batch at the cost of the batch, not of the table.
+
+    Batches are stored beside the table and resolved on reading, until they are compacted into it.
     """
 
     COMPACT_AFTER = 32
     _ADDITION = "batch"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None,
-        resolve: Resolve,
-        initial: Callable[[], DataFrame] | None = None,
+        self, spark: SparkSession, folder: str, output: KeyedOutput, initial: Rows | None = None
     ):
-        super().__init__(spark, path, schema, initial)
-        self._resolve = resolve
-        if initial:
-            self.ensure()
+        super().__init__(spark, f"{folder}/{output.name}", output.schema, initial)
+        self._resolve = output.resolve
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """One row per key. ``narrow`` picks the wanted keys before they are resolved."""
-        stored = super().read()
+        current = self._current()
+        stored = self._load(current, self._schema) if current else super().read()
         wanted = narrow(stored) if narrow else stored
-        return self._resolve(wanted) if len(self._current()) > 1 else wanted
-
-    def read_compacted(self) -> DataFrame:
-        """The table as of its last compaction, which takes no shuffle to read."""
-        return self._load(super()._current(), self._schema)
+        return self._resolve(wanted) if _batches(current) else wanted
 
     def read_unresolved(self) -> DataFrame:
         """Every stored version of every key."""
         return super().read()
 
+    def read_compacted(self) -> DataFrame:
+        """The written table without its pending batches, which takes no shuffle to read."""
+        current = self._current()
+        return self._load([name for name in current if name not in _batches(current)], self._schema)
+
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge a batch and return it as stored, with one row per key."""
-        if len(self._current()) > self.COMPACT_AFTER:
+        if len(_batches(self._current())) >= self.COMPACT_AFTER:
             self.compact()
         return self.append(self._resolve(rows))
 
     def compact(self) -> None:
-        """Leave one folder with one row per key, which any Parquet tool can read."""
-        if len(self._current()) > 1:
+        """Fold the pending batches in, leaving files that any Parquet tool can read."""
+        if _batches(self._current()):
             self.replace(self.read())
 
-    def _current(self) -> list[str]:
-        return self._since_last_whole()
+
+def _batches(names: list[str]) -> list[str]:
+    return [name for name in names if name.endswith("batch")]

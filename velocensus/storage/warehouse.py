@@ -1,6 +1,6 @@
 """The output folder of a job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from velocensus import schemas
 from velocensus.storage.scratch import new_folder
-from velocensus.storage.tables import StoredTable
+from velocensus.storage.tables import Rows, StoredTable
 
 
 class Warehouse:
@@ -22,7 +22,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         folder: str | None = None,
-        seeds: Mapping[str, Callable[[], DataFrame]] | None = None,
+        seeds: Mapping[str, Rows] | None = None,
     ):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "output")
@@ -48,7 +48,7 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def table(
-        self, name: str, schema: StructType | str, initial: Callable[[], DataFrame] | None = None
+        self, name: str, schema: StructType | str, initial: Rows | None = None
     ) -> StoredTable:
         """A table that is appended to or replaced."""
         return StoredTable(self.spark, self.path(name), schema, initial)

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocensus import schemas
 from velocensus.functions.text import city_part, state_part
 from velocensus.operators.keyed import latest
 from velocensus.operators.numbering import with_position
 from velocensus.plans.loading import unenriched, with_state_id
 from velocensus.plans.scrape import check_rows, rejected_rows
 from velocensus.session import together
+from velocensus.storage.live_facts import LIVE_FACTS, with_sources
 from velocensus.storage.scratch import materialize
 from velocensus.streaming.runner import Pace, StreamRun
 
 _PAGE_ORDER = ["page_id", "row_idx"]
-_SCHEMA = f"{schemas.TABLES['city_facts']}, city_key STRING, page_id BIGINT, row_idx INT"
 
 
 def stream_city_load(
@@ -26,15 +25,14 @@ def stream_city_load(
     that arrives. Rejected rows and cities of unknown states are set aside.
     """
     run = StreamRun(spark, input_dir, output_dir, "city_load", pace)
-    states = run.inputs.states()
-    facts = run.output_table("city_facts", _SCHEMA, _last_listing)
+    states, facts = run.inputs.states(), run.output(LIVE_FACTS)
 
     def load(pages: DataFrame) -> None:
         checked = materialize(check_rows(pages))
         accepted = checked.where("reason IS NULL").select(
             "city_key", state_part("city_key").alias("state"), *_PAGE_ORDER, "lon", "lat", "pop"
         )
-        cities = _last_listing(with_state_id(accepted, states))
+        cities = latest(with_state_id(accepted, states), ["city_key"], _PAGE_ORDER)
         together(
             spark,
             lambda: facts.merge(_as_fact_rows(cities, facts.read_unresolved())),
@@ -43,22 +41,20 @@ def stream_city_load(
         )
 
     run.process(*run.follow("city_pages"), load)
-    return facts.read().select("city_key", "id", "city", "state_id", "lon", "lat", "pop")
-
-
-def _last_listing(rows: DataFrame) -> DataFrame:
-    return latest(rows, ["city_key"], _PAGE_ORDER)
+    return facts.read().select("listing.city_key", "id", "city", "state_id", "lon", "lat", "pop")
 
 
 def _as_fact_rows(cities: DataFrame, stored: DataFrame) -> DataFrame:
     """Give known cities their stored id and new ones the next free ids, in page order."""
-    highest_id, foreign = stored.selectExpr("zeroifnull(max(id))", "any(city_key IS NULL)").first()
+    highest_id, foreign = stored.selectExpr("zeroifnull(max(id))", "any(listing IS NULL)").first()
     if foreign:
         raise ValueError("The fact table holds rows that this stream did not load.")
-    known = stored.select("city_key", "id").distinct()
+    known = stored.select("listing.city_key", "id").distinct()
     new_first = [F.col("id").isNotNull(), *_PAGE_ORDER]
     numbered = with_position(cities.join(known, "city_key", "left"), new_first)
-    identified = numbered.withColumns(
-        {"id": F.coalesce("id", F.col("pos") + (highest_id + 1)), "city": city_part("city_key")}
-    )
-    return unenriched(identified).select(*schemas.FACT_COLUMNS, "city_key", *_PAGE_ORDER)
+    identity = {
+        "id": F.coalesce("id", F.col("pos") + (highest_id + 1)),
+        "city": city_part("city_key"),
+        "listing": F.struct(*_PAGE_ORDER, "city_key"),
+    }
+    return with_sources(unenriched(numbered.withColumns(identity)))

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocensus import schemas
 from velocensus.functions.text import bare_name
 from velocensus.jobs.steps import keep_bodies_where
 from velocensus.operators.keyed import latest, lookup
@@ -18,13 +17,11 @@ from velocensus.sources.details import INVALID, parse_details
 from velocensus.sources.directories import home_entries, parse_directories
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.weather import UNMEASURED, parse_weather, temperatures
+from velocensus.storage.live_facts import LIVE_FACTS, with_sources
 from velocensus.storage.scratch import materialize
 from velocensus.storage.tables import MergedTable
 from velocensus.streaming.runner import Pace, StreamRun
 
-_SOURCE = "STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>"
-_SCHEMA = f"{schemas.TABLES['city_facts']}, weather_source {_SOURCE}, bikes_source {_SOURCE}"
-
 
 class _Outcome(NamedTuple):
     """What one batch of a log yields: new versions of fact rows, and responses to set aside."""
@@ -102,15 +99,7 @@ def stream_state_summary(
 
 
 def _live_facts(run: StreamRun) -> MergedTable:
-    """The fact table, with the response that each measure came from stored beside it.
-
-    Of two versions of a row, each measure is taken from the one with the later response. That
-    makes late, repeated and replayed responses harmless.
-    """
-    unset = dict.fromkeys(["weather_source", "bikes_source"], F.lit(None).cast(_SOURCE))
-    return run.output_table(
-        "city_facts", _SCHEMA, _newest_measures, lambda: run.inputs.facts().withColumns(unset)
-    )
+    return run.output(LIVE_FACTS, initial=lambda: with_sources(run.inputs.facts()))
 
 
 def _network_names(inputs: Inputs) -> DataFrame:
@@ -151,13 +140,3 @@ def _store(run: StreamRun, facts: MergedTable, *outcomes: _Outcome) -> None:
         lambda: facts.merge(changed),
         *(partial(run.set_aside, outcome.log, outcome.unused) for outcome in outcomes),
     )
-
-
-def _newest_measures(versions: DataFrame) -> DataFrame:
-    newest = versions.groupBy("id").agg(
-        F.expr("first(struct(city, state_id, lon, lat, pop)) AS place"),
-        F.expr("max(struct(weather_source, weather)) AS measured"),
-        F.expr("max(struct(bikes_source, bikes)) AS counted"),
-    )
-    unpacked = newest.select("id", "place.*", "measured.*", "counted.*")
-    return unpacked.select(*schemas.FACT_COLUMNS, "weather_source", "bikes_source")

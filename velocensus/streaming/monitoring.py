@@ -11,18 +11,36 @@ from velocensus.schemas import POLLED_NETWORK, RESPONSE_ORDER
 from velocensus.sources.details import parse_details
 from velocensus.sources.directories import home_entries, parse_directories
 from velocensus.sources.services import TOO_MANY_REQUESTS
+from velocensus.storage.tables import KeyedOutput
 from velocensus.streaming.runner import Pace, StreamRun
 
 ANSWER_DEADLINE = 10 * MINUTE
 EPISODE_GAP = 10 * MINUTE
 
 _ASKED = "poll_id BIGINT, network_id STRING"
-_EVENTS = f"{_ASKED}, fetched_at TIMESTAMP_NTZ, response_id BIGINT"
-_COMPLETENESS = f"{_ASKED}, polled_at TIMESTAMP_NTZ, response_id BIGINT, answered_at TIMESTAMP_NTZ"
 _EPISODES = "service STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, refusals BIGINT"
 _SERVICES = ("directory", "detail", "weather")
 
 
+def _earliest_answers(rows: DataFrame) -> DataFrame:
+    earliest = rows.groupBy(*POLLED_NETWORK, "polled_at").agg(
+        F.expr("min(if(response_id IS NULL, NULL, struct(answered_at, response_id))) AS answer")
+    )
+    return earliest.select(*POLLED_NETWORK, "polled_at", "answer.response_id", "answer.answered_at")
+
+
+POLL_COMPLETENESS = KeyedOutput(
+    "poll_completeness",
+    f"{_ASKED}, polled_at TIMESTAMP_NTZ, response_id BIGINT, answered_at TIMESTAMP_NTZ",
+    _earliest_answers,
+)
+_EVENTS = KeyedOutput(
+    "events",
+    f"{_ASKED}, fetched_at TIMESTAMP_NTZ, response_id BIGINT",
+    lambda rows: rows.distinct(),
+)
+
+
 def stream_poll_completeness(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -32,8 +50,7 @@ def stream_poll_completeness(
     sides are kept in a table, and a batch matches again just the networks that it touches.
     """
     run = StreamRun(spark, input_dir, output_dir, "poll_completeness", pace)
-    events = run.own_table("events", _EVENTS, lambda rows: rows.distinct())
-    result = run.output_table("poll_completeness", _COMPLETENESS, _earliest_answers)
+    events, result = run.memory(_EVENTS), run.output(POLL_COMPLETENESS)
 
     def match(batch: DataFrame) -> None:
         touched = events.merge(batch).select(*POLLED_NETWORK).distinct()
@@ -89,13 +106,6 @@ def _timely_answers(events: DataFrame) -> DataFrame:
     return listings.unionByName(timely, allowMissingColumns=True)
 
 
-def _earliest_answers(rows: DataFrame) -> DataFrame:
-    earliest = rows.groupBy(*POLLED_NETWORK, "polled_at").agg(
-        F.expr("min(if(response_id IS NULL, NULL, struct(answered_at, response_id))) AS answer")
-    )
-    return earliest.select(*POLLED_NETWORK, "polled_at", "answer.response_id", "answer.answered_at")
-
-
 def _chain_slots(slots: DataFrame) -> DataFrame:
     """Unite neighbouring slots into episodes. A service has at most 144 slots a day."""
     in_order = "OVER (PARTITION BY service ORDER BY slot)"

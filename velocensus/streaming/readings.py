@@ -9,6 +9,7 @@ from velocensus.operators.keyed import latest, lookup
 from velocensus.schemas import STATION
 from velocensus.session import together
 from velocensus.sources.readings import IDENTIFIED, corrected_readings
+from velocensus.storage.tables import KeyedOutput
 from velocensus.streaming.runner import Pace, StreamRun
 
 _READING = (
@@ -21,6 +22,24 @@ _HOURLY = (
 )
 
 
+def _clean(readings: DataFrame) -> DataFrame:
+    capacity = station_capacity("free_bikes", "empty_slots")
+    return corrected_readings(readings).withColumn("capacity", capacity)
+
+
+def _last_of_each_hour(readings: DataFrame) -> DataFrame:
+    return latest(readings, [*STATION, "hour"], ["observed_at", "reading_id"])
+
+
+def _last_revision(totals: DataFrame) -> DataFrame:
+    return latest(totals, ["network_id", "hour_start"], ["revision"])
+
+
+CLEAN_READINGS = KeyedOutput("clean_readings", f"{_READING}, capacity BIGINT", _clean)
+HOURLY_CAPACITY = KeyedOutput("hourly_capacity", _HOURLY, _last_revision)
+_LAST_READINGS = KeyedOutput("last_readings", f"{_READING}, hour BIGINT", _last_of_each_hour)
+
+
 def stream_reading_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -29,7 +48,7 @@ def stream_reading_ingest(
     Readings without a station or a time are set aside.
     """
     run = StreamRun(spark, input_dir, output_dir, "reading_ingest", pace)
-    table = run.output_table("clean_readings", f"{_READING}, capacity BIGINT", _clean)
+    table = run.output(CLEAN_READINGS)
 
     def land(batch: DataFrame) -> None:
         together(
@@ -51,8 +70,7 @@ def stream_hourly_capacity(
     so the last readings are remembered, and a batch totals again just the hours that it touches.
     """
     run = StreamRun(spark, input_dir, output_dir, "hourly_capacity", pace)
-    last_readings = run.own_table("last_readings", f"{_READING}, hour BIGINT", _last_of_each_hour)
-    hourly = run.output_table("hourly_capacity", _HOURLY, _last_revision)
+    last_readings, hourly = run.memory(_LAST_READINGS), run.output(HOURLY_CAPACITY)
 
     def revise(batch: DataFrame) -> None:
         arrived = last_readings.merge(batch)
@@ -72,19 +90,6 @@ def stream_hourly_capacity(
     return hourly.read().drop("revision")
 
 
-def _clean(readings: DataFrame) -> DataFrame:
-    capacity = station_capacity("free_bikes", "empty_slots")
-    return corrected_readings(readings).withColumn("capacity", capacity)
-
-
-def _last_of_each_hour(readings: DataFrame) -> DataFrame:
-    return latest(readings, [*STATION, "hour"], ["observed_at", "reading_id"])
-
-
-def _last_revision(totals: DataFrame) -> DataFrame:
-    return latest(totals, ["network_id", "hour_start"], ["revision"])
-
-
 def _hourly_totals(last_readings: DataFrame) -> DataFrame:
     hour_start = slice_start(F.col("hour"), HOUR).alias("hour_start")
     return last_readings.groupBy("network_id", hour_start).agg(

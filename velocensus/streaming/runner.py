@@ -9,22 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from velocensus import schemas
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs, parse_tasks
 from velocensus.storage.files import Location
 from velocensus.storage.scratch import short_lived_scratch
-from velocensus.storage.tables import MergedTable, Resolve
+from velocensus.storage.tables import KeyedOutput, MergedTable, Rows, StoredTable
 from velocensus.storage.warehouse import Warehouse
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
     What is there at the start is worked off in ``batches`` batches, or in more if one would
-    exceed ``max_files`` files. With an ``interval``, such as ``"1 minute"``, the stream then
-    keeps looking for new files until it is stopped; without one it ends.
+    exceed ``max_files`` files. With an ``interval``, such as ``"1 minute"``, the stream instead
+    takes up to ``max_files`` new files that often, until it is stopped.
     """
 
     batches: int = 3
@@ -35,6 +37,12 @@ class Pace:
         if min(self.batches, self.max_files) < 1:
             raise ValueError("A stream needs at least one batch of at least one file.")
 
+    def files_per_batch(self, waiting: int) -> int:
+        """The most files to take at once, given how many there are at the start."""
+        if self.interval or not waiting:
+            return self.max_files
+        return min(math.ceil(waiting / self.batches), self.max_files)
+
 
 class StreamRun:
     """One run of a named stream, whose progress is kept in the output folder."""
@@ -45,30 +53,26 @@ class StreamRun:
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
         self.warehouse = Warehouse(spark, output_dir)
-        self._home = f"streams/{name}"
+        self._home = self.warehouse.path(f"streams/{name}")
         self._pace = pace
-        self._published: dict[str, MergedTable] = {}
+        self._outputs: list[MergedTable] = []
+        self._quarantines: dict[str, MergedTable] = {}
 
     def follow(self, *tables: str) -> list[DataFrame]:
         """A stream of each input table's files, with the table's stated schema."""
         return together(self.spark, *(partial(self._follow, name) for name in tables))
 
-    def output_table(
-        self,
-        name: str,
-        schema: str | None,
-        resolve: Resolve,
-        initial: Callable[[], DataFrame] | None = None,
-    ) -> MergedTable:
-        """A keyed table that the stream keeps current, and compacts when it ends."""
-        if name not in self._published:
-            path = self.warehouse.path(name)
-            self._published[name] = MergedTable(self.spark, path, schema, resolve, initial)
-        return self._published[name]
-
-    def own_table(self, name: str, schema: str, resolve: Resolve) -> MergedTable:
-        """A keyed table of what the stream has to remember between batches."""
-        return MergedTable(self.spark, self.warehouse.path(f"{self._home}/{name}"), schema, resolve)
+    def output(self, output: KeyedOutput, initial: Rows | None = None) -> MergedTable:
+        """A table that the stream keeps current, and compacts when it ends."""
+        table = MergedTable(self.spark, self.warehouse.folder, output, initial)
+        if initial:
+            table.ensure()
+        self._outputs.append(table)
+        return table
+
+    def memory(self, output: KeyedOutput) -> MergedTable:
+        """A table of what the stream has to remember between batches."""
+        return MergedTable(self.spark, self._home, output)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Add unusable rows to the stream's quarantine, which holds each of them once."""
@@ -87,7 +91,7 @@ class StreamRun:
         writer = (
             stream.writeStream.foreachBatch(handle_batch)
             .outputMode(mode)
-            .option("checkpointLocation", self.warehouse.path(f"{self._home}/checkpoint"))
+            .option("checkpointLocation", f"{self._home}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         query = writer.start() if mode == "append" else self._start_stateful(writer)
@@ -95,17 +99,17 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
-        self._compact_outputs()
-
-    def _quarantine(self, name: str) -> MergedTable:
-        path = f"{self._home}/quarantine/{name}"
-        return self.output_table(path, schema=None, resolve=lambda rows: rows.distinct())
 
-    def _compact_outputs(self) -> None:
-        quarantines = Location(self.spark, self.warehouse.path(f"{self._home}/quarantine"))
-        tables = {*map(self._quarantine, quarantines.children()), *self._published.values()}
+        quarantined = Location(self.spark, f"{self._home}/quarantine").children()
+        tables = [*self._outputs, *map(self._quarantine, quarantined)]
         together(self.spark, *(table.compact for table in tables))
 
+    def _quarantine(self, name: str) -> MergedTable:
+        if name not in self._quarantines:
+            kept = KeyedOutput(f"quarantine/{name}", None, lambda rows: rows.distinct())
+            self._quarantines[name] = self.memory(kept)
+        return self._quarantines[name]
+
     def _start_stateful(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start with at most one state store per core, as Spark never coalesces those."""
         setting = "spark.sql.shuffle.partitions"
@@ -120,19 +124,23 @@ class StreamRun:
         rows, paths = self.inputs.table(name), self.inputs.paths(name)
         if (file := Location(self.spark, paths[0])).is_file():
             paths = self._deal_out(name, rows, file)
-        files = sum(Location(self.spark, path).count_data_files() for path in paths)
-        per_batch = min(math.ceil(files / self._pace.batches) or math.inf, self._pace.max_files)
+        waiting = sum(Location(self.spark, path).count_data_files() for path in paths)
         # A table that a job wrote grows by new folders, so the stream watches all of them.
         watched = paths[0] if paths[0].endswith(".parquet") else f"{posixpath.dirname(paths[0])}/*"
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(watched).select(*rows.columns)
+        return (
+            self.spark.readStream.schema(rows.schema)
+            .option("maxFilesPerTrigger", self._pace.files_per_batch(waiting))
+            .option("maxFileAge", _ANY_AGE)
+            .parquet(watched)
+            .select(*rows.columns)
+        )
 
     def _deal_out(self, name: str, rows: DataFrame, file: Location) -> list[str]:
         """Deal a single file out by ranges of ids, since a batch is made of whole files.
 
         A file that has changed since is dealt out again; repeated rows do no harm.
         """
-        inbox = self.warehouse.table(f"{self._home}/inbox/{name}", rows.schema)
+        inbox = StoredTable(self.spark, f"{self._home}/inbox/{name}", rows.schema)
         dealt = inbox.current_paths()
         if not dealt or Location(self.spark, dealt[-1]).modified_at() < file.modified_at():
             per_batch = parse_tasks(self.spark, file.size().bytes // self._pace.batches)
