@@ -38,7 +38,7 @@ def test_update_join_sets_every_match_even_to_null(spark):
     target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
     changes = [("a", 7, 0), ("a", None, 1), ("new", 8, 2), (None, 9, 3)]
     updates = spark.createDataFrame(changes, "k string, v int, i int")
-    updated = keyed.update_join(target, updates, ["k"], "v", ["i"])
+    updated = keyed.update_join(target, ["k"], keyed.Updates(updates, "v", ["i"]))
     assert_same_rows(rows_of(updated), [("a", None), ("a", None), ("b", 3), (None, 4)])
 
 

@@ -209,3 +209,8 @@ def test_the_daily_table_keeps_the_days_of_earlier_runs(spark, tmp_path, output_
         table = reports.daily_state_weather(spark, folder, output_dir)
     means = table.select("avg_weather", "previous_avg")
     assert_same_rows(rows_of(means), [(30.0, None), (20.0, 30.0)])
+
+
+def test_a_mistyped_input_folder_is_not_taken_for_empty_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        loading.fact_dedup(spark, tmp_path / "absent")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velocensus.jobs import steps
+from velocensus.operators.keyed import Updates
 from velocensus.plans import enrichment, polls, scrape
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs
@@ -109,7 +110,7 @@ def capacity_replay(
     return facts.select("id", "city", "bikes", "poll_id")
 
 
-def _current_updates(inputs: Inputs) -> list[enrichment.Updates]:
+def _current_updates(inputs: Inputs) -> list[Updates]:
     """The weather and the capacity updates that a run would apply now."""
     measured, capacities = together(
         inputs.spark,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velocensus.jobs import steps
 from velocensus.jobs.loading import facts_with_states
-from velocensus.plans.enrichment import Updates
+from velocensus.operators.keyed import Updates
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs
 from velocensus.storage.warehouse import Warehouse

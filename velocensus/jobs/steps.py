@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocensus.errors import DataQualityError
+from velocensus.operators.keyed import Updates
 from velocensus.plans import enrichment, loading, polls, reports, scrape
 from velocensus.session import together
 from velocensus.sources import snapshots
@@ -15,6 +16,7 @@ from velocensus.sources.directories import UNREADABLE, distinct_polls, parse_dir
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.report_text import report_lines
 from velocensus.sources.weather import UNMEASURED, parse_weather, temperatures
+from velocensus.storage.files import Location
 from velocensus.storage.scratch import materialize, materialize_measuring
 from velocensus.storage.tables import StoredTable
 from velocensus.storage.warehouse import Warehouse
@@ -33,6 +35,8 @@ def open_folders(
     spark: SparkSession, input_dir: str, output_dir: str | None
 ) -> tuple[Inputs, Warehouse]:
     """A job's two folders. A table that the output lacks starts as a copy of the input's."""
+    if not Location(spark, str(input_dir)).exists():
+        raise FileNotFoundError(f"There is no folder {input_dir}.")
     inputs = Inputs(spark, input_dir)
     seeds = {name: partial(inputs.table_or_empty, name) for name in ("state_dim", "city_facts")}
     return inputs, Warehouse(spark, output_dir, seeds | {"capacity_snapshots": inputs.snapshots})
@@ -99,7 +103,7 @@ def save_weather_snapshot(warehouse: Warehouse, cities: DataFrame) -> str:
 
 def stage_weather(
     warehouse: Warehouse, records: DataFrame, measured: DataFrame, strict: bool = False
-) -> enrichment.Updates:
+) -> Updates:
     """Find the records' temperatures, save the weather snapshot and return the updates."""
     cities, seen = materialize_measuring(
         enrichment.city_temperatures(records, measured),
@@ -150,7 +154,7 @@ def save_snapshots(warehouse: Warehouse, assessed: DataFrame) -> DataFrame:
     )
 
 
-def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> enrichment.Updates:
+def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> Updates:
     """Assess each feed's latest poll, save the snapshots of the ok ones and return the updates."""
     current, details = together(
         inputs.spark,
@@ -172,14 +176,10 @@ def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> enrichment.Updates:
     return enrichment.capacity_updates(chosen)
 
 
-def update_facts(
-    warehouse: Warehouse, *updates: enrichment.Updates, match_state: bool = False
-) -> DataFrame:
+def update_facts(warehouse: Warehouse, *updates: Updates, match_state: bool = False) -> DataFrame:
     """Apply the updates in one rewrite of the fact table and return it as stored."""
     states = warehouse.states.read() if match_state else None
-    facts = warehouse.facts.read()
-    for update in updates:
-        facts = enrichment.apply_updates(facts, update, states)
+    facts = enrichment.apply_updates(warehouse.facts.read(), *updates, states=states)
     return warehouse.facts.replace(facts)
 
 

@@ -3,11 +3,20 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+class Updates(NamedTuple):
+    """Rows with new values for ``column``. Of those for one key, the last by ``order`` wins."""
+
+    rows: DataFrame
+    column: str
+    order: Sequence[str]
+
+
 def sorted_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group for aggregates over structs or strings, which Spark computes by sorting.
 
@@ -47,7 +56,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts the table if it measures it to be small, and otherwise splits
     the hot partitions of ``rows``. It only splits when both sides come straight out of a shuffle,
     which a table that was just grouped by the same keys does not. Joining on the keys' hash as
-    well gives the table that shuffle.
+    well gives the table that shuffle. For the same reason, combine two tables with the same keys
+    rather than look them up one after the other.
     """
     if differing := [k for k in keys if rows.schema[k].dataType != table.schema[k].dataType]:
         raise TypeError(f"The keys {differing} differ in type, and so would their hashes.")
@@ -58,17 +68,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, reduce(operator.and_, equal), how).drop(*theirs)
 
 
-def update_join(
-    target: DataFrame,
-    updates: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    order: Sequence[str],
-) -> DataFrame:
-    """Set ``column`` in every target row to the last update with its keys.
+def update_join(target: DataFrame, keys: Sequence[str], *updates: Updates) -> DataFrame:
+    """Set each updated column, in every target row, to the last update with the row's keys.
 
     A matching null overwrites too. Other rows keep their value, and no row is added.
     """
-    winners = latest(updates.select(*keys, *order, column), keys, order)
-    matched = lookup(target, winners.selectExpr(*keys, f"{column} AS _new", "true AS _hit"), keys)
-    return matched.withColumn(column, F.expr(f"if(_hit, _new, {column})")).drop("_new", "_hit")
+    winners = [
+        latest(rows.select(*keys, *order, column), keys, order).selectExpr(
+            *keys, f"struct({column} AS value) AS _new_{column}"
+        )
+        for rows, column, order in updates
+    ]
+    per_key = reduce(lambda one, other: one.join(other, list(keys), "full"), winners)
+    updated = {
+        column: F.expr(f"if(_new_{column} IS NULL, {column}, _new_{column}.value)")
+        for _, column, _ in updates
+    }
+    return lookup(target, per_key, keys).withColumns(updated).select(*target.columns)

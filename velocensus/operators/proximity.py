@@ -145,7 +145,7 @@ def _search(
             answered.append(settled)
         visits = materialize(undecided.selectExpr("probe", "part AS cell"))
         sites = sites.selectExpr("site", "part AS cell")
-        sites = lookup(sites, visits.select("cell").distinct(), ["cell"], "left_semi")
+        sites = materialize(lookup(sites, visits.select("cell").distinct(), ["cell"], "left_semi"))
 
     compared.append(lookup(visits, sites, ["cell"], "inner"))
     pairs = _union(compared).where(_length("probe.{0} - site.{0}") <= reach)

@@ -70,15 +70,14 @@ def coordinate_repairs(facts: DataFrame, states: DataFrame, cities: DataFrame) -
 
 def unmatched_labels(feed_labels: DataFrame, facts: DataFrame, cities: DataFrame) -> DataFrame:
     """The labels that name no stored city, and whether the pages at least list one."""
-    named = feed_labels.withColumn("city", bare_name("label"))
-    lost = lookup(named, facts.select("city").distinct(), ["city"], "left_anti")
-    listed = cities.select("city").distinct().withColumn("listed", F.lit(True))
-    return lookup(lost, listed, ["city"]).selectExpr(
-        "feed_id",
-        "label",
-        "city AS name",
-        "capacity",
-        "if(listed, 'not_loaded', 'unknown') AS reason",
+    stored = facts.selectExpr("city AS name", "true AS stored")
+    listed = cities.selectExpr("city AS name", "false AS stored")
+    known = stored.unionByName(listed).groupBy("name").agg(F.bool_or("stored").alias("stored"))
+    reason = "if(stored IS NULL, 'unknown', 'not_loaded') AS reason"
+    return (
+        lookup(feed_labels.withColumn("name", bare_name("label")), known, ["name"])
+        .where("stored IS NOT TRUE")
+        .selectExpr("feed_id", "label", "name", "capacity", reason)
     )
 
 

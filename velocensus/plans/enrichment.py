@@ -5,25 +5,15 @@ comma is matched, so that labels without a state still find their city. The pric
 of one name take each other's values; given the state dimension, the state is matched as well.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.text import bare_name, city_part, state_part
-from velocensus.operators.keyed import latest, lookup, update_join
+from velocensus.operators.keyed import Updates, latest, lookup, update_join
 from velocensus.plans.reports import with_state
 from velocensus.schemas import CITY_IN_STATE, POINT, POLL_ORDER, RESPONSE_ORDER
 
 
-class Updates(NamedTuple):
-    """Rows with a ``label`` and a value for the fact ``column``. The last by ``order`` wins."""
-
-    rows: DataFrame
-    column: str
-    order: list[str]
-
-
 def city_temperatures(records: DataFrame, temperatures: DataFrame) -> DataFrame:
     """The latest temperature at exactly each record's point; null if there is none."""
     current = latest(temperatures, POINT, RESPONSE_ORDER)
@@ -43,15 +33,19 @@ def capacity_updates(feed_labels: DataFrame) -> Updates:
     return Updates(feed_labels.withColumnRenamed("capacity", "bikes"), "bikes", ["feed_id", "pos"])
 
 
-def apply_updates(facts: DataFrame, updates: Updates, states: DataFrame | None = None) -> DataFrame:
-    """Update the facts by city name or, given ``states``, by city and state."""
-    rows, column, order = updates
-    if states is None:
-        named = rows.withColumn("city", bare_name("label"))
-        return update_join(facts, named, ["city"], column, order)
-    placed = rows.withColumns({"city": city_part("label"), "state": state_part("label")})
-    placed = placed.join(states.withColumnRenamed("id", "state_id"), "state")
-    return update_join(facts, placed, CITY_IN_STATE, column, order)
+def apply_updates(
+    facts: DataFrame, *updates: Updates, states: DataFrame | None = None
+) -> DataFrame:
+    """Apply updates that have a ``label`` by city name or, given ``states``, by city and state."""
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        if states is None:
+            return rows.withColumn("city", bare_name("label"))
+        placed = rows.withColumns({"city": city_part("label"), "state": state_part("label")})
+        return placed.join(states.withColumnRenamed("id", "state_id"), "state")
+
+    keyed = [update._replace(rows=with_keys(update.rows)) for update in updates]
+    return update_join(facts, ["city"] if states is None else CITY_IN_STATE, *keyed)
 
 
 def apply_replay(facts: DataFrame, replayed: DataFrame) -> DataFrame:
@@ -68,7 +62,7 @@ def name_collisions(facts: DataFrame, states: DataFrame, updates: Updates) -> Da
     column = updates.column
     by_name = apply_updates(facts.withColumn("stored", F.col(column)), updates)
     restored = by_name.withColumnRenamed(column, "by_name").withColumnRenamed("stored", column)
-    differing = apply_updates(restored, updates, states).where(f"NOT by_name <=> {column}")
+    differing = apply_updates(restored, updates, states=states).where(f"NOT by_name <=> {column}")
     return with_state(differing, states, "left").selectExpr(
         "id",
         f"'{column}' AS measure",

@@ -54,8 +54,7 @@ def stream_poll_completeness(
 
     def match(batch: DataFrame) -> None:
         touched = events.merge(batch).select(*POLLED_NETWORK).distinct()
-        relevant = lookup(events.read_unresolved(), touched, POLLED_NETWORK, "left_semi")
-        result.merge(_timely_answers(relevant))
+        result.merge(_timely_answers(events.read_unresolved(), touched))
 
     directories, details = run.follow("directory_responses", "detail_responses")
     listings = home_entries(parse_directories(directories)).select(*POLLED_NETWORK, "fetched_at")
@@ -95,10 +94,10 @@ def stream_throttle_episodes(
     return episodes.read()
 
 
-def _timely_answers(events: DataFrame) -> DataFrame:
-    """Each listing, which is an event without a response, once alone and once per timely answer."""
-    listings = events.where("response_id IS NULL").drop("response_id").distinct()
-    listings = listings.withColumnRenamed("fetched_at", "polled_at")
+def _timely_answers(events: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each touched listing (an event without a response), alone and with each timely answer."""
+    listings = lookup(events.where("response_id IS NULL"), touched, POLLED_NETWORK, "left_semi")
+    listings = listings.selectExpr(*POLLED_NETWORK, "fetched_at AS polled_at").distinct()
     answers = events.where("response_id IS NOT NULL").withColumnRenamed("fetched_at", "answered_at")
     timely = lookup(answers, listings, POLLED_NETWORK, "inner").where(
         f"answered_at BETWEEN polled_at AND polled_at + INTERVAL {ANSWER_DEADLINE} SECONDS"
