@@ -14,13 +14,20 @@ from velocensus.sources.weather import parse_weather
 def fact_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every fact row with an unknown state, an earlier copy, or an impossible value."""
+    """List every fact row with an unknown state, an earlier copy, or an impossible value.
+
+    Parquet enforces no constraints, so this stands in for them. A row appears once per broken rule.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     return warehouse.publish("violations", audits.violations(inputs.facts(), inputs.states()))
 
 
 def load_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which cities a load that resumes at the row count will miss or load again."""
+    """Show which cities a load that resumes at the row count will miss or load again.
+
+    A city before the resume point is ``loaded`` or ``missed``, and one after it ``pending`` or
+    ``will_repeat``. A stored city that no page has any more is ``unlisted``.
+    """
     inputs = Inputs(spark, input_dir)
     records = scrape.city_records(scrape.check_rows(inputs.pages()))
     return audits.reconcile_load(records, inputs.facts(), inputs.states())
@@ -38,14 +45,20 @@ def coordinate_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unmatched_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the capacity that a refresh loses because its label names no stored city."""
+    """List the capacity that a refresh loses because its label names no stored city.
+
+    The reason is ``not_loaded`` if the pages list such a city, and otherwise ``unknown``.
+    """
     inputs = Inputs(spark, input_dir)
     cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     return audits.unmatched_labels(steps.current_capacities(inputs), inputs.facts(), cities)
 
 
 def source_health(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each service's answered, refused and unusable responses per hour."""
+    """Count each service's answered, refused and unusable responses per hour.
+
+    A response that was logged more than once counts once, and its copies count as ``repeats``.
+    """
     inputs = Inputs(spark, input_dir)
     return audits.service_health(
         parse_directories(inputs.directories()),
@@ -55,7 +68,11 @@ def source_health(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def alias_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Propose a stored city for each directory name that misses one by case, form or one edit."""
+    """Propose a stored city for each directory name that misses one by case, form or one edit.
+
+    The closest wins, then the largest. Names without a candidate are listed with nulls. Nothing is
+    changed; the proposals are for whoever keeps the alias table.
+    """
     inputs = Inputs(spark, input_dir)
     entries = home_entries(parse_directories(inputs.directories()))
     return aliases.suggest_aliases(entries, inputs.aliases(), inputs.facts())

@@ -14,7 +14,11 @@ from velocensus.storage.scratch import materialize
 
 
 def poll_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rate each directory poll as ok, throttled or error. One bad detail fails the whole poll."""
+    """Rate each directory poll as ok, throttled or error. One bad detail fails the whole poll.
+
+    Each poll also shows how many home-country networks it lists, and how many of those lack a valid
+    detail response.
+    """
     inputs = Inputs(spark, input_dir)
     logged = distinct_polls(inputs.directories())
     return polls.assess_polls(logged, parse_details(inputs.details())).drop("entries")
@@ -36,12 +40,19 @@ def city_capacity(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def source_fallback(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Choose each feed's capacities: live if ok, its snapshot after an error, none if throttled."""
+    """Choose each feed's capacities: live if ok, its snapshot after an error, none if throttled.
+
+    Only a feed's latest poll counts, and its labels never mix the two origins.
+    """
     return steps.current_capacities(Inputs(spark, input_dir))
 
 
 def snapshot_read(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the saved snapshots as ordered labels with capacities; set aside unreadable ones."""
+    """Read the saved snapshots as ordered labels with capacities; set aside unreadable ones.
+
+    A snapshot is readable if it is one JSON object of integers and nulls. A repeated label takes
+    its last value and keeps its first place.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     saved = parse_snapshots(inputs.snapshots())
     steps.report_unreadable(warehouse, saved)
@@ -68,27 +79,41 @@ def snapshot_write(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def snapshot_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far each feed's fallback snapshot is from its latest good live data."""
+    """Show how far each feed's fallback snapshot is from its latest good live data.
+
+    Each label is ``added``, ``removed``, ``changed`` or the ``same``. This is the error that a
+    fallback would bring into the fact table.
+    """
     inputs = Inputs(spark, input_dir)
     return polls.snapshot_drift(steps.assess_all_polls(inputs), parse_snapshots(inputs.snapshots()))
 
 
 def shadowed_networks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure the capacity hidden where networks share a label and only the last one counts."""
+    """Measure the capacity hidden where networks share a label and only the last one counts.
+
+    Returns, per ok poll and shared label, the capacity kept and the total over its networks.
+    """
     return polls.shadowed_capacity(steps.assess_all_polls(Inputs(spark, input_dir)))
 
 
 def capacity_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each network's capacity as versions with periods of validity."""
+    """Store each network's capacity as versions with periods of validity.
+
+    A version lasts until a valid response reports another capacity. The current one has no end.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     versions = polls.capacity_versions(parse_details(inputs.details()))
     return warehouse.publish("capacity_history", versions)
 
 
 def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how often each feed fails, and how stale that has left its capacities."""
+    """Show how often each feed fails, and how stale that has left its capacities.
+
+    ``good_as_of`` is the time of the feed's last ok poll or, without one, of its readable snapshot.
+    ``stale_hours`` runs from then to the feed's last poll.
+    """
     saved = parse_snapshots(Inputs(spark, input_dir).snapshots())
     return polls.feed_freshness(poll_status(spark, input_dir), saved)
 

@@ -33,7 +33,11 @@ def request_plan(
     output_dir: str | None = None,
     endpoints: Endpoints = Endpoints(),
 ) -> DataFrame:
-    """Store the distinct weather and detail requests that the pages and directories call for."""
+    """Store the distinct weather and detail requests that the pages and directories call for.
+
+    Every scraped city needs its weather, loaded or not, and every home-country network in a feed's
+    latest poll its details. ``uses`` counts how many of them share a URL.
+    """
     return _plan(*steps.open_folders(spark, input_dir, output_dir), endpoints)
 
 

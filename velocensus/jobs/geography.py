@@ -14,9 +14,12 @@ from velocensus.storage.scratch import materialize
 def network_cities(
     spark: SparkSession, input_dir: str, radius_km: float = CITY_RADIUS_KM
 ) -> DataFrame:
-    """Tie each home-country network to the nearest stored city within the radius."""
+    """Tie each home-country network to the nearest stored city within the radius.
+
+    A network is where its latest directory entry places it. One that reaches no city has nulls.
+    """
     inputs = Inputs(spark, input_dir)
-    entries = home_entries(parse_directories(inputs.directories()))
+    entries = home_entries(parse_directories(inputs.directories(), points=True))
     tied = geography.network_cities(entries, inputs.facts(), radius_km)
     return tied.select("network_id", "city_id", "city", "distance_km")
 
@@ -42,12 +45,20 @@ def capacity_by_nearest_city(
 def service_areas(
     spark: SparkSession, input_dir: str, link_km: float = WALKING_DISTANCE_KM
 ) -> DataFrame:
-    """Group stations within walking distance of each other, of any network, into areas."""
+    """Group stations within walking distance of each other, of any network, into areas.
+
+    A chain of short links makes one area, however long it is. Returns each station, at its latest
+    usable point, with its area's name, number of stations and capacity.
+    """
     return geography.service_areas(Inputs(spark, input_dir).readings(), link_km)
 
 
 def weather_gap_fill(
     spark: SparkSession, input_dir: str, radius_km: float = CITY_RADIUS_KM, steps: int = 5
 ) -> DataFrame:
-    """Estimate missing city temperatures from neighbouring cities, spreading outward in steps."""
+    """Estimate missing city temperatures from neighbouring cities, spreading outward in steps.
+
+    At each step a city without a value takes the mean of its neighbours that have one.
+    ``filled_in`` is that step, 0 for a stored value and null for a city that was never reached.
+    """
     return geography.fill_weather_gaps(Inputs(spark, input_dir).facts(), radius_km, steps)

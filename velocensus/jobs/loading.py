@@ -109,7 +109,11 @@ def city_merge(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
 
 def fact_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Collapse cities that were loaded more than once, so that state totals count each once."""
+    """Collapse cities that were loaded more than once, so that state totals count each once.
+
+    A city keeps its first id and, column by column, its newest known value. Returns the compacted
+    table, with each city's number of ``copies``.
+    """
     _, warehouse = steps.open_folders(spark, input_dir, output_dir)
     return warehouse.facts.replace(loading.collapse_repeats(warehouse.facts.read()))
 

@@ -10,7 +10,11 @@ from velocensus.storage.warehouse import Warehouse
 def capacity_regression(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each city's capacity from its population and temperature; report the test error."""
+    """Estimate each city's capacity from its population and temperature; report the test error.
+
+    Cities with a capacity are used to ``train``, except every fifth id, which is held out to
+    ``test``. The others are only there to ``score``.
+    """
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     return _reported(warehouse, "capacity_regression", models.estimate_capacity(inputs.facts()))
 
@@ -33,7 +37,10 @@ def city_segments(
     segments: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Cluster the cities with bike share into peer groups; report each one's size and centre."""
+    """Cluster the cities with bike share into peer groups; report each one's size and centre.
+
+    Cities are compared by population, temperature and capacity.
+    """
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     fitted = models.segment_cities(inputs.facts(), segments, seed)
     return _reported(warehouse, "city_segments", fitted)
@@ -42,7 +49,11 @@ def city_segments(
 def availability_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each station's free bikes on the last logged day; report the error."""
+    """Predict each station's free bikes on the last logged day; report the error.
+
+    The model learns from the earlier days alone, and a prediction uses no count later than the
+    station's previous reading.
+    """
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     fitted = forecast.forecast_availability(inputs.readings())
     return _reported(warehouse, "availability_forecast", fitted)

@@ -13,7 +13,10 @@ from velocensus.storage.scratch import materialize
 
 
 def city_temperatures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every scraped city, loaded or not, the latest temperature at its coordinates."""
+    """Give every scraped city, loaded or not, the latest temperature at its coordinates.
+
+    The point must match exactly. A failed response does not hide an earlier good one.
+    """
     inputs = Inputs(spark, input_dir)
     records = scrape.city_records(scrape.check_rows(inputs.pages()))
     return enrichment.city_temperatures(records, temperatures(parse_weather(inputs.weather())))
@@ -60,7 +63,11 @@ def capacity_refresh(
 def snapshot_restore(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load capacities into the fact table from the saved snapshots alone, with no live feed."""
+    """Load capacities into the fact table from the saved snapshots alone, with no live feed.
+
+    Of several labels with one city name, the last by feed and then by file order wins. Unreadable
+    snapshots are set aside. Returns the whole fact table.
+    """
     _, warehouse = steps.open_folders(spark, input_dir, output_dir)
     saved = parse_snapshots(warehouse.snapshots.read())
     updates = enrichment.capacity_updates(label_capacities(saved, ["feed_id"]))
@@ -75,13 +82,19 @@ def snapshot_restore(
 def enrich_by_city_and_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh both measures by city and state, so that cities of one name keep their own values."""
+    """Refresh both measures by city and state, so that cities of one name keep their own values.
+
+    A label without a state then matches nothing. Returns the whole fact table.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     return steps.update_facts(warehouse, *_current_updates(inputs), match_state=True)
 
 
 def name_collision_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the stored cities whose values depend on matching by name or by name and state."""
+    """Show the stored cities whose values depend on matching by name or by name and state.
+
+    Returns one row per city and measure where the two differ, with both values. Nothing is stored.
+    """
     inputs = Inputs(spark, input_dir)
     facts, states = inputs.facts(), inputs.states()
     weather, bikes = (

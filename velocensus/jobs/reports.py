@@ -14,12 +14,20 @@ from velocensus.storage.warehouse import Warehouse
 
 
 def state_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the mean temperature, mean bike-share capacity and total population of each state."""
+    """Give the mean temperature, mean bike-share capacity and total population of each state.
+
+    Means are unweighted and skip cities that were never enriched. Cities whose state is not in the
+    dimension are left out, and a city that is stored twice counts twice.
+    """
     return reports.summary(_figures(Inputs(spark, input_dir)))
 
 
 def state_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the per-state summary as the text report and return its lines, read back."""
+    """Write the per-state summary as the text report and return its lines, read back.
+
+    A header is followed by one comma-separated line per state, in order. Only the capacity is
+    rounded, to two decimals, and a missing figure is printed as ``None``.
+    """
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     return read_report(spark, warehouse.publish_text("report", report_lines(_figures(inputs))))
 
@@ -53,7 +61,10 @@ def weather_scatter(
 def population_weather_grid(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the heat map dataset of bike share by size of population and band of temperature."""
+    """Write the heat map dataset of bike share by size of population and band of temperature.
+
+    A cell spans one power of ten of population and ten degrees.
+    """
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     grid = reports.population_weather_grid(inputs.facts())
     return warehouse.publish("charts/population_weather_grid", grid)
@@ -66,32 +77,47 @@ def scatter_sample(
     per_state: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Write a repeatable random sample of each state's cities, small enough to plot."""
+    """Write a repeatable random sample of each state's cities, small enough to plot.
+
+    Only cities with all three measures take part. ``weight`` is how many each drawn one stands for.
+    """
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     sample = statistics.sample_per_state(inputs.facts(), inputs.states(), per_state, seed)
     return warehouse.publish("charts/scatter_sample", sample)
 
 
 def state_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how many cities and people have bike share, per state and overall."""
+    """Show how many cities and people have bike share, per state and overall.
+
+    Also gives the capacity per 100,000 people and the temperature weighted by population.
+    """
     inputs = Inputs(spark, input_dir)
     return reports.coverage(inputs.facts(), inputs.states())
 
 
 def top_cities_per_state(spark: SparkSession, input_dir: str, places: int = 10) -> DataFrame:
-    """Rank each state's cities with the most capacity, and its largest cities without any."""
+    """Rank each state's cities with the most capacity, and its largest cities without any.
+
+    A city that is stored twice counts with its newest row, and a tie goes to the lower id.
+    """
     inputs = Inputs(spark, input_dir)
     return reports.top_cities(inputs.facts(), inputs.states(), places)
 
 
 def capacity_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the correlation and trend line of capacity against population and temperature."""
+    """Give the correlation and trend line of capacity against population and temperature.
+
+    Both are given over the states, as in the scatter charts, and over the single cities.
+    """
     inputs = Inputs(spark, input_dir)
     return statistics.correlations(inputs.facts(), inputs.states())
 
 
 def approx_state_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each state's median and spread per measure, as a few huge cities distort the means."""
+    """Give each state's median and spread per measure, as a few huge cities distort the means.
+
+    The 10th, 50th and 90th percentile are stored values within 0.1 percent of their rank.
+    """
     inputs = Inputs(spark, input_dir)
     return statistics.state_quantiles(inputs.facts(), inputs.states())
 

@@ -13,7 +13,11 @@ from velocensus.sources.weather import parse_weather
 def html_table_scan(
     spark: SparkSession, input_dir: str, table_class: str = html_tables.CITY_TABLE_CLASS
 ) -> DataFrame:
-    """Extract every cell of each page's first table of a class, with its text and link title."""
+    """Extract every cell of each page's first table of a class, with its text and link title.
+
+    Rows and cells are numbered from 0, and heading cells do not count. Texts have their entities
+    decoded and are not trimmed. Damaged markup never fails the job.
+    """
     rows = html_tables.table_rows(Inputs(spark, input_dir).pages(), table_class)
     return html_tables.table_cells(rows)
 
@@ -23,7 +27,8 @@ def city_records(
 ) -> DataFrame:
     """Scrape the list pages into one typed record per city, numbered in page order.
 
-    Unusable rows and pages are set aside with their reason or, if ``strict``, fail the job.
+    A city that is listed again takes its last values and keeps its first place. Unusable rows and
+    pages are set aside with their reason or, if ``strict``, fail the job.
     """
     return steps.scrape_records(*steps.open_folders(spark, input_dir, output_dir), strict)
 
@@ -31,7 +36,11 @@ def city_records(
 def city_row_rejects(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the pages and table rows that the scrape cannot use, each with its reason."""
+    """Quarantine the pages and table rows that the scrape cannot use, each with its reason.
+
+    A row's reason is the first that applies of ``no_title``, ``bad_population``, ``short_row`` and
+    ``bad_coordinates``. A whole page has ``no_page`` or ``no_table``, and the row number -1.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     rejected = scrape.rejected_rows(scrape.check_rows(inputs.pages()))
     return warehouse.set_aside("page_rows", rejected).drop("cell_texts")
@@ -40,15 +49,22 @@ def city_row_rejects(
 def network_directory_scan(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every network of every directory poll, and set aside the polls that have no list."""
+    """List every network of every directory poll, and set aside the polls that have no list.
+
+    Entries keep their place in the list. A field that is absent or of the wrong type is null.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    parsed = steps.keep_bodies_where(parse_directories(inputs.directories()), UNREADABLE)
+    parsed = parse_directories(inputs.directories(), points=True)
+    parsed = steps.keep_bodies_where(parsed, UNREADABLE)
     warehouse.set_aside("directory_responses", parsed.where(UNREADABLE))
     return directory_entries(parsed.dropDuplicates(["poll_id"]))
 
 
 def station_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every station of every valid detail response, and set aside the invalid responses."""
+    """List every station of every valid detail response, and set aside the invalid responses.
+
+    A station's capacity is its free bikes plus its empty slots, with a missing count as 0.
+    """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     parsed = steps.keep_bodies_where(details.parse_stations(inputs.details()), details.INVALID)
     warehouse.set_aside("detail_responses", parsed.where(details.INVALID).drop("station_list"))
@@ -56,11 +72,18 @@ def station_scan(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def network_capacity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Validate each detail response and total its stations' free bikes and empty slots."""
+    """Validate each detail response and total its stations' free bikes and empty slots.
+
+    A response is valid if it lists stations whose counts are integers, null or absent, whatever its
+    HTTP status. The totals of an invalid one are null.
+    """
     parsed = details.parse_details(Inputs(spark, input_dir).details())
     return parsed.drop("status", "body").distinct()
 
 
 def weather_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read the temperature out of each weather response, or say why it has none."""
+    """Read the temperature out of each weather response, or say why it has none.
+
+    The problem is ``no_body``, ``malformed`` or ``no_temperature``. HTTP status plays no role.
+    """
     return parse_weather(Inputs(spark, input_dir).weather()).drop("status", "body").distinct()

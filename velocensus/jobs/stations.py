@@ -31,22 +31,32 @@ def usage_by_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def station_outages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the spells in which a station had no bike or no free slot."""
+    """Find the spells in which a station had no bike or no free slot.
+
+    Capacity totals hide these. A spell ends at the station's next reading of another kind, and has
+    no end while it lasts.
+    """
     return stations.outages(Inputs(spark, input_dir).readings())
 
 
 def station_moves(spark: SparkSession, input_dir: str, least_km: float = 0.05) -> DataFrame:
-    """Find when stations were relocated, which can shift capacity between areas and cities."""
+    """Find when stations were relocated, which can shift capacity between areas and cities.
+
+    Returns the readings that are at least ``least_km`` from the station's previous usable point.
+    """
     return stations.moves(Inputs(spark, input_dir).readings(), least_km)
 
 
 def approx_station_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how many stations and networks report each day, and how many stations ever did."""
+    """Estimate how many stations and networks report each day, and how many stations ever did.
+
+    The estimates have a standard error of under one percent.
+    """
     return stations.reporting_counts(Inputs(spark, input_dir).readings())
 
 
 def _with_weather(readings: DataFrame, inputs: Inputs) -> DataFrame:
-    entries = home_entries(parse_directories(inputs.directories()))
+    entries = home_entries(parse_directories(inputs.directories(), points=True))
     cities = geography.network_cities(entries, inputs.facts(), geography.CITY_RADIUS_KM)
     networks = stations.reporting_networks(cities, inputs.readings())
     measured = temperatures(parse_weather(inputs.weather()))

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocensus.functions.geo import cartesian_km, chord_km, great_circle_km, usable_point
+from velocensus.operators.costly import spread
 from velocensus.operators.grid import AXES, corner_steps, cube_of
 from velocensus.operators.keyed import lookup
 from velocensus.schemas import POINT
-from velocensus.storage.scratch import materialize
+from velocensus.storage.scratch import materialize, materialize_measuring
 
 CELL_LIMIT = 128
 
@@ -143,9 +144,11 @@ def _search(
         settled, undecided = triage(met.where(F.col("near") <= reach))
         if settled is not None:
             answered.append(settled)
-        visits = materialize(undecided.selectExpr("probe", "part AS cell"))
+        visits = undecided.selectExpr("probe", "part AS cell")
+        visits, seen = materialize_measuring(visits, count=F.count("*"))
         sites = sites.selectExpr("site", "part AS cell")
         sites = materialize(lookup(sites, visits.select("cell").distinct(), ["cell"], "left_semi"))
+        visits = spread(visits, seen["count"], "probe.lat", "probe.lon")
 
     compared.append(lookup(visits, sites, ["cell"], "inner"))
     pairs = _union(compared).where(_length("probe.{0} - site.{0}") <= reach)

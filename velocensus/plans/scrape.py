@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions import numbers, text
-from velocensus.operators.barrier import computed_once
+from velocensus.operators.costly import computed_once
 from velocensus.operators.keyed import last_value_first_place
 from velocensus.operators.numbering import with_position
 from velocensus.sources.html_tables import table_rows

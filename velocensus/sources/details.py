@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from velocensus.functions.json_values import json_integer, json_missing, json_number, json_string
 from velocensus.functions.numbers import station_capacity
-from velocensus.operators.barrier import computed_once
+from velocensus.operators.costly import computed_once
 from velocensus.sources.json_bodies import with_document
 
 # Holds for the parsed responses that have no capacity.

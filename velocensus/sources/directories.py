@@ -13,25 +13,24 @@ HOME_COUNTRY = "US"
 # Holds for the parsed responses that have no list of networks.
 UNREADABLE = "entries IS NULL"
 
-_BODY = """STRUCT<networks: ARRAY<STRUCT<
-    id: VARIANT,
-    location: STRUCT<city: VARIANT, country: VARIANT, latitude: VARIANT, longitude: VARIANT>
->>>"""
 
-
-def parse_directories(responses: DataFrame) -> DataFrame:
+def parse_directories(responses: DataFrame, points: bool = False) -> DataFrame:
     """Add to each response its typed ``entries``, null if it lists none, and ``throttled``.
 
-    A directory signals its rate limit by an object without the key ``networks``, whatever the
-    HTTP status.
+    An entry has ``network_id``, ``city`` and ``country``, and with ``points`` also ``lat`` and
+    ``lon``. A directory signals its rate limit by an object without the key ``networks``, whatever
+    the HTTP status.
     """
+    fields = ["city", "country", *(["latitude", "longitude"] if points else [])]
+    location = ", ".join(f"{field}: VARIANT" for field in fields)
+    schema = f"STRUCT<networks: ARRAY<STRUCT<id: VARIANT, location: STRUCT<{location}>>>>"
     throttled = F.expr(
         """document IS NOT NULL AND document.networks IS NULL
            AND NOT array_contains(json_object_keys(body), 'networks')"""
     )
-    return with_document(responses, _BODY).select(
+    return with_document(responses, schema).select(
         *responses.columns,
-        F.transform("document.networks", _typed_entry).alias("entries"),
+        F.transform("document.networks", lambda e: _typed_entry(e, points)).alias("entries"),
         throttled.alias("throttled"),
     )
 
@@ -65,12 +64,14 @@ def home_entries(polls: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     return directory_entries(polls).where(F.col("country") == country)
 
 
-def _typed_entry(entry: Column) -> Column:
+def _typed_entry(entry: Column, points: bool) -> Column:
     location = entry["location"]
-    return F.struct(
+    fields = [
         json_string(entry["id"]).alias("network_id"),
         json_string(location["city"]).alias("city"),
         json_string(location["country"]).alias("country"),
-        json_number(location["latitude"]).alias("lat"),
-        json_number(location["longitude"]).alias("lon"),
-    )
+    ]
+    if points:
+        fields.append(json_number(location["latitude"]).alias("lat"))
+        fields.append(json_number(location["longitude"]).alias("lon"))
+    return F.struct(*fields)

@@ -8,7 +8,7 @@ hash. The hash is found in its place only if the body was exactly one well-forme
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.operators.barrier import computed_once
+from velocensus.operators.costly import computed_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
