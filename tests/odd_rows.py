@@ -15,7 +15,7 @@ DECOMPOSED = "Rene\N{COMBINING ACUTE ACCENT}"
 NO_BREAK = "\N{NO-BREAK SPACE}"
 
 NAMES = ["Alder", "Birch City", "Cedar", "St. Elm's", "Fir", COMPOSED, "Oak", "Oaks", "Yew", "ash"]
-STATES = [(1, "AA"), (2, "BB"), (4, "CC"), (7, "aa"), (9, "ZZ")]
+STATES = [(1, "AA"), (2, "BB"), (4, "CC"), (7, "aa"), (8, "YY"), (9, "ZZ")]
 LABELS = [
     *(f"{name}, {state}" for name in NAMES[:7] for state in ("AA", "BB")),
     *("Alder", "Birch, AA", "Old Birch, AA", " Cedar, BB", "Cedar , BB", f"Fir,{NO_BREAK}AA"),
@@ -92,6 +92,27 @@ ODD_TABLE_ROWS = [
     city_row("Unclosed").replace("</td>", "", 1),
 ]
 
+ODD_FACTS = [
+    # Copies whose newer points are only half there.
+    (201, "Halves", 1, 5.0, 6.0, 1, 10, None),
+    (202, "Halves", 1, 7.0, None, None, 20, None),
+    (203, "Halves", 1, None, 8.0, None, None, None),
+    # A line 9 km apart whose middle takes its temperature from two copies and a single city.
+    (204, "Cold End", 8, 50.0, 30.0, None, 10, 10.0),
+    (205, "Twin", 8, 50.0, 30.081, None, 10, None),
+    (206, "Twin", 8, 50.0, 30.081, None, 10, None),
+    (207, "Middle", 8, 50.0, 30.162, None, 10, None),
+    (208, "Single", 8, 50.0, 30.243, None, 10, None),
+    (209, "Warm End", 8, 50.0, 30.324, None, 10, 70.0),
+]
+# The only responses for the state YY, with a day between them.
+SPARSE_WEATHER = [(901 + day, 30.0, 50.0, at(-1440 * day), 200, weather(day)) for day in (0, 2)]
+# Three stations in a row, 499 and then 501 metres apart.
+BORDERLINE_READINGS = [
+    (901 + number, "edge", str(number), at(), at(), 60 + metres / 111_194.93, 5.0, 1, 2)
+    for number, metres in enumerate([0, 499, 1000])
+]
+
 
 def tables(seed):
     """The rows of every input table, by name."""
@@ -101,13 +122,13 @@ def tables(seed):
     return {
         "city_pages": _pages(rng, points),
         "state_dim": STATES,
-        "city_facts": _facts(rng, points),
+        "city_facts": _facts(rng, points) + ODD_FACTS,
         "directory_responses": _with_copies(rng, directories),
         "detail_responses": _with_copies(rng, details),
-        "weather_responses": _with_copies(rng, _weather(rng, points)),
+        "weather_responses": _with_copies(rng, _weather(rng, points)) + SPARSE_WEATHER,
         "capacity_snapshots": _snapshots(rng),
         "label_aliases": _aliases(),
-        "station_readings": _with_copies(rng, _readings(rng)),
+        "station_readings": _with_copies(rng, _readings(rng)) + BORDERLINE_READINGS,
     }
 
 

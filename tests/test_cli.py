@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from tests.brute_force.common import load
 from tests.helpers import stored_rows
 from velocensus.catalog import JOBS
 from velocensus.cli import build_parser, job_arguments, main
@@ -34,7 +35,9 @@ def test_grouped_options():
 def test_a_job_runs_stores_and_prints(spark, odd_dir, tmp_path, output_dir, capsys):
     saved = str(tmp_path / "result")
     main(["incremental_load", odd_dir, output_dir, "--batch-size", "2", "--save", saved])
-    assert len(stored_rows(output_dir, "city_facts")) == spark.read.parquet(saved).count() == 42
+    expected = len(load(odd_dir).facts) + 2
+    assert len(stored_rows(output_dir, "city_facts")) == expected
+    assert spark.read.parquet(saved).count() == expected
     assert "state_id" in capsys.readouterr().out
 
 
