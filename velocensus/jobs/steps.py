@@ -84,7 +84,11 @@ def load_batches(
         raise ValueError("The batch size must be at least 1.")
     total, stored = together(warehouse.spark, records.count, lambda: extent(warehouse.facts))
     states = warehouse.states.read()
-    for offset in range(stored.rows, total, batch_size)[:batches]:
+    offsets = range(stored.rows, total, batch_size)[:batches]
+    if len(offsets) > 2:
+        # Once positions are stored, each batch reads its own files instead of all of them.
+        records = materialize(records.where(F.col("pos") >= stored.rows))
+    for offset in offsets:
         highest_id = stored.highest_id + offset - stored.rows
         warehouse.facts.append(loading.next_batch(records, states, offset, highest_id, batch_size))
 

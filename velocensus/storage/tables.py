@@ -12,7 +12,7 @@ A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,12 +130,14 @@ class KeyedOutput:
     """An output with one row per key, which a stream keeps current.
 
     ``resolve`` reduces rows to one per key. It must give the same result however the rows are
-    ordered, grouped or repeated, which also makes it harmless to merge a batch twice.
+    ordered, grouped or repeated, which also makes it harmless to merge a batch twice. Compaction
+    sorts the rows by ``sort_by``, so that a filter on its first column can skip files.
     """
 
     name: str
     schema: str | None
     resolve: Transform
+    sort_by: Sequence[str] = ()
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The output as of the last finished batch, also while its stream is running."""
@@ -156,6 +158,7 @@ class MergedTable(StoredTable):
     ):
         super().__init__(spark, f"{folder}/{output.name}", output.schema, initial)
         self._resolve = output.resolve
+        self._sort_by = output.sort_by
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """One row per key. ``narrow`` picks the wanted keys before they are resolved."""
@@ -182,7 +185,8 @@ class MergedTable(StoredTable):
     def compact(self) -> None:
         """Fold the pending batches in, leaving files that any Parquet tool can read."""
         if _batches(self._current()):
-            self.replace(self.read())
+            rows = self.read()
+            self.replace(rows.orderBy(*self._sort_by) if self._sort_by else rows)
 
 
 def _batches(names: list[str]) -> list[str]:

@@ -36,8 +36,9 @@ POLL_COMPLETENESS = KeyedOutput(
 )
 _EVENTS = KeyedOutput(
     "events",
-    f"{_ASKED}, fetched_at TIMESTAMP_NTZ, response_id BIGINT",
+    f"{_ASKED}, fetched_at TIMESTAMP_NTZ, response_id BIGINT, slot BIGINT",
     lambda rows: rows.distinct(),
+    sort_by=["slot", *POLLED_NETWORK, "response_id"],
 )
 
 
@@ -53,8 +54,11 @@ def stream_poll_completeness(
     events, result = run.memory(_EVENTS), run.output(POLL_COMPLETENESS)
 
     def match(batch: DataFrame) -> None:
-        touched = events.merge(batch).select(*POLLED_NETWORK).distinct()
-        result.merge(_timely_answers(events.read_unresolved(), touched))
+        arrived = events.merge(batch.withColumn("slot", time_slice("fetched_at", ANSWER_DEADLINE)))
+        # A listing and its timely answers are at most one slot apart.
+        first, last = arrived.selectExpr("min(slot) - 1", "max(slot) + 1").first()
+        around = events.read_unresolved().where(F.col("slot").between(first, last))
+        result.merge(_timely_answers(around, arrived.select(*POLLED_NETWORK).distinct()))
 
     directories, details = run.follow("directory_responses", "detail_responses")
     listings = home_entries(parse_directories(directories)).select(*POLLED_NETWORK, "fetched_at")
@@ -70,6 +74,7 @@ def stream_throttle_episodes(
 
     A session window would put each service's refusals in one task. They are counted in fixed
     slots as long as the gap instead, which no episode can end inside, and the slots are chained.
+    Every refusal's id stays in Spark's state store, so a large log calls for the RocksDB one.
     """
     run = StreamRun(spark, input_dir, output_dir, "throttle_episodes", pace)
     logs = run.follow(*(f"{service}_responses" for service in _SERVICES))

@@ -37,7 +37,9 @@ def _last_revision(totals: DataFrame) -> DataFrame:
 
 CLEAN_READINGS = KeyedOutput("clean_readings", f"{_READING}, capacity BIGINT", _clean)
 HOURLY_CAPACITY = KeyedOutput("hourly_capacity", _HOURLY, _last_revision)
-_LAST_READINGS = KeyedOutput("last_readings", f"{_READING}, hour BIGINT", _last_of_each_hour)
+_LAST_READINGS = KeyedOutput(
+    "last_readings", f"{_READING}, hour BIGINT", _last_of_each_hour, sort_by=["hour", *STATION]
+)
 
 
 def stream_reading_ingest(
