@@ -37,7 +37,8 @@ def reporting_networks(network_cities: DataFrame, readings: DataFrame) -> DataFr
 def with_city_weather(readings: DataFrame, networks: DataFrame, measured: DataFrame) -> DataFrame:
     """Add to each reading its network's city and the temperature last known there.
 
-    A busy city's readings are salted into lanes, and every lane gets a copy of its weather.
+    A busy city's readings are salted into lanes, and every lane gets a copy of its weather. That
+    is reduced to one row per moment first: a week of whole seconds is less than one lane holds.
     """
     cities = networks.drop("network_id").distinct()
     nearby = lookup(measured, cities, POINT, "inner").drop(*POINT)
