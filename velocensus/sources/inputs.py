@@ -107,13 +107,16 @@ class Inputs:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths).selectExpr(*columns)
 
     def _for_parsing(self, name: str) -> DataFrame:
-        """A table of documents, spread out if its few files would leave most cores idle."""
         paths = self.paths(name)
-        rows = self._read(name, paths)
-        sizes = [Location(self.spark, path).size() for path in paths]
-        splits = sum(max(size.files, size.bytes // _ROW_GROUP_BYTES) for size in sizes)
-        tasks = parse_tasks(self.spark, sum(size.bytes for size in sizes))
-        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+        return spread_for_parsing(self._read(name, paths), paths)
+
+
+def spread_for_parsing(rows: DataFrame, paths: list[str]) -> DataFrame:
+    """Spread out the documents read from ``paths``, if so few files would leave most cores idle."""
+    sizes = [Location(rows.sparkSession, path).size() for path in paths]
+    splits = sum(max(size.files, size.bytes // _ROW_GROUP_BYTES) for size in sizes)
+    tasks = parse_tasks(rows.sparkSession, sum(size.bytes for size in sizes))
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def parse_tasks(spark: SparkSession, compressed_bytes: int) -> int:

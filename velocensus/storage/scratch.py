@@ -5,9 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -69,3 +69,10 @@ def short_lived_scratch() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in made:
             folder.remove()
+
+
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``compute`` returns, and remove all that it materialised on the way."""
+    outside = copy_context()
+    with short_lived_scratch():
+        return outside.run(materialize, compute())
