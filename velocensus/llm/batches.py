@@ -11,7 +11,7 @@ from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

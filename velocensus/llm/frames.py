@@ -1,6 +1,7 @@
 """DataFrame and column helpers that the operators share. None of them runs Python in a task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def prompt_shuffle_cleanup(rows: DataFrame) -> Iterator[None]:
+    """Free each action's shuffle files as it ends, not whenever the JVM next collects garbage.
+
+    This suits steps whose results are all written out, so that none is computed again.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        conf.set(setting, before)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}

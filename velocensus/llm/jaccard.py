@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velocensus.llm.batches import byte_slices, text_slices
 from velocensus.llm.components import connected_components
-from velocensus.llm.frames import unused_name, with_value
+from velocensus.llm.frames import prompt_shuffle_cleanup, unused_name, with_value
 from velocensus.llm.partenum import PartEnum, shingle_sets
 from velocensus.llm.signature_counts import tally_signatures
 from velocensus.operators.keyed import lookup
@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 BLOCK_SHINGLES = 1 << 20
 # Small sets weigh as much as this in a block, which bounds the number of its sets as well.
 _LEAST_WEIGHT = 640
+# Up to this many ids are sent to the texts. Beyond it, the texts are shuffled to the ids.
+BROADCAST_IDS = 2_000_000
 
 
 class SimilarPairs(NamedTuple):
@@ -78,7 +80,8 @@ def similarity_groups(
             stars = connected_components(across.union(stars))
         return _with_component(sizes, stars)
 
-    return materialize_outcome(compute)
+    with prompt_shuffle_cleanup(docs):
+        return materialize_outcome(compute)
 
 
 def similar_pairs(
@@ -114,10 +117,10 @@ def drop_near_duplicates(
     leads = F.expr("any(doc_id = component_id)").alias("value")
     counted = groups.groupBy(F.col("doc_id").alias("key")).agg(leads, F.count("*").alias("rows"))
     contested, seen = materialize_measuring(
-        counted.where("NOT value OR rows > 1"), repeats=F.bool_or("value")
+        counted.where("NOT value OR rows > 1"), ids=F.count("*"), repeats=F.bool_or("value")
     )
     stays = unused_name(docs, "_stays")
-    judged = with_value(docs, F.col(key).cast("long"), contested, stays)
+    judged = with_value(docs, F.col(key).cast("long"), _sent_if_few(contested, seen["ids"]), stays)
     kept = judged.where(F.isnull(stays)).drop(stays)
     if not seen["repeats"]:
         return kept
@@ -125,6 +128,10 @@ def drop_near_duplicates(
     return kept.union(judged.where(stays).withColumn(stays, place).where(f"{stays} = 1").drop(stays))
 
 
+def _sent_if_few(ids: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+
+
 def _distinct_sets(
     docs: DataFrame, key: str, text: str, width: int, scheme: PartEnum
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -134,8 +141,9 @@ def _distinct_sets(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     tallies = materialize(tally_signatures(texts, width, scheme))
     enough = F.expr("sum(shared) >= min(needed)").alias("enough")
-    suspects = materialize(
-        tallies.groupBy("doc_id", "parity").agg(enough).where("enough").select("doc_id")
+    suspects, seen = materialize_measuring(
+        tallies.groupBy("doc_id", "parity").agg(enough).where("enough").select("doc_id"),
+        ids=F.count("*"),
     )
 
     @F.arrow_udf("binary")
@@ -144,7 +152,7 @@ def _distinct_sets(
             yield pa.array([each.tobytes() for each in shingle_sets(part, width)], pa.binary())
 
     shingled = materialize(
-        texts.join(suspects, "doc_id", "semi")
+        texts.join(_sent_if_few(suspects, seen["ids"]), "doc_id", "semi")
         .select("doc_id", packed_set("text").alias("shingles"))
         .withColumn("digest", F.expr("if(length(shingles) > 0, unhex(sha2(shingles, 256)), NULL)"))
     ).dropna()
