@@ -18,8 +18,7 @@ def html_table_scan(
     Rows and cells are numbered from 0, and heading cells do not count. Texts have their entities
     decoded and are not trimmed. Damaged markup never fails the job.
     """
-    rows = html_tables.table_rows(Inputs(spark, input_dir).pages(), table_class)
-    return html_tables.table_cells(rows)
+    return html_tables.table_cells(Inputs(spark, input_dir).pages(), table_class)
 
 
 def city_records(

@@ -35,21 +35,22 @@ def check_rows(pages: DataFrame) -> DataFrame:
         f"""CASE WHEN page_problem IS NOT NULL THEN page_problem
                  WHEN city_key IS NULL THEN 'no_title'
                  WHEN pop IS NULL THEN 'bad_population'
-                 WHEN size(texts) <= {COORDINATES_CELL} THEN 'short_row'
+                 WHEN cells <= {COORDINATES_CELL} THEN 'short_row'
                  WHEN lat IS NULL OR lon IS NULL THEN 'bad_coordinates' END"""
     )
-    wanted = f"page_problem IS NOT NULL OR (row_idx > 0 AND size(texts) > {POPULATION_CELL})"
-    typed = computed_once(table_rows(pages).where(wanted), "typed", values).select("*", "typed.*")
+    wanted = f"page_problem IS NOT NULL OR (row_idx > 0 AND cells > {POPULATION_CELL})"
+    rows = table_rows(pages, leading=COORDINATES_CELL + 1).where(wanted)
+    typed = computed_once(rows, "typed", values).select("*", "typed.*")
     evidence = F.expr("if(reason IS NULL, NULL, texts) AS cell_texts")
     return typed.withColumn("reason", reason).select(
-        "page_id", "row_idx", "url", "city_key", "pop", "lon", "lat", "reason", evidence
+        "page_id", "row_idx", "url", "city_key", "pop", "lon", "lat", "cells", "reason", evidence
     )
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     """The rows and pages that have a reason, with their cells' texts."""
     return checked.where("reason IS NOT NULL").selectExpr(
-        "page_id", "row_idx", "url", "size(cell_texts) AS cells", "reason", "cell_texts"
+        "page_id", "row_idx", "url", "cells", "reason", "cell_texts"
     )
 
 

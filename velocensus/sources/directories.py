@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from velocensus.functions.json_values import json_number, json_string
 from velocensus.operators.keyed import latest, lookup
 from velocensus.schemas import POLL_ORDER
-from velocensus.sources.json_bodies import with_document
+from velocensus.sources.json_bodies import document_keys, with_document
 
 HOME_COUNTRY = "US"
 
@@ -24,10 +24,8 @@ def parse_directories(responses: DataFrame, points: bool = False) -> DataFrame:
     fields = ["city", "country", *(["latitude", "longitude"] if points else [])]
     location = ", ".join(f"{field}: VARIANT" for field in fields)
     schema = f"STRUCT<networks: ARRAY<STRUCT<id: VARIANT, location: STRUCT<{location}>>>>"
-    throttled = F.expr(
-        """document IS NOT NULL AND document.networks IS NULL
-           AND NOT array_contains(json_object_keys(body), 'networks')"""
-    )
+    unlisted = F.expr("document IS NOT NULL AND document.networks IS NULL")
+    throttled = unlisted & ~F.array_contains(document_keys(), "networks")
     return with_document(responses, schema).select(
         *responses.columns,
         F.transform("document.networks", lambda e: _typed_entry(e, points)).alias("entries"),

@@ -3,11 +3,13 @@
 Spark's XML functions refuse real-world HTML, so this is the per-page helper of ``html_tables``.
 It is lenient: an end tag closes the nearest open element of its name and all inside it, an end
 tag that matches nothing is ignored, and whatever is still open ends with the page. A nested row
-or cell also counts for those around it.
+or cell also counts for those around it. So rows and cells are kept as ranges of the page's cells,
+texts and links, and memory stays in proportion to the page however deep they nest.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
 
 from velocensus.session import ship_with_tasks
@@ -48,39 +50,67 @@ _TIDY_LINK = re.compile("<a([^>]*)>")
 
 
 class Cell:
-    """A ``td`` element: all the text inside it, and the attributes of its first link."""
+    """A ``td`` element. ``start`` and ``end`` count the texts, links and cells before each."""
 
-    __slots__ = ("text", "link")
+    __slots__ = ("_page", "start", "end")
 
-    def __init__(self, tidy_content: str = ""):
-        if "<" in tidy_content:
-            link = _TIDY_LINK.search(tidy_content)
-            self.text = "".join(map(unescape, _TIDY_TAG.split(tidy_content)))
-            self.link = link and link[1]
-        else:
-            self.text, self.link = unescape(tidy_content), None
+    def __init__(self, page: "_OpenElements"):
+        self._page = page
+        self.start = page.progress()
+        self.end = (None, None, None)
+
+    @property
+    def text(self) -> str:
+        """All the text inside it."""
+        return "".join(self._page.texts[self.start[0] : self.end[0]])
 
     @property
     def title(self) -> str | None:
         """The title of the first link, if there is a link and it has one."""
-        return _attribute(self.link, "title") if self.link else None
+        if self.start[1] in (self.end[1], len(self._page.links)):
+            return None
+        return _attribute(self._page.links[self.start[1]], "title")
+
+
+class Row:
+    """A ``tr`` element: the cells that start inside it, nested ones included."""
+
+    __slots__ = ("_cells", "_start", "end")
 
+    def __init__(self, cells: list[Cell]):
+        self._cells, self._start, self.end = cells, len(cells), None
 
-def scan_table(html: str, table_class: str) -> list[list[Cell]] | None:
+    def __len__(self) -> int:
+        return (len(self._cells) if self.end is None else self.end) - self._start
+
+    def __iter__(self) -> Iterator[Cell]:
+        return iter(self._cells[self._start : self.end])
+
+    def outline(self, leading: int) -> list[Cell]:
+        """The ``leading`` cells and, of the others, those that lie in no earlier one."""
+        at, end = self._start, self._start + len(self)
+        cells = self._cells[at : min(at + leading, end)]
+        while self._start + leading < end and at < end:
+            if at >= self._start + leading:
+                cells.append(self._cells[at])
+            at = self._cells[at].end[2] or end
+        return cells
+
+
+def scan_table(html: str, table_class: str) -> list[Row] | None:
     """The rows of the first table with exactly that class, or None if there is no such table."""
     page = _OpenElements(table_class)
     for content, tidy_cell, _, closing, name, attributes, text in _MARKUP.findall(html):
         if tidy_cell:
-            page.add_cell(Cell(content))
+            page.add_tidy_cell(content)
         elif closing:
             page.close(name.lower())
         elif name:
             page.open(name.lower(), attributes)
         if page.table_ended:
             break
-        if text:
-            for cell in page.cells:
-                cell.text += unescape(text)
+        if text and page.open_cells:
+            page.texts.append(unescape(text))
     return page.table
 
 
@@ -88,15 +118,22 @@ class _OpenElements:
     """The elements that are open at one point of a page, and the table so far."""
 
     def __init__(self, table_class: str):
-        self.table: list[list[Cell]] | None = None
+        self.table: list[Row] | None = None
         self.table_ended = False
-        self.cells: list[Cell] = []
-        self._rows: list[list[Cell]] = []
+        self.texts: list[str] = []
+        self.links: list[str] = []
+        self.open_cells: list[Cell] = []
+        self._cells: list[Cell] = []
+        self._open_rows: list[Row] = []
         self._table_class = table_class
         self._table_depth = 0
         self._names: list[str] = []
         self._counts: dict[str, int] = defaultdict(int)
 
+    def progress(self) -> tuple[int, int, int]:
+        """How many texts, links and cells there have been."""
+        return len(self.texts), len(self.links), len(self._cells)
+
     def open(self, name: str, attributes: str) -> None:
         """Handle a start tag."""
         self._names.append(name)
@@ -105,13 +142,13 @@ class _OpenElements:
             if name == "table" and _attribute(attributes, "class") == self._table_class:
                 self.table, self._table_depth = [], len(self._names)
         elif name == "tr":
-            self.table.append(row := [])
-            self._rows.append(row)
+            self.table.append(row := Row(self._cells))
+            self._open_rows.append(row)
         elif name == "td":
-            self.add_cell(cell := Cell())
-            self.cells.append(cell)
+            self._cells.append(cell := Cell(self))
+            self.open_cells.append(cell)
         elif name == "a":
-            self._pass_outward("", attributes)
+            self.links.append(attributes)
         # A slash before the bracket closes the element, unless it belongs to an unquoted value.
         if name in VOID_ELEMENTS or _ATTRIBUTE.sub(" ", attributes).endswith("/"):
             self.close(name)
@@ -123,20 +160,21 @@ class _OpenElements:
             closed = self._names.pop()
             self._counts[closed] -= 1
             self.table_ended = len(self._names) < self._table_depth
-            if closed in ("tr", "td") and self.table is not None:
-                (self._rows if closed == "tr" else self.cells).pop()
-
-    def add_cell(self, cell: Cell) -> None:
-        """Add a cell to the open rows, and its content to the open cells."""
-        for row in self._rows:
-            row.append(cell)
-        if self.cells:
-            self._pass_outward(cell.text, cell.link)
-
-    def _pass_outward(self, text: str, link: str | None) -> None:
-        for cell in self.cells:
-            cell.text += text
-            cell.link = link if cell.link is None else cell.link
+            if closed == "tr" and self.table is not None:
+                self._open_rows.pop().end = len(self._cells)
+            elif closed == "td" and self.table is not None:
+                self.open_cells.pop().end = self.progress()
+
+    def add_tidy_cell(self, content: str) -> None:
+        """Handle a whole cell that holds only text, links and spans."""
+        self._cells.append(cell := Cell(self))
+        if "<" in content:
+            self.texts += map(unescape, _TIDY_TAG.split(content))
+            if link := _TIDY_LINK.search(content):
+                self.links.append(link[1])
+        else:
+            self.texts.append(unescape(content))
+        cell.end = self.progress()
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:

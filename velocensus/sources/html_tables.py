@@ -1,13 +1,14 @@
 """Scanning a table out of every page in a column of HTML."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from velocensus.session import ship_with_tasks
-from velocensus.sources.html_scanner import scan_table
+from velocensus.sources.html_scanner import Row, scan_table
 
 ship_with_tasks(__name__)
 
@@ -16,16 +17,17 @@ CITY_TABLE_CLASS = (
     "sortable wikitable sticky-header-multi static-row-numbers sort-under col1left col2center"
 )
 
-_ROWS_PER_BATCH = 10_000
-_ROW_SCHEMA = (
-    "page_id BIGINT, url STRING, row_idx INT, "
-    "texts ARRAY<STRING>, titles ARRAY<STRING>, page_problem STRING"
-)
-_ARROW_SCHEMA = pa.schema(
+_BATCH_CHARACTERS = 8 << 20
+# What a cell is taken to weigh besides its text and title.
+_CELL_CHARACTERS = 64
+_CELLS_AT_ONCE = 16
+_SCHEMA = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
         "row_idx": pa.int32(),
+        "cells": pa.int32(),
+        "piece": pa.int32(),
         "texts": pa.list_(pa.string()),
         "titles": pa.list_(pa.string()),
         "page_problem": pa.string(),
@@ -33,40 +35,58 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def table_rows(pages: DataFrame, table_class: str = CITY_TABLE_CLASS) -> DataFrame:
-    """One row per ``tr`` of each page's first table of that class.
+def table_rows(pages: DataFrame, leading: int, table_class: str = CITY_TABLE_CLASS) -> DataFrame:
+    """One row per ``tr`` of each page's first table of that class, with its number of ``cells``.
 
-    ``texts`` and ``titles`` hold the text and the first link's title of each ``td``. A page that
-    is null or lacks the table gives one row with ``row_idx`` -1 and a ``page_problem``.
+    ``texts`` and ``titles`` hold the text and the first link's title of the ``leading`` cells, then
+    of the later ones whose text no earlier cell includes. A page that is null or lacks the table
+    gives one row with ``row_idx`` -1 and a ``page_problem``.
     """
+    return _scan(pages, table_class, lambda row: [row.outline(leading)]).drop("piece")
+
+
+def table_cells(pages: DataFrame, table_class: str = CITY_TABLE_CLASS) -> DataFrame:
+    """One row per ``td`` of every ``tr``. A long row is sent on in pieces, never held whole."""
+    pieces = _scan(pages, table_class, lambda row: batched(row, _CELLS_AT_ONCE))
+    return pieces.selectExpr("*", "posexplode(arrays_zip(texts, titles)) AS (at, cell)").selectExpr(
+        "page_id",
+        "row_idx",
+        f"piece * {_CELLS_AT_ONCE} + at AS cell_idx",
+        "cell.texts AS cell_text",
+        "cell.titles AS link_title",
+    )
+
+
+def _scan(pages: DataFrame, table_class: str, pieces_of: Callable[[Row], Iterator]) -> DataFrame:
+    def page_rows(page_id: int, url: str, html: str | None) -> Iterator[tuple]:
+        rows = None if html is None else scan_table(html, table_class)
+        if rows is None:
+            yield page_id, url, -1, 0, 0, [], [], "no_page" if html is None else "no_table"
+        for row_idx, row in enumerate(rows or []):
+            for piece, cells in enumerate(pieces_of(row)):
+                texts, titles = [cell.text for cell in cells], [cell.title for cell in cells]
+                yield page_id, url, row_idx, len(row), piece, texts, titles, None
 
     def scan_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
+        return _in_batches(
             row
             for batch in batches
             for page in zip(*batch.columns)
-            for row in _page_rows(*(field.as_py() for field in page), table_class)
+            for row in page_rows(*(field.as_py() for field in page))
         )
-        for chunk in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=_ARROW_SCHEMA)
-
-    return pages.select("page_id", "url", "html").mapInArrow(scan_pages, _ROW_SCHEMA)
 
-
-def table_cells(rows: DataFrame) -> DataFrame:
-    """Unnest ``table_rows`` into one row per cell."""
-    return rows.selectExpr(
-        "page_id", "row_idx", "posexplode(arrays_zip(texts, titles)) AS (cell_idx, cell)"
-    ).selectExpr(
-        "page_id", "row_idx", "cell_idx", "cell.texts AS cell_text", "cell.titles AS link_title"
-    )
+    return pages.select("page_id", "url", "html").mapInArrow(scan_pages, from_arrow_schema(_SCHEMA))
 
 
-def _page_rows(page_id: int, url: str, html: str | None, table_class: str) -> Iterator[tuple]:
-    rows = None if html is None else scan_table(html, table_class)
-    if rows is None:
-        yield page_id, url, -1, [], [], "no_page" if html is None else "no_table"
-        return
-    for row_idx, cells in enumerate(rows):
-        texts, titles = [cell.text for cell in cells], [cell.title for cell in cells]
-        yield page_id, url, row_idx, texts, titles, None
+def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size. Nested cells repeat their text, so counting rows bounds nothing."""
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        texts, titles = row[5:7]
+        size += sum(map(len, filter(None, texts + titles))) + _CELL_CHARACTERS * (len(texts) + 1)
+        if size >= _BATCH_CHARACTERS:
+            yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)

@@ -3,14 +3,19 @@
 Spark's JSON readers stop after the first value and ignore what follows it. To accept only whole
 documents, a body is read as the first element of an array whose second element is the body's own
 hash. The hash is found in its place only if the body was exactly one well-formed value.
+
+Only a long body that the JVM refuses although it looks like an object is read again, in Python.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.operators.costly import computed_once
+from velocensus.sources import json_unlimited
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# No shorter body can reach any limit of the JVM's parser.
+_WITHIN_LIMITS = 1000
 
 
 def with_document(responses: DataFrame, schema: str) -> DataFrame:
@@ -23,7 +28,24 @@ def with_document(responses: DataFrame, schema: str) -> DataFrame:
     sealed = F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
     whole = F.expr("try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body)")
     document = F.when(whole, F.try_variant_get("_sealed", "$[0]", schema))
-    return computed_once(responses.withColumn("_sealed", sealed), "document", document)
+    read = computed_once(responses.withColumn("_sealed", sealed), "document", document)
+    again = json_unlimited.document_and_keys(refused_body("document"), schema)
+    either = F.coalesce("document", "_again.document")
+    return computed_once(read, "_again", again).withColumn("document", either)
+
+
+def document_keys() -> Column:
+    """All top-level keys of a body that has been through ``with_document``."""
+    return F.coalesce("_again.keys", F.json_object_keys("body"))
+
+
+def refused_body(reading: str) -> Column:
+    """The body if its ``reading`` is null and a limit may be to blame; otherwise null."""
+    trimmed = r"btrim(body, ' \t\r\n')"
+    return F.expr(
+        f"""if({reading} IS NULL AND octet_length(body) > {_WITHIN_LIMITS}
+               AND startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'), body, NULL)"""
+    )
 
 
 def with_ordered_pairs(files: DataFrame, value_type: str) -> DataFrame:
@@ -37,4 +59,6 @@ def with_ordered_pairs(files: DataFrame, value_type: str) -> DataFrame:
     )
     whole = F.expr("map_keys(get(_sealed, 1)) = array(string(xxhash64(body)))")
     pairs = F.when(whole, F.expr("map_entries(get(_sealed, 0))"))
-    return computed_once(files.withColumn("_sealed", sealed), "pairs", pairs).drop("_sealed")
+    read = computed_once(files.withColumn("_sealed", sealed), "pairs", pairs).drop("_sealed")
+    again = json_unlimited.ordered_pairs(refused_body("pairs"), value_type)
+    return computed_once(read, "pairs", F.coalesce("pairs", again))
