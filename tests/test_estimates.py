@@ -141,18 +141,24 @@ def test_without_training_rows_there_is_no_estimate(spark, tmp_path, job):
     assert [row[-1] for row in job(spark, folder).collect()] == [None]
 
 
-def test_segments_are_stable_and_tighter_than_population_bands(spark, medium_dir, output_dir):
-    facts = sorted((f for f in described(medium_dir) if (f.bikes or 0) > 0), key=lambda f: f.pop)
+@pytest.mark.parametrize("slope", [None, 0, 1])
+def test_segments_are_stable_and_tighter_than_population_bands(spark, medium_dir, tmp_path, slope):
+    folder, output_dir = medium_dir, str(tmp_path / "output")
+    if slope is not None:
+        sizes = [int(1000 * 1.01**n) for n in range(500)]
+        even = [city(n, pop, 5.0 + slope * n, 7 + slope * pop) for n, pop in enumerate(sizes)]
+        folder = write_tables(tmp_path / "input", city_facts=even)
+    facts = sorted((f for f in described(folder) if (f.bikes or 0) > 0), key=lambda f: f.pop)
     points = np.array([[math.log(f.pop), f.weather, math.log(f.bikes)] for f in facts])
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
-    segments = dict(models.city_segments(spark, medium_dir, output_dir).collect())
+    points = (points - points.mean(axis=0)) / np.maximum(points.std(axis=0), 1e-3)
+    segments = dict(models.city_segments(spark, folder, output_dir).collect())
     own = np.array([segments.pop(fact.id) - 1 for fact in facts])
 
     centres = np.array([points[own == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     banded = sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 5))
     assert not segments and (distances.argmin(axis=1) == own).mean() >= 0.95
-    assert distances[np.arange(len(own)), own].sum() <= banded
+    assert distances[np.arange(len(own)), own].sum() <= banded * (1 + 1e-12)
     report = stored_rows(output_dir, "models/city_segments")
     assert {row["segment"]: row["cities"] for row in report} == dict(enumerate(np.bincount(own), 1))
 

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velocensus.operators.numbering import with_position
 from velocensus.storage.scratch import materialize_measuring
 
 _DESCRIBED = "pop > 0 AND weather IS NOT NULL"
@@ -19,6 +20,7 @@ _SEGMENT_FEATURES = {"log_pop": "ln(pop)", "weather": "weather", "log_bikes": "l
 
 # exp() of anything within this is a positive, finite double.
 _EXPONENT_LIMIT = 700.0
+_MOST_PASSES = 50
 
 
 class Fitted(NamedTuple):
@@ -82,7 +84,7 @@ def segment_cities(facts: DataFrame, segments: int, seed: int) -> Fitted:
     size and its centre in the original units.
     """
     described = facts.where(f"{_DESCRIBED} AND bikes > 0").selectExpr(
-        "id", *(f"{formula} AS {name}" for name, formula in _SEGMENT_FEATURES.items())
+        "id", "pop", *(f"{formula} AS {name}" for name, formula in _SEGMENT_FEATURES.items())
     )
     spreads = {
         name: F.expr(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))")
@@ -93,7 +95,7 @@ def segment_cities(facts: DataFrame, segments: int, seed: int) -> Fitted:
     if seen["cities"]:
         scaled = [_standardised(name, *seen[name]) for name in _SEGMENT_FEATURES]
         cities = cities.withColumn("features", F.array(*scaled))
-        segment = _nearest_centre(sorted(_centres(cities, segments, seed)))["segment"]
+        segment = _nearest_centre(sorted(_centres(cities, seen["cities"], segments, seed)))["segment"]
     else:
         segment = F.lit(None).cast("int")
 
@@ -107,16 +109,20 @@ def segment_cities(facts: DataFrame, segments: int, seed: int) -> Fitted:
     return Fitted(assigned.select("id", "segment"), report)
 
 
-def _centres(cities: DataFrame, wanted: int, seed: int) -> list[list[float]]:
-    """Centres that all have members.
+def _centres(cities: DataFrame, count: int, wanted: int, seed: int) -> list[list[float]]:
+    """Centres that all have members, and that fit no worse than equal bands of population.
 
-    When most rows are copies, k-means can end with fewer clusters than asked for. The point
-    farthest from every centre then becomes one, for as long as there is such a point.
+    Where k-means is not clearly better than those bands, it is run from their centres as well.
+    When most rows are copies, it can end with fewer clusters than asked for. The point farthest
+    from every centre then becomes one, for as long as there is such a point.
     """
     vectors = cities.select(array_to_vector("features").alias("features"))
-    model = KMeans(k=wanted, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    model = KMeans(k=wanted, seed=seed, maxIter=_MOST_PASSES, tol=0.01).fit(vectors)
     sizes = model.summary.clusterSizes
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]
+    bands = _group_means(with_position(cities, ["pop", "id"]), F.expr(f"pos * {wanted} DIV {count}"))
+    if model.summary.trainingCost > 0.9 * bands[0]:
+        _, centres = min(_settled(cities, start) for start in (centres, bands[1]))
     while len(centres) < wanted:
         distance = _nearest_centre(centres)["distance"].alias("distance")
         farthest = cities.agg(F.max(F.struct(distance, "features"))).first()[0]
@@ -126,6 +132,28 @@ def _centres(cities: DataFrame, wanted: int, seed: int) -> list[list[float]]:
     return centres
 
 
+def _group_means(cities: DataFrame, group: Column) -> tuple[float, list[list[float]]]:
+    """The sum of squared distances from the groups' means, and those means."""
+    axes = range(len(_SEGMENT_FEATURES))
+    groups = cities.groupBy(group.alias("group")).agg(
+        F.expr(f"count(*) * ({' + '.join(f'var_pop(features[{i}])' for i in axes)})"),
+        F.expr(f"array({', '.join(f'avg(features[{i}])' for i in axes)})"),
+    )
+    rows = sorted(groups.collect())
+    return sum(row[1] for row in rows), [row[2] for row in rows]
+
+
+def _settled(cities: DataFrame, centres: list[list[float]]) -> tuple[float, list[list[float]]]:
+    """Lloyd's passes from given centres, which MLlib's k-means cannot be started from."""
+    cost = float("inf")
+    for _ in range(_MOST_PASSES):
+        before = cost
+        cost, centres = _group_means(cities, _nearest_centre(centres)["segment"])
+        if cost >= before * (1 - 1e-4):
+            break
+    return cost, centres
+
+
 def _nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     options = []
     for number, centre in enumerate(centres, start=1):
