@@ -14,6 +14,7 @@ from tests.brute_force import feeds
 from tests.brute_force.common import load
 from tests.helpers import assert_same_rows, at, rows_of, stored_rows, write_tables
 from tests.stops import Stop, stopping
+from velocensus.jobs import collection
 from velocensus.jobs.collection import fetch_payloads, live_collection
 from velocensus.jobs.runs import rebuild_from_empty
 from velocensus.sources import live
@@ -55,6 +56,23 @@ def test_after_a_stop_only_what_is_not_stored_is_asked(spark, odd_dir, tmp_path,
     assert sorted(stored + (tmp_path / "asked").read_text().splitlines()) == planned
 
 
+def test_by_default_a_stop_costs_one_small_wave(spark, odd_dir, tmp_path, output_dir, monkeypatch):
+    planned = sorted(url for url, *_ in feeds.request_plan(load(odd_dir)))
+    monkeypatch.setattr(collection, "REQUESTS_PER_WAVE", len(planned) // 4 + 1)
+    source = logging_source(tmp_path / "asked", {})
+    with stopping("responses", after=3), pytest.raises(Stop):
+        fetch_payloads(spark, odd_dir, output_dir, source)
+    answered = fetch_payloads(spark, odd_dir, output_dir, source).collect()
+    assert sorted(row.url for row in answered) == planned
+    assert len(planned) < len((tmp_path / "asked").read_text().splitlines()) < 1.5 * len(planned)
+
+
+def test_a_dry_run_keeps_the_logged_times(spark, tmp_path, output_dir):
+    folder = write_tables(tmp_path / "input", directory_responses=[(1, 1, at(7), 200, "{}")])
+    live_collection(spark, folder, output_dir)
+    assert [row["fetched_at"] for row in stored_rows(output_dir, "directory_responses")] == [at(7)]
+
+
 def test_a_collection_fills_raw_tables_that_a_run_can_use(spark, tmp_path, output_dir):
     folder = write_tables(
         tmp_path / "input",

@@ -1,5 +1,6 @@
 """Jobs that plan requests, fetch their answers and log them in the raw tables."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,10 +18,13 @@ from velocensus.sources import directories
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.recorded import RecordedAnswers
 from velocensus.sources.services import ANSWER_SCHEMA, AnswerSource, Endpoints
-from velocensus.storage.scratch import materialize
+from velocensus.storage.scratch import materialize, materialize_measuring
 from velocensus.storage.tables import StoredTable
 from velocensus.storage.warehouse import Warehouse
 
+# About how many requests to a live service a stop may cost.
+REQUESTS_PER_WAVE = 2_000
+
 _LOG_SCHEMA = (
     "collection INT, kind STRING, requests BIGINT, succeeded BIGINT, "
     "rate_limited BIGINT, failed BIGINT"
@@ -99,16 +103,21 @@ def fetch_missing(
     """Answer distinct requests, asking the source for those that have no stored answer.
 
     Writing is the only thing ever done with what the source returns, so no later action can ask
-    again. Each of the ``waves`` is stored by itself, and a stop loses one at most.
+    again. Each wave is stored by itself, and a stop loses one at most. There are at least ``waves``,
+    and as many more as keep them small, unless the logs answer, which costs nothing to repeat.
     """
     if waves < 1:
         raise ValueError("There must be at least one wave.")
-    answers = stored.read().join(requests, "url", "left_semi")
     missing = requests.join(stored.read(), "url", "left_anti")
+    missing, seen = materialize_measuring(missing, count=F.count("*"))
+    if not isinstance(source, RecordedAnswers):
+        waves = max(waves, math.ceil(seen["count"] / REQUESTS_PER_WAVE))
+    dealt = missing.withColumn("wave", F.expr(f"pmod(xxhash64(url), {waves})"))
+    if waves > 1:
+        dealt = materialize(dealt.orderBy("wave"))
     for wave in range(waves):
-        fetched = source(missing.where(f"pmod(xxhash64(url), {waves}) = {wave}"))
-        answers = answers.unionByName(stored.append(fetched))
-    return answers
+        stored.append(source(dealt.where(F.col("wave") == wave).drop("wave")))
+    return stored.read().join(requests, "url", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,10 @@ from velocensus.sources.services import Endpoints
 
 @dataclass(frozen=True)
 class RecordedAnswers:
-    """An answer source that gives each URL its latest logged response, successful or not."""
+    """An answer source that gives each URL its latest logged response, successful or not.
+
+    An answer keeps the time at which it was logged, so that it never passes for a new one.
+    """
 
     inputs: Inputs
     endpoints: Endpoints = Endpoints()
@@ -27,7 +30,7 @@ class RecordedAnswers:
         return requests.join(answers, ["url", "kind"], "left").selectExpr(
             "url",
             "kind",
-            "convert_timezone('UTC', localtimestamp()) AS fetched_at",
+            "coalesce(fetched_at, convert_timezone('UTC', localtimestamp())) AS fetched_at",
             "status",
             "body",
         )
