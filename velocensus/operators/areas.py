@@ -35,18 +35,19 @@ def connected_areas(points: DataFrame, link_km: float) -> DataFrame:
         distinct.select("point.lat", "point.lon", cube_of("point", side_km).alias("group"))
     )
     links = touching_groups(cubes, link_km)
-    labelled = cubes.withColumnRenamed("group", "area")
+    merged = None
 
     for mask in map(tile_mask, TILE_BITS):
         inside = F.expr(f"(one & {mask}) = (other & {mask})")
         links, seen = materialize_measuring(links, crossing=F.count_if(~inside))
         tiles = links.where(inside).withColumn("tile", F.expr(f"one & {mask}")).groupBy("tile")
         roots = materialize(tiles.applyInArrow(lowest_connected, "node BIGINT, root BIGINT"))
-        labelled = _contract(labelled, "area", roots)
+        moved = roots.where("node != root")
+        merged = moved if merged is None else moved.union(_follow(merged, roots))
         if not seen["crossing"]:
             break
         links = _contract(_contract(links.where(~inside), "one", roots), "other", roots).distinct()
-    return labelled
+    return _contract(cubes.withColumnRenamed("group", "area"), "area", merged)
 
 
 def lowest_connected(links: pa.Table) -> pa.Table:
@@ -63,6 +64,12 @@ def lowest_connected(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[root]})
 
 
+def _follow(merged: DataFrame, roots: DataFrame) -> DataFrame:
+    """Point the nodes that earlier levels merged at their roots on this level."""
+    followed = _contract(merged.toDF("cube", "area"), "area", roots)
+    return followed.selectExpr("cube AS node", "area AS root")
+
+
 def _contract(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     found = lookup(rows, roots.withColumnRenamed("node", column), [column])
     return found.withColumn(column, F.coalesce("root", column)).drop("root")

@@ -45,7 +45,7 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataF
     distinct_sites = sites.groupBy(*POINT).agg(F.min("choice").alias("choice"))
     pairs, _ = _search(
         located(probes.select(*POINT).distinct(), "probe"),
-        located(distinct_sites, "site"),
+        materialize(located(distinct_sites, "site")),
         radius_km,
         keep_promising,
     )

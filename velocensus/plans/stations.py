@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.functions.clock import HOUR, seconds_between
+from velocensus.functions.clock import HOUR, seconds_between, time_slice
 from velocensus.functions.geo import great_circle_km, usable_point
 from velocensus.functions.numbers import band_start
 from velocensus.operators.as_of import as_of_join
@@ -25,10 +25,16 @@ SKETCH_BITS = 14
 
 
 def reporting_networks(network_cities: DataFrame, readings: DataFrame) -> DataFrame:
-    """The networks that report and have a city, with that city's point and number of ``lanes``."""
-    loads = readings.groupBy("network_id").count()
-    homes = materialize(network_cities.where("city_id IS NOT NULL").join(loads, "network_id"))
-    lanes = homes.groupBy("city_id").agg(F.expr(f"ceil(sum(count) / {READINGS_PER_LANE}) AS lanes"))
+    """The networks that report and have a city, with that city's point and number of ``lanes``.
+
+    The timeline is cut into slices anyway, so a city's busiest slice decides its lanes.
+    """
+    span = time_slice("observed_at", WEATHER_LOOKBACK).alias("slice")
+    loads = readings.groupBy("network_id", span).count()
+    loads = materialize(network_cities.where("city_id IS NOT NULL").join(loads, "network_id"))
+    slices = loads.groupBy("city_id", "slice").agg(F.sum("count").alias("count"))
+    lanes = slices.groupBy("city_id").agg(F.expr(f"ceil(max(count) / {READINGS_PER_LANE}) AS lanes"))
+    homes = loads.select("network_id", "city_id", "city_point").distinct()
     return lookup(homes, lanes, ["city_id"], "inner").select(
         "network_id", "city_id", "city_point.*", "lanes"
     )
