@@ -21,6 +21,7 @@ class Tables:
         self.states = dict(read("state_dim"))
         self.facts = read("city_facts")
         self.snapshots = read("capacity_snapshots")
+        self.weather_snapshots = read("weather_snapshots")
         self.aliases = dict(read("label_aliases"))
         self.readings = read("station_readings")
         self.logs = {kind: read(f"{kind}_responses") for kind in ("directory", "detail", "weather")}

@@ -1,10 +1,11 @@
 """Loading, enriching and auditing the fact table."""
 
+import math
 import unicodedata
 from collections import Counter, namedtuple
 
 from tests.brute_force import feeds
-from tests.brute_force.common import grouped, known
+from tests.brute_force.common import grouped, json_object, known
 from tests.brute_force.pages import city_and_state, city_records
 from tests.brute_force.places import usable
 from tests.brute_force.reports import summarise
@@ -98,7 +99,16 @@ def city_temperatures(t):
 
 
 def weather_snapshot(t):
-    return _updates(t)["weather"]
+    return [(key, pos, value) for pos, (key, value) in enumerate(_updates(t)["weather"])]
+
+
+def weather_restore(t):
+    updates = []
+    for saved in sorted(t.weather_snapshots, key=lambda row: (row.saved_at, row.snapshot_id)):
+        members = json_object(saved.body) or {}
+        if all(type(v) in (int, float) and math.isfinite(v) for v in known(members.values())):
+            updates += [(key, None if v is None else float(v)) for key, v in members.items()]
+    return _updated(t.facts, {"weather": updates})
 
 
 def weather_refresh(t):

@@ -1,5 +1,6 @@
 """Responses, polls and snapshots."""
 
+import json
 from collections import Counter, namedtuple
 from datetime import timedelta
 from functools import cache
@@ -171,6 +172,12 @@ def snapshot_write(t):
         yield feed_id, feed_id in live, *figures
 
 
+def snapshot_export(t):
+    for feed_id, labels in (readable_snapshots(t) | _latest_live(t)).items():
+        lines = [f"    {json.dumps(label)}: {json.dumps(value)}" for label, value in labels.items()]
+        yield feed_id, f"{feed_id}.json", "{\n" + ",\n".join(lines) + "\n}" if lines else "{}"
+
+
 def source_fallback(t):
     for feed_id, poll in sorted({poll.feed_id: poll for poll in poll_status(t)}.items()):
         if poll.outcome == "throttled":

@@ -54,15 +54,22 @@ def executed_plan(frame):
 
 def stored_folders(output_dir, name):
     """The finished folders that make up a stored output."""
-    finished = sorted(marker.parent for marker in Path(output_dir, name).glob("*/_SUCCESS"))
-    start = max(i for i, folder in enumerate(finished) if folder.name.endswith("whole"))
-    return finished[start:]
+    current = {}
+    for folder in sorted(marker.parent for marker in Path(output_dir, name).glob("*/_SUCCESS")):
+        _, *commit, kind = folder.name.split("-")
+        if commit and not Path(output_dir, "commits", *commit).exists():
+            continue
+        if kind in ("whole", "parts"):
+            current = {key: path for key, path in current.items() if kind == "parts" and "=" in key}
+        current |= {path.name: path for path in list(folder.glob("part=*")) or [folder]}
+    return list(current.values())
 
 
 def stored_rows(output_dir, name):
     """A stored output as dicts, read without Spark."""
-    folders = stored_folders(output_dir, name)
-    return [row for folder in folders for row in pq.read_table(folder).to_pylist()]
+    tables = [pq.read_table(each, partitioning=None) for each in stored_folders(output_dir, name)]
+    assert tables, f"{name} was never written."
+    return [row for table in tables for row in table.to_pylist()]
 
 
 def stored_text(output_dir, name):

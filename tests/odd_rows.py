@@ -112,6 +112,19 @@ BORDERLINE_READINGS = [
     (901 + number, "edge", str(number), at(), at(), 60 + metres / 111_194.93, 5.0, 1, 2)
     for number, metres in enumerate([0, 499, 1000])
 ]
+WEATHER_SNAPSHOTS = [
+    (1, at(5), '{"Alder, AA": 1, "Alder, BB": 2.5, "Alder, AA": 3, "Cedar": 4, "Fir ": 5}'),
+    (2, at(5), '{\r\n  "Cedar, BB": null,\r\n  "Ren\\u00e9, AA": -1e1\r\n}'),
+    (3, at(1), '{"Alder": 7, "Fir, AA": 8, "OAK": 9}'),
+    (4, at(9), '{"Oak": 1, "Fir": "2"}'),
+    (5, at(9), '{"Oak": 1, "Fir": 1e999}'),
+    (6, at(9), '{"Oak": 1, "Fir": "NaN"}'),
+    (7, at(9), '{"Oak": 1}{"Oak": 1}'),
+    (8, at(9), '{"Oak": 1, "Fi'),
+    (9, at(9), '[{"Oak": 1}]'),
+    (10, at(9), "{}"),
+    (11, at(9), ""),
+]
 
 
 def tables(seed):
@@ -127,6 +140,7 @@ def tables(seed):
         "detail_responses": _with_copies(rng, details),
         "weather_responses": _with_copies(rng, _weather(rng, points)) + SPARSE_WEATHER,
         "capacity_snapshots": _snapshots(rng),
+        "weather_snapshots": WEATHER_SNAPSHOTS,
         "label_aliases": _aliases(),
         "station_readings": _with_copies(rng, _readings(rng)) + BORDERLINE_READINGS,
     }

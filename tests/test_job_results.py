@@ -2,14 +2,14 @@
 
 import pytest
 
-from tests.brute_force import facts, feeds, pages, places, reports
+from tests.brute_force import facts, feeds, history, pages, places, reports
 from tests.brute_force.common import load
 from tests.helpers import assert_same_rows
 from velocensus.catalog import JOBS
 
 EXPECTED = {
     name: getattr(module, name)
-    for module in (pages, feeds, facts, reports, places)
+    for module in (pages, feeds, facts, reports, places, history)
     for name in JOBS
     if hasattr(module, name)
 }

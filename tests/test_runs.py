@@ -11,9 +11,10 @@ from tests.brute_force import feeds
 from tests.brute_force.common import load
 from tests.helpers import assert_same_rows, at, rows_of, stored_rows, stored_text, write_tables
 from tests.stops import Stop, stopping
+from velocensus import schemas
 from velocensus.catalog import JOBS
 from velocensus.errors import DataQualityError
-from velocensus.jobs import loading, refresh, reports, runs, scans
+from velocensus.jobs import history, loading, refresh, reports, runs, scans
 from velocensus.plans.loading import with_state_id
 
 # City, state, population and temperature, in page order.
@@ -214,3 +215,37 @@ def test_the_daily_table_keeps_the_days_of_earlier_runs(spark, tmp_path, output_
 def test_a_mistyped_input_folder_is_not_taken_for_empty_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no folder"):
         loading.fact_dedup(spark, tmp_path / "absent")
+
+
+@pytest.mark.parametrize("table", ["state_dim", "city_facts"])
+def test_a_stopped_full_refresh_leaves_the_old_tables(spark, odd_dir, output_dir, table):
+    loading.incremental_load(spark, odd_dir, output_dir)
+    before = rows_of(reports.state_summary(spark, output_dir))
+    with stopping(table, after=0), pytest.raises(Stop):
+        loading.full_refresh(spark, odd_dir, output_dir)
+    assert_same_rows(rows_of(reports.state_summary(spark, output_dir)), before)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("dimension_upsert", "state_dim"),
+        ("fact_dedup", "city_facts"),
+        ("snapshot_write", "capacity_snapshots"),
+    ],
+)
+def test_stored_tables_have_only_their_stated_columns(spark, odd_dir, output_dir, name, table):
+    JOBS[name](spark, odd_dir, output_dir)
+    assert list(stored_rows(output_dir, table)[0]) == schemas.column_names(table)
+
+
+def test_archiving_after_a_stop_loses_and_repeats_no_response(spark, small_dir, output_dir):
+    with stopping("weather_responses", after=0), pytest.raises(Stop):
+        history.response_archive(spark, small_dir, output_dir)
+    history.response_archive(spark, small_dir, output_dir)
+    again = history.response_archive(spark, output_dir, output_dir)
+    assert again.where("verdict = 'archived'").isEmpty()
+    for service, log in load(small_dir).logs.items():
+        halves = [stored_rows(output_dir, f"{kind}{service}_responses") for kind in ("", "archived_")]
+        assert all(halves)
+        assert_same_rows([row.values() for half in halves for row in half], set(log))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from velocensus.jobs import steps
 from velocensus.plans import polls
 from velocensus.session import together
+from velocensus.sources import snapshot_files
 from velocensus.sources.details import parse_details
 from velocensus.sources.directories import distinct_polls
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.snapshots import label_capacities, parse_snapshots
-from velocensus.storage.scratch import materialize
+from velocensus.storage.scratch import materialize, short_lived_scratch
 
 
 def poll_status(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ def snapshot_write(spark: SparkSession, input_dir: str, output_dir: str | None =
     Returns every stored snapshot, read back, with a digest of what it holds.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    stored = steps.save_snapshots(warehouse, materialize(steps.assess_all_polls(inputs)))
+    assessed = materialize(steps.assess_all_polls(inputs))
+    renewed = polls.ok_polls(assessed).selectExpr("feed_id", "true AS rewritten").distinct()
+    stored = steps.save_snapshots(warehouse, assessed)
     digest = {
         "labels": "int(count(*))",
         "total_capacity": "sum(capacity)",
@@ -75,9 +78,31 @@ def snapshot_write(spark: SparkSession, input_dir: str, output_dir: str | None =
     labels = label_capacities(parse_snapshots(stored), ["feed_id"]).groupBy("feed_id")
     digests = labels.agg(*(F.expr(f"{figure} AS {name}") for name, figure in digest.items()))
     described = stored.join(digests, "feed_id", "left").fillna(0, ["labels", "total_capacity"])
+    described = described.join(renewed, "feed_id", "left").fillna(False, ["rewritten"])
     return described.select("feed_id", "rewritten", *digest, "body")
 
 
+@short_lived_scratch()
+def snapshot_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each feed's current snapshot as an indented JSON file that a later run can read.
+
+    The files replace the earlier ones all at once, and unreadable snapshots are set aside. Returns
+    each file's name and text, read back.
+    """
+    inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
+    assessed = materialize(steps.assess_all_polls(inputs))
+    current = polls.current_snapshots(assessed, warehouse.snapshots.read())
+    parsed = steps.keep_bodies_where(parse_snapshots(current), "entries IS NULL")
+    steps.report_unreadable(warehouse, parsed)
+    folder = warehouse.table("snapshot_files", current.schema).replace_files(
+        lambda path: snapshot_files.write_files(snapshot_files.indented(parsed), path)
+    )
+    files = snapshot_files.read_files(spark, folder)
+    return files.selectExpr("feed_id", "concat(feed_id, '.json') AS file_name", "body")
+
+
 def snapshot_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how far each feed's fallback snapshot is from its latest good live data.
 

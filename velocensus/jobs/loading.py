@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from velocensus.jobs import steps
 from velocensus.plans import loading, scrape
 from velocensus.plans.reports import with_state
+from velocensus.storage.scratch import short_lived_scratch
+from velocensus.storage.tables import Commit
 from velocensus.storage.warehouse import Warehouse
 
 # Without a batch size, a backlog is loaded in this many batches.
@@ -22,7 +24,8 @@ def dimension_upsert(
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
-    return steps.extend_states(warehouse, cities, order="place")
+    extended = loading.upserted_states(warehouse.states.read(), cities, order="place")
+    return steps.store_and_report(warehouse.states, extended)
 
 
 def dimension_positional(
@@ -36,9 +39,10 @@ def dimension_positional(
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     cities = scrape.listed_cities(scrape.check_rows(inputs.pages()))
     extended = loading.positional_states(warehouse.states.read(), cities, order="place")
-    return warehouse.states.replace(extended)
+    return steps.store_and_report(warehouse.states, extended)
 
 
+@short_lived_scratch()
 def incremental_load(
     spark: SparkSession,
     input_dir: str,
@@ -56,6 +60,7 @@ def incremental_load(
     return warehouse.facts.read()
 
 
+@short_lived_scratch()
 def resume_load(
     spark: SparkSession,
     input_dir: str,
@@ -80,18 +85,19 @@ def resume_load(
     return reopened.facts.read()
 
 
+@short_lived_scratch()
 def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace both tables by a fresh scrape, with states numbered from 0 and nothing enriched.
 
-    The old facts are dropped before the states are renumbered, so that no stop can leave them
-    under the wrong states. Returns every fact row with its state.
+    Both tables change in one commit, so a stop leaves the old pair or the new one. Returns every
+    fact row with its state.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     records = steps.scrape_records(inputs, warehouse)
-    warehouse.facts.clear()
-    states = warehouse.states.replace(loading.numbered_states(records, order="pos"))
-    placed = loading.with_state_id(records, states, strict=True)
-    warehouse.facts.replace(loading.fact_rows(placed, id_of_first=1))
+    with Commit(spark, warehouse.folder) as commit:
+        states = warehouse.states.replace(loading.numbered_states(records, order="pos"), commit)
+        placed = loading.with_state_id(records, states, strict=True)
+        warehouse.facts.replace(loading.fact_rows(placed, id_of_first=1), commit)
     return facts_with_states(warehouse)
 
 
@@ -105,7 +111,8 @@ def city_merge(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     steps.extend_states(warehouse, records)
     highest_id = steps.extent(warehouse.facts).highest_id
     facts, states = warehouse.facts.read(), warehouse.states.read()
-    return warehouse.facts.replace(loading.merge_cities(facts, records, states, highest_id))
+    merged = loading.merge_cities(facts, records, states, highest_id)
+    return steps.store_and_report(warehouse.facts, merged)
 
 
 def fact_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,7 +122,7 @@ def fact_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     table, with each city's number of ``copies``.
     """
     _, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    return warehouse.facts.replace(loading.collapse_repeats(warehouse.facts.read()))
+    return steps.store_and_report(warehouse.facts, loading.collapse_repeats(warehouse.facts.read()))
 
 
 def facts_with_states(warehouse: Warehouse) -> DataFrame:

@@ -7,9 +7,14 @@ from velocensus.operators.keyed import Updates
 from velocensus.plans import enrichment, polls, scrape
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs
-from velocensus.sources.snapshots import label_capacities, parse_snapshots, read_weather_snapshot
+from velocensus.sources.snapshots import (
+    label_capacities,
+    parse_snapshots,
+    parse_weather_snapshots,
+    read_weather_snapshot,
+)
 from velocensus.sources.weather import parse_weather, temperatures
-from velocensus.storage.scratch import materialize
+from velocensus.storage.scratch import materialize, short_lived_scratch
 
 
 def city_temperatures(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,6 +36,7 @@ def weather_snapshot(
     return read_weather_snapshot(spark, steps.save_weather_snapshot(warehouse, cities))
 
 
+@short_lived_scratch()
 def weather_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -48,6 +54,27 @@ def weather_refresh(
     return steps.update_facts(warehouse, steps.stage_weather(warehouse, records, measured, strict))
 
 
+@short_lived_scratch()
+def weather_restore(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load temperatures into the fact table from the saved weather snapshots, with no service.
+
+    Of several keys with one city name, the last by time of saving, snapshot and place wins, even if
+    its value is null. Unreadable snapshots are set aside whole. Returns the whole fact table.
+    """
+    inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
+    unreadable = "pairs IS NULL"
+    saved = steps.keep_bodies_where(parse_weather_snapshots(inputs.weather_snapshots()), unreadable)
+    facts, _ = together(
+        spark,
+        lambda: steps.update_facts(warehouse, enrichment.saved_weather_updates(saved)),
+        lambda: warehouse.set_aside("weather_snapshots", saved.where(unreadable).drop("pairs")),
+    )
+    return facts
+
+
+@short_lived_scratch()
 def capacity_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +106,7 @@ def snapshot_restore(
     return facts
 
 
+@short_lived_scratch()
 def enrich_by_city_and_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -115,9 +143,10 @@ def capacity_replay(
     assessed = materialize(steps.assess_all_polls(inputs))
     # The log is replayed from its start, so from the snapshots saved before it, not later ones.
     replayed = polls.replayed_capacities(assessed, parse_snapshots(inputs.snapshots()))
+    updated = enrichment.apply_replay(warehouse.facts.read(), replayed)
     facts, _ = together(
         spark,
-        lambda: warehouse.facts.replace(enrichment.apply_replay(warehouse.facts.read(), replayed)),
+        lambda: steps.store_and_report(warehouse.facts, updated),
         lambda: steps.save_snapshots(warehouse, assessed),
     )
     return facts.select("id", "city", "bikes", "poll_id")

@@ -132,8 +132,8 @@ def daily_state_weather(
     inputs, warehouse = open_folders(spark, input_dir, output_dir)
     measured = temperatures(parse_weather(inputs.weather()))
     fresh = materialize(reports.daily_weather(inputs.facts(), inputs.states(), measured))
-    table = warehouse.table("daily_state_weather", fresh.schema)
-    return table.replace(reports.replace_days(table.read(), fresh))
+    table = warehouse.table("daily_state_weather", reports.replace_days(fresh, fresh).schema)
+    return table.replace(reports.replace_days(table.read().select(fresh.columns), fresh))
 
 
 def _figures(inputs: Inputs) -> DataFrame:

@@ -7,6 +7,7 @@ from velocensus.jobs.loading import facts_with_states
 from velocensus.operators.keyed import Updates
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs
+from velocensus.storage.scratch import short_lived_scratch
 from velocensus.storage.warehouse import Warehouse
 
 _EVERY_RECORD = 1 << 62
@@ -70,6 +71,10 @@ def _run(
         )
         return weather
 
-    updates = together(spark, cities_and_weather, lambda: steps.stage_capacity(inputs, warehouse))
-    steps.update_facts(warehouse, *updates, match_state=match_state)
+    def capacity() -> Updates:
+        return steps.stage_capacity(inputs, warehouse)
+
+    with short_lived_scratch():
+        updates = together(spark, cities_and_weather, capacity)
+        steps.update_facts(warehouse, *updates, match_state=match_state)
     return steps.publish_reports(warehouse)

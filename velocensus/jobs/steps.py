@@ -66,9 +66,16 @@ def keep_bodies_where(parsed: DataFrame, failed: str) -> DataFrame:
     return materialize(parsed.withColumn("body", F.expr(f"if({failed}, body, NULL)")))
 
 
-def extend_states(warehouse: Warehouse, cities: DataFrame, order: str = "pos") -> DataFrame:
-    """Add the unseen states to the stored dimension and return it, with ``is_new``."""
-    return warehouse.states.replace(loading.upserted_states(warehouse.states.read(), cities, order))
+def extend_states(warehouse: Warehouse, records: DataFrame) -> None:
+    """Add the records' unseen states to the stored dimension."""
+    warehouse.states.replace(loading.upserted_states(warehouse.states.read(), records, "pos"))
+
+
+def store_and_report(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """Replace a table by rows that have more columns than it stores, and return them with all."""
+    report = materialize(rows)
+    table.replace(report)
+    return report
 
 
 def prepare_load(warehouse: Warehouse, records: DataFrame) -> None:
@@ -145,17 +152,7 @@ def report_unreadable(warehouse: Warehouse, saved: DataFrame) -> None:
 
 def save_snapshots(warehouse: Warehouse, assessed: DataFrame) -> DataFrame:
     """Overwrite each feed's snapshot from its latest ok poll, if it has one, and keep the rest."""
-    fresh = snapshots.capacity_snapshots(polls.latest_ok_polls(assessed))
-    fresh = fresh.selectExpr("feed_id", "struct(saved_at, body) AS fresh")
-    merged = warehouse.snapshots.read().join(fresh, "feed_id", "full")
-    return warehouse.snapshots.replace(
-        merged.selectExpr(
-            "feed_id",
-            "coalesce(fresh.saved_at, saved_at) AS saved_at",
-            "coalesce(fresh.body, body) AS body",
-            "fresh IS NOT NULL AS rewritten",
-        )
-    )
+    return warehouse.snapshots.replace(polls.current_snapshots(assessed, warehouse.snapshots.read()))
 
 
 def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> Updates:

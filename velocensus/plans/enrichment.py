@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.text import bare_name, city_part, state_part
-from velocensus.operators.keyed import Updates, latest, lookup, update_join
+from velocensus.operators.keyed import Updates, last_value_first_place, latest, lookup, update_join
 from velocensus.plans.reports import with_state
 from velocensus.schemas import CITY_IN_STATE, POINT, POLL_ORDER, RESPONSE_ORDER
 
@@ -28,6 +28,16 @@ def weather_updates(measured_cities: DataFrame) -> Updates:
     return Updates(rows, "weather", ["pos"])
 
 
+def saved_weather_updates(snapshots: DataFrame) -> Updates:
+    """The keys of parsed weather snapshots, in order of saving. A null value is an update too."""
+    saved = ["saved_at", "snapshot_id"]
+    members = snapshots.selectExpr(*saved, "posexplode(pairs) AS (place, pair)").selectExpr(
+        *saved, "place", "pair.key AS label", "pair.value AS weather"
+    )
+    keys = last_value_first_place(members, [*saved, "label"], "place")
+    return Updates(keys, "weather", [*saved, "place"])
+
+
 def capacity_updates(feed_labels: DataFrame) -> Updates:
     """The feeds' labels, feed by feed in list order. A null capacity is an update too."""
     return Updates(feed_labels.withColumnRenamed("capacity", "bikes"), "bikes", ["feed_id", "pos"])

@@ -1,6 +1,6 @@
 """From directory polls and network details to bike-share capacity per label."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import HOUR, seconds_between
@@ -9,7 +9,7 @@ from velocensus.operators.sequences import runs, with_neighbours
 from velocensus.plans.aliases import with_label
 from velocensus.schemas import POLL_ORDER, POLLED_NETWORK, RESPONSE_ORDER
 from velocensus.sources.directories import HOME_COUNTRY
-from velocensus.sources.snapshots import label_capacities
+from velocensus.sources.snapshots import capacity_snapshots, label_capacities
 
 
 def assess_polls(
@@ -78,6 +78,17 @@ def capacity_per_label(assessed: DataFrame) -> DataFrame:
     return labels.select("poll_id", "label", "feed_id", "pos", "capacity")
 
 
+def current_snapshots(assessed: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each feed's snapshot: made from its latest ok poll if it has one, or else as it was saved."""
+    fresh = capacity_snapshots(latest_ok_polls(assessed))
+    fresh = fresh.selectExpr("feed_id", "struct(saved_at, body) AS fresh")
+    return saved.join(fresh, "feed_id", "full").selectExpr(
+        "feed_id",
+        "coalesce(fresh.saved_at, saved_at) AS saved_at",
+        "coalesce(fresh.body, body) AS body",
+    )
+
+
 def choose_sources(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each feed's capacities for one run, given its assessed current poll and parsed snapshot.
 
@@ -101,6 +112,27 @@ def replayed_capacities(assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
     it, or else the saved ones. Applying one list twice hides the first time, so of an ok poll and
     the errors that follow it only the last matters. No loop over the polls is needed.
     """
+    return _applied_labels(_deciding_polls(assessed), assessed, snapshots)
+
+
+def capacities_applied_by_day(assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Like ``replayed_capacities``, with all that decides the outcome at the end of any day.
+
+    That adds each feed's last poll of each day, which the next day's errors would otherwise hide.
+    """
+    poll = F.struct(*POLL_ORDER)
+    days = (
+        assessed.where("outcome <> 'throttled'")
+        .groupBy("feed_id", F.expr("date(fetched_at) AS day"))
+        .agg(F.max(poll).alias("last"), F.max(F.when(F.col("outcome") == "ok", poll)).alias("ok"))
+    )
+    source = F.max("ok").over(Window.partitionBy("feed_id").orderBy("day"))["poll_id"]
+    closing = days.select("feed_id", "last.*", source.alias("source"))
+    return _applied_labels(_deciding_polls(assessed).unionByName(closing), assessed, snapshots)
+
+
+def _deciding_polls(assessed: DataFrame) -> DataFrame:
+    """The polls that no error follows, each with the ok poll, if any, that is its ``source``."""
 
     def beside_neighbours(polls: DataFrame) -> DataFrame:
         slim = polls.select("feed_id", *POLL_ORDER, "outcome")
@@ -108,11 +140,15 @@ def replayed_capacities(assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     applied_again = "following.outcome <=> 'error'"
     acting = beside_neighbours(assessed.where("outcome <> 'throttled'"))
-    deciding = (
+    return (
         beside_neighbours(acting.where(f"outcome = 'ok' OR NOT {applied_again}"))
         .where(f"NOT {applied_again}")
         .withColumn("source", F.expr("if(outcome = 'ok', poll_id, previous.poll_id)"))
+        .select("feed_id", *POLL_ORDER, "source")
     )
+
+
+def _applied_labels(deciding: DataFrame, assessed: DataFrame, snapshots: DataFrame) -> DataFrame:
     live = label_capacities(ok_polls(assessed), ["feed_id", "poll_id"])
     lists = live.unionByName(label_capacities(snapshots, ["feed_id"]), allowMissingColumns=True)
     lists = lists.withColumnsRenamed({"feed_id": "list_feed", "poll_id": "list_poll"})

@@ -17,11 +17,11 @@ def with_state(facts: DataFrame, states: DataFrame, how: str = "inner") -> DataF
     return facts.join(states.withColumnRenamed("id", "state_id"), "state_id", how)
 
 
-def state_figures(facts: DataFrame, states: DataFrame) -> DataFrame:
+def state_figures(facts: DataFrame, states: DataFrame, *within: str) -> DataFrame:
     """All that the summary and the four charts need, from one pass over the facts."""
     return (
         with_state(facts, states)
-        .groupBy("state")
+        .groupBy(*within, "state")
         .agg(
             F.expr("avg(weather) AS avg_weather"),
             F.expr("avg(bikes) AS avg_bikes"),

@@ -19,6 +19,7 @@ TABLES = {
         "status INT, body STRING"
     ),
     "capacity_snapshots": "feed_id BIGINT, saved_at TIMESTAMP_NTZ, body STRING",
+    "weather_snapshots": "snapshot_id BIGINT, saved_at TIMESTAMP_NTZ, body STRING",
     "label_aliases": "label STRING, new_label STRING",
     "station_readings": (
         "reading_id BIGINT, network_id STRING, station_id STRING, observed_at TIMESTAMP_NTZ, "
@@ -34,6 +35,8 @@ def column_names(table: str) -> list[str]:
 
 FACT_COLUMNS = column_names("city_facts")
 
+SERVICES = ("directory", "detail", "weather")
+
 POINT = ["lat", "lon"]
 CITY_IN_STATE = ["city", "state_id"]
 POLLED_NETWORK = ["poll_id", "network_id"]

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from velocensus import schemas
+from velocensus.sources import snapshot_files
 from velocensus.sources.directories import of_current_polls
-from velocensus.sources.snapshots import read_snapshot_files
 from velocensus.storage.files import Location
 from velocensus.storage.live_facts import LIVE_FACTS
 from velocensus.storage.tables import MergedTable, StoredTable, empty_frame
@@ -71,11 +71,22 @@ class Inputs:
         return self.table("city_facts")
 
     def snapshots(self) -> DataFrame:
-        """The feeds' saved capacities, if any: a table, or ``snapshot_files/FEED_ID.json``."""
-        if Location(self.spark, files := f"{self.folder}/snapshot_files").exists():
-            return read_snapshot_files(self.spark, files)
+        """The feeds' saved capacities, if any: a table, or ``snapshot_files/FEED_ID.json``.
+
+        Files that a job exported count only where the folder has no such table.
+        """
+        files = f"{self.folder}/snapshot_files"
+        if exported := StoredTable(self.spark, files, None).current_paths():
+            if not self.paths("capacity_snapshots"):
+                return snapshot_files.read_files(self.spark, exported[0])
+        elif (folder := Location(self.spark, files)).exists() and not folder.children("*-whole"):
+            return snapshot_files.read_files(self.spark, files)
         return self.table_or_empty("capacity_snapshots")
 
+    def weather_snapshots(self) -> DataFrame:
+        """The temperature files that earlier runs saved."""
+        return self._for_parsing("weather_snapshots")
+
     def aliases(self) -> DataFrame:
         """Rewrites of directory labels; the default ones if the folder has no such table."""
         if paths := self.paths("label_aliases"):

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocensus.errors import DataQualityError
 from velocensus.operators.keyed import last_value_first_place
+from velocensus.operators.numbering import with_position
 from velocensus.sources.json_bodies import with_ordered_pairs
 
 
@@ -54,18 +56,42 @@ def weather_snapshot_lines(cities: DataFrame) -> DataFrame:
     return members.union(braces).toDF("pos", "value").orderBy("pos").select("value")
 
 
+def parse_weather_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Add each body's ``pairs``, null unless it is one whole object of finite numbers and nulls."""
+    overflows = "exists(pairs, pair -> abs(pair.value) <=> double('inf'))"
+    finite = F.expr(f"if({overflows}, NULL, pairs)")
+    return with_ordered_pairs(snapshots, "double").withColumn("pairs", finite)
+
+
 def read_weather_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a weather snapshot that has one city per line, as ``city_key`` and ``temperature``."""
-    members = spark.read.text(path).selectExpr("concat('{', btrim(value, ', '), '}') AS body")
-    pairs = with_ordered_pairs(members, "double")
-    return pairs.selectExpr("inline(pairs) AS (city_key, temperature)")
-
-
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of ``FEED_ID.json`` files as rows of the snapshot table."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    return files.selectExpr(
-        r"try_cast(regexp_extract(path, '/(-?[0-9]+)[.]json$') AS BIGINT) AS feed_id",
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS saved_at",
-        "CAST(content AS STRING) AS body",
-    ).where("feed_id IS NOT NULL")
+    """Read a weather snapshot as ``city_key``, ``pos`` and ``temperature``; fail if it is damaged.
+
+    With a city per line it may span any number of files, and is read in parallel. In any other
+    layout it is one file. A repeated key takes its last value and keeps its first place.
+    """
+    chunks = _member_lines(spark, path)
+    if chunks is None:
+        files = spark.read.text(path, wholetext=True).selectExpr("0 AS line", "value AS body")
+        chunks = parse_weather_snapshots(files)
+        if tuple(chunks.selectExpr("count(*)", "count(pairs)").first()) != (1, 1):
+            raise DataQualityError(f"{path} is not one whole JSON object of temperatures.")
+    members = chunks.selectExpr("line", "posexplode(pairs) AS (at, pair)").selectExpr(
+        "pair.key AS city_key", "struct(line, at) AS place", "pair.value AS temperature"
+    )
+    cities = with_position(last_value_first_place(members, ["city_key"], "place"), ["place"])
+    return cities.select("city_key", "pos", "temperature")
+
+
+def _member_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``pairs`` of each ``line``, if the lines are a brace, whole members, and a brace."""
+    lines = spark.read.text(path).selectExpr(
+        "trim(value) AS text",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS at",
+    )
+    numbered = with_position(lines, ["at"], "line")
+    last = numbered.count() - 1
+    member = f"if(line = {last - 1}, text, if(endswith(text, ','), left(text, length(text) - 1), ''))"
+    parsed = parse_weather_snapshots(numbered.withColumn("body", F.expr(f"'{{' || {member} || '}}'")))
+    in_place = f"""CASE line WHEN 0 THEN text = '{{' WHEN {last} THEN text = '}}'
+                             ELSE pairs IS NOT NULL AND size(pairs) > 0 END"""
+    return parsed if last > 0 and parsed.where(f"NOT {in_place}").isEmpty() else None

@@ -17,6 +17,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,11 +42,12 @@ class Location:
         """The number of a folder's files, less the marker that a finished write leaves."""
         return self.size().files - self.holds("_SUCCESS")
 
-    def children(self) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is absent."""
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names of a folder's entries that match; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path, self._as_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds(self, child: str) -> bool:
         """Whether a relative path exists in the folder."""
@@ -58,3 +60,11 @@ class Location:
     def remove_at_exit(self) -> None:
         """Have a folder that this run made removed when the application ends."""
         self._files.deleteOnExit(self._path)
+
+    def touch(self) -> None:
+        """Create an empty file, and the folders above it."""
+        self._files.create(self._path).close()
+
+    def uri(self) -> str:
+        """The full address, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()

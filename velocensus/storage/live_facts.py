@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from velocensus import schemas
 from velocensus.storage.tables import KeyedOutput
 
+# The table is split by ranges of this many ids. Changing it calls for rewriting stored tables.
+IDS_PER_PART = 1 << 20
+# A batch with more rows than this would find a match in nearly every file.
+_LOOKED_UP_VALUES = 200
+
 _RESPONSE = "STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT>"
 _SOURCES = {
     "listing": "STRUCT<page_id: BIGINT, row_idx: INT, city_key: STRING>",
@@ -29,6 +34,16 @@ def with_sources(facts: DataFrame) -> DataFrame:
     return facts.selectExpr(*schemas.FACT_COLUMNS, *sources)
 
 
+def near_batch(facts: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The fact rows that can match a batch on ``column``. For a small batch most files are skipped."""
+    values = batch.select(column).dropna().limit(_LOOKED_UP_VALUES + 1).collect()
+    if len(values) > _LOOKED_UP_VALUES:
+        return facts
+    wanted = [value for (value,) in values]
+    # A join takes 0.0 and -0.0 for equal, and a file's filter does not.
+    return facts if 0 in wanted else facts.where(F.col(column).isin(wanted))
+
+
 def _newest_values(versions: DataFrame) -> DataFrame:
     newest = versions.groupBy("id").agg(
         F.expr("max(struct(listing, city, state_id, lon, lat, pop)) AS listed"),
@@ -42,4 +57,6 @@ LIVE_FACTS = KeyedOutput(
     "city_facts",
     ", ".join([schemas.TABLES["city_facts"], *map(" ".join, _SOURCES.items())]),
     _newest_values,
+    part=lambda: F.expr(f"id DIV {IDS_PER_PART}"),
+    looked_up_by=["city", "lat"],
 )

@@ -8,19 +8,31 @@ once Spark has put its ``_SUCCESS`` marker there::
     city_facts/00000002-whole   the table is the last whole folder ...
     city_facts/00000003-added   ... plus what was added after it
 
+A table that a stream keeps is split into subfolders ``part=N``, so that it can be read and
+rewritten in part::
+
+    city_facts/00000004-whole/part=0
+    city_facts/00000004-whole/part=1   superseded
+    city_facts/00000005-batch          superseded
+    city_facts/00000006-parts/part=1   the parts that the batches before it touched, with them
+    city_facts/00000007-batch          not folded in yet
+
 A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velocensus.storage.files import Location
 
-_VERSION = re.compile(r"(\d{8})-(whole|added|batch)")
+_VERSION = re.compile(r"(?P<number>\d{8})-(?:(?P<commit>[0-9a-f]{32})-)?(whole|added|batch|parts)")
+_PART = "part"
 
 Rows = Callable[[], DataFrame]
 Transform = Callable[[DataFrame], DataFrame]
@@ -31,10 +43,29 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+class Commit:
+    """Makes the writes of a ``with`` block, to tables of one folder, count together or not at all.
+
+    Their folders carry its name, and wait for the marker ``commits/NAME`` that ends the block.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.name = uuid.uuid4().hex
+        self._marker = Location(spark, f"{folder}/commits/{self.name}")
+
+    def __enter__(self) -> "Commit":
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        if failure is None:
+            self._marker.touch()
+
+
 class StoredTable:
     """A table that holds ``initial()``, or nothing, until it is first written.
 
-    Without a ``schema`` it is read as it was written, and not before.
+    Only the columns of its ``schema`` are stored. Without one it is read as it was written, and
+    not before.
     """
 
     _ADDITION = "added"
@@ -50,24 +81,33 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._folder = Location(spark, path)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._initial = initial
         self._format = file_format
         self._written_here: list[str] = []
+        # A finished folder never changes, so it is looked into once.
+        self._finished: dict[str, list[int]] = {}
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        return [f"{self._path}/{name}" for name in self._current()]
+        return [f"{self._path}/{name}" for name in self._leaves(self._current())]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders before the newest finished one that hold nothing of the table any more."""
+        current = self._current()
+        used = {leaf.partition("/")[0] for leaf in self._leaves(current)} | set(current[:1])
+        older = [name for name in self._versions() if current and name < current[-1]]
+        return [f"{self._path}/{name}" for name in older if name not in used]
 
     def next_version(self) -> int:
         """The number of the next write. It skips the folders of writes that were stopped."""
         versions = self._versions()
-        return int(_VERSION.match(versions[-1])[1]) + 1 if versions else 1
+        return _number(versions[-1]) + 1 if versions else 1
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
         if current := self._current():
-            return self._load(current, self._schema)
+            return self._load(current)
         return self._initial() if self._initial else empty_frame(self._spark, self._schema)
 
     def ensure(self) -> None:
@@ -79,50 +119,92 @@ class StoredTable:
         """Make the table empty."""
         self.replace(empty_frame(self._spark, self._schema))
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
         """Add the rows, repeats included, and return them as stored."""
         if self._initial:
             self.ensure()
-        return self._write(rows, self._ADDITION if self._current() else "whole")
+        return self._write(rows, self._ADDITION if self._current() else "whole", commit)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
         """Make the rows the whole table and return them as stored.
 
         The rows may be derived from the table itself. The version they replace stays, for
         readers that are still at it. Versions before that go if this object wrote them.
         """
-        replaced = self._current()
-        outdated = [name for name in self._written_here if name not in replaced]
-        stored = self._write(rows, "whole")
-        for name in outdated:
-            Location(self._spark, f"{self._path}/{name}").remove()
-            self._written_here.remove(name)
-        return stored
+        return self._supersede(rows, "whole", commit)
+
+    def replace_files(self, write: Callable[[str], object]) -> str:
+        """Make the whole table what ``write`` puts into a new folder, and return that folder."""
+        folder = f"{self._path}/{self.next_version():08d}-whole"
+        Location(self._spark, f"{folder}/_STARTED").touch()
+        write(folder)
+        Location(self._spark, f"{folder}/_SUCCESS").touch()
+        return folder
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.children() if _VERSION.fullmatch(name)]
 
+    def _is_finished(self, name: str) -> bool:
+        if name not in self._finished and self._folder.holds(f"{name}/_SUCCESS"):
+            commit = _VERSION.match(name)["commit"]
+            if commit is None or self._folder.holds(f"../commits/{commit}"):
+                self._finished[name] = self._parts_in(name)
+        return name in self._finished
+
+    def _parts_in(self, name: str) -> list[int]:
+        if name in self._finished or not name.endswith(("whole", "parts")):
+            return self._finished.get(name, [])
+        found = Location(self._spark, f"{self._path}/{name}").children(f"{_PART}=*")
+        return [int(child.partition("=")[2]) for child in found]
+
     def _current(self) -> list[str]:
-        current = []
+        current, folded = [], False
         for name in reversed(self._versions()):
-            if name in self._written_here or self._folder.holds(f"{name}/_SUCCESS"):
+            if not (folded and name.endswith("batch")) and self._is_finished(name):
                 current.append(name)
+                folded |= name.endswith("parts")
                 if name.endswith("whole"):
                     break
-                if not name.endswith(("added", self._ADDITION)):
+                if not name.endswith(("added", "parts", self._ADDITION)):
                     raise RuntimeError(f"A stream has unmerged batches in {self._path}.")
         return current[::-1]
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        name = f"{self.next_version():08d}-{kind}"
+    def _leaves(self, names: list[str], parts: Collection[int] | None = None) -> list[str]:
+        """The newest subfolder of each part, and the folders that are not split."""
+        newest = {part: name for name in names for part in self._parts_in(name)}
+        split = [f"{name}/{_PART}={p}" for p, name in newest.items() if parts is None or p in parts]
+        return sorted(split + [name for name in names if not self._parts_in(name)])
+
+    def _supersede(self, rows: DataFrame, kind: str, commit: Commit | None = None) -> DataFrame:
+        outdated = set(self.superseded_paths())
+        own = [name for name in self._written_here if f"{self._path}/{name}" in outdated]
+        stored = self._write(rows, kind, commit)
+        for name in own:
+            Location(self._spark, f"{self._path}/{name}").remove()
+            self._written_here.remove(name)
+        return stored
+
+    def _write(self, rows: DataFrame, kind: str, commit: Commit | None = None) -> DataFrame:
+        name = "-".join(filter(None, [f"{self.next_version():08d}", commit and commit.name, kind]))
+        if self._schema and rows.columns != self._schema.names:
+            rows = rows.select(self._schema.names)
+        self._save(rows, name)
+        self._written_here.append(name)
+        return self._load([name], schema=rows.schema)
+
+    def _save(self, rows: DataFrame, name: str, *split_by: str, **options: object) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if split_by:
+            writer = writer.partitionBy(*split_by).options(**options)
         writer.save(f"{self._path}/{name}", self._format)
-        self._written_here.append(name)
-        return self._load([name], rows.schema)
 
-    def _load(self, names: list[str], schema: StructType | str | None) -> DataFrame:
-        paths = [f"{self._path}/{name}" for name in names]
-        return self._spark.read.load(paths, self._format, schema)
+    def _load(
+        self, names: list[str], parts: Collection[int] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        paths = [f"{self._path}/{leaf}" for leaf in self._leaves(names, parts)]
+        if not paths:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.load(paths, self._format, schema or self._schema)
 
 
 @dataclass(frozen=True)
@@ -130,14 +212,17 @@ class KeyedOutput:
     """An output with one row per key, which a stream keeps current.
 
     ``resolve`` reduces rows to one per key. It must give the same result however the rows are
-    ordered, grouped or repeated, which also makes it harmless to merge a batch twice. Compaction
-    sorts the rows by ``sort_by``, so that a filter on its first column can skip files.
+    ordered, grouped or repeated, which also makes it harmless to merge a batch twice. ``part``
+    gives the integer, the same for all versions of a key, by which the table is split. Within a
+    part, filters can skip files by the first column of ``sort_by`` and by the ``looked_up_by`` ones.
     """
 
     name: str
     schema: str | None
     resolve: Transform
+    part: Callable[[], Column] | None = None
     sort_by: Sequence[str] = ()
+    looked_up_by: Sequence[str] = ()
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The output as of the last finished batch, also while its stream is running."""
@@ -147,7 +232,8 @@ class KeyedOutput:
 class MergedTable(StoredTable):
     """A ``KeyedOutput`` in a folder. It takes a batch at the cost of the batch, not of the table.
 
-    Batches are stored beside the table and resolved on reading, until they are compacted into it.
+    Batches are stored beside the table and resolved on reading, until they are compacted into the
+    parts that they touch.
     """
 
     COMPACT_AFTER = 32
@@ -157,36 +243,85 @@ class MergedTable(StoredTable):
         self, spark: SparkSession, folder: str, output: KeyedOutput, initial: Rows | None = None
     ):
         super().__init__(spark, f"{folder}/{output.name}", output.schema, initial)
-        self._resolve = output.resolve
-        self._sort_by = output.sort_by
+        self._output = output
+        self._touched: dict[str, list[int]] = {}
 
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """One row per key. ``narrow`` picks the wanted keys before they are resolved."""
+    def read(
+        self, narrow: Transform | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """One row per key of those ``parts``. ``narrow`` picks keys before they are resolved."""
         current = self._current()
-        stored = self._load(current, self._schema) if current else super().read()
+        stored = self._load_parts(current, parts)
         wanted = narrow(stored) if narrow else stored
-        return self._resolve(wanted) if _batches(current) else wanted
+        return self._output.resolve(wanted) if _batches(current) else wanted
 
-    def read_unresolved(self) -> DataFrame:
-        """Every stored version of every key."""
-        return super().read()
+    def read_unresolved(self, parts: Collection[int] | None = None) -> DataFrame:
+        """Every stored version of every key in those ``parts``, by default all."""
+        return self._load_parts(self._current(), parts)
 
     def read_compacted(self) -> DataFrame:
         """The written table without its pending batches, which takes no shuffle to read."""
-        current = self._current()
-        return self._load([name for name in current if name not in _batches(current)], self._schema)
+        return self._load([name for name in self._current() if not name.endswith("batch")])
+
+    def parts_since(self, version: int = 0) -> set[int]:
+        """The parts that the writes from that version on have touched."""
+        names = [name for name in self._current() if _number(name) >= version]
+        for name in _batches(names):
+            if name not in self._touched:
+                self._touched[name] = self._load([name]).agg(self._distinct_parts()).first()[0]
+        return {part for name in names for part in self._touched.get(name) or self._parts_in(name)}
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge a batch and return it as stored, with one row per key."""
         if len(_batches(self._current())) >= self.COMPACT_AFTER:
             self.compact()
-        return self.append(self._resolve(rows))
+        return self.append(self._output.resolve(rows))
+
+    def last_touched(self) -> set[int]:
+        """The parts of the batch that was just merged."""
+        return self.parts_since(self.next_version() - 1)
 
     def compact(self) -> None:
-        """Fold the pending batches in, leaving files that any Parquet tool can read."""
-        if _batches(self._current()):
-            rows = self.read()
-            self.replace(rows.orderBy(*self._sort_by) if self._sort_by else rows)
+        """Fold the pending batches into their parts, and split what a batch job left unsplit."""
+        current = self._current()
+        batches = _batches(current)
+        written = [name for name in current if name not in batches]
+        if not self._output.part:
+            if batches:
+                self.replace(self.read())
+        elif not all(map(self._parts_in, written)):
+            if batches or not self.read().isEmpty():
+                self.replace(self.read())
+        elif batches:
+            # Even empty batches need a part to be folded into.
+            touched = self.parts_since(_number(batches[0])) or {max(self.parts_since())}
+            kind = "whole" if touched == self.parts_since() else "parts"
+            self._supersede(self.read(parts=touched), kind)
+
+    def _distinct_parts(self) -> Column:
+        return F.collect_set(self._output.part()).alias("parts")
+
+    def _load_parts(self, current: list[str], parts: Collection[int] | None) -> DataFrame:
+        rows = self._load(current, parts) if current else super().read()
+        return rows if parts is None else rows.where(self._output.part().isin(sorted(parts)))
+
+    def _save(self, rows: DataFrame, name: str) -> None:
+        output = self._output
+        if not output.part:
+            super()._save(rows, name)
+        elif name.endswith("batch"):
+            super()._save(rows.observe(seen := Observation(), self._distinct_parts()), name)
+            self._touched[name] = list(seen.get["parts"])
+        else:
+            split = rows.withColumn(_PART, output.part()).hint("rebalance", _PART)
+            filters = {f"parquet.bloom.filter.enabled#{each}": True for each in output.looked_up_by}
+            options = filters | {"parquet.bloom.filter.adaptive.enabled": True}
+            ordered = split.sortWithinPartitions(_PART, *output.sort_by)
+            super()._save(ordered, name, _PART, **options)
+
+
+def _number(name: str) -> int:
+    return int(_VERSION.match(name)["number"])
 
 
 def _batches(names: list[str]) -> list[str]:

@@ -9,8 +9,9 @@ from velocensus.operators.numbering import with_position
 from velocensus.plans.loading import unenriched, with_state_id
 from velocensus.plans.scrape import check_rows, rejected_rows
 from velocensus.session import together
-from velocensus.storage.live_facts import LIVE_FACTS, with_sources
+from velocensus.storage.live_facts import LIVE_FACTS, near_batch, with_sources
 from velocensus.storage.scratch import materialize
+from velocensus.storage.tables import MergedTable
 from velocensus.streaming.runner import Pace, StreamRun
 
 _PAGE_ORDER = ["page_id", "row_idx"]
@@ -35,7 +36,7 @@ def stream_city_load(
         cities = latest(with_state_id(accepted, states), ["city_key"], _PAGE_ORDER)
         together(
             spark,
-            lambda: facts.merge(_as_fact_rows(cities, facts.read_unresolved())),
+            lambda: facts.merge(_as_fact_rows(cities, facts)),
             lambda: run.set_aside("page_rows", rejected_rows(checked)),
             lambda: run.set_aside("unknown_states", accepted.join(states, "state", "left_anti")),
         )
@@ -44,17 +45,19 @@ def stream_city_load(
     return facts.read().select("listing.city_key", "id", "city", "state_id", "lon", "lat", "pop")
 
 
-def _as_fact_rows(cities: DataFrame, stored: DataFrame) -> DataFrame:
+def _as_fact_rows(cities: DataFrame, facts: MergedTable) -> DataFrame:
     """Give known cities their stored id and new ones the next free ids, in page order."""
-    highest_id, foreign = stored.selectExpr("zeroifnull(max(id))", "any(listing IS NULL)").first()
+    newest = facts.read_unresolved(parts=sorted(facts.parts_since())[-1:])
+    highest_id, foreign = newest.selectExpr("zeroifnull(max(id))", "any(listing IS NULL)").first()
     if foreign:
         raise ValueError("The fact table holds rows that this stream did not load.")
-    known = stored.select("listing.city_key", "id").distinct()
+    cities = materialize(cities.withColumn("city", city_part("city_key")))
+    stored = near_batch(facts.read_unresolved(), cities, "city").select("listing.city_key", "id")
+    known = stored.join(cities, "city_key", "left_semi").distinct()
     new_first = [F.col("id").isNotNull(), *_PAGE_ORDER]
     numbered = with_position(cities.join(known, "city_key", "left"), new_first)
     identity = {
         "id": F.coalesce("id", F.col("pos") + (highest_id + 1)),
-        "city": city_part("city_key"),
         "listing": F.struct(*_PAGE_ORDER, "city_key"),
     }
     return with_sources(unenriched(numbered.withColumns(identity)))

@@ -17,11 +17,16 @@ from velocensus.sources.details import INVALID, parse_details
 from velocensus.sources.directories import home_entries, parse_directories
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.weather import UNMEASURED, parse_weather, temperatures
-from velocensus.storage.live_facts import LIVE_FACTS, with_sources
+from velocensus.storage.live_facts import LIVE_FACTS, near_batch, with_sources
 from velocensus.storage.scratch import materialize
-from velocensus.storage.tables import MergedTable
+from velocensus.storage.tables import MergedTable, StoredTable
 from velocensus.streaming.runner import Pace, StreamRun
 
+_TOTALS = (
+    "part BIGINT, state_id BIGINT, weather DOUBLE, n_weather BIGINT, bikes DOUBLE, n_bikes BIGINT, "
+    "pop BIGINT, until_version INT"
+)
+
 
 class _Outcome(NamedTuple):
     """What one batch of a log yields: new versions of fact rows, and responses to set aside."""
@@ -79,6 +84,7 @@ def stream_state_summary(
         return reports.summary(reports.state_figures(facts.read(), states))
 
     summary = run.warehouse.table("state_summary", summarise().schema, initial=summarise)
+    totals = run.warehouse.table("streams/state_summary/totals", _TOTALS)
 
     def refresh(batch: DataFrame) -> None:
         new_weather = batch.where("is_weather").select(*weather.columns)
@@ -89,7 +95,7 @@ def stream_state_summary(
             lambda: _capacity_outcome(new_details, names, facts),
         )
         _store(run, facts, *outcomes)
-        summary.replace(summarise())
+        summary.replace(_summary_of(_revise_totals(totals, facts), states))
 
     both = weather.withColumn("is_weather", F.lit(True)).unionByName(
         details.withColumn("is_weather", F.lit(False)), allowMissingColumns=True
@@ -98,6 +104,36 @@ def stream_state_summary(
     return summary.read()
 
 
+def _revise_totals(totals: StoredTable, facts: MergedTable) -> DataFrame:
+    """Total per state again just the parts of the fact table that were written since last time."""
+    stored = totals.read()
+    changed = facts.parts_since(stored.selectExpr("zeroifnull(max(until_version))").first()[0])
+    fresh = (
+        facts.read(parts=changed)
+        .groupBy(LIVE_FACTS.part().alias("part"), "state_id")
+        .agg(
+            *(F.expr(f"sum(double({name})) AS {name}") for name in ("weather", "bikes")),
+            *(F.expr(f"count({name}) AS n_{name}") for name in ("weather", "bikes")),
+            F.expr("sum(pop) AS pop"),
+        )
+        .withColumn("until_version", F.lit(facts.next_version()))
+    )
+    unchanged = stored.where(F.col("part").isin(sorted(facts.parts_since() - changed)))
+    return totals.replace(unchanged.unionByName(fresh))
+
+
+def _summary_of(totals: DataFrame, states: DataFrame) -> DataFrame:
+    return (
+        reports.with_state(totals, states)
+        .groupBy("state")
+        .agg(
+            F.expr("try_divide(sum(weather), sum(n_weather)) AS avg_weather"),
+            F.expr("try_divide(sum(bikes), sum(n_bikes)) AS avg_bikes"),
+            F.expr("sum(pop) AS total_pop"),
+        )
+    )
+
+
 def _live_facts(run: StreamRun) -> MergedTable:
     return run.output(LIVE_FACTS, initial=lambda: with_sources(run.inputs.facts()))
 
@@ -107,7 +143,8 @@ def _network_names(inputs: Inputs) -> DataFrame:
     entries = home_entries(parse_directories(inputs.directories()))
     entries = entries.select(*POLLED_NETWORK, "entry_idx", "city").dropna()
     listed = with_label(latest(entries, POLLED_NETWORK, ["entry_idx"]), inputs.aliases())
-    return materialize(listed.select(*POLLED_NETWORK, bare_name("label").alias("city")))
+    names = listed.select(*POLLED_NETWORK, bare_name("label").alias("city"))
+    return materialize(materialize(names).orderBy("poll_id"))
 
 
 def _weather_outcome(responses: DataFrame, facts: MergedTable) -> _Outcome:
@@ -118,7 +155,10 @@ def _weather_outcome(responses: DataFrame, facts: MergedTable) -> _Outcome:
 
 
 def _capacity_outcome(responses: DataFrame, names: DataFrame, facts: MergedTable) -> _Outcome:
-    named = lookup(keep_bodies_where(parse_details(responses), INVALID), names, POLLED_NETWORK)
+    parsed = keep_bodies_where(parse_details(responses), INVALID)
+    first, last = parsed.agg(F.min("poll_id"), F.max("poll_id")).first()
+    asked = names.where(F.col("poll_id").between(first, last)).join(parsed, POLLED_NETWORK, "semi")
+    named = materialize(lookup(parsed, asked, POLLED_NETWORK))
     updates = named.where("valid").withColumnRenamed("capacity", "bikes")
     changed = _changed_rows(facts, updates, ["city"], "bikes")
     return _Outcome("detail_responses", changed, named.where(f"{INVALID} OR city IS NULL"))
@@ -129,7 +169,8 @@ def _changed_rows(
 ) -> DataFrame:
     source = f"{measure}_source"
     sourced = updates.select(*keys, measure, F.struct(*RESPONSE_ORDER).alias(source))
-    rows = facts.read_compacted().drop(measure, source)
+    # The pending batches are this stream's own, and those neither add a row nor move one.
+    rows = near_batch(facts.read_compacted(), updates, keys[0]).drop(measure, source)
     return lookup(rows, latest(sourced, keys, [source]), keys, "inner")
 
 

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocensus.functions.clock import MINUTE, time_slice
-from velocensus.operators.keyed import lookup
-from velocensus.schemas import POLLED_NETWORK, RESPONSE_ORDER
+from velocensus.functions.clock import DAY, MINUTE, time_slice
+from velocensus.operators.keyed import latest, lookup
+from velocensus.schemas import POLLED_NETWORK, RESPONSE_ORDER, SERVICES
 from velocensus.sources.details import parse_details
 from velocensus.sources.directories import home_entries, parse_directories
 from velocensus.sources.services import TOO_MANY_REQUESTS
@@ -19,7 +19,6 @@ EPISODE_GAP = 10 * MINUTE
 
 _ASKED = "poll_id BIGINT, network_id STRING"
 _EPISODES = "service STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, refusals BIGINT"
-_SERVICES = ("directory", "detail", "weather")
 
 
 def _earliest_answers(rows: DataFrame) -> DataFrame:
@@ -33,12 +32,27 @@ POLL_COMPLETENESS = KeyedOutput(
     "poll_completeness",
     f"{_ASKED}, polled_at TIMESTAMP_NTZ, response_id BIGINT, answered_at TIMESTAMP_NTZ",
     _earliest_answers,
+    lambda: time_slice("polled_at", DAY),
 )
 _EVENTS = KeyedOutput(
     "events",
     f"{_ASKED}, fetched_at TIMESTAMP_NTZ, response_id BIGINT, slot BIGINT",
     lambda rows: rows.distinct(),
-    sort_by=["slot", *POLLED_NETWORK, "response_id"],
+    lambda: time_slice("fetched_at", DAY),
+    sort_by=["slot"],
+)
+_REFUSALS = KeyedOutput(
+    "refusals",
+    "service STRING, id BIGINT, fetched_at TIMESTAMP_NTZ",
+    lambda rows: rows.distinct(),
+    lambda: time_slice("fetched_at", DAY),
+)
+# A slot only ever gains refusals, so of its versions the one with the most is the newest.
+_SLOTS = KeyedOutput(
+    "slots",
+    f"{_EPISODES}, slot BIGINT",
+    lambda rows: latest(rows, ["service", "slot"], ["refusals"]),
+    lambda: time_slice("first_at", DAY),
 )
 
 
@@ -56,8 +70,10 @@ def stream_poll_completeness(
     def match(batch: DataFrame) -> None:
         arrived = events.merge(batch.withColumn("slot", time_slice("fetched_at", ANSWER_DEADLINE)))
         # A listing and its timely answers are at most one slot apart.
-        first, last = arrived.selectExpr("min(slot) - 1", "max(slot) + 1").first()
-        around = events.read_unresolved().where(F.col("slot").between(first, last))
+        near = arrived.selectExpr("explode(sequence(slot - 1, slot + 1))").distinct().collect()
+        days = {slot * ANSWER_DEADLINE // DAY for (slot,) in near}
+        slots = ", ".join(str(slot) for (slot,) in near) or "NULL"
+        around = events.read_unresolved(days).where(f"slot IN ({slots})")
         result.merge(_timely_answers(around, arrived.select(*POLLED_NETWORK).distinct()))
 
     directories, details = run.follow("directory_responses", "detail_responses")
@@ -74,28 +90,25 @@ def stream_throttle_episodes(
 
     A session window would put each service's refusals in one task. They are counted in fixed
     slots as long as the gap instead, which no episode can end inside, and the slots are chained.
-    Every refusal's id stays in Spark's state store, so a large log calls for the RocksDB one.
+    Refusals are remembered in a table by day, and a batch counts again just the days it touches.
     """
     run = StreamRun(spark, input_dir, output_dir, "throttle_episodes", pace)
-    logs = run.follow(*(f"{service}_responses" for service in _SERVICES))
+    logs = run.follow(*(f"{service}_responses" for service in SERVICES))
     refusals = [
         log.where(F.col("status") == TOO_MANY_REQUESTS).selectExpr(
             f"'{service}' AS service", f"{log.columns[0]} AS id", "fetched_at"
         )
-        for service, log in zip(_SERVICES, logs)
+        for service, log in zip(SERVICES, logs)
     ]
-    slots = (
-        reduce(DataFrame.unionByName, refusals)
-        .dropDuplicates(["service", "id"])
-        .groupBy("service", time_slice("fetched_at", EPISODE_GAP).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("refusals"),
-        )
-    )
+    remembered, slots = run.memory(_REFUSALS), run.memory(_SLOTS)
     episodes = run.warehouse.table("throttle_episodes", _EPISODES)
-    run.process(slots, lambda current: episodes.replace(_chain_slots(current)), mode="complete")
+
+    def recount(batch: DataFrame) -> None:
+        remembered.merge(batch)
+        slots.merge(_count_slots(remembered.read(parts=remembered.last_touched())))
+        episodes.replace(_chain_slots(slots.read()))
+
+    run.process(reduce(DataFrame.unionByName, refusals), recount)
     return episodes.read()
 
 
@@ -110,6 +123,14 @@ def _timely_answers(events: DataFrame, touched: DataFrame) -> DataFrame:
     return listings.unionByName(timely, allowMissingColumns=True)
 
 
+def _count_slots(refusals: DataFrame) -> DataFrame:
+    return refusals.groupBy("service", time_slice("fetched_at", EPISODE_GAP).alias("slot")).agg(
+        F.min("fetched_at").alias("first_at"),
+        F.max("fetched_at").alias("last_at"),
+        F.count("*").alias("refusals"),
+    )
+
+
 def _chain_slots(slots: DataFrame) -> DataFrame:
     """Unite neighbouring slots into episodes. A service has at most 144 slots a day."""
     in_order = "OVER (PARTITION BY service ORDER BY slot)"

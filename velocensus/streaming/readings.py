@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocensus.functions.clock import HOUR, slice_start, time_slice
+from velocensus.functions.clock import DAY, HOUR, slice_start, time_slice
 from velocensus.functions.numbers import station_capacity
 from velocensus.operators.keyed import latest, lookup
 from velocensus.schemas import STATION
@@ -35,10 +35,18 @@ def _last_revision(totals: DataFrame) -> DataFrame:
     return latest(totals, ["network_id", "hour_start"], ["revision"])
 
 
-CLEAN_READINGS = KeyedOutput("clean_readings", f"{_READING}, capacity BIGINT", _clean)
-HOURLY_CAPACITY = KeyedOutput("hourly_capacity", _HOURLY, _last_revision)
+CLEAN_READINGS = KeyedOutput(
+    "clean_readings", f"{_READING}, capacity BIGINT", _clean, lambda: time_slice("observed_at", DAY)
+)
+HOURLY_CAPACITY = KeyedOutput(
+    "hourly_capacity", _HOURLY, _last_revision, lambda: time_slice("hour_start", DAY)
+)
 _LAST_READINGS = KeyedOutput(
-    "last_readings", f"{_READING}, hour BIGINT", _last_of_each_hour, sort_by=["hour", *STATION]
+    "last_readings",
+    f"{_READING}, hour BIGINT",
+    _last_of_each_hour,
+    lambda: time_slice("observed_at", DAY),
+    sort_by=["hour"],
 )
 
 
@@ -76,14 +84,14 @@ def stream_hourly_capacity(
 
     def revise(batch: DataFrame) -> None:
         arrived = last_readings.merge(batch)
-        first, last = arrived.agg(F.min("hour"), F.max("hour")).first()
+        hours = arrived.agg(F.collect_set("hour")).first()[0]
         touched = arrived.select("network_id", "hour").distinct()
 
         def in_touched_hours(stored: DataFrame) -> DataFrame:
-            recent = stored.where(F.col("hour").between(first, last))
+            recent = stored.where(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
             return lookup(recent, touched, touched.columns, "left_semi")
 
-        totals = _hourly_totals(last_readings.read(in_touched_hours))
+        totals = _hourly_totals(last_readings.read(in_touched_hours, last_readings.last_touched()))
         hourly.merge(totals.withColumn("revision", F.lit(hourly.next_version())))
 
     (readings,) = run.follow("station_readings")

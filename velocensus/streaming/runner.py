@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velocensus.session import together
 from velocensus.sources.inputs import Inputs, parse_tasks
@@ -63,10 +62,11 @@ class StreamRun:
         return together(self.spark, *(partial(self._follow, name) for name in tables))
 
     def output(self, output: KeyedOutput, initial: Rows | None = None) -> MergedTable:
-        """A table that the stream keeps current, and compacts when it ends."""
+        """A table that the stream keeps current. It is compacted at the start and at the end."""
         table = MergedTable(self.spark, self.warehouse.folder, output, initial)
         if initial:
             table.ensure()
+        table.compact()
         self._outputs.append(table)
         return table
 
@@ -78,9 +78,7 @@ class StreamRun:
         """Add unusable rows to the stream's quarantine, which holds each of them once."""
         self._quarantine(name).merge(rows)
 
-    def process(
-        self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
-    ) -> None:
+    def process(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Hand each batch to ``handle``. After a stop, the unfinished batch comes again."""
 
         def handle_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -88,13 +86,12 @@ class StreamRun:
                 handle(batch)
 
         interval = self._pace.interval
-        writer = (
+        query = (
             stream.writeStream.foreachBatch(handle_batch)
-            .outputMode(mode)
             .option("checkpointLocation", f"{self._home}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        query = writer.start() if mode == "append" else self._start_stateful(writer)
         try:
             query.awaitTermination()
         finally:
@@ -110,23 +107,12 @@ class StreamRun:
             self._quarantines[name] = self.memory(kept)
         return self._quarantines[name]
 
-    def _start_stateful(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start with at most one state store per core, as Spark never coalesces those."""
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(setting, usual)
-
     def _follow(self, name: str) -> DataFrame:
         rows, paths = self.inputs.table(name), self.inputs.paths(name)
         if (file := Location(self.spark, paths[0])).is_file():
             paths = self._deal_out(name, rows, file)
         waiting = sum(Location(self.spark, path).count_data_files() for path in paths)
-        # A table that a job wrote grows by new folders, so the stream watches all of them.
-        watched = paths[0] if paths[0].endswith(".parquet") else f"{posixpath.dirname(paths[0])}/*"
+        watched = paths[0] if paths[0].endswith(".parquet") else self._versions_pattern(paths)
         return (
             self.spark.readStream.schema(rows.schema)
             .option("maxFilesPerTrigger", self._pace.files_per_batch(waiting))
@@ -135,6 +121,14 @@ class StreamRun:
             .select(*rows.columns)
         )
 
+    def _versions_pattern(self, paths: list[str]) -> str:
+        """A job's finished, current folders and, for a stream that keeps running, those to come."""
+        table, names = posixpath.dirname(paths[0]), [posixpath.basename(path) for path in paths]
+        if self._pace.interval:
+            last = f"{StoredTable(self.spark, table, None).next_version() - 1:08d}"
+            names += [f"{last[:at]}[{int(d) + 1}-9]*" for at, d in enumerate(last) if d != "9"]
+        return f"{table}/{{{','.join(names)}}}"
+
     def _deal_out(self, name: str, rows: DataFrame, file: Location) -> list[str]:
         """Deal a single file out by ranges of ids, since a batch is made of whole files.
 
