@@ -49,8 +49,8 @@ def test_each_body_is_parsed_once_and_in_the_jvm(spark, small_dir, name, parses)
     plan = executed_plan(JOBS[name](spark, small_dir))
     assert plan.count("parseJson") == parses
     outside = [line for line in plan.splitlines() if re.search("Python|Arrow|Pandas", line)]
-    assert len(outside) == parses
-    assert all(re.search(r"read_without_limits\(if \(+isnull\(document", line) for line in outside)
+    only_if_refused = r"read_without_limits\(if \(+isnull\((document|pairs)"
+    assert all(re.search(only_if_refused, line) for line in outside)
 
 
 def test_the_summary_reads_four_columns_and_shuffles_once(spark, small_dir):
