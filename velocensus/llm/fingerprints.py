@@ -36,15 +36,19 @@ def with_fingerprints(
 
 def winnow(hashes: Column, window: int) -> Column:
     """The rightmost minimum of every window over ``hashes``, each once, as ``hash, position``."""
-    spans = _for_each_start(hashes, window, lambda at: F.slice(hashes, at + 1, window))
-    chosen = F.transform(
-        spans,
-        lambda span, at: at + F.size(span) - F.array_position(F.reverse(span), F.array_min(span)),
-    )
-    return F.transform(
-        F.array_distinct(chosen).cast("array<int>"),
-        lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")),
-    )
+
+    def least(start: Column) -> Column:
+        return F.least(*(F.get(hashes, start + step) for step in range(window)), F.lit(None))
+
+    def last_place(value: Column, start: Column) -> Column:
+        places = [start + step for step in reversed(range(window))]
+        return F.coalesce(*(F.when(F.get(hashes, at) == value, at) for at in places))
+
+    def without_repeats(places: Column) -> Column:
+        return F.filter(places, lambda at, number: ~at.eqNullSafe(F.get(places, number - 1)))
+
+    chosen = let(F.transform(_for_each_start(hashes, window, least), last_place), without_repeats)
+    return F.transform(chosen, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
 
 
 def likeness(one: Column, other: Column) -> Column:
