@@ -1,10 +1,17 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.llm.frames import with_value
-from velocensus.storage.scratch import materialize
+from velocensus.operators.areas import lowest_connected
+from velocensus.storage.scratch import materialize, materialize_measuring
+
+# One task solves a graph of this many edges in less time than a distributed pass takes to start.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,13 +19,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes. Each pass is written out, no pass has more edges than the
     one before, and the passes grow with the logarithm of the longest chain. A node's neighbours
-    are only ever aggregated, so it may have any number of them.
+    are only ever aggregated, so it may have any number of them. Once few enough edges are left, a
+    task finishes the work.
     """
     oriented = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = materialize(oriented.where("node != parent").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges
+    edges, seen = materialize_measuring(oriented.where("node != parent"), count=F.count("*"))
+    while seen["count"] > EDGES_PER_TASK:
+        if _are_stars(edges):
+            return edges
+        contracted = _small_star(_large_star(edges)).distinct()
+        edges, seen = materialize_measuring(contracted, count=F.count("*"))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if few := list(batches):
+            yield from lowest_connected(pa.Table.from_batches(few)).to_batches()
+
+    roots = edges.toDF("one", "other").repartition(1).mapInArrow(finish, "node long, root long")
+    return materialize(roots.toDF("node", "parent").where("node != parent"))
 
 
 def _with_least_parent(edges: DataFrame, of: str) -> DataFrame:

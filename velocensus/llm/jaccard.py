@@ -198,6 +198,7 @@ def _neighbourhoods(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> t
     commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "signature")
     followers = materialize(
         lookup(signatures, shared, ["signature"], "inner")
+        .repartition("set_id")
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place >= needed")
         .select("leader", "set_id", "doc_id", "weight")

@@ -21,7 +21,9 @@ from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TEXT_BYTES_PER_RANGE = 24 << 20
+# The signatures of this much text fit one task. Ranges fall on tasks by hash, so few would clump.
+_BYTES_PER_RANGE = 24 << 20
+_RANGES_PER_CORE = 8
 _TALLY_COLUMNS = ["doc_id", "parity", "shared", "needed", "n_shingles"]
 _TALLY = ", ".join(f"{name} long" for name in _TALLY_COLUMNS)
 _PACKET = f"range long, signatures array<long>, owners array<long>, tallies array<struct<{_TALLY}>>"
@@ -35,7 +37,8 @@ def tally_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFram
     rows says how many are ``needed``. ``n_shingles`` is set in exactly one row per input row.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(shuffle_partitions(texts), math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE))
+    for_balance = _RANGES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    ranges = max(shuffle_partitions(texts), for_balance, math.ceil(text_bytes / _BYTES_PER_RANGE))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
