@@ -21,7 +21,7 @@ from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_CHUNKS_KEPT_PER_TASK = 4096
+_CHUNKS_KEPT_PER_TASK = 1024
 
 
 def encode(
