@@ -75,9 +75,10 @@ def similarity_groups(
 
         stars = connected_components(spanning_links(_single_blocks(members)).union(copies))
         if most_blocks > 1:
-            crowded = _mark_strays(members.where("blocks > 1"), stars)
-            across = spanning_links(_block_pairs(crowded, block_shingles))
-            stars = connected_components(across.union(stars))
+            crowded, strays = _mark_strays(members.where("blocks > 1"), stars)
+            if strays:
+                across = spanning_links(_block_pairs(crowded, block_shingles))
+                stars = connected_components(across.union(stars))
         return _with_component(sizes, stars)
 
     with prompt_shuffle_cleanup(docs):
@@ -223,15 +224,16 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return members.selectExpr("leader", "set_id", f"explode({blocks}) AS tile")
 
 
-def _mark_strays(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Tell which members are outside the largest component of their neighbourhood."""
+def _mark_strays(members: DataFrame, stars: DataFrame) -> tuple[DataFrame, int]:
+    """Mark and count the members outside the largest component of their neighbourhood."""
     labelled = _with_component(members, stars)
     counts = labelled.groupBy("leader", "component_id").count()
     main = counts.groupBy("leader").agg(F.expr("max(struct(count, component_id)) AS main"))
     marked = lookup(labelled, main, ["leader"]).selectExpr(
         "leader", "set_id", "weight", "blocks", "component_id != main.component_id AS stray"
     )
-    return materialize(marked)
+    marked, seen = materialize_measuring(marked, strays=F.count_if("stray"))
+    return marked, seen["strays"]
 
 
 def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
