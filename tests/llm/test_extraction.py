@@ -19,7 +19,9 @@ def links(count):
     return "".join(f'<li><a href="/{n}">Another story, number {n}.</a>' for n in range(count))
 
 
-LINES = ["Tides", sentences("sea", 7), "Ebb", "Yes.", "salt", "sand", sentences("moon", 5), "So it is"]
+LINES = [
+    "Tides", sentences("sea", 7), "Ebb", "Yes.", "salt", "sand", sentences("moon", 5), "So it is"
+]
 TITLE = f"<h1>{LINES[0]}</h1>"
 BODY = "<p>{}<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}<blockquote>{}</blockquote>".format(
     *LINES[1:]
@@ -37,8 +39,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{sentences("side", 9)}</div></div>""",
     "nameless": f"""<div><ul>{links(9)}</ul></div><div><p>{NOTE}</p></div><div><div>{TITLE}{BODY}
         </div><div><h3>About</h3><p>{BLURB}</div></div><div>{COMMENTS}</div><div>{NOTE}</div>""",
-    "scrambled": f"""<div class="q1">{NOTE}</div><div class="zz">{TITLE}{BODY}<div class="k">Buy, now!
-        </div><ul class="m">{links(4)}</ul></div><div class="w">
+    "scrambled": f"""<div class="q1">{NOTE}</div><div class="zz">{TITLE}{BODY}
+        <div class="k">Buy, now!</div><ul class="m">{links(4)}</ul></div><div class="w">
         {COMMENTS.replace("<div>", '<div class="c">')}</div>""",
     "table": f"""<form><table><tr><td><ul>{links(9)}</ul><td>{TITLE}{BODY}<td><p>Offer<p>{BLURB}
         <tr><td>{NOTE}</table></form>""",

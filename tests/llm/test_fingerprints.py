@@ -22,7 +22,9 @@ def test_each_window_gives_its_rightmost_minimum(spark, window):
     table = spark.createDataFrame(lists, "hashes array<long>")
     for hashes, chosen in table.select("hashes", winnow(F.col("hashes"), window)).collect():
         places = range(len(hashes))
-        spans = [places[start : start + window] for start in places[: max(len(places) - window, 0) + 1]]
+        spans = [
+            places[start : start + window] for start in places[: max(len(places) - window, 0) + 1]
+        ]
         expected = {min(span, key=lambda at: (hashes[at], -at)) for span in spans}
         assert chosen == [(hashes[at], at) for at in sorted(expected)]
 

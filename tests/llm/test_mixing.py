@@ -24,7 +24,9 @@ def weights(spark, *pairs):
 
 def poisson_quantile(mean: float, draw: float) -> int:
     count = total = 0
-    while (total := total + math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))) < draw:
+    while (
+        total := total + math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
+    ) < draw:
         count += 1
     return count
 

@@ -18,7 +18,9 @@ def table(spark, rows):
 
 def clustered(count):
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(30, 16))[np.arange(count) % 30] + chance.normal(0, 0.2, (count, 16))
+    points = chance.normal(size=(30, 16))[np.arange(count) % 30] + chance.normal(
+        0, 0.2, (count, 16)
+    )
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -71,7 +73,9 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1e200, 0.0]), (2, [1e-200]), (3, [3.0, 0.0, 4.0])]
     vectors = table(spark, [*enumerate(unusable, 10), (None, [1.0]), *usable, *usable])
-    vectors = vectors.withColumns({name: F.lit("mine") for name in ("id", "vector", "part", "score")})
+    vectors = vectors.withColumns(
+        {name: F.lit("mine") for name in ("id", "vector", "part", "score")}
+    )
     near = pytest.approx(0.6)
     assert sorted(search(build_index(vectors), vectors).collect()) == [
         (1, 1, 2, 1),

@@ -55,7 +55,9 @@ def test_held_out_labels_teach_nothing(spark, medium_dir, tmp_path):
 
 
 def test_all_of_a_long_text_counts(spark, model):
-    good, spoilt = scores(spark, model, [prose(500, 40_000), prose(500, 3000) + shouting(1, 40_000)])
+    good, spoilt = scores(
+        spark, model, [prose(500, 40_000), prose(500, 3000) + shouting(1, 40_000)]
+    )
     assert good > 0.9 and spoilt < 0.1
 
 

@@ -29,7 +29,9 @@ def test_a_change_moves_only_the_keys_of_the_changed_shard(spark):
     eight = equal_shards(8)
     layouts = [eight, equal_shards(9), eight | {2: 0}, eight | {5: 2}]
     rows = spark.range(9000).select([shard_of("id", each) for each in layouts]).collect()
-    assert all(grown in (before, 8) and heavier in (before, 5) for before, grown, _, heavier in rows)
+    assert all(
+        grown in (before, 8) and heavier in (before, 5) for before, grown, _, heavier in rows
+    )
     assert all((shrunk != before) == (before == 2) for before, _, shrunk, _ in rows)
     assert sum(row[1] == 8 for row in rows) == pytest.approx(1000, rel=0.1)
 

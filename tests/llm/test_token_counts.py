@@ -39,7 +39,9 @@ def test_ties_and_unknown_characters(spark, seed):
     chance = random.Random(seed)
     pieces = ["".join(chance.choices("ab▁c", [4, 4, 1, 1], k=n % 5 + 1)) for n in range(60)]
     # Scores in step with the length make most splits of a word tie.
-    scores = {piece: -float(len(piece) + (chance.random() < 0.1)) for piece in pieces if piece != "c"}
+    scores = {
+        piece: -float(len(piece) + (chance.random() < 0.1)) for piece in pieces if piece != "c"
+    }
     texts = ["".join(chance.choices("ab cé", [8, 8, 2, 2, 1], k=n % 40)) for n in range(600)]
     tied = Vocabulary(scores, byte_fallback=False)
     assert counts(spark, texts, tied) == expected_counts(texts, tied)

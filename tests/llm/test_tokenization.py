@@ -16,7 +16,9 @@ from velocensus.llm import queries, tokenization
 from velocensus.llm.byte_bpe import LONGEST_CHUNK, Codec, chunk_texts, read_tokenizer
 from velocensus.llm.tables import tokenizer_file
 
-PIECES = [" ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "'", "s", "ll", "the", "é", "à", "9", "!", "漢"]
+PIECES = [
+    " ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "'", "s", "ll", "the", "é", "à", "9", "!", "漢"
+]
 PIECES += ["🙂", "<|endoftext|>", "<|", "\ufffd", "\x00", "international"]
 
 
@@ -75,7 +77,9 @@ def test_odd_long_and_repeated_texts(spark, bpe_file, library, shared_chunks):
     jumble = "".join(random.Random(0).choices(PIECES, k=20_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, jumble, jumble[777:], prose(0, 30_000), "ab" * 40_000]
     docs = documents(spark, texts)
-    rows = tokenization.encode(docs, bpe_file, round_trip=True, shared_chunks=shared_chunks).collect()
+    rows = tokenization.encode(
+        docs, bpe_file, round_trip=True, shared_chunks=shared_chunks
+    ).collect()
     assert [row.token_ids for row in rows] == [library_ids(library, text) for text in texts]
     assert [row.decoded for row in rows] == [text or "" for text in texts]
 
@@ -83,7 +87,9 @@ def test_odd_long_and_repeated_texts(spark, bpe_file, library, shared_chunks):
 def test_a_very_long_run_of_white_space(codec, library):
     text = "a" + " " * 1_200_000 + "b"
     (chunks,) = chunk_texts(pa.array([text]))
-    assert codec.join([codec.encode(each.decode()) for each in chunks]) == library_ids(library, text)
+    assert codec.join([codec.encode(each.decode()) for each in chunks]) == library_ids(
+        library, text
+    )
 
 
 def test_decoding_any_ids(spark, bpe_file, library):

@@ -3,7 +3,8 @@
 The blocks of an article share a path of tags from the root, and are long and full of punctuation.
 So text and punctuation are summed per path, and their ratios per block and per container are fused
 into a score. The scores are smoothed over the tree of paths, which lifts the headings and lists
-beside the best path and sinks what lies in other boxes. The paths above a threshold are the content.
+beside the best path and sinks what lies in other boxes. The paths above a threshold are the
+content.
 """
 
 import re
@@ -24,7 +25,8 @@ _PUNCTUATION = re.compile("[.,;:!?،।、。！，：；？]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Tags that lay a page out, as against those that structure a text.
 _BOXES = frozenset(
-    "article aside body center details dialog div fieldset footer form header main nav section".split()
+    "article aside body center details dialog div fieldset footer form header main nav "
+    "section".split()
 )
 # Tags whose content belongs to the text around them, whatever they are wrapped in.
 _INSETS = frozenset("blockquote figure h1 pre table".split())
@@ -64,8 +66,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
     """Add ``text``: each page's article, without what surrounds it and without reader comments.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
-    are joined in page order by line feeds; ``<br>`` ends a block too. A path is kept if its smoothed
-    score reaches ``threshold`` times the best path's own.
+    are joined in page order by line feeds; ``<br>`` ends a block too. A path is kept if its
+    smoothed score reaches ``threshold`` times the best path's own.
 
     The text is empty if the HTML is null or empty or has no article. Broken, cut, deep and long
     pages are read in full. Each row is taken by itself, with no shuffle.

@@ -18,7 +18,8 @@ def prompt_shuffle_cleanup(rows: DataFrame) -> Iterator[None]:
 
     This suits steps whose results are all written out, so that none is computed again.
     """
-    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf = rows.sparkSession.conf
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(setting)
     conf.set(setting, "true")
     try:

@@ -57,9 +57,9 @@ def similarity_groups(
     its distinct runs of ``width`` words, as 64-bit hashes, or all its words as one if they are
     fewer. Two documents link if their Jaccard similarity is at least ``threshold``.
 
-    No link is missed and no pairs are listed. The blocks of a large neighbourhood are first compared
-    within themselves. Only the sets that this leaves outside its main component are then compared
-    with all blocks, so a huge group of near copies costs time in proportion to its size.
+    No link is missed and no pairs are listed. The blocks of a large neighbourhood are first
+    compared within themselves. Only the sets that this leaves outside its main component are then
+    compared with all blocks, so a huge group of near copies costs time in proportion to its size.
 
     Null, empty and blank texts have an empty set and link with nothing. The key is an integer; rows
     that share one are one document with all their links, and rows without one have no component.
@@ -126,7 +126,9 @@ def drop_near_duplicates(
     if not seen["repeats"]:
         return kept
     place = F.row_number().over(Window.partitionBy(key).orderBy(text))
-    return kept.union(judged.where(stays).withColumn(stays, place).where(f"{stays} = 1").drop(stays))
+    return kept.union(
+        judged.where(stays).withColumn(stays, place).where(f"{stays} = 1").drop(stays)
+    )
 
 
 def _sent_if_few(ids: DataFrame, count: int) -> DataFrame:
@@ -168,7 +170,9 @@ def _distinct_sets(
     return sizes, sets, copies.select("doc_id", "first_id")
 
 
-def _neighbourhoods(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> tuple[DataFrame, int]:
+def _neighbourhoods(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> tuple[
+    DataFrame, int
+]:
     """``leader, set_id, doc_id, weight, anchor, blocks`` per member, and the most blocks.
 
     Two sets that share ``needed`` signatures still share the rarest of them after each has given
@@ -218,9 +222,8 @@ def _neighbourhoods(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> t
 
 def _single_blocks(members: DataFrame) -> DataFrame:
     """A tile per block. One member is in all blocks, which usually ties them together at once."""
-    blocks = (
-        "if(set_id = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(leader, set_id), blocks)))"
-    )
+    own = "pmod(xxhash64(leader, set_id), blocks)"
+    blocks = f"if(set_id = anchor, sequence(0, blocks - 1), array({own}))"
     return members.selectExpr("leader", "set_id", f"explode({blocks}) AS tile")
 
 
@@ -237,7 +240,7 @@ def _mark_strays(members: DataFrame, stars: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
-    """A tile for each block of strays with every other block; none for two blocks without strays."""
+    """A tile for each block of strays with every other block; none without strays."""
 
     def blocks_of(chosen: str) -> str:
         return f"least(ceil(sum(if({chosen}, weight, 0)) / {block_shingles}), count_if({chosen}))"
@@ -246,13 +249,17 @@ def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
         F.expr(blocks_of("stray")).alias("loose"),
         F.expr(f"{blocks_of('stray')} + {blocks_of('NOT stray')}").alias("total"),
     )
-    block = "if(stray, pmod(xxhash64(set_id), loose), loose + pmod(xxhash64(set_id), total - loose))"
+    block = (
+        "if(stray, pmod(xxhash64(set_id), loose), loose + pmod(xxhash64(set_id), total - loose))"
+    )
     return (
         lookup(members, sizes.where("loose > 0"), ["leader"], "inner")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, if(stray, total, loose) - 1))"))
         .where("other != block OR total = 1")
-        .selectExpr("leader", "set_id", "least(block, other) * total + greatest(block, other) AS tile")
+        .selectExpr(
+            "leader", "set_id", "least(block, other) * total + greatest(block, other) AS tile"
+        )
     )
 
 

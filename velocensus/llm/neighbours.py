@@ -91,7 +91,9 @@ def search(
         ranked = np.argsort(-router.odds(_units(values, router.dimensions)))
         rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
         tried = ((np.arange(len(sizes)) < wanted) | (rows_before <= k)) & (sizes[ranked] > 0)
-        return pa.ListArray.from_arrays(offsets_of(tried.sum(axis=1)), ranked[tried].astype("int32"))
+        return pa.ListArray.from_arrays(
+            offsets_of(tried.sum(axis=1)), ranked[tried].astype("int32")
+        )
 
     routed = materialize(_usable(queries, key, vector).withColumn("part", route("vector")))
     asking = routed.withColumn("part", F.explode("part"))
@@ -110,7 +112,7 @@ def search(
 
 
 def measure_recall(index: Index, queries: DataFrame, k: int = 5, **columns: str) -> float:
-    """The share of the queries' true ``k`` nearest rows that ``search`` finds; 1 if there are none."""
+    """The share of the queries' true ``k`` nearest rows that ``search`` finds, or 1 of none."""
     exact = search(index, queries, k, probes=index.router.partitions, **columns)
     found = search(index, queries, k, **columns).selectExpr("query_id", "vec_id", "1 AS hit")
     share = exact.join(found, ["query_id", "vec_id"], "left").selectExpr("nvl(avg(nvl(hit, 0)), 1)")

@@ -139,5 +139,7 @@ class PartEnum:
         if band not in self._salts:
             top = self._band_tops[band]
             groups = math.ceil(_GROUPS_PER_DIFFERENCE * self._differences(top, top)) + _SPARE_GROUPS
-            self._salts[band] = scrambled(np.arange(groups * _PARTS, dtype=np.uint64) + (band << 48))
+            self._salts[band] = scrambled(
+                np.arange(groups * _PARTS, dtype=np.uint64) + (band << 48)
+            )
         return self._salts[band]

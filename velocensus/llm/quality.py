@@ -51,7 +51,8 @@ def fit_quality(
     the same half, or calibration would see texts that a dictionary has memorised.
 
     Labels are ignored if they are null or neither 0 nor 1, have no document, or contradict each
-    other. A key counts once. With no labels every score is 0.5, and with one kind it leans that way.
+    other. A key counts once. With no labels every score is 0.5, and with one kind it leans that
+    way.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     agreed = (
@@ -117,7 +118,9 @@ def _features(text: str, bad: bytes, good: bytes) -> list[Column]:
         )
 
         def saved(data: bytes) -> int:
-            passages = (data[at : at + _PASSAGE_BYTES] for at in range(0, len(data), _PASSAGE_BYTES))
+            passages = (
+                data[at : at + _PASSAGE_BYTES] for at in range(0, len(data), _PASSAGE_BYTES)
+            )
             return sum(len(with_bad(each)) - len(with_good(each)) for each in passages)
 
         for texts in text_slices(batches):

@@ -56,7 +56,7 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule. Without one it is allowed."""
+    """Whether each page's URL is allowed or blocked, and by which rule. No rule means allowed."""
     rules = spark.range(1, numPartitions=1).select(F.explode(F.lit([*map(list, URL_RULES)])))
     rules = rules.selectExpr("col[0] AS host", "col[1] AS path", "col[2] AS verdict")
     judged = url_rules.judge_urls(read_table(spark, input_dir, "pages"), rules)

@@ -63,7 +63,9 @@ def assign_shards(
     place, start = unused_name(rows, "_place"), unused_name(rows, "_start")
     placed = rows.withColumn(
         place,
-        F.struct(shard_of(key, weights, seed).alias("shard"), F.floor(draw * slices).alias("slice")),
+        F.struct(
+            shard_of(key, weights, seed).alias("shard"), F.floor(draw * slices).alias("slice")
+        ),
     )
     sizes = placed.groupBy(F.col(place).alias("key")).count()
     ends = F.sum("count").over(Window.partitionBy("key.shard").orderBy("key.slice"))
@@ -78,5 +80,5 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with a subfolder ``shard=N`` each, whose files by name are in slot order."""
+    """Write a new folder of subfolders ``shard=N``, whose files by name are in slot order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

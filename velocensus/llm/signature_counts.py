@@ -96,10 +96,9 @@ def _count_shared(packets: pa.Table) -> pa.Table:
     met = order[_first_and_repeated(signatures[order])[1]]
     hits = pa.table({"doc_id": owners.take(met), "parity": signatures[met] & 1}).drop_null()
     counted = hits.group_by(hits.column_names, use_threads=False).aggregate([([], "count_all")])
-    return pa.concat_tables(
-        [pa.table(tallies.flatten(), _TALLY_COLUMNS), counted.rename_columns({"count_all": "shared"})],
-        promote_options="default",
-    ).combine_chunks()
+    passed_on = pa.table(tallies.flatten(), _TALLY_COLUMNS)
+    both = [passed_on, counted.rename_columns({"count_all": "shared"})]
+    return pa.concat_tables(both, promote_options="default").combine_chunks()
 
 
 def _first_and_repeated(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

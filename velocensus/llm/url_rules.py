@@ -83,7 +83,9 @@ def _intervals(rules: DataFrame) -> DataFrame:
         .groupBy(_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
         .agg(F.max("verdict").alias("verdict"))
     )
-    rule = "struct(length(host || path) AS size, length(host) AS tie, host || path AS name, verdict)"
+    rule = (
+        "struct(length(host || path) AS size, length(host) AS tie, host || path AS name, verdict)"
+    )
     return distinct.select(
         _key(_reversed_labels("host"), "path").alias("key"),
         F.size(_reversed_labels("host")).alias("labels"),
@@ -113,7 +115,9 @@ def _sweep(probes: DataFrame, intervals: DataFrame, bounds: list) -> DataFrame:
         F.struct("key", F.lit(1).alias("step")),
         F.struct(end.alias("key"), F.lit(-1).alias("step")),
     )
-    ends = intervals.withColumn("range", F.explode(reached)).select("range", "rule", F.inline(steps))
+    ends = intervals.withColumn("range", F.explode(reached)).select(
+        "range", "rule", F.inline(steps)
+    )
     keys = probes.withColumns({"range": range_number(F.col("key"), bounds), "step": F.lit(0)})
 
     def so_far(*partition: str) -> Window:
