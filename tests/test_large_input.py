@@ -27,7 +27,9 @@ def test_weather_bodies(spark, tmp_path):
     rows = [(n, 0.0, 0.0, at(), 200, body) for n, body in enumerate(bodies)]
     scanned = scans.weather_scan(spark, write_tables(tmp_path, weather_responses=rows))
     assert [row[-2:] for row in sorted(scanned.collect())] == (
-        [(5.0, None)] * len(EXTRAS) + [(None, "malformed")] * len(DAMAGED) + [(None, "no_temperature")]
+        [(5.0, None)] * len(EXTRAS) + [(None, "malformed")] * len(DAMAGED) + [
+            (None, "no_temperature")
+        ]
     )
 
 
@@ -39,7 +41,9 @@ def test_polls_details_and_snapshots(spark, tmp_path):
             (n, n, at(), 200, padded(body, EXTRAS[1]))
             for n, body in enumerate([listing, make.THROTTLED, listing])
         ],
-        detail_responses=[(1, 0, "n", at(), 200, padded(make.detail((3, None), (1, 2)), EXTRAS[2]))],
+        detail_responses=[
+            (1, 0, "n", at(), 200, padded(make.detail((3, None), (1, 2)), EXTRAS[2]))
+        ],
         capacity_snapshots=[(n, at(), padded('{"Fir": null}', EXTRAS[1])) for n in range(3)],
     )
     assert sorted(rows_of(capacity.source_fallback(spark, folder))) == [

@@ -246,6 +246,8 @@ def test_archiving_after_a_stop_loses_and_repeats_no_response(spark, small_dir,
     again = history.response_archive(spark, output_dir, output_dir)
     assert again.where("verdict = 'archived'").isEmpty()
     for service, log in load(small_dir).logs.items():
-        halves = [stored_rows(output_dir, f"{kind}{service}_responses") for kind in ("", "archived_")]
+        halves = [
+            stored_rows(output_dir, f"{kind}{service}_responses") for kind in ("", "archived_")
+        ]
         assert all(halves)
         assert_same_rows([row.values() for half in halves for row in half], set(log))

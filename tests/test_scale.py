@@ -38,7 +38,9 @@ def test_the_weather_snapshot_is_one_ordered_object_across_files(spark, odd_dir,
     with settings(spark, AS_IF_LARGE):
         assert len(JOBS["weather_snapshot"](spark, odd_dir, output_dir).inputFiles()) > 1
     snapshot = json.loads(stored_text(output_dir, "weather_snapshot"))
-    assert list(snapshot.items()) == [row[::2] for row in EXPECTED["weather_snapshot"](load(odd_dir))]
+    assert list(snapshot.items()) == [
+        row[::2] for row in EXPECTED["weather_snapshot"](load(odd_dir))
+    ]
 
 
 @pytest.mark.parametrize(

@@ -103,8 +103,9 @@ def fetch_missing(
     """Answer distinct requests, asking the source for those that have no stored answer.
 
     Writing is the only thing ever done with what the source returns, so no later action can ask
-    again. Each wave is stored by itself, and a stop loses one at most. There are at least ``waves``,
-    and as many more as keep them small, unless the logs answer, which costs nothing to repeat.
+    again. Each wave is stored by itself, and a stop loses one at most. There are at least
+    ``waves``, and as many more as keep them small, unless the logs answer, which costs nothing to
+    repeat.
     """
     if waves < 1:
         raise ValueError("There must be at least one wave.")

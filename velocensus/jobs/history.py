@@ -29,7 +29,9 @@ def report_backfill(
     and the fact table is not changed. Returns the summaries of the logged days.
     """
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
-    days = history.logged_days(inputs.table("weather_responses"), inputs.table("directory_responses"))
+    days = history.logged_days(
+        inputs.table("weather_responses"), inputs.table("directory_responses")
+    )
     summaries = materialize_outcome(lambda: _daily_summaries(inputs, days))
     table = warehouse.table("daily_summaries", summaries.schema)
     table.replace(table.read().where(~F.col("report_day").isin(days)).unionByName(summaries))
@@ -44,15 +46,18 @@ def response_archive(
 ) -> DataFrame:
     """Split the response logs into what refreshes still need and an archive of the rest.
 
-    A response is ``recent`` within the retention before the newest of all, ``needed`` if it is older
-    but a refresh would use it, and otherwise ``archived``. The output folder gets the remaining logs
-    and ``archived_*`` in one commit. What an earlier run archived there stays archived.
+    A response is ``recent`` within the retention before the newest of all, ``needed`` if it is
+    older but a refresh would use it, and otherwise ``archived``. The output folder gets the
+    remaining logs and ``archived_*`` in one commit. What an earlier run archived there stays
+    archived.
     """
     if retention_hours < 0:
         raise ValueError("The retention must not be negative.")
     inputs, warehouse = steps.open_folders(spark, input_dir, output_dir)
     logs = {service: inputs.table(f"{service}_responses") for service in schemas.SERVICES}
-    measured, assessed = temperatures(parse_weather(inputs.weather())), poll_status(spark, input_dir)
+    measured, assessed = temperatures(parse_weather(inputs.weather())), poll_status(
+        spark, input_dir
+    )
     verdicts = history.response_verdicts(logs, measured, assessed, retention_hours)
 
     def split(service: str, commit: Commit) -> DataFrame:

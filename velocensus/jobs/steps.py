@@ -152,7 +152,9 @@ def report_unreadable(warehouse: Warehouse, saved: DataFrame) -> None:
 
 def save_snapshots(warehouse: Warehouse, assessed: DataFrame) -> DataFrame:
     """Overwrite each feed's snapshot from its latest ok poll, if it has one, and keep the rest."""
-    return warehouse.snapshots.replace(polls.current_snapshots(assessed, warehouse.snapshots.read()))
+    return warehouse.snapshots.replace(
+        polls.current_snapshots(assessed, warehouse.snapshots.read())
+    )
 
 
 def stage_capacity(inputs: Inputs, warehouse: Warehouse) -> Updates:

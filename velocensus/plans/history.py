@@ -88,7 +88,9 @@ def _carried_forward(
     updates: DataFrame, column: str, order: Sequence[str], days: list[date]
 ) -> Updates:
     """The update that is last by ``order`` among those fetched up to each day, per city name."""
-    daily = updates.groupBy(bare_name("label").alias("city"), F.expr("date(fetched_at) AS day")).agg(
+    daily = updates.groupBy(
+        bare_name("label").alias("city"), F.expr("date(fetched_at) AS day")
+    ).agg(
         F.max(F.struct(*order, column)).alias("best")
     )
     by_day = Window.partitionBy("city").orderBy("day")

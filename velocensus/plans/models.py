@@ -95,7 +95,9 @@ def segment_cities(facts: DataFrame, segments: int, seed: int) -> Fitted:
     if seen["cities"]:
         scaled = [_standardised(name, *seen[name]) for name in _SEGMENT_FEATURES]
         cities = cities.withColumn("features", F.array(*scaled))
-        segment = _nearest_centre(sorted(_centres(cities, seen["cities"], segments, seed)))["segment"]
+        segment = _nearest_centre(
+            sorted(_centres(cities, seen["cities"], segments, seed))
+        )["segment"]
     else:
         segment = F.lit(None).cast("int")
 
@@ -120,7 +122,9 @@ def _centres(cities: DataFrame, count: int, wanted: int, seed: int) -> list[list
     model = KMeans(k=wanted, seed=seed, maxIter=_MOST_PASSES, tol=0.01).fit(vectors)
     sizes = model.summary.clusterSizes
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]
-    bands = _group_means(with_position(cities, ["pop", "id"]), F.expr(f"pos * {wanted} DIV {count}"))
+    bands = _group_means(
+        with_position(cities, ["pop", "id"]), F.expr(f"pos * {wanted} DIV {count}")
+    )
     if model.summary.trainingCost > 0.9 * bands[0]:
         _, centres = min(_settled(cities, start) for start in (centres, bands[1]))
     while len(centres) < wanted:

@@ -33,7 +33,9 @@ def reporting_networks(network_cities: DataFrame, readings: DataFrame) -> DataFr
     loads = readings.groupBy("network_id", span).count()
     loads = materialize(network_cities.where("city_id IS NOT NULL").join(loads, "network_id"))
     slices = loads.groupBy("city_id", "slice").agg(F.sum("count").alias("count"))
-    lanes = slices.groupBy("city_id").agg(F.expr(f"ceil(max(count) / {READINGS_PER_LANE}) AS lanes"))
+    lanes = slices.groupBy("city_id").agg(
+        F.expr(f"ceil(max(count) / {READINGS_PER_LANE}) AS lanes")
+    )
     homes = loads.select("network_id", "city_id", "city_point").distinct()
     return lookup(homes, lanes, ["city_id"], "inner").select(
         "network_id", "city_id", "city_point.*", "lanes"

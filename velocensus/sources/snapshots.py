@@ -86,12 +86,17 @@ def _member_lines(spark: SparkSession, path: str) -> DataFrame | None:
     """The ``pairs`` of each ``line``, if the lines are a brace, whole members, and a brace."""
     lines = spark.read.text(path).selectExpr(
         "trim(value) AS text",
-        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS at",
+        "struct(_metadata.file_path, _metadata.file_block_start,"
+        " monotonically_increasing_id()) AS at",
     )
     numbered = with_position(lines, ["at"], "line")
     last = numbered.count() - 1
-    member = f"if(line = {last - 1}, text, if(endswith(text, ','), left(text, length(text) - 1), ''))"
-    parsed = parse_weather_snapshots(numbered.withColumn("body", F.expr(f"'{{' || {member} || '}}'")))
+    member = (
+        f"if(line = {last - 1}, text, if(endswith(text, ','), left(text, length(text) - 1), ''))"
+    )
+    parsed = parse_weather_snapshots(
+        numbered.withColumn("body", F.expr(f"'{{' || {member} || '}}'"))
+    )
     in_place = f"""CASE line WHEN 0 THEN text = '{{' WHEN {last} THEN text = '}}'
                              ELSE pairs IS NOT NULL AND size(pairs) > 0 END"""
     return parsed if last > 0 and parsed.where(f"NOT {in_place}").isEmpty() else None

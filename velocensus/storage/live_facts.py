@@ -35,7 +35,7 @@ def with_sources(facts: DataFrame) -> DataFrame:
 
 
 def near_batch(facts: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The fact rows that can match a batch on ``column``. For a small batch most files are skipped."""
+    """The fact rows that can match a batch on ``column``. A small batch skips most files."""
     values = batch.select(column).dropna().limit(_LOOKED_UP_VALUES + 1).collect()
     if len(values) > _LOOKED_UP_VALUES:
         return facts

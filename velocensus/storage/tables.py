@@ -214,7 +214,8 @@ class KeyedOutput:
     ``resolve`` reduces rows to one per key. It must give the same result however the rows are
     ordered, grouped or repeated, which also makes it harmless to merge a batch twice. ``part``
     gives the integer, the same for all versions of a key, by which the table is split. Within a
-    part, filters can skip files by the first column of ``sort_by`` and by the ``looked_up_by`` ones.
+    part, filters can skip files by the first column of ``sort_by`` and by the ``looked_up_by``
+    ones.
     """
 
     name: str
