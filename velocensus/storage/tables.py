@@ -199,7 +199,10 @@ class StoredTable:
         writer.save(f"{self._path}/{name}", self._format)
 
     def _load(
-        self, names: list[str], parts: Collection[int] | None = None, schema: StructType | None = None
+        self,
+        names: list[str],
+        parts: Collection[int] | None = None,
+        schema: StructType | None = None,
     ) -> DataFrame:
         paths = [f"{self._path}/{leaf}" for leaf in self._leaves(names, parts)]
         if not paths:
