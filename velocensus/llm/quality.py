@@ -18,9 +18,11 @@ ship_with_tasks(__name__)
 
 _LEVEL = 3
 # Texts are compressed in passages this long, as a longer one mostly becomes its own dictionary.
-_PASSAGE_BYTES = 2048
-# A dictionary needs several times its size in training text to hold only what is typical.
-_TRAINING_RATIO = 4
+_PASSAGE_BYTES = 1024
+# How much of a sampled document goes into the training of a dictionary.
+_EXCERPT_BYTES = 2048
+# A dictionary needs more training text than its size to hold only what is typical.
+_TRAINING_RATIO = 2
 _SMALLEST_DICTIONARY = 1024
 # Every text counts as this much longer, so that a few stray bytes cannot decide a short one.
 _PRIOR_BYTES = 100
@@ -86,19 +88,19 @@ def quality_score(model: QualityModel, text: str = "text") -> Column:
 
 
 def _dictionaries(sample: DataFrame, most_bytes: int) -> list[bytes]:
-    """The bad and the good dictionary, of one size so that neither wins by being larger."""
-    slack = F.greatest(F.octet_length("text") - _PASSAGE_BYTES, F.lit(0))
+    """The bad and the good dictionary. Calibration makes up for one being the larger."""
+    slack = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
     start = (uniform("text", F.lit("passage")) * slack).cast("int") + 1
-    passage = F.substring(F.col("text").cast("binary"), start, _PASSAGE_BYTES)
+    passage = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES)
     rows = sorted(sample.select(F.xxhash64("text"), "label", passage).distinct().collect())
     passages = [[bytes(data) for _, label, data in rows if label == kind] for kind in (0, 1)]
-    supported = min(sum(map(len, each)) for each in passages) // _TRAINING_RATIO
-    size = max(min(supported, most_bytes), _SMALLEST_DICTIONARY)
-    return [_dictionary(each, size) for each in passages]
+    return [_dictionary(each, most_bytes) for each in passages]
 
 
-def _dictionary(passages: list[bytes], size: int) -> bytes:
+def _dictionary(passages: list[bytes], most_bytes: int) -> bytes:
     """A trained dictionary, or the passages themselves if they are too few to train on."""
+    supported = sum(map(len, passages)) // _TRAINING_RATIO
+    size = max(min(supported, most_bytes), _SMALLEST_DICTIONARY)
     try:
         return zstandard.train_dictionary(size, passages, k=256, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
