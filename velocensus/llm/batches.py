@@ -1,4 +1,4 @@
-"""Arrow helpers for the code that runs inside tasks."""
+"""Arrow helpers that keep the working memory of Python tasks small."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -6,12 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a slice at a time, unless it has a batch size of its own.
+
+    A batch is held several times outside the heap, and by default one of texts is tens of MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
@@ -21,11 +32,13 @@ def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*cuts, len(texts)])]
 
 
-def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts of all batches in slices of bounded size, with null as the empty text."""
+def text_slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts of a task's batches in slices of bounded size, with null as the empty text."""
+    _release_freed_memory()
     for texts in batches:
-        for part in byte_slices(texts):
+        for part in byte_slices(texts, size):
             yield texts[part].fill_null("")
+    _release_freed_memory()
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
@@ -36,3 +49,9 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
 def place_in_run(keys: np.ndarray) -> np.ndarray:
     """For sorted ``keys``, how many equal ones come before each."""
     return np.arange(len(keys)) - np.searchsorted(keys, keys)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the most that any task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

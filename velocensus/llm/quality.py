@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.llm.batches import text_slices
+from velocensus.llm.batches import prefer_small_batches, text_slices
 from velocensus.llm.frames import bounded_sample, uniform
 from velocensus.session import ship_with_tasks
 from velocensus.storage.scratch import materialize, short_lived_scratch
@@ -56,6 +56,7 @@ def fit_quality(
     other. A key counts once. With no labels every score is 0.5, and with one kind it leans that
     way.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     agreed = (
         labels.where(F.col(label).isin(0, 1))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.llm.batches import byte_slices
+from velocensus.llm.batches import byte_slices, prefer_small_batches
 from velocensus.llm.frames import shuffle_partitions
 from velocensus.llm.partenum import PartEnum, scrambled, shingle_sets
 from velocensus.session import ship_with_tasks
@@ -36,6 +36,7 @@ def tally_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFram
     ``shared`` values add up to the number of its signatures that others have too, and one of the
     rows says how many are ``needed``. ``n_shingles`` is set in exactly one row per input row.
     """
+    prefer_small_batches(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     for_balance = _RANGES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
     ranges = max(shuffle_partitions(texts), for_balance, math.ceil(text_bytes / _BYTES_PER_RANGE))

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocensus.llm.batches import text_slices
+from velocensus.llm.batches import prefer_small_batches, text_slices
 from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,6 +57,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     Null and empty texts have 0 tokens. Each row is counted by itself, with no shuffle, and the
     search takes the same small memory for a word of any length.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("long")

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from velocensus.llm.batches import offsets_of, text_slices
+from velocensus.llm.batches import offsets_of, prefer_small_batches, text_slices
 from velocensus.llm.byte_bpe import Codec, chunk_texts, read_tokenizer
 from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _CHUNKS_KEPT_PER_TASK = 1024
+# Encoding and decoding a slice takes many times its size.
+_ENCODED_SLICE_BYTES = 256 << 10
 
 
 def encode(
@@ -42,6 +44,7 @@ def encode(
 
     Null and empty texts have no ids. Rows need no key: repeated rows stay repeated, in their order.
     """
+    prefer_small_batches(docs.sparkSession)
     broadcast = docs.sparkSession.sparkContext.broadcast
     tokenizer = broadcast(read_tokenizer(tokenizer_file))
     texts = docs.select(F.col(text).alias("text"))
@@ -57,7 +60,7 @@ def encode(
                 return np.frombuffer(packed, codec.id_type).tolist()
             return codec.encode(chunk.decode())
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, _ENCODED_SLICE_BYTES):
             lists = [
                 np.array(codec.join([chunk_ids(chunk) for chunk in chunks]), np.int32)
                 for chunks in chunk_texts(part)
