@@ -21,12 +21,12 @@ from velocensus.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The signatures of this much text fit one task. Ranges fall on tasks by hash, so few would clump.
+# The signatures of this much text fit one task.
 _BYTES_PER_RANGE = 24 << 20
 _RANGES_PER_CORE = 8
 _TALLY_COLUMNS = ["doc_id", "parity", "shared", "needed", "n_shingles"]
 _TALLY = ", ".join(f"{name} long" for name in _TALLY_COLUMNS)
-_PACKET = f"range long, signatures array<long>, owners array<long>, tallies array<struct<{_TALLY}>>"
+_PACKET = f"range int, signatures array<long>, owners array<long>, tallies array<struct<{_TALLY}>>"
 
 
 def tally_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
@@ -47,7 +47,9 @@ def tally_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFram
                 sets = shingle_sets(batch["text"][part], width)
                 yield _packets(batch["doc_id"][part], sets, scheme, ranges)
 
-    return texts.mapInArrow(pack, _PACKET).groupBy("range").applyInArrow(_count_shared, _TALLY)
+    # The ranges are equal, so each gets its own task. Dealt by hash, some would pile up.
+    packets = texts.mapInArrow(pack, _PACKET).repartitionById(ranges, "range")
+    return packets.groupBy("range").applyInArrow(_count_shared, _TALLY)
 
 
 def _packets(
@@ -79,7 +81,7 @@ def _packets(
     uncounted = ids.take(pa.array(owners[first], mask=repeated[first]))
     return pa.record_batch(
         {
-            "range": numbers[starts],
+            "range": numbers[starts].astype(np.int32),
             "signatures": pa.ListArray.from_arrays(offsets, marked[first]),
             "owners": pa.ListArray.from_arrays(offsets, uncounted),
             "tallies": pa.ListArray.from_arrays(evenly, tallies),
