@@ -8,6 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from velocensus.operators.costly import spread
+from velocensus.operators.sequences import Load
+from velocensus.storage.scratch import materialize
+
 
 class Updates(NamedTuple):
     """Rows with new values for ``column``. Of those for one key, the last by ``order`` wins."""
@@ -68,6 +72,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, reduce(operator.and_, equal), how).drop(*theirs)
 
 
+def lookup_by_load(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: Load) -> DataFrame:
+    """A left ``lookup`` for more rows than the session's shuffle partitions could sort in memory.
+
+    Ordinary keys are joined in as many tasks as their rows call for. Hot keys meet only their own
+    part of the table, which is small enough to broadcast long after the whole is not. ``load`` may
+    have been measured on the rows that ``rows`` are computed from.
+    """
+
+    def join_spread(part: DataFrame) -> DataFrame:
+        added = [name for name in table.columns if name not in keys]
+        joined = spread(part, load.ordinary, *keys).join(table, list(keys), "left")
+        return joined.select(*rows.columns, *added)
+
+    if not load.hot:
+        return join_spread(rows)
+    hot = lookup(rows.where(load.is_hot), materialize(table.where(load.is_hot)), keys)
+    return join_spread(rows.where(~load.is_hot)).unionByName(hot)
+
+
 def update_join(target: DataFrame, keys: Sequence[str], *updates: Updates) -> DataFrame:
     """Set each updated column, in every target row, to the last update with the row's keys.
 

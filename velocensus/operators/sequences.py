@@ -7,11 +7,13 @@ of rows. That costs a second shuffle, which ``split_by_load`` spares the ordinar
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import MINUTE, time_slice
+from velocensus.operators.costly import spread
 
 SLICE_SECONDS = 10 * MINUTE
 
@@ -21,24 +23,41 @@ HOT_FACTOR = 4
 SMALLEST_HOT_BUCKET = 1000
 
 
-def split_by_load(
-    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame:
-    """Run ``plan(rows, sliced)`` on the hot keys, and unsliced on the rest after one shuffle.
+class Load(NamedTuple):
+    """How many rows have ordinary keys and how many hot ones, and the test for a hot key."""
 
-    The measuring pass reads only the keys and returns a fixed number of counts. A key that it
-    finds ordinary holds at most an eighth of one core's share of the rows.
+    ordinary: int
+    hot: int
+    is_hot: Column
+
+
+def measure_load(rows: DataFrame, keys: Sequence[str]) -> Load:
+    """Find the hot keys, in one pass that reads only the keys and returns a fixed number of counts.
+
+    A key that it finds ordinary holds at most an eighth of one core's share of the rows.
     """
     buckets = BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     bucket = F.pmod(F.xxhash64(*keys), buckets)
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(HOT_FACTOR * sum(sizes.values()) / buckets, SMALLEST_HOT_BUCKET)
+    total = sum(sizes.values())
+    limit = max(HOT_FACTOR * total / buckets, SMALLEST_HOT_BUCKET)
     hot_buckets = [number for number, size in sizes.items() if size > limit]
-    if not hot_buckets:
-        return plan(rows.repartition(*keys), False)
-    is_hot = bucket.isin(hot_buckets)
-    ordinary = plan(rows.where(~is_hot).repartition(*keys), False)
-    return ordinary.unionByName(plan(rows.where(is_hot), True))
+    hot = sum(sizes[number] for number in hot_buckets)
+    return Load(total - hot, hot, bucket.isin(hot_buckets))
+
+
+def split_by_load(
+    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Run ``plan(rows, sliced)`` on the hot keys, and unsliced on the rest after one shuffle.
+
+    That shuffle is sized by its rows, so a longer log gets more tasks and not larger ones.
+    """
+    load = measure_load(rows, keys)
+    if not load.hot:
+        return plan(spread(rows, load.ordinary, *keys), False)
+    ordinary = plan(spread(rows.where(~load.is_hot), load.ordinary, *keys), False)
+    return ordinary.unionByName(plan(rows.where(load.is_hot), True))
 
 
 def with_neighbours(

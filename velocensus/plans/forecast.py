@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import HOUR, day_fraction, seconds_between
-from velocensus.operators.keyed import lookup
+from velocensus.operators.keyed import lookup_by_load
+from velocensus.operators.sequences import measure_load
 from velocensus.plans.models import Fitted
 from velocensus.schemas import STATION
 from velocensus.sources.readings import successive_readings
@@ -35,7 +36,8 @@ def forecast_availability(readings: DataFrame) -> Fitted:
 
     wave_now = "(sine * sin(angle) + cosine * cos(angle))"
     wave_before = "(sine * sin(angle_before) + cosine * cos(angle_before))"
-    examples = lookup(steps.where("previous_bikes IS NOT NULL"), profiles, STATION).selectExpr(
+    paired = steps.where("previous_bikes IS NOT NULL")
+    examples = lookup_by_load(paired, profiles, STATION, measure_load(steps, STATION)).selectExpr(
         "*",
         f"zeroifnull({wave_now} - {wave_before}) AS swing",
         f"zeroifnull(level + {wave_before} - previous_bikes) AS pull",
