@@ -1,11 +1,13 @@
 """A longer station log gets more tasks, not larger ones. All rows are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, rows_of, settings, write_tables
+from tests.helpers import assert_same_rows, at, executed_plan, rows_of, settings, write_tables
 from velocensus.catalog import JOBS
-from velocensus.operators import costly, keyed, sequences
+from velocensus.operators import costly, keyed, proximity, sequences
 from velocensus.sources.inputs import Inputs
 from velocensus.sources.readings import successive_readings
 
@@ -59,3 +61,37 @@ def test_lookup_by_load_keeps_hot_null_and_unmatched_keys(spark):
         rows_of(keyed.lookup_by_load(rows, table, ["k"], load)),
         rows_of(keyed.lookup(rows, table, ["k"])),
     )
+
+
+@pytest.mark.parametrize("name", ["usage_by_temperature", "readings_with_weather"])
+def test_every_shuffle_on_the_way_to_the_weather_is_sized_by_the_log(spark, log_dir, name):
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(JOBS[name](spark, log_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", re.sub(r"#\d+L?", "", plan))
+    of_readings = {(keys, int(n)) for keys, n in shuffles if re.search("network_id|lane", keys)}
+    assert of_readings == {
+        (keys, STATIONS * READINGS_EACH // ROWS_PER_TASK)
+        for keys in ("network_id, station_id", "network_id", "city_id, lane, _slice")
+    }
+
+
+def test_the_cells_that_probes_visit_are_not_broadcast(spark):
+    sites = spark.range(2000).selectExpr("id / 100 AS lat", "0D AS lon", "struct(id) AS choice")
+    probes = spark.range(20).selectExpr("double(id) AS lat", "0D AS lon")
+    plan = executed_plan(proximity.nearest_site(probes, sites, radius_km=1.0))
+    assert "Join" in plan and "BroadcastExchange" not in plan
+
+
+def test_moves_are_found_in_small_tasks(spark, log_dir):
+    assert_small_tasks(JOBS["station_moves"](spark, log_dir), STATIONS * (READINGS_EACH - 1))
+
+
+def test_outages_are_found_in_small_tasks(spark, log_dir):
+    assert_small_tasks(JOBS["station_outages"](spark, log_dir), STATIONS * READINGS_EACH)
+
+
+def test_ordinary_keys_get_small_tasks_beside_a_hot_one(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) AS k")
+    ordinary = sequences.split_by_load(rows, ["k"], lambda part, hot: part.where(F.lit(not hot)))
+    sizes = ordinary.rdd.glom().map(len).collect()
+    assert 3900 < sum(sizes) <= 4000 and max(sizes) <= 2 * ROWS_PER_TASK

@@ -6,7 +6,7 @@ from velocensus.plans import geography, stations
 from velocensus.schemas import STATION
 from velocensus.sources.directories import home_entries, parse_directories
 from velocensus.sources.inputs import Inputs
-from velocensus.sources.readings import corrected_readings
+from velocensus.sources.readings import corrected_log
 from velocensus.sources.weather import parse_weather, temperatures
 
 
@@ -17,7 +17,7 @@ def readings_with_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     columns = ["reading_id", *STATION, "observed_at", "free_bikes"]
-    return _with_weather(corrected_readings(inputs.readings()).select(*columns), inputs)
+    return _with_weather(corrected_log(inputs.readings()).select(*columns), inputs)
 
 
 def usage_by_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def _with_weather(readings: DataFrame, inputs: Inputs) -> DataFrame:
     cities = geography.network_cities(entries, inputs.facts(), geography.CITY_RADIUS_KM)
     networks = stations.reporting_networks(cities, inputs.readings())
     measured = temperatures(parse_weather(inputs.weather()))
-    return stations.with_city_weather(readings, networks, measured)
+    return stations.with_city_weather(readings, networks, measured, inputs.readings())

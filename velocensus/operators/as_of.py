@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocensus.functions.clock import duration, time_slice
+from velocensus.operators.costly import spread
 
 
 def as_of_join(
@@ -15,6 +16,7 @@ def as_of_join(
     event_time: str,
     measured_at: str,
     lookback_seconds: int,
+    event_count: int | None = None,
 ) -> DataFrame:
     """Give each event the last measurement with its keys within the lookback, ends included.
 
@@ -23,7 +25,12 @@ def as_of_join(
     The two sides are sorted into one timeline rather than paired, so the work is linear. The
     timeline is cut into slices of one lookback, and a measurement is also copied to the slice
     after its own. To spread a hot key further, make a salt one of the keys.
+
+    Both sides are counted, to give the timeline as many tasks as its rows call for. Where the
+    events are costly to compute, pass an upper bound as ``event_count``.
     """
+    if event_count is None:
+        event_count = events.count()
     values = [name for name in measurements.columns if name not in keys]
     asked = events.withColumns(
         {"_at": F.col(event_time), "_slice": time_slice(event_time, lookback_seconds)}
@@ -43,8 +50,9 @@ def as_of_join(
     )
     recent = F.col(f"_last.{measured_at}") >= F.col("_at") - duration(lookback_seconds)
     attached = [F.when(recent, F.col(f"_last.{name}")).alias(name) for name in values]
+    timeline = asked.unionByName(known, allowMissingColumns=True)
     return (
-        asked.unionByName(known, allowMissingColumns=True)
+        spread(timeline, event_count + 2 * measurements.count(), *keys, "_slice")
         .withColumn("_last", F.last("_measurement", ignorenulls=True).over(so_far))
         .where(is_event)
         .select(*events.columns, *attached)

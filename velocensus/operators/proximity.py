@@ -43,8 +43,9 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataF
         return None, visits.withColumn("found", found).where(f"near <= found + {_SLACK_KM}D")
 
     distinct_sites = sites.groupBy(*POINT).agg(F.min("choice").alias("choice"))
+    # Spark overlooks that a probe visits eight cells, and would broadcast the visits as if small.
     pairs, _ = _search(
-        located(probes.select(*POINT).distinct(), "probe"),
+        located(probes.select(*POINT).distinct(), "probe").hint("merge"),
         materialize(located(distinct_sites, "site")),
         radius_km,
         keep_promising,

@@ -7,8 +7,8 @@ from velocensus.functions.clock import HOUR, seconds_between, time_slice
 from velocensus.functions.geo import great_circle_km, usable_point
 from velocensus.functions.numbers import band_start
 from velocensus.operators.as_of import as_of_join
-from velocensus.operators.keyed import latest, lookup
-from velocensus.operators.sequences import runs, split_by_load
+from velocensus.operators.keyed import latest, lookup, lookup_by_load
+from velocensus.operators.sequences import measure_load, runs, split_by_load
 from velocensus.plans.reports import with_state
 from velocensus.schemas import POINT, STATION
 from velocensus.sources.readings import IDENTIFIED, corrected_readings, successive_readings
@@ -42,12 +42,18 @@ def reporting_networks(network_cities: DataFrame, readings: DataFrame) -> DataFr
     )
 
 
-def with_city_weather(readings: DataFrame, networks: DataFrame, measured: DataFrame) -> DataFrame:
+def with_city_weather(
+    readings: DataFrame, networks: DataFrame, measured: DataFrame, log: DataFrame | None = None
+) -> DataFrame:
     """Add to each reading its network's city and the temperature last known there.
 
     A busy city's readings are salted into lanes, and every lane gets a copy of its weather. That
     is reduced to one row per moment first: a week of whole seconds is less than one lane holds.
+
+    Tasks are sized by counting the readings or, more cheaply, the ``log`` that they come from.
     """
+    load = measure_load(readings if log is None else log, ["network_id"])
+    networks = materialize(networks)
     cities = networks.drop("network_id").distinct()
     nearby = lookup(measured, cities, POINT, "inner").drop(*POINT)
     weather = latest(nearby, ["city_id", "fetched_at"], ["response_id"]).selectExpr(
@@ -58,9 +64,15 @@ def with_city_weather(readings: DataFrame, networks: DataFrame, measured: DataFr
     )
     # Readings without a city need no weather, so nothing has to keep them together.
     lane = F.expr("if(lanes IS NULL, reading_id, pmod(xxhash64(reading_id), lanes))")
-    events = lookup(readings, networks.drop(*POINT), ["network_id"]).withColumn("lane", lane)
+    events = lookup_by_load(readings, networks.drop(*POINT), ["network_id"], load)
     return as_of_join(
-        events, weather, ["city_id", "lane"], "observed_at", "weather_at", WEATHER_LOOKBACK
+        events.withColumn("lane", lane),
+        materialize(weather),
+        ["city_id", "lane"],
+        "observed_at",
+        "weather_at",
+        WEATHER_LOOKBACK,
+        event_count=load.ordinary + load.hot,
     ).drop("lane", "lanes")
 
 

@@ -20,6 +20,12 @@ def corrected_readings(
     return latest(identified, moment, ["reading_id"])
 
 
+def corrected_log(readings: DataFrame) -> DataFrame:
+    """The ``corrected_readings`` of a whole log, in as many tasks as its length calls for."""
+    identified = readings.where(IDENTIFIED)
+    return split_by_load(identified, STATION, lambda part, _: corrected_readings(part))
+
+
 def successive_readings(readings: DataFrame, columns: Sequence[str], usable: Column) -> DataFrame:
     """The usable corrected readings, each with the station's ``previous`` such reading."""
 
