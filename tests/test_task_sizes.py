@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force.common import load
 from tests.helpers import assert_same_rows, at, executed_plan, rows_of, settings, write_tables
+from tests.test_job_results import check_rows
 from velocensus.catalog import JOBS
 from velocensus.operators import costly, keyed, proximity, sequences
 from velocensus.sources.inputs import Inputs
@@ -55,10 +57,10 @@ def test_lookup_by_load_keeps_hot_null_and_unmatched_keys(spark):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
     rows = spark.range(6000).selectExpr("id", key)
     table = spark.range(4000).selectExpr("nullif(id DIV 2, 7) AS k", "id AS v")
-    load = sequences.measure_load(rows, ["k"])
-    assert load.hot >= 3000 and load.hot + load.ordinary == 6000
+    counted = sequences.measure_load(rows, ["k"])
+    assert counted.hot >= 3000 and counted.hot + counted.ordinary == 6000
     assert_same_rows(
-        rows_of(keyed.lookup_by_load(rows, table, ["k"], load)),
+        rows_of(keyed.lookup_by_load(rows, table, ["k"], counted)),
         rows_of(keyed.lookup(rows, table, ["k"])),
     )
 
@@ -86,6 +88,14 @@ def test_moves_are_found_in_small_tasks(spark, log_dir):
     assert_small_tasks(JOBS["station_moves"](spark, log_dir), STATIONS * (READINGS_EACH - 1))
 
 
+def test_moves_stay_right_and_spread_beside_a_busy_station(spark, log_dir, tmp_path):
+    busy = [(-i, "busy", "s", at(i), at(i), float(i // 100), 0.0, 1, 1) for i in range(1, 1500)]
+    folder = write_tables(tmp_path, station_readings=[*load(log_dir).readings, *busy])
+    moves = JOBS["station_moves"](spark, folder)
+    check_rows("station_moves", moves.collect(), folder)
+    assert_small_tasks(moves, STATIONS * (READINGS_EACH - 1) + 14)
+
+
 def test_outages_are_found_in_small_tasks(spark, log_dir):
     assert_small_tasks(JOBS["station_outages"](spark, log_dir), STATIONS * READINGS_EACH)
 
