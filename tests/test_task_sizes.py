@@ -16,6 +16,7 @@ from velocensus.sources.readings import successive_readings
 ROWS_PER_TASK = 200
 STATIONS = 600
 READINGS_EACH = 6
+BUSY_READINGS = 3600
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,6 +37,16 @@ def log_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("log"), station_readings=readings)
 
 
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """A single station with a long history, in which every reading is a move and an outage."""
+    readings = [
+        (i, "n", "s", at(i / 3), at(i / 3), i % 2 / 10, 0.0, i % 2, 1 - i % 2)
+        for i in range(BUSY_READINGS)
+    ]
+    return write_tables(tmp_path_factory.mktemp("busy"), station_readings=readings)
+
+
 def assert_small_tasks(frame, rows):
     sizes = frame.rdd.glom().map(len).collect()
     assert sum(sizes) == rows
@@ -105,3 +116,25 @@ def test_ordinary_keys_get_small_tasks_beside_a_hot_one(spark):
     ordinary = sequences.split_by_load(rows, ["k"], lambda part, hot: part.where(F.lit(not hot)))
     sizes = ordinary.rdd.glom().map(len).collect()
     assert 3900 < sum(sizes) <= 4000 and max(sizes) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    "name", ["station_moves", "station_outages", "usage_by_temperature", "readings_with_weather"]
+)
+def test_every_shuffle_of_a_busy_station_is_sized_by_its_readings(spark, busy_dir, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        frame = JOBS[name](spark, busy_dir)
+        plan = executed_plan(frame)
+        check_rows(name, frame.collect(), busy_dir)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*station_id.*, (\d+)\)", plan)
+    assert set(map(int, tasks)) == {BUSY_READINGS // ROWS_PER_TASK}
+
+
+@pytest.mark.parametrize("name", ["station_moves", "station_outages"])
+def test_the_repeats_of_a_stuck_clock_are_not_gathered_in_one_task(spark, busy_dir, tmp_path, name):
+    stuck = [(BUSY_READINGS + i, "n", "s", at(7), at(i), i / 100, 0.0, i, 1) for i in range(2000)]
+    folder = write_tables(tmp_path, station_readings=[*load(busy_dir).readings, *stuck])
+    frame = JOBS[name](spark, folder)
+    reduced_before_the_shuffle = r"Exchange hashpartitioning\(.*observed_at.*\n.*partial_max_by"
+    assert re.search(reduced_before_the_shuffle, executed_plan(frame))
+    check_rows(name, frame.collect(), folder)

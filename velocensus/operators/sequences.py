@@ -3,7 +3,8 @@
 A window over the key alone would hand a hot key's whole history to one task. When ``sliced``,
 these work inside short slices of time first. Only the first and the last row of each slice then
 meet the rest of their key, so a group is bounded by the length of the log and not by its number
-of rows. That costs a second shuffle, which ``split_by_load`` spares the ordinary keys.
+of rows. That costs a second shuffle, which ``split_by_load`` spares the ordinary keys. Given
+``count``, an upper bound on the rows, both shuffles get as many tasks as those rows call for.
 """
 
 from collections.abc import Callable, Sequence
@@ -47,13 +48,18 @@ def measure_load(rows: DataFrame, keys: Sequence[str]) -> Load:
 
 
 def split_by_load(
-    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    plan: Callable[[DataFrame, bool], DataFrame],
+    load: Load | None = None,
 ) -> DataFrame:
     """Run ``plan(rows, sliced)`` on the hot keys, and unsliced on the rest after one shuffle.
 
-    That shuffle is sized by its rows, so a longer log gets more tasks and not larger ones.
+    That shuffle is sized by its rows, so a longer log gets more tasks and not larger ones. Pass the
+    rows' ``load`` if it has been measured already.
     """
-    load = measure_load(rows, keys)
+    if load is None:
+        load = measure_load(rows, keys)
     if not load.hot:
         return plan(spread(rows, load.ordinary, *keys), False)
     ordinary = plan(spread(rows.where(~load.is_hot), load.ordinary, *keys), False)
@@ -66,6 +72,7 @@ def with_neighbours(
     order: Sequence[str],
     columns: Sequence[str],
     sliced: bool = True,
+    count: int | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``following``: the adjacent rows' ``columns``, or null at an end.
 
@@ -77,17 +84,22 @@ def with_neighbours(
     found = [f"{neighbour} AS {name}" for name, neighbour in adjacent.items()]
     if not sliced:
         return rows.selectExpr("*", *found)
+    slices = _in_slices(rows, keys, time_slice(order[0], SLICE_SECONDS), count)
+    inside_only = F.expr("if(previous IS NULL OR following IS NULL, NULL, _slice)")
     return (
-        rows.withColumn("_slice", time_slice(order[0], SLICE_SECONDS))
-        .selectExpr("*", *found)
-        .withColumn("_slice", F.expr("if(previous IS NULL OR following IS NULL, NULL, _slice)"))
+        _in_slices(slices.selectExpr("*", *found), keys, inside_only, count)
         .withColumns({name: F.expr(f"coalesce({name}, {edge})") for name, edge in adjacent.items()})
         .drop("_slice")
     )
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], moment: str, value: str, sliced: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    value: str,
+    sliced: bool = True,
+    count: int | None = None,
 ) -> DataFrame:
     """One row per unbroken run of equal ``value``, for rows with distinct moments within a key.
 
@@ -105,12 +117,20 @@ def runs(
     if not sliced:
         return _fuse(pieces, keys, value).drop("_loose_start")
     group = [*keys, "_slice"]
-    pieces = pieces.withColumn("_slice", time_slice("started_at", SLICE_SECONDS))
+    pieces = _in_slices(pieces, keys, time_slice("started_at", SLICE_SECONDS), count)
     inside_only = F.expr("if(_loose_start OR ended_at IS NULL, NULL, _slice)")
-    within_slices = _fuse(pieces, group, value).withColumn("_slice", inside_only)
+    within_slices = _in_slices(_fuse(pieces, group, value), keys, inside_only, count)
     return _fuse(within_slices, group, value).drop("_slice", "_loose_start")
 
 
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], number: Column, count: int | None
+) -> DataFrame:
+    """Set ``_slice`` and, if the rows were counted, deal out the slices by that count."""
+    numbered = rows.withColumn("_slice", number)
+    return numbered if count is None else spread(numbered, count, *keys, "_slice")
+
+
 def _fuse(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Join up adjacent pieces of runs within each group.
 

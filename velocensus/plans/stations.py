@@ -8,10 +8,10 @@ from velocensus.functions.geo import great_circle_km, usable_point
 from velocensus.functions.numbers import band_start
 from velocensus.operators.as_of import as_of_join
 from velocensus.operators.keyed import latest, lookup, lookup_by_load
-from velocensus.operators.sequences import measure_load, runs, split_by_load
+from velocensus.operators.sequences import measure_load, runs
 from velocensus.plans.reports import with_state
 from velocensus.schemas import POINT, STATION
-from velocensus.sources.readings import IDENTIFIED, corrected_readings, successive_readings
+from velocensus.sources.readings import IDENTIFIED, per_station, successive_readings
 from velocensus.storage.scratch import materialize
 
 WEATHER_LOOKBACK = 6 * HOUR
@@ -112,11 +112,12 @@ def outages(readings: DataFrame) -> DataFrame:
     """The spells in which a station was ``empty`` of bikes or ``full``."""
     kind = F.expr("CASE WHEN free_bikes = 0 THEN 'empty' WHEN empty_slots = 0 THEN 'full' END")
 
-    def spells(part: DataFrame, sliced: bool) -> DataFrame:
-        assessed = corrected_readings(part).withColumn("kind", kind)
-        return runs(assessed, STATION, "observed_at", "kind", sliced).where("kind IS NOT NULL")
+    def spells(corrected: DataFrame, sliced: bool, count: int) -> DataFrame:
+        assessed = corrected.withColumn("kind", kind)
+        found = runs(assessed, STATION, "observed_at", "kind", sliced, count)
+        return found.where("kind IS NOT NULL")
 
-    return split_by_load(readings.where(IDENTIFIED), STATION, spells).selectExpr(
+    return per_station(readings, spells).selectExpr(
         *STATION, "started_at", "ended_at", "kind", "length AS readings"
     )
 

@@ -1,36 +1,57 @@
 """The station feed: counts that stations report between polls."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from velocensus.operators.keyed import latest
-from velocensus.operators.sequences import split_by_load, with_neighbours
+from velocensus.operators.sequences import measure_load, split_by_load, with_neighbours
 from velocensus.schemas import STATION
 
 IDENTIFIED = "(station_id IS NOT NULL AND observed_at IS NOT NULL)"
 
+_MOMENT = (*STATION, "observed_at")
+_COUNTS = ("free_bikes", "empty_slots")
 
-def corrected_readings(
-    readings: DataFrame, columns: Sequence[str] = ("free_bikes", "empty_slots")
-) -> DataFrame:
+
+def corrected_readings(readings: DataFrame, columns: Sequence[str] = _COUNTS) -> DataFrame:
     """One reading per station and moment. The one that arrived last corrects the others."""
-    moment = [*STATION, "observed_at"]
-    identified = readings.where(IDENTIFIED).select(*moment, "reading_id", *columns)
-    return latest(identified, moment, ["reading_id"])
+    identified = readings.where(IDENTIFIED).select(*_MOMENT, "reading_id", *columns)
+    return latest(identified, _MOMENT, ["reading_id"])
+
+
+def per_station(
+    readings: DataFrame,
+    plan: Callable[[DataFrame, bool, int], DataFrame],
+    columns: Sequence[str] = _COUNTS,
+) -> DataFrame:
+    """Run ``plan(corrected, sliced, count)`` on the ordinary stations, and sliced on the hot ones.
+
+    ``count`` is the number of readings before correction. Hot stations are dealt out by moment to
+    be corrected. A moment that is hot itself, as under a stuck clock, is reduced where it lies.
+    """
+    identified = readings.where(IDENTIFIED)
+    load = measure_load(identified, STATION)
+
+    def correct_and_plan(part: DataFrame, hot: bool) -> DataFrame:
+        if not hot:
+            return plan(corrected_readings(part, columns), False, load.ordinary)
+        corrected = split_by_load(part, _MOMENT, lambda rows, _: corrected_readings(rows, columns))
+        return plan(corrected, True, load.hot)
+
+    return split_by_load(identified, STATION, correct_and_plan, load)
 
 
 def corrected_log(readings: DataFrame) -> DataFrame:
     """The ``corrected_readings`` of a whole log, in as many tasks as its length calls for."""
-    identified = readings.where(IDENTIFIED)
-    return split_by_load(identified, STATION, lambda part, _: corrected_readings(part))
+    return per_station(readings, lambda corrected, *_: corrected)
 
 
 def successive_readings(readings: DataFrame, columns: Sequence[str], usable: Column) -> DataFrame:
     """The usable corrected readings, each with the station's ``previous`` such reading."""
 
-    def pair(part: DataFrame, sliced: bool) -> DataFrame:
-        kept = corrected_readings(part, columns).where(usable)
-        return with_neighbours(kept, STATION, ["observed_at"], ["observed_at", *columns], sliced)
+    def pair(corrected: DataFrame, sliced: bool, count: int) -> DataFrame:
+        kept, carried = corrected.where(usable), ["observed_at", *columns]
+        return with_neighbours(kept, STATION, ["observed_at"], carried, sliced, count)
 
-    return split_by_load(readings.where(IDENTIFIED), STATION, pair).drop("following")
+    return per_station(readings, pair, columns).drop("following")
